@@ -1,0 +1,77 @@
+"""A fitted segmentation model: everything that scoring needs, and nothing that grows."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructType
+
+from cohortloom.errors import NoModelError
+from cohortloom.operators.cleaning import Rule
+from cohortloom.operators.forest import Forest
+from cohortloom.operators.frames import MAX_FEATURES, MAX_SEGMENTS, collect_small, small_table
+from cohortloom.operators.scaling import SCALER_SCHEMA, Scaler
+from cohortloom.schema import SEGMENT, doubles, struct_type
+
+FEATURE_TABLE_SCHEMA = f"{SCALER_SCHEMA}, pc1_loading double, pc2_loading double"
+
+
+def centre_schema(features: tuple[str, ...]) -> StructType:
+    """The schema of a table with one centre per segment."""
+    return struct_type(segment=LongType(), **doubles(features))
+
+
+def read_feature_table(table: DataFrame) -> tuple[Scaler, np.ndarray]:
+    """The scaler and the component loadings that a table of `FEATURE_TABLE_SCHEMA` holds."""
+    rows = sorted(collect_small(table, MAX_FEATURES, "features"), key=lambda row: row.feature_pos)
+    if not rows:
+        raise NoModelError("no model: its scaler has no features")
+    scaler = Scaler(*zip(*((row.feature, row.mean_value, row.scale_value) for row in rows)))
+    return scaler, np.array([(row.pc1_loading, row.pc2_loading) for row in rows]).T
+
+
+@dataclass(frozen=True)
+class SegmentModel:
+    """Centres are scaled and in ascending segment order; loadings have one row per component.
+
+    `forest` gives a second opinion, and `rules` repeat the training's cleaning; both are optional.
+    """
+
+    scaler: Scaler
+    segments: tuple[int, ...]
+    centres: np.ndarray
+    loadings: np.ndarray
+    forest: Forest | None = None
+    rules: dict[str, Rule] | None = None
+
+    @staticmethod
+    def from_tables(feature_table: DataFrame, centre_table: DataFrame) -> SegmentModel:
+        """Build a model from its two tables. Features match by name, whatever the row order."""
+        scaler, loadings = read_feature_table(feature_table)
+        if absent := [name for name in scaler.features if name not in centre_table.columns]:
+            raise NoModelError(f"no model: its centres lack {', '.join(absent)}")
+        rows = sorted(collect_small(centre_table, MAX_SEGMENTS, "centres"), key=lambda row: row[SEGMENT])
+        if not rows:
+            raise NoModelError("no model: it has no centres")
+        centres = np.array([[row[name] for name in scaler.features] for row in rows])
+        return SegmentModel(scaler, tuple(row[SEGMENT] for row in rows), centres, loadings)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.scaler.features
+
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature: its position, mean, scale and component loadings."""
+        rows = ((*row, *weights) for row, weights in zip(self.scaler.rows(), self.loadings.T.tolist()))
+        return small_table(spark, rows, FEATURE_TABLE_SCHEMA)
+
+    def centre_table(self, spark: SparkSession) -> DataFrame:
+        """One row per segment: its centre as scaled values."""
+        rows = ((segment, *centre) for segment, centre in zip(self.segments, self.centres.tolist()))
+        return small_table(spark, rows, centre_schema(self.features))
+
+    def centroids(self, spark: SparkSession) -> DataFrame:
+        """One row per segment: its centre in original units, the segment's typical customer."""
+        return self.scaler.restore(self.centre_table(spark))

@@ -1,0 +1,87 @@
+"""DataFrame idioms that the other operators share."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cohortloom.errors import TooLargeError
+from cohortloom.functions.sql import array, quote, string, struct
+
+MAX_SEGMENTS = 1_000
+MAX_FEATURES = 1_000
+
+
+def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """`DataFrame.withColumns` for SQL text: replace columns in place and append new ones."""
+    columns = {name: quote(name) for name in frame.columns}
+    columns |= {name: f"{value} AS {quote(name)}" for name, value in expressions.items()}
+    return frame.selectExpr(*columns.values())
+
+
+def select_named(frame: DataFrame, *names: str) -> DataFrame:
+    """Select columns by their exact names, dots and all."""
+    return frame.selectExpr(*map(quote, names))
+
+
+def with_evaluated(frame: DataFrame, name: str, expression: str) -> DataFrame:
+    """Append a costly expression so that it is evaluated once per row.
+
+    Catalyst copies a projected expression into each later filter that uses it. It cannot do so
+    across a generator, and a generator over a one-item array changes no row count.
+    """
+    return frame.selectExpr("*", f"explode(array({expression})) AS {quote(name)}")
+
+
+def stack_features(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """The long form: the `keep` expressions, `position` in `features` (from 0), and `value`."""
+    return frame.selectExpr(*keep, f"posexplode({array(map(quote, features))}) AS (position, value)")
+
+
+def per_feature(
+    frame: DataFrame,
+    features: Iterable[str],
+    figures: Callable[[str], Mapping[str, str]],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Aggregate all features in one pass, into one row per group and feature.
+
+    `figures` maps a feature's name to its named aggregate expressions. The result holds `by`,
+    `feature`, `feature_pos` (from 1) and the figures. Only the aggregated rows are reshaped.
+    """
+    rows = array(
+        struct({"feature": string(name), "feature_pos": str(position), **figures(name)})
+        for position, name in enumerate(features, start=1)
+    )
+    grouped = frame.groupBy(*by).agg(F.expr(f"{rows} AS figures"))
+    return grouped.selectExpr(*map(quote, by), "inline(figures)")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Fitted figures as a DataFrame. By way of Arrow, reading it starts no Python worker."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def collect_small(frame: DataFrame, bound: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small; more than `bound` is an error, never a cut."""
+    rows = frame.take(bound + 1)
+    if len(rows) > bound:
+        raise TooLargeError(f"expected at most {bound} {what}")
+    return rows
+
+
+def broadcast_small(frame: DataFrame, bound: int, what: str) -> DataFrame:
+    """`frame` as the broadcast side of a join, once its size has been checked."""
+    rows = collect_small(frame, bound, what)
+    return F.broadcast(small_table(frame.sparkSession, rows, frame.schema))
+
+
+def segment_counts(frame: DataFrame, segment: str) -> dict[int, int]:
+    """The number of rows of each segment, in segment order."""
+    return dict(sorted(collect_small(frame.groupBy(segment).count(), MAX_SEGMENTS, "segments")))

@@ -1,0 +1,57 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+from cohortloom.errors import TooLargeError
+
+MAX_TEXT_BYTES = 16 << 20
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of `path`, and the path as that system names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of `folder`; none if it does not exist."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or under `path`; 0 if there are none."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace one UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of one small UTF-8 file."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    if system.getFileStatus(location).getLen() > MAX_TEXT_BYTES:
+        raise TooLargeError(f"{path} is larger than {MAX_TEXT_BYTES} bytes")
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

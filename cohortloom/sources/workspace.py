@@ -1,0 +1,49 @@
+"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortloom.errors import ConfigurationError
+from cohortloom.sources.storage import locate
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, uniquely named folder that lasts until the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/cohortloom-{label}-{uuid.uuid4().hex}"
+    system, created = locate(spark, folder)
+    system.mkdirs(created)
+    system.deleteOnExit(created)
+    return folder
+
+
+def stage(frame: DataFrame, label: str) -> DataFrame:
+    """Compute `frame` once into scratch Parquet, and return a table that reads it back.
+
+    Unlike a cache, the copy outlives any executor and takes no memory from later steps, and each
+    pass over it reads only the columns it needs.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, label)}/table"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def output_folder(spark: SparkSession, out: str | None) -> str:
+    """`out`, or a new scratch folder if the caller does not care to keep the outputs."""
+    return out or scratch_folder(spark, "output")
