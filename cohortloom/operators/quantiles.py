@@ -29,12 +29,12 @@ class Distribution:
     value_at: Callable[[int], float]
 
     def quantile(self, share: float) -> float | None:
-        """The quantile by linear interpolation; None if the column has no value."""
+        """The quantile, interpolated from the nearer neighbour as NumPy does; None without values."""
         if not self.count:
             return None
-        position = share * (self.count - 1)
+        weight = share * (self.count - 1) % 1
         below, above = map(self.value_at, _neighbours(share, self.count))
-        return below + (above - below) * (position % 1)
+        return below + (above - below) * weight if weight < 0.5 else above - (above - below) * (1 - weight)
 
     @property
     def median(self) -> float | None:

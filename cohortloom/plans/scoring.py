@@ -53,7 +53,9 @@ def screen_requests(requests: DataFrame, features: Sequence[str], folder: str) -
     return verdicts.drop("payload")
 
 
-def merge_scores(requests: DataFrame, model: SegmentModel, folder: str, load_no: int) -> DataFrame:
+def merge_scores(
+    requests: DataFrame, model: SegmentModel, folder: str, load_no: int, clean: bool = False
+) -> DataFrame:
     """Add the accepted requests that the results table in `folder` lacks, and return that table.
 
     Stored rows are never rewritten. A load that stopped midway is rerun under its own number;
@@ -61,7 +63,7 @@ def merge_scores(requests: DataFrame, model: SegmentModel, folder: str, load_no:
     """
     loads = NumberedFolders(requests.sparkSession, folder, "load_no")
     if not loads.is_committed(load_no):
-        scored = score_values(accepted_requests(requests, model.features), model)
+        scored = score_values(accepted_requests(requests, model.features), model, clean)
         candidates = once_per_request(scored.select(RESULTS_SCHEMA.names[:-1]))
         stored = loads.read(RESULTS_SCHEMA).select(REQUEST_ID)
         write_parquet(candidates.join(stored, REQUEST_ID, "left_anti"), loads.path(load_no))
@@ -81,7 +83,6 @@ def train_then_score(
     locations: Locations,
     requests: DataFrame,
     run: RunFolder,
-    answers_folder: str,
     settings: TrainingSettings = TrainingSettings(),
 ) -> StartUp:
     """Train and publish, then answer the waiting requests from the published files.
@@ -90,4 +91,4 @@ def train_then_score(
     """
     trained = train(spark, locations, run, settings)
     model = load_model(spark, run.model)
-    return StartUp(trained.customers, model, score_requests(requests, model, answers_folder))
+    return StartUp(trained.customers, model, score_requests(requests, model, run.answers))

@@ -24,14 +24,11 @@ from cohortloom.plans.ingest import Locations, open_inputs
 from cohortloom.schema import SPEND
 from cohortloom.session import concurrently
 from cohortloom.sources.model_store import save_model
-from cohortloom.sources.published import Results, RunFolder, write_files
-from cohortloom.sources.storage import write_text
+from cohortloom.sources.published import Results, RunFolder, publishing, write_files
 from cohortloom.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
-PUBLISHING, COMPLETE = "publishing", "complete"
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -101,14 +98,15 @@ def train(
     cleaning = fit_cleaning(inputs.sources, settings.exact_quantiles).require_usable()
     fitted = fit_segmentation(cleaning, settings)
 
-    write_text(spark, run.status, PUBLISHING)
-    summary, _ = concurrently(
-        spark, lambda: publish_cleaning(cleaning, inputs, run), lambda: save_model(spark, fitted.model, run.model)
-    )
-    metrics = metrics_document(fitted, summary)
-    metrics_text = json.dumps(metrics, indent=2, ensure_ascii=False)
-    write_files(Results(fitted.customers, fitted.model.centroids(spark), metrics_text), run)
-    write_text(spark, run.status, COMPLETE)
+    with publishing(spark, run):
+        summary, _ = concurrently(
+            spark,
+            lambda: publish_cleaning(cleaning, inputs, run),
+            lambda: save_model(spark, fitted.model, run.model),
+        )
+        metrics = metrics_document(fitted, summary)
+        metrics_text = json.dumps(metrics, indent=2, ensure_ascii=False)
+        write_files(Results(fitted.customers, fitted.model.centroids(spark), metrics_text), run)
     log.info(metrics["business_takeaway"])
     return fitted
 

@@ -45,9 +45,7 @@ def run_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def train_then_score(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train, score the waiting requests, and return each centroid with its customers and requests."""
     tables, run = Tables(spark, data_dir), RunFolder(output_folder(spark, out))
-    customers, model, answers = scoring.train_then_score(
-        spark, _locations(tables), tables.requests(), run, f"{run.root}/answers"
-    )
+    customers, model, answers = scoring.train_then_score(spark, _locations(tables), tables.requests(), run)
     described = model.centroids(spark)
     for name, rows in (("n_customers", customers), ("n_requests", answers.responses)):
         described = described.join(rows.groupBy(SEGMENT).agg(F.count("*").alias(name)), SEGMENT, "left")

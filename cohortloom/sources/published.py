@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,12 +19,13 @@ from cohortloom.schema import COMPONENTS, RUN_DOCUMENT_SCHEMA, doubles, feature_
 from cohortloom.session import concurrently
 from cohortloom.sources.fallback import READ_ERRORS, Loaded, describe_error
 from cohortloom.sources.files import read_csv, read_json, write_csv, write_json
-from cohortloom.sources.storage import read_text, write_text
+from cohortloom.sources.storage import exists, read_text, write_text
 from cohortloom.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
 EXPORT, FILE, NONE = "export", "file", "none"
+PUBLISHING, COMPLETE = "publishing", "complete"
 
 
 class RunFolder:
@@ -41,6 +43,7 @@ class RunFolder:
         self.centroids = f"{root}/centroids"
         self.metrics = f"{root}/metrics.json"
         self.model = f"{root}/model"
+        self.answers = f"{root}/answers"
 
 
 class Results(NamedTuple):
@@ -68,6 +71,20 @@ class Layout:
         return centre_schema(self.features)
 
 
+@contextmanager
+def publishing(spark: SparkSession, run: RunFolder) -> Iterator[None]:
+    """Mark the run as unfinished until the enclosed writes have all succeeded."""
+    write_text(spark, run.status, PUBLISHING)
+    yield
+    write_text(spark, run.status, COMPLETE)
+
+
+def require_complete(spark: SparkSession, run: RunFolder) -> None:
+    """Fail if a training job stopped while publishing, so that the folder mixes two runs."""
+    if exists(spark, run.status) and read_text(spark, run.status) != COMPLETE:
+        raise InvalidSourceError(f"the run in {run.root} is only partly published; train again")
+
+
 def write_files(results: Results, run: RunFolder) -> None:
     """Publish the pieces separately: two tables as headed CSV, and the metrics as JSON."""
     spark = results.customers.sparkSession
