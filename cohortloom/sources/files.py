@@ -10,10 +10,11 @@ from cohortloom.functions.sql import quote
 from cohortloom.schema import LINE
 from cohortloom.sources.workspace import stage
 
-# RFC 4180 with a header. Spark's own defaults escape with backslashes and trim what they write.
+# RFC 4180 with a header. Spark's own defaults escape with backslashes, trim cells and drop NULs.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
