@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from cohortloom.functions.sql import array, double, struct
+from cohortloom.functions.sql import array, bigints, double
 
 
 def dot(values: Sequence[str], weights: Iterable[float]) -> str:
@@ -17,12 +17,18 @@ def squared_distance(values: Sequence[str], centre: Iterable[float]) -> str:
     return f"({' + '.join(terms)})"
 
 
-def nearest_centre(
-    values: Sequence[str], segments: Iterable[int], centres: Iterable[Iterable[float]]
-) -> str:
-    """A struct of `squared_distance` and `segment` for the nearest centre, ties to the lowest."""
-    candidates = (
-        struct({"squared_distance": squared_distance(values, centre), "segment": f"{segment}L"})
-        for segment, centre in zip(segments, centres, strict=True)
-    )
-    return f"array_min({array(candidates)})"
+def least_squared_distance(values: Sequence[str], centres: Sequence[Iterable[float]]) -> str:
+    """The squared distance from `values` to the nearest centre."""
+    distances = [squared_distance(values, centre) for centre in centres]
+    return f"least({', '.join(distances)}, {double(float('inf'))})"
+
+
+def nearest_segment(values: Sequence[str], segments: Iterable[int], centres: Sequence[Iterable[float]]) -> str:
+    """The segment of the nearest centre, ties to the first.
+
+    Each distance occurs twice, so Spark computes it once in a method of its own. All of them in
+    one method would be more code than the JVM compiles, and run ten times slower.
+    """
+    distances = array(squared_distance(values, centre) for centre in centres)
+    place = f"array_position({distances}, {least_squared_distance(values, centres)})"
+    return f"get({bigints(segments)}, int({place}) - 1)"

@@ -22,26 +22,14 @@ _OPTIONS = """map(
 )"""
 
 
-def parse_envelope(text: str, schema: StructType) -> str:
-    """Parse `text` against `schema`; read the result with `is_object` and `object_of`."""
+def parse_object(text: str, schema: StructType) -> str:
+    """`text` as a struct, or null unless all of it is one standard object that fits `schema`."""
     item = StructType([*schema.fields, StructField(_SEAL, BooleanType())])
     envelope = StructType().add(_SEAL, ArrayType(item)).add("damage", StringType())
     opening, closing = string(f'{{"{_SEAL}":['), string(f',{{"{_SEAL}":true}}]}}')
-    return f"from_json(concat({opening}, {text}, {closing}), {string(envelope.json())}, {_OPTIONS})"
-
-
-def object_of(envelope: str) -> str:
-    """The parsed struct. It means something only where `is_object` holds."""
-    return f"get({envelope}.{_SEAL}, 0)"
-
-
-def is_object(envelope: str) -> str:
-    """Whether all of the parsed text was one standard JSON object."""
-    return f"""(
-        {envelope}.damage IS NULL
-        AND {object_of(envelope)} IS NOT NULL
-        AND get({envelope}.{_SEAL}, 1).{_SEAL} IS NOT NULL
-    )"""
+    parsed = f"from_json(concat({opening}, {text}, {closing}), {string(envelope.json())}, {_OPTIONS})"
+    is_sealed = f"envelope.damage IS NULL AND get(envelope.{_SEAL}, 1).{_SEAL}"
+    return f"transform(array({parsed}), envelope -> if({is_sealed}, envelope.{_SEAL}[0], NULL))[0]"
 
 
 def spell_out_literals(text: str) -> str:

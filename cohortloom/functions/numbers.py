@@ -1,14 +1,16 @@
 """Reading numbers from text, and rounding and clipping them.
 
 Spark's casts are more generous than a data feed should be: they take `7d`, `0x1p3` and `NaN`.
-Text is therefore screened first. The patterns never backtrack, so long junk costs linear time.
+Text is therefore screened first. The patterns take linear time, however long the junk is.
 """
 
 from cohortloom.functions.sql import double, string
 
 WHITE_SPACE = r"[ \t\r\n]*+"
 INTEGER = r"[+-]?+[0-9]++"
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+
+# Among texts made of these characters, the cast accepts exactly the decimal numbers.
+NUMBER_CHARACTERS = r"\A[0-9.eE+ \t\r\n-]*\z"
 
 
 def _is_padded(text: str, pattern: str) -> str:
@@ -28,7 +30,7 @@ def parse_integer(text: str, sql_type: str = "BIGINT") -> str:
 
 def parse_number(text: str) -> str:
     """The double that `text` spells, or null. `1e999` gives infinity; see `finite`."""
-    return f"if({_is_padded(text, NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    return f"if({text} RLIKE {string(NUMBER_CHARACTERS)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def is_finite(value: str) -> str:
@@ -37,8 +39,12 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
-    """`value`, with NaN and the infinities turned into null."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    """`value`, with NaN and the infinities turned into null; infinity minus itself is NaN.
+
+    Without a branch, Spark sees `value` as a common subexpression: it is evaluated once, and in a
+    method of its own, which keeps a wide projection within what the JVM is willing to compile.
+    """
+    return f"nanvl({value} - ({value} - {value}), NULL)"
 
 
 def round_half_even(value: str, decimals: int) -> str:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.geometry import nearest_centre
+from cohortloom.functions.geometry import least_squared_distance, nearest_segment
 from cohortloom.functions.sql import array, struct
 from cohortloom.model import SegmentModel
 from cohortloom.operators.frames import MAX_SEGMENTS, collect_small, with_columns
@@ -20,12 +20,12 @@ def with_nearest_centre(frame: DataFrame, model: SegmentModel, output: str = SEG
 
     The features are in original units and have no gaps. There is no shuffle and no join.
     """
-    # Values that cannot be null keep the generated code small enough for the JIT compiler.
-    scaled = {f"_z{index}": f"coalesce({value}, 0.0D)" for index, value in enumerate(model.scaler.scaled_values())}
-    nearest = nearest_centre(list(scaled), model.segments, model.centres)
-    placed = with_columns(with_columns(frame, scaled), {"_nearest": nearest})
-    unpacked = {output: "_nearest.segment", SQUARED_DISTANCE: "_nearest.squared_distance"}
-    return with_columns(placed, unpacked).drop("_nearest", *scaled)
+    scaled = {f"_z{index}": value for index, value in enumerate(model.scaler.scaled_values())}
+    nearest = {
+        output: nearest_segment(list(scaled), model.segments, model.centres),
+        SQUARED_DISTANCE: least_squared_distance(list(scaled), model.centres),
+    }
+    return with_columns(with_columns(frame, scaled), nearest).drop(*scaled)
 
 
 def with_segment(frame: DataFrame, model: SegmentModel, output: str = SEGMENT) -> DataFrame:

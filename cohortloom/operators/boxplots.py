@@ -11,7 +11,9 @@ from cohortloom.operators.frames import small_table, stack_features
 from cohortloom.operators.quantiles import grouped_distributions
 from cohortloom.schema import KEY, SEGMENT
 
-_BOX_KEY = [SEGMENT, "position"]
+# Spark packs two 32-bit join keys into one word, which makes the lookup several times cheaper.
+_BOX_KEY = ["grp", "position"]
+_GROUP = f"CAST({SEGMENT} AS INT) AS grp"
 _IS_BEYOND = "(value < lo OR value > hi)"
 
 
@@ -19,11 +21,11 @@ def _fit_boxes(numeric: DataFrame, features: Sequence[str], exact: bool) -> Data
     """Quartiles and fences, one row per segment and feature that has a value."""
     found = grouped_distributions(numeric, features, SEGMENT, exact)
     rows = (
-        (segment, features.index(name), name, *map(column.quantile, (0.25, 0.5, 0.75)), *column.fences)
+        (segment, features.index(name), segment, name, *map(column.quantile, (0.25, 0.5, 0.75)), *column.fences)
         for (segment, name), column in found.items()
         if column.count
     )
-    schema = f"""{SEGMENT} bigint, position int, feature string,
+    schema = f"""grp int, position int, {SEGMENT} bigint, feature string,
         q1 double, median_value double, q3 double, lo double, hi double"""
     return small_table(numeric.sparkSession, rows, schema)
 
@@ -36,7 +38,7 @@ def box_figures(customers: DataFrame, features: Sequence[str], exact: bool = Tru
     numeric = coerce_numeric(customers, features)
     boxes = F.broadcast(_fit_boxes(numeric, features, exact))
     measured = (
-        stack_features(numeric, features, SEGMENT)
+        stack_features(numeric, features, _GROUP)
         .join(boxes, _BOX_KEY)
         .groupBy(*_BOX_KEY)
         .agg(
@@ -73,7 +75,7 @@ def box_outliers(customers: DataFrame, features: Sequence[str], key: str = KEY)
     numeric = coerce_numeric(customers, features)
     boxes = F.broadcast(_fit_boxes(numeric, features, exact=True))
     return (
-        stack_features(numeric, features, quote(key), SEGMENT)
+        stack_features(numeric, features, quote(key), _GROUP)
         .join(boxes, _BOX_KEY)
         .where(_IS_BEYOND)
         .selectExpr(

@@ -81,7 +81,7 @@ class Cleaning:
 def fit_cleaning(sources: Sources, exact: bool = True) -> Cleaning:
     """Join and deduplicate the sources once, and measure their medians and quartiles.
 
-    With `exact=False` the statistics are estimates from a single pass.
+    With `exact=False` the statistics are estimates, which usually take a single pass.
     """
     sources.require_key()
     if not sources.features:

@@ -13,15 +13,12 @@ from cohortloom.schema import KEY
 
 def coerce_numeric(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Make each feature a double. NaN, infinities and text that is no number become null."""
-    types = {field.name: field.dataType for field in frame.schema}
-    as_double = {
-        name: parse_number(quote(name))
-        if isinstance(types[name], StringType)
-        else f"try_cast({quote(name)} AS DOUBLE)"
-        for name in features
-    }
-    numeric = with_columns(frame, as_double)
-    return with_columns(numeric, {name: finite(quote(name)) for name in features})
+    as_text = {field.name for field in frame.schema if isinstance(field.dataType, StringType)}
+
+    def as_double(name: str) -> str:
+        return parse_number(quote(name)) if name in as_text else f"try_cast({quote(name)} AS DOUBLE)"
+
+    return with_columns(frame, {name: finite(as_double(name)) for name in features})
 
 
 def fill_constant(frame: DataFrame, features: Iterable[str], value: float = 0.0) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.geometry import nearest_centre
+from cohortloom.functions.geometry import nearest_segment
 from cohortloom.functions.sql import array, bigints, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, feature_vector, training_examples
 from cohortloom.operators.frames import MAX_SEGMENTS, collect_small, segment_counts, with_columns
@@ -93,8 +93,8 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSet
     """Fit a forest that predicts `segment`, as shallow as `settings` lets it be."""
     averages = training.groupBy(SEGMENT).agg(F.expr(array(f"avg({quote(name)})" for name in features)))
     means = dict(sorted(collect_small(averages, MAX_SEGMENTS, "segments")))
-    nearest_mean = nearest_centre([quote(name) for name in features], means, means.values())
-    shortfall = f"avg(int({nearest_mean}.segment = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
+    nearest_mean = nearest_segment([quote(name) for name in features], means, list(means.values()))
+    shortfall = f"avg(int({nearest_mean} = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
 
     examples = training_examples(training, features, list(means))
     classifier = RandomForestClassifier(

@@ -1,4 +1,4 @@
-"""Medians, quartiles and outlier fences: exact, or estimated in a single pass."""
+"""Medians, quartiles and outlier fences: exact, or estimated in fewer passes."""
 
 from __future__ import annotations
 
@@ -7,17 +7,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortloom.operators.frames import MAX_SEGMENTS, collect_small
-from cohortloom.operators.selection import Ranked, Series, order_statistics, stack_groups
+from cohortloom.operators.selection import Ranked, Series, order_statistics
 
 FIVE_POINTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 FENCE_FACTOR = 1.5
 
-# An estimate is off by at most 1 / SKETCH_ACCURACY + 0.5 / SKETCH_STEPS of the ranks: 0.04%.
-SKETCH_ACCURACY = 5_000
-SKETCH_STEPS = 2_500
+# The share of a column's values by which the rank of an estimated quantile may be off.
+RANK_ERROR = 0.0009
 
 
 @dataclass(frozen=True)
@@ -84,11 +81,10 @@ def grouped_distributions(
     frame: DataFrame, features: Sequence[str], by: str | None, exact: bool = True
 ) -> dict[Series, Distribution]:
     """The distribution of each numeric feature within each of a few groups."""
-    if not exact:
-        return _sketch(frame, features, by)
+    found = order_statistics(frame, features, _five_point_ranks, by, 0.0 if exact else RANK_ERROR)
     return {
         series: Distribution(ranked.count, ranked.missing, ranked.values.__getitem__)
-        for series, ranked in order_statistics(frame, features, _five_point_ranks, by).items()
+        for series, ranked in found.items()
     }
 
 
@@ -114,27 +110,3 @@ def _five_point_ranks(_: Series, size: Ranked) -> set[int]:
         for rank in _neighbours(share, size.count + size.missing)
     }
     return (observed | filled) - {None}
-
-
-def _sketch(frame: DataFrame, features: Sequence[str], by: str | None) -> dict[Series, Distribution]:
-    """Estimate every rank at once, from a mergeable sketch read at evenly spaced steps."""
-    listed = ",".join(str(step / SKETCH_STEPS) for step in range(SKETCH_STEPS + 1))
-    shares = f"CAST(split('{listed}', ',') AS ARRAY<DOUBLE>)"
-    sketches = (
-        stack_groups(frame, features, by)
-        .groupBy("grp", "position")
-        .agg(
-            F.expr("count(value)"),
-            F.expr("count_if(value IS NULL)"),
-            F.expr(f"percentile_approx(value, {shares}, {SKETCH_ACCURACY})"),
-        )
-    )
-
-    def reader(count: int, steps: list[float]) -> Callable[[int], float]:
-        return lambda rank: steps[round((rank + 0.5) / count * SKETCH_STEPS)]
-
-    rows = collect_small(sketches, MAX_SEGMENTS * len(features), "pairs of group and feature")
-    return {
-        Series(group, features[position]): Distribution(count, missing, reader(count, steps))
-        for group, position, count, missing, steps in rows
-    }

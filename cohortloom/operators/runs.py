@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cohortloom.functions.json_text import is_object, parse_envelope
+from cohortloom.functions.json_text import parse_object
 from cohortloom.functions.sql import array, string
 from cohortloom.operators.elbow import select_k
 from cohortloom.operators.frames import with_evaluated
@@ -48,8 +48,7 @@ METRICS_SCHEMA = """
 
 def parse_runs(documents: DataFrame) -> DataFrame:
     """Append `readable` and the typed `metrics`, which are null unless the text is a JSON object."""
-    checked = with_evaluated(documents, "_envelope", parse_envelope("metrics_text", StructType()))
-    flagged = checked.selectExpr("*", f"{is_object('_envelope')} AS readable").drop("_envelope")
+    flagged = with_evaluated(documents, "readable", f"{parse_object('metrics_text', StructType())} IS NOT NULL")
     metrics = f"from_json(if(readable, metrics_text, NULL), {string(METRICS_SCHEMA)})"
     return with_evaluated(flagged, "metrics", metrics)
 

@@ -3,15 +3,16 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from cohortloom.errors import NoModelError
-from cohortloom.functions.json_text import is_object, object_of, parse_envelope, spell_out_literals
+from cohortloom.functions.json_text import parse_object, spell_out_literals
+from cohortloom.functions.numbers import finite, parse_number
 from cohortloom.functions.sql import array, count_true, quote, string
 from cohortloom.model import SegmentModel
 from cohortloom.operators.assignment import with_segment
 from cohortloom.operators.cleaning import apply_rules
-from cohortloom.operators.coercion import coerce_numeric, fill_constant, is_complete
+from cohortloom.operators.coercion import fill_constant
 from cohortloom.operators.forest import with_prediction
 from cohortloom.operators.frames import with_columns, with_evaluated
 from cohortloom.operators.scaling import Scaler
@@ -32,20 +33,31 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A `payload` is accepted if it is a JSON object with every feature as a top-level key, whatever
     the values. Numbers, numeric strings and booleans give a value; anything else gives null.
+
+    Most bodies hold a plain number for every feature, and are parsed straight to doubles. Only
+    the others are parsed again as text, which costs about three times as much.
     """
-    schema = struct_type(**dict.fromkeys(features, StringType()))
-    parsed = with_evaluated(requests, "_body", parse_envelope(spell_out_literals("payload"), schema))
-    cells = parsed.selectExpr("*", *(f"{object_of('_body')}.{quote(name)} AS {quote(name)}" for name in features))
+    numbers, texts = (struct_type(**dict.fromkeys(features, kind)) for kind in (DoubleType(), StringType()))
+    number, text = ({name: f"{body}.{quote(name)}" for name in features} for body in ("_numbers", "_texts"))
+
+    def all_present(members: Mapping[str, str]) -> str:
+        return " AND ".join(f"{member} IS NOT NULL" for member in members.values())
+
+    parsed = with_evaluated(requests, "_numbers", parse_object("payload", numbers))
+    parsed = with_columns(parsed, {"_plain": all_present(number)})
+    parsed = with_evaluated(parsed, "_texts", f"if(_plain, NULL, {parse_object(spell_out_literals('payload'), texts)})")
     verdict = f"""CASE
-        WHEN NOT {is_object("_body")} THEN '{NOT_OBJECT}'
-        WHEN {is_complete(features)} THEN '{ACCEPTED}'
+        WHEN _plain OR {all_present(text)} THEN '{ACCEPTED}'
+        WHEN _texts IS NULL THEN '{NOT_OBJECT}'
         ELSE '{MISSING_KEYS}'
     END"""
-    absent = array(f"if({quote(name)} IS NULL, {string(name)}, NULL)" for name in features)
-    judged = cells.selectExpr("*", f"{verdict} AS verdict").selectExpr(
-        "*", f"if(verdict = '{MISSING_KEYS}', array_compact({absent}), array()) AS missing_keys"
-    )
-    return coerce_numeric(judged.drop("_body"), features)
+    absent = array(f"if({text[name]} IS NULL, {string(name)}, NULL)" for name in features)
+    columns = {
+        **{name: finite(f"if(_plain, {number[name]}, {parse_number(text[name])})") for name in features},
+        "verdict": verdict,
+        "missing_keys": f"if(_texts IS NULL, array(), array_compact({absent}))",
+    }
+    return with_columns(parsed, columns).drop("_numbers", "_plain", "_texts")
 
 
 def accepted_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -94,7 +106,9 @@ def with_second_opinion(scored: DataFrame, model: SegmentModel) -> DataFrame:
 def answer_requests(requests: DataFrame, model: SegmentModel, clean: bool = False) -> DataFrame:
     """Every request with its verdict and missing keys and, if accepted, its two segments."""
     answered = with_second_opinion(score_values(parse_requests(requests, model.features), model, clean), model)
-    return with_columns(answered, {name: f"if({IS_ACCEPTED}, {name}, NULL)" for name in (SEGMENT, SUPERVISED)})
+    # Adding null blanks a segment without putting its distances inside a branch of generated code.
+    blanked = {name: f"{name} + if({IS_ACCEPTED}, 0, NULL)" for name in (SEGMENT, SUPERVISED)}
+    return with_columns(answered, blanked)
 
 
 def with_strategy(

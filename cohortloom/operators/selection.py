@@ -5,7 +5,8 @@ pass counts the values in coarse buckets, which tells the bucket that holds each
 Each further pass splits only those buckets, until the rank falls on a bucket's smallest or
 largest value. Every pass is one aggregation with map-side combine whose result has a fixed
 maximum size, so neither the row count nor a heavily repeated value matters. Two passes settle
-hundreds of thousands of rows, and about four a trillion.
+hundreds of thousands of rows, and about four a trillion. If a small rank error is allowed, the
+first pass usually settles everything.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -22,6 +23,7 @@ from cohortloom.functions.sql import double, quote
 from cohortloom.operators.frames import small_table, stack_features
 
 COARSE_BITS = 7
+SINGLE_PASS_BITS = 11
 FINE_BUCKETS_PER_PASS = 1 << 18
 MIN_SPLIT = 64
 MAX_HISTOGRAM_ROWS = 1 << 23
@@ -58,42 +60,45 @@ def order_statistics(
     columns: Sequence[str],
     wanted: Callable[[Series, Ranked], Iterable[int]],
     by: str | None = None,
+    rank_error: float = 0.0,
 ) -> dict[Series, Ranked]:
     """Find the values at the ranks that `wanted` names for each series, given its size.
 
     The columns are all finite doubles or all bigints; nulls are counted apart. `by` is an
     integer column with few values. `frame` is read once per pass, so it should be cheap to read.
+    With a `rank_error`, a value may come from a rank that is off by that share of the series.
     """
     found: dict[Series, Ranked] = {}
     unsettled: list[_Bucket] = []
-    coarse = _histogram(stack_groups(frame, columns, by), ["grp", "position"], _leading_bits("value"))
+    bucket = _leading_bits("value", SINGLE_PASS_BITS if rank_error else COARSE_BITS)
+    coarse = _histogram(_stack_groups(frame, columns, by), ["grp", "position"], bucket)
     for (group, position), buckets in coarse.groupby(["grp", "position"]):
         series = Series(int(group), columns[position])
         count = int(buckets["n_values"].sum())
         ranked = found[series] = Ranked(count, int(buckets["n_rows"].sum()) - count)
         if count:
-            unsettled += _settle(series, ranked, buckets, 0, wanted(series, ranked))
+            unsettled += _settle(series, ranked, buckets, 0, wanted(series, ranked), rank_error)
 
     while unsettled:
         parents, unsettled = unsettled, []
         for index, buckets in _split(frame, parents, by).groupby("parent"):
             series, _, _, first_rank, ranks = parents[index]
-            unsettled += _settle(series, found[series], buckets, first_rank, ranks)
+            unsettled += _settle(series, found[series], buckets, first_rank, ranks, rank_error)
     return found
 
 
-def stack_groups(frame: DataFrame, columns: Sequence[str], by: str | None) -> DataFrame:
+def _stack_groups(frame: DataFrame, columns: Sequence[str], by: str | None) -> DataFrame:
     """The long form of `columns`, with each row's group number as `grp`."""
-    return stack_features(frame, columns, f"CAST({quote(by) if by else 0} AS BIGINT) AS grp")
+    return stack_features(frame, columns, f"CAST({quote(by) if by else 0} AS INT) AS grp")
 
 
-def _leading_bits(value: str) -> str:
+def _leading_bits(value: str, bits: int) -> str:
     """`value` rounded to a few significant bits: order-preserving buckets for any magnitude.
 
     This is Veltkamp's splitting, which needs no logarithm. The clamp keeps it from overflowing.
     """
     clamped = f"least(greatest(CAST({value} AS DOUBLE), -1e290D), 1e290D)"
-    spread = f"({clamped} * {double(2 ** (53 - COARSE_BITS) + 1)})"
+    spread = f"({clamped} * {double(2 ** (53 - bits) + 1)})"
     return f"{spread} - ({spread} - {clamped})"
 
 
@@ -121,10 +126,10 @@ def _split(frame: DataFrame, parents: list[_Bucket], by: str | None) -> pd.DataF
             (index, series.group, columns.index(series.column), low, high)
             for index, (series, low, high, _, _) in enumerate(parents)
         ),
-        f"parent int, grp bigint, position int, start {kind}, stop {kind}",
+        f"parent int, grp int, position int, start {kind}, stop {kind}",
     )
     inside = (
-        stack_groups(frame, columns, by)
+        _stack_groups(frame, columns, by)
         .join(F.broadcast(ranges), ["grp", "position"])
         .where("value >= start AND value <= stop")
     )
@@ -133,7 +138,7 @@ def _split(frame: DataFrame, parents: list[_Bucket], by: str | None) -> pd.DataF
 
 
 def _settle(
-    series: Series, ranked: Ranked, buckets: pd.DataFrame, first_rank: int, ranks: Iterable[int]
+    series: Series, ranked: Ranked, buckets: pd.DataFrame, first_rank: int, ranks: Iterable[int], rank_error: float
 ) -> list[_Bucket]:
     """Record the ranks that the buckets pin down, and return the buckets that hide the rest."""
     sizes, lows, highs = (buckets[name].to_numpy() for name in ("n_values", "low", "high"))
@@ -142,10 +147,9 @@ def _settle(
     for rank in ranks:
         at = int(np.searchsorted(ends, rank, side="right"))
         start, low, high = int(ends[at] - sizes[at]), lows[at].item(), highs[at].item()
-        if rank == start or low == high:
-            ranked.values[rank] = low
-        elif rank == ends[at] - 1:
-            ranked.values[rank] = high
+        distance, nearer_end = min((rank - start, low), (ends[at] - 1 - rank, high))
+        if low == high or distance <= rank_error * ranked.count:
+            ranked.values[rank] = nearer_end
         else:
             hidden.setdefault(at, _Bucket(series, low, high, start, [])).ranks.append(rank)
     return list(hidden.values())

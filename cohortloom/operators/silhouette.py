@@ -65,13 +65,19 @@ class _Cells:
         return np.vstack([self._mean_distances(block) @ self.members for block in row_blocks(x, len(self.first))])
 
     def _mean_distances(self, x: np.ndarray) -> np.ndarray:
+        """Per cell, the root of the mean squared distance, shrunk for that distance's spread.
+
+        With c the variance over the squared mean, a gamma variable's factor is close to
+        (1 + c/2 + c²/8) ** -1/4. The products need double precision; the factor does not.
+        """
         probes = probe(x)
-        mean = (probes @ self.first.T).clip(min=1e-24)
         if self.second is None:
-            return np.sqrt(mean)
+            return np.sqrt((probes @ self.first.T).clip(min=0))
         rows, columns = np.triu_indices(probes.shape[1])
-        spread = ((probes[:, rows] * probes[:, columns]) @ self.second.T).clip(min=0) / (mean * mean)
-        return np.sqrt(mean / np.sqrt(1 + spread * (0.5 + 0.125 * spread)))
+        mean = (probes @ self.first.T).astype(np.float32).clip(min=1e-14)
+        variance = ((probes[:, rows] * probes[:, columns]) @ self.second.T).astype(np.float32)
+        c = (variance / (mean * mean)).clip(0, 1e12)
+        return np.sqrt(mean / np.sqrt(1 + c * (0.5 + 0.125 * c)))
 
 
 def silhouettes(points: Points, labellings: Sequence[Labelling], seed: int = 29) -> list[Silhouette]:

@@ -15,7 +15,7 @@ from cohortloom.operators.frames import segment_counts, small_table
 from cohortloom.schema import SEGMENT
 
 ROOT = 1
-CANDIDATE_THRESHOLDS = 1_024
+CANDIDATE_THRESHOLDS = 256
 
 _NODE_LINE = re.compile(r"^ +(?:If \(feature (\d+) <= (\S+)\)|Predict: )", re.MULTILINE)
 
