@@ -50,3 +50,8 @@ def bigints(values: Iterable[int]) -> str:
 def index_in(values: Iterable[int], value: str) -> str:
     """The place of `value` among a few fixed integers, from 0."""
     return f"(array_position({bigints(values)}, {value}) - 1)"
+
+
+def label_of_max(labels: Iterable[int], scores: str) -> str:
+    """The label at the place of the highest item of the array `scores`, ties to the first."""
+    return f"{bigints(labels)}[int(array_position({scores}, array_max({scores}))) - 1]"

@@ -2,28 +2,35 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import nearest_segment
-from cohortloom.functions.sql import array, bigints, quote
+from cohortloom.functions.sql import array, label_of_max, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, feature_vector, training_examples
 from cohortloom.operators.frames import MAX_SEGMENTS, collect_small, segment_counts, with_columns
 from cohortloom.operators.split import IS_TEST, TEST_SHARE, stratified_split
 from cohortloom.schema import KEY, SEGMENT
+from cohortloom.session import concurrently
 
 PREDICTED = "predicted_segment"
-_CLASS = "_class"
+_RAW_VOTES = "_raw_votes"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each level of depth costs a pass over the data and doubles the statistics shuffled.
+    """MLlib's work grows with rows times trees times depth, so two of the three are economized.
 
-    So the forest is grown to the first of `depths`, and again to the next only if it underfits:
-    if on its own training rows it trails the nearest-mean rule by more than `underfit_margin`.
+    The forest is grown to the first of `depths`, and again to the next only if it underfits: if on
+    its own training rows it trails the nearest-mean rule by more than `underfit_margin`.
+
+    A tree gains nothing from more than some `rows_per_leaf`. Where there are more, the rows are
+    dealt out among up to `max_groves` groves that share the trees (Breiman, 1999). Every row
+    still trains the trees of its grove, and all trees vote together.
     """
 
     trees: int = 200
@@ -31,13 +38,15 @@ class ForestSettings:
     test_share: float = TEST_SHARE
     depths: tuple[int, ...] = (6, 10, 14)
     underfit_margin: float = 0.025
+    rows_per_leaf: int = 200
+    max_groves: int = 8
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, the features it takes in order, and the segment of each class index."""
+    """The fitted groves, the features they take in order, and the segment of each class index."""
 
-    model: RandomForestClassificationModel
+    groves: tuple[RandomForestClassificationModel, ...]
     features: tuple[str, ...]
     segments: tuple[int, ...]
 
@@ -74,9 +83,12 @@ def with_prediction(scaled: DataFrame, forest: Forest | None, output: str = PRED
     """Append the forest's segment for each row; null throughout if there is no forest."""
     if forest is None:
         return with_columns(scaled, {output: "CAST(NULL AS BIGINT)"})
-    classified = forest.model.transform(scaled.select("*", feature_vector(forest.features)))
-    segment = f"{bigints(forest.segments)}[CAST({_CLASS} AS INT)]"
-    return with_columns(classified, {output: segment}).drop(VECTOR, _CLASS)
+    ballots = [f"_votes{index}" for index in range(len(forest.groves))]
+    voted = scaled.select("*", feature_vector(forest.features))
+    for ballot, grove in zip(ballots, forest.groves):
+        voted = grove.transform(voted).withColumn(ballot, vector_to_array(F.col(_RAW_VOTES))).drop(_RAW_VOTES)
+    votes = array(" + ".join(f"{ballot}[{index}]" for ballot in ballots) for index in range(len(forest.segments)))
+    return with_columns(voted, {output: label_of_max(forest.segments, votes)}).drop(VECTOR, *ballots)
 
 
 def audit_segments(
@@ -86,31 +98,38 @@ def audit_segments(
     if len(segment_counts(scaled, SEGMENT)) < 2:
         return Audit(None, with_columns(scaled, {IS_TEST: "false"}))
     customers = stratified_split(scaled, key, settings.test_share, settings.seed)
-    return Audit(fit_forest(customers.where(f"NOT {IS_TEST}"), features, settings), customers)
+    return Audit(fit_forest(customers.where(f"NOT {IS_TEST}"), features, settings, key), customers)
 
 
-def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings) -> Forest:
+def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY) -> Forest:
     """Fit a forest that predicts `segment`, as shallow as `settings` lets it be."""
-    averages = training.groupBy(SEGMENT).agg(F.expr(array(f"avg({quote(name)})" for name in features)))
-    means = dict(sorted(collect_small(averages, MAX_SEGMENTS, "segments")))
-    nearest_mean = nearest_segment([quote(name) for name in features], means, list(means.values()))
+    averages = array(f"avg({quote(name)})" for name in features)
+    per_segment = training.groupBy(SEGMENT).agg(F.count("*"), F.expr(averages))
+    segments, sizes, means = zip(*sorted(collect_small(per_segment, MAX_SEGMENTS, "segments")))
+    n_rows, nearest_mean = sum(sizes), nearest_segment(list(map(quote, features)), segments, means)
     shortfall = f"avg(int({nearest_mean} = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
 
-    examples = training_examples(training, features, list(means))
-    classifier = RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol=_CLASS,
-        probabilityCol="",
-        rawPredictionCol="",
-        numTrees=settings.trees,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=settings.seed,
-    )
-
     def grow(depth: int) -> Forest:
-        return Forest(classifier.setMaxDepth(depth).fit(examples), tuple(features), tuple(means))
+        n_groves = max(1, min(n_rows // (settings.rows_per_leaf << depth), settings.max_groves, settings.trees))
+
+        def grow_grove(index: int) -> RandomForestClassificationModel:
+            dealt = training.where(f"pmod(xxhash64({quote(key)}, {settings.seed}), {n_groves}) = {index}")
+            classifier = RandomForestClassifier(
+                featuresCol=VECTOR,
+                labelCol=LABEL,
+                rawPredictionCol=_RAW_VOTES,
+                probabilityCol="",
+                predictionCol="",
+                numTrees=len(range(index, settings.trees, n_groves)),
+                maxDepth=depth,
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
+                seed=settings.seed + index,
+            )
+            return classifier.fit(training_examples(dealt, features, segments))
+
+        groves = concurrently(training.sparkSession, *(partial(grow_grove, index) for index in range(n_groves)))
+        return Forest(tuple(groves), tuple(features), segments)
 
     for depth in settings.depths[:-1]:
         forest = grow(depth)

@@ -36,6 +36,12 @@ def with_evaluated(frame: DataFrame, name: str, expression: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({expression})) AS {quote(name)}")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small file before costly parsing. A large input is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def stack_features(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """The long form: the `keep` expressions, `position` in `features` (from 0), and `value`."""
     return frame.selectExpr(*keep, f"posexplode({array(map(quote, features))}) AS (position, value)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import NotEnoughDataError
-from cohortloom.functions.sql import array, bigints, double, quote
+from cohortloom.functions.sql import array, double, label_of_max, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, training_examples
 from cohortloom.operators.frames import segment_counts, small_table
 from cohortloom.schema import SEGMENT
@@ -98,8 +98,7 @@ def describe_nodes(tree: Tree, customers: DataFrame) -> DataFrame:
             "n_customers",
             "segment_counts",
             "1 - aggregate(segment_counts, 0.0D, (sum, n) -> sum + pow(n / n_customers, 2)) AS gini",
-            f"{bigints(tree.segments)}[int(array_position(segment_counts, array_max(segment_counts))) - 1]"
-            " AS majority_segment",
+            f"{label_of_max(tree.segments, 'segment_counts')} AS majority_segment",
             "rule_text",
         )
     )

@@ -8,6 +8,7 @@ optional parts belong to the model. So a reader gets a whole model or none.
 import json
 import uuid
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
@@ -26,19 +27,13 @@ MANIFEST = "manifest.json"
 
 def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     """Write `model` to `folder`, in place of any model that was there."""
-
-    def replace_forest() -> None:
-        if model.forest:
-            save_forest(spark, model.forest, f"{folder}/forest")
-        elif exists(spark, f"{folder}/forest"):
-            write_parquet(spark.range(0), f"{folder}/forest")
-
+    forest_folder = f"{folder}/forest"
     write_text(spark, f"{folder}/{MANIFEST}", "{}")
     concurrently(
         spark,
         lambda: write_parquet(model.feature_table(spark), f"{folder}/scaler"),
         lambda: write_parquet(model.centre_table(spark), f"{folder}/centres"),
-        replace_forest,
+        lambda: save_forest(spark, model.forest, forest_folder) if model.forest else _blank(spark, forest_folder),
     )
     manifest = {
         "model_id": uuid.uuid4().hex,
@@ -71,16 +66,25 @@ def load_model(spark: SparkSession, folder: str) -> SegmentModel:
 
 
 def save_forest(spark: SparkSession, forest: Forest, folder: str) -> None:
-    """Write MLlib's trees, and beside them what their inputs and classes mean."""
-    forest.model.write().overwrite().save(f"{folder}/trees")
-    write_text(spark, f"{folder}/labels.json", json.dumps({"features": forest.features, "segments": forest.segments}))
+    """Write each grove as an MLlib model, and beside them what their inputs and classes mean."""
+    _blank(spark, folder)
+    concurrently(spark, *(partial(grove.save, f"{folder}/grove-{index}") for index, grove in enumerate(forest.groves)))
+    contents = {"groves": len(forest.groves), "features": forest.features, "segments": forest.segments}
+    write_text(spark, f"{folder}/contents.json", json.dumps(contents))
 
 
 def load_forest(spark: SparkSession, folder: str) -> Forest:
     """Read a forest that `save_forest` wrote."""
-    labels = json.loads(read_text(spark, f"{folder}/labels.json"))
-    trees = RandomForestClassificationModel.load(f"{folder}/trees")
-    return Forest(trees, tuple(labels["features"]), tuple(labels["segments"]))
+    contents = json.loads(read_text(spark, f"{folder}/contents.json"))
+    paths = (f"{folder}/grove-{index}" for index in range(contents["groves"]))
+    groves = concurrently(spark, *(partial(RandomForestClassificationModel.load, path) for path in paths))
+    return Forest(tuple(groves), tuple(contents["features"]), tuple(contents["segments"]))
+
+
+def _blank(spark: SparkSession, folder: str) -> None:
+    """Overwrite an earlier forest with an empty table, so that none of its groves outlives it."""
+    if exists(spark, folder):
+        write_parquet(spark.range(0), folder)
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict:

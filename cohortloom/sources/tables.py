@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.errors import NoModelError
 from cohortloom.model import FEATURE_TABLE_SCHEMA, SegmentModel, read_feature_table
+from cohortloom.operators.frames import spread
 from cohortloom.operators.integration import Sources
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import LINES_SCHEMA, REQUEST_SCHEMA, RUN_DOCUMENT_SCHEMA
@@ -47,7 +48,7 @@ class Tables:
         return self.read(LABELLED)
 
     def requests(self) -> DataFrame:
-        return self.read(REQUESTS, REQUEST_SCHEMA)
+        return spread(self.read(REQUESTS, REQUEST_SCHEMA))
 
     def run_documents(self) -> DataFrame:
         return self.read(RUNS, RUN_DOCUMENT_SCHEMA)

@@ -67,7 +67,15 @@ def test_the_forest_is_deepened_only_where_it_underfits(spark):
     for sizes, depth in (([200, 200], {1}), ([100] * 8, {3, 4, 5, 6})):
         x, labels = blobs(sizes, width=len(sizes), gap=20)
         forest = fit_forest(as_frame(spark, x, labels), feature_names(x), settings)
-        assert max(tree.depth for tree in forest.model.trees) in depth
+        assert max(tree.depth for tree in forest.groves[0].trees) in depth
+
+
+def test_groves_share_the_trees_and_vote_together(spark):
+    x, labels = blobs([900, 500, 3], gap=4)
+    settings = ForestSettings(trees=20, depths=(4,), rows_per_leaf=20)
+    audit = audit_segments(as_frame(spark, x, labels), feature_names(x), settings)
+    assert [grove.getNumTrees for grove in audit.forest.groves] == [7, 7, 6]
+    assert audit.holdout_accuracy().first().accuracy > 0.97
 
 
 def test_a_single_segment_has_no_forest(spark):

@@ -101,8 +101,8 @@ def test_without_a_backup_the_primary_error_is_raised(spark, out, backup):
 
 
 def test_a_saved_model_reloads_unchanged_and_drops_an_earlier_forest(spark, out):
-    labelled = spark.range(40).selectExpr(f"id / 10 - 2 AS {SPEND}", "id DIV 20 AS segment")
-    forest = fit_forest(labelled, [SPEND], ForestSettings(trees=5))
+    labelled = spark.range(40).selectExpr("id AS id_cliente", f"id / 10 - 2 AS {SPEND}", "id DIV 20 AS segment")
+    forest = fit_forest(labelled, [SPEND], ForestSettings(trees=5, depths=(2,), rows_per_leaf=5))
     save_model(spark, replace(MODEL, forest=forest, rules={SPEND: Rule(0.1, -1e-17, 3.0)}), out)
     loaded = load_model(spark, out)
     assert (loaded.scaler, loaded.rules) == (MODEL.scaler, {SPEND: Rule(0.1, -1e-17, 3.0)})
@@ -111,7 +111,7 @@ def test_a_saved_model_reloads_unchanged_and_drops_an_earlier_forest(spark, out)
 
     save_model(spark, MODEL, out)
     assert (load_model(spark, out).forest, load_model(spark, out).rules) == (None, None)
-    assert not Path(out, "forest", "trees").exists()
+    assert not list(Path(out, "forest").glob("grove-*"))
 
 
 def test_a_partial_model_is_no_model(spark, out):
