@@ -150,7 +150,7 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
 
 def _locations(spark: SparkSession, options: Namespace) -> Locations:
     profiles = options.profiles or DatabaseTable.from_settings(spark)
-    return Locations(options.usage, profiles, options.profile_backup)
+    return Locations(options.usage, profiles, options.profile_backup, not options.one_line_per_row)
 
 
 def _model(spark: SparkSession, options: Namespace) -> SegmentModel:
@@ -190,7 +190,8 @@ def _parser() -> ArgumentParser:
     profiles.add_argument("--profiles", help="CSV or .parquet path; default: the configured database table")
     sources.add_argument("--usage", required=True, help="CSV or .parquet path of the usage export")
     sources.add_argument("--profile-backup", help="dump to read if the profiles fail or are empty")
-    quantiles.add_argument("--approximate", action="store_true", help="estimate medians and fences in one pass")
+    sources.add_argument("--one-line-per-row", action="store_true", help="lets tasks share a large usage CSV")
+    quantiles.add_argument("--approximate", action="store_true", help="estimate medians and fences in fewer passes")
 
     load = command("load-profiles", _load_profiles, out)
     load.add_argument("--dump", required=True, help="the CSV file or folder")

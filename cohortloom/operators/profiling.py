@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numbers import percentage, round_half_even
-from cohortloom.functions.sql import array, double, quote, string, struct
+from cohortloom.functions.sql import double, quote, string, struct
 from cohortloom.operators.coercion import coerce_numeric
 from cohortloom.operators.frames import MAX_SEGMENTS, broadcast_small, per_feature
 from cohortloom.schema import HOURS, KEY, SEGMENT, SPEND, TITLES
@@ -84,9 +84,8 @@ def segment_kpis(profile: DataFrame, kpis: Sequence[str] = KPIS) -> DataFrame:
         "total",
         "n_values",
     )
-    even_if_empty = profile.sparkSession.sql(
-        f"SELECT {string(EVERYONE)} AS audience, explode({array(map(string, kpis))}) AS metric"
-    )
+    everyone = ((EVERYONE, name) for name in kpis)
+    even_if_empty = small_table(profile.sparkSession, everyone, "audience string, metric string")
     mean = round_half_even("try_divide(sum(total), sum(n_values))", 1)
     return (
         parts.unionByName(even_if_empty, allowMissingColumns=True)

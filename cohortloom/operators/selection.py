@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import TooLargeError
 from cohortloom.functions.sql import double, quote
-from cohortloom.operators.frames import small_table, stack_features
+from cohortloom.operators.frames import MAX_SEGMENTS, small_table, stack_features
 
 COARSE_BITS = 7
 SINGLE_PASS_BITS = 11
@@ -72,6 +72,8 @@ def order_statistics(
     unsettled: list[_Bucket] = []
     bucket = _leading_bits("value", SINGLE_PASS_BITS if rank_error else COARSE_BITS)
     coarse = _histogram(_stack_groups(frame, columns, by), ["grp", "position"], bucket)
+    if coarse["grp"].nunique() > MAX_SEGMENTS:
+        raise TooLargeError(f"expected at most {MAX_SEGMENTS} values of {by}")
     for (group, position), buckets in coarse.groupby(["grp", "position"]):
         series = Series(int(group), columns[position])
         count = int(buckets["n_values"].sum())
@@ -117,7 +119,10 @@ def _histogram(values: DataFrame, keys: list[str], bucket: str) -> pd.DataFrame:
 
 
 def _split(frame: DataFrame, parents: list[_Bucket], by: str | None) -> pd.DataFrame:
-    """Count the values inside each of `parents` in narrower buckets of equal width."""
+    """Count the values inside each of `parents` in narrower buckets of equal width.
+
+    There is at most one parent per wanted rank, which bounds the broadcast.
+    """
     columns = list(dict.fromkeys(parent.series.column for parent in parents))
     kind = frame.schema[columns[0]].dataType.simpleString()
     ranges = small_table(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import NotEnoughDataError
 from cohortloom.operators.microclusters import MicroClusters
 from cohortloom.operators.points import Labelling, Points
+from cohortloom.schema import SEGMENT
 
 
 def ward_labelling(summary: MicroClusters, k: int) -> Labelling:
@@ -22,8 +23,27 @@ def ward_labelling(summary: MicroClusters, k: int) -> Labelling:
 
 
 def ward_segments(points: Points, summary: MicroClusters, k: int) -> DataFrame:
-    """Each customer's Ward segment, and whether the clustering `is_exact`."""
-    return points.label(ward_labelling(summary, k)).withColumn("is_exact", F.lit(summary.is_lossless))
+    """Each customer's Ward segment, and whether the clustering `is_exact`. No segment is empty."""
+    if points.count < k:
+        raise NotEnoughDataError(f"{k} segments need {k} customers")
+    n_distinct = len(summary.landmarks)
+    labelled = points.label(ward_labelling(summary, min(k, n_distinct)))
+    if n_distinct < k:
+        labelled = _split_off_copies(labelled, points.key, range(n_distinct, k))
+    return labelled.withColumn("is_exact", F.lit(summary.is_lossless))
+
+
+def _split_off_copies(labelled: DataFrame, key: str, spare_segments: range) -> DataFrame:
+    """Give each spare segment one customer who has a copy. Merges of copies all tie at no cost."""
+    seen, copies = set(), []
+    for customer, segment in labelled.orderBy(key).take(spare_segments.stop):
+        if segment in seen:
+            copies.append(customer)
+        seen.add(segment)
+    moved = F.col(SEGMENT)
+    for customer, segment in zip(copies, spare_segments):
+        moved = F.when(F.col(key) == customer, segment).otherwise(moved)
+    return labelled.withColumn(SEGMENT, moved)
 
 
 def _merge(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:

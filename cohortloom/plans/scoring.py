@@ -40,7 +40,7 @@ def score_requests(requests: DataFrame, model: SegmentModel, folder: str, clean:
 
 
 def screen_requests(requests: DataFrame, features: Sequence[str], folder: str) -> DataFrame:
-    """Judge every request without scoring it, and return the verdicts.
+    """Check every request without scoring it, and return the verdicts.
 
     They are written to `folder/verdicts`, and rejected requests with their payloads to
     `folder/rejected`. Only rejected payloads are ever copied, and each is parsed once.

@@ -74,7 +74,11 @@ def ward_challenger(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> D
     """The silhouettes of K-Means and of Ward's clustering at one K. K-Means stays the champion."""
     _, points = standardize(fit_cleaning(Tables(spark, data_dir).sources()))
     summary = condense(points, SETTINGS.seed)
-    champion = Labelling.by_nearest(fit_kmeans(points, summary, k, SETTINGS).centres)
-    scores = silhouettes(points, [champion, ward.ward_labelling(summary, k)], SETTINGS.seed)
-    rows = ((name, k, points.count, score.mean, name == "kmeans") for name, score in zip(("kmeans", "ward"), scores))
-    return small_table(spark, rows, "model_name string, k int, n_customers bigint, silhouette double, is_champion boolean")
+    models = {
+        "kmeans": Labelling.by_nearest(fit_kmeans(points, summary, k, SETTINGS).centres),
+        "ward": ward.ward_labelling(summary, k),
+    }
+    scores = silhouettes(points, list(models.values()), SETTINGS.seed)
+    rows = ((name, k, points.count, score.mean, name == "kmeans") for name, score in zip(models, scores))
+    schema = "model_name string, k int, n_customers bigint, silhouette double, is_champion boolean"
+    return small_table(spark, rows, schema)

@@ -9,9 +9,12 @@ from cohortloom.operators import scoring
 from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.operators.coercion import complete_customers
 from cohortloom.operators.forest import ForestSettings, audit_segments
+from cohortloom.operators.frames import MAX_SEGMENTS, collect_small
+from cohortloom.operators.profiling import PERSONAS
 from cohortloom.operators.quality import feature_ranges, range_check
 from cohortloom.operators.scoring import REQUEST_ID, accepted_requests, once_per_request
 from cohortloom.plans.scoring import score_requests, screen_requests
+from cohortloom.queries import segments
 from cohortloom.schema import KEY, REQUEST_SCHEMA, SEGMENT, USAGE_SCHEMA, feature_columns
 from cohortloom.sources.model_store import load_model, save_model
 from cohortloom.sources.published import RunFolder
@@ -56,6 +59,13 @@ def recommend_strategy(
     return scoring.with_strategy(once_per_request(scored.select(REQUEST_ID, KEY, SEGMENT)), strategies, default)
 
 
+def recommend_by_persona(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `recommend_strategy`, but by each segment's persona, which survives a renumbering."""
+    actions = segments.segment_personas(spark, data_dir).select(SEGMENT, "next_action")
+    strategies = dict(collect_small(actions, MAX_SEGMENTS, "segments"))
+    return recommend_strategy(spark, data_dir, strategies, default=PERSONAS[-1].next_action)
+
+
 def score_with_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's segment after the training's fill and clipping, next to the plain answer."""
     tables = Tables(spark, data_dir)

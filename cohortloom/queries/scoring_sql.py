@@ -10,6 +10,7 @@ from cohortloom.queries.common_sql import (
     number,
     wide_form,
 )
+from cohortloom.queries.segments_sql import PROFILE_OF_PUBLISHED
 
 SCORED = f"""
 requests AS (
@@ -66,6 +67,12 @@ SELECT DISTINCT request_id, id_cliente, segment,
 FROM scored
 """
 
+STRATEGIES_BY_PERSONA = f"""
+WITH {SCORED}, {PUBLISHED}, {PROFILE_OF_PUBLISHED}
+SELECT DISTINCT request_id, id_cliente, segment, coalesce(next_action, 'loyalty') AS strategy
+FROM scored LEFT JOIN personas USING (segment)
+"""
+
 SCORES_WITH_CLEANING = f"""
 WITH {SCORED}, {CLEAN},
 cleaned AS (

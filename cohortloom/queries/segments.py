@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import boxplots, maps, profiling, quality
+from cohortloom.operators.coercion import complete_rows
 from cohortloom.plans import reporting
 from cohortloom.schema import HOURS, SPEND, feature_columns
 from cohortloom.sources.tables import Tables
@@ -68,6 +69,11 @@ def filter_segment(spark: SparkSession, data_dir: str, segment: int | None = 2)
     return profiling.filter_segment(Tables(spark, data_dir).labelled(), segment)
 
 
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rows in which no feature is missing: those that the outlier count looks at."""
+    return complete_rows(*_published(spark, data_dir))
+
+
 def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and points beyond, for every feature in every segment."""
     return boxplots.box_stats(*_published(spark, data_dir))

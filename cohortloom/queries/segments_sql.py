@@ -119,6 +119,8 @@ SEGMENT_PERSONAS = f"WITH {_PROFILE} SELECT * FROM personas"
 
 CUSTOMERS_OF_SEGMENT_TWO = "SELECT * FROM labelled_customers WHERE segment = 2"
 
+COMPLETE_ROWS = f"WITH {PUBLISHED} SELECT * FROM published WHERE {IS_COMPLETE}"
+
 BOX_STATS = f"""
 WITH {_BOXES}
 SELECT segment, feature, count(*) AS n_values, q1, median(value) AS median_value, q3,

@@ -96,7 +96,8 @@ def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, small_dir, cus
     for node in sorted(validation.surrogate_tree(spark, small_dir).collect()):
         rows = reaching.pop(node.node_id)
         counts = np.bincount(rows.segment, minlength=customers.segment.nunique())
-        assert (node.n_customers, node.segment_counts, node.majority_segment) == (len(rows), list(counts), counts.argmax())
+        assert (node.n_customers, node.segment_counts) == (len(rows), list(counts))
+        assert node.majority_segment == counts.argmax()
         assert node.gini == pytest.approx(1 - ((counts / len(rows)) ** 2).sum())
         if node.feature:
             goes_left = rows[node.feature] <= node.threshold

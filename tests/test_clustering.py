@@ -84,7 +84,8 @@ def test_the_sweep_needs_three_customers_and_tolerates_copies(spark):
 
 
 def test_a_refit_leaves_an_unused_centre_and_breaks_ties_low(spark):
-    fit, iterations = refit(as_points(spark, np.array([[0.0], [1.0], [2.0]])), np.array([[0.0], [2.0], [50.0]]), SETTINGS)
+    points = as_points(spark, np.array([[0.0], [1.0], [2.0]]))
+    fit, iterations = refit(points, np.array([[0.0], [2.0], [50.0]]), SETTINGS)
     assert (fit.centres.ravel().tolist(), fit.sizes.tolist(), iterations) == ([0.5, 2.0, 50.0], [2, 1, 0], 2)
 
 
@@ -129,6 +130,14 @@ def test_ward_is_exact_on_a_small_table_with_copies(spark):
     assert is_same_partition(result.segment, brute_force.ward(x, 5))
 
 
+def test_ward_fills_every_segment_even_if_most_customers_are_copies(spark):
+    points = as_points(spark, np.array([[0.0]] * 6 + [[5.0]]))
+    summary = condense(points, seed=1)
+    assert sorted(by_key(ward_segments(points, summary, 4)).segment.value_counts()) == [1, 1, 1, 4]
+    with pytest.raises(NotEnoughDataError):
+        ward_segments(points, summary, 8)
+
+
 def test_ward_on_a_summary_is_as_tight_as_ward_on_all_rows(spark, medium_dir, scaled, exact_ward):
     result = by_key(clustering.ward_segments(spark, medium_dir))
     assert sorted(set(result.segment)) == [0, 1, 2, 3] and not result.is_exact.any()
@@ -187,7 +196,8 @@ def test_k_is_the_elbow_or_else_the_best_silhouette(spark):
     inertias = {"bent": [100, 40, 35, 31, 28, 26, 25], "straight": [70, 60, 50, 40, 30, 20, 10], "flat": [5] * 7}
     silhouettes = [0.1, 0.2, 0.3, 0.5, 0.5, 0.4, 0.1]
     rows = [(name, *point) for name, curve in inertias.items() for point in zip(range(2, 9), curve, silhouettes)]
-    curves = small_table(spark, [*rows, ("empty", None, None, None)], "name string, k int, inertia double, silhouette double")
+    rows.append(("empty", None, None, None))
+    curves = small_table(spark, rows, "name string, k int, inertia double, silhouette double")
     assert sorted(map(tuple, select_k(curves, "name").collect())) == [
         ("bent", 3, "elbow"),
         ("empty", None, "none"),

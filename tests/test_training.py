@@ -87,8 +87,8 @@ def test_reports_are_built_from_the_run_or_its_export(spark, run, customers, met
     assert run_command("dashboard", run=run.root, export=tmp_path / "export", out=tmp_path / "dashboard") == 0
     assert run_command("resegment", run=run.root, **csv_sources, out=tmp_path / "today") == 0
     assert run_command("campaigns", run=run.root, out=tmp_path / "lists") == 0
-    reports = (sorted(spark.read.parquet(f"{tmp_path}/{job}/segment_report").collect()) for job in ("dashboard", "today"))
-    assert next(reports) == next(reports)
+    published, today = (spark.read.parquet(f"{tmp_path}/{job}/segment_report") for job in ("dashboard", "today"))
+    assert sorted(published.collect()) == sorted(today.collect())
     assert spark.read.parquet(f"{tmp_path}/dashboard/model_info").first().k_optimo == metrics["k_optimo"]
     assert read_csv(spark, f"{tmp_path}/lists").count() == customers.count()
 
@@ -110,8 +110,8 @@ def test_failed_training_scores_nothing_and_leaves_the_last_run(run, csv_sources
     two_customers = tmp_path / "profiles.csv"
     two_customers.write_text("".join(csv_sources["profiles"].read_text().splitlines(keepends=True)[:3]))
     before = Path(run.metrics).read_bytes()
-    requests = f"{small_dir}/score_requests.parquet"
-    assert run_command("train", usage=csv_sources["usage"], profiles=two_customers, requests=requests, out=run.root) == 1
+    usage, requests = csv_sources["usage"], f"{small_dir}/score_requests.parquet"
+    assert run_command("train", usage=usage, profiles=two_customers, requests=requests, out=run.root) == 1
     assert "three customers" in caplog.text
     assert not Path(run.answers).exists()
     assert (Path(run.metrics).read_bytes(), Path(run.status).read_text()) == (before, "complete")
