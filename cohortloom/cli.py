@@ -19,7 +19,7 @@ from cohortloom.schema import REQUEST_SCHEMA, USAGE_SCHEMA
 from cohortloom.session import build_session
 from cohortloom.sources import published
 from cohortloom.sources.database import DatabaseTable, create_table
-from cohortloom.sources.files import read_json, write_parquet
+from cohortloom.sources.files import read_json
 from cohortloom.sources.model_store import ModelRegistry, load_model
 from cohortloom.sources.published import RunFolder
 from cohortloom.streaming import customers, monitors, scorer
@@ -124,7 +124,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = named_queries()[options.name](spark, options.data_dir)
-    (write_parquet(result, options.save) if options.save else result).show(truncate=False)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
 
 
 _REQUEST_STREAMS = {
@@ -227,5 +230,5 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with the tables, each as NAME.parquet")
-    query.add_argument("--save", help="write the whole result to this Parquet folder")
+    query.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser

@@ -7,6 +7,7 @@ those up. No pass returns anything whose size depends on the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,6 +27,7 @@ from cohortloom.schema import KEY, SEGMENT
 cloudpickle.register_pickle_by_value(cohortloom)
 
 CACHE_SIZED_BLOCK = 1 << 16
+MAX_UNSHUFFLED_SUMS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,15 @@ class Points:
     def _coordinates(self) -> DataFrame:
         return self._select()
 
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self._coordinates.rdd.getNumPartitions()
+
     def total(self, partial: Callable[[Batch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum, over all rows, of an array of fixed `shape` that `partial` gives per batch."""
+        """The sum, over all rows, of an array of fixed `shape` that `partial` gives per batch.
+
+        The sums of many tasks are added up by a shuffle; those of a few are not worth one.
+        """
         width = len(self.features)
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +93,10 @@ class Points:
             yield pa.record_batch({"slot": slots, "amount": sums[slots]})
 
         partials = self._coordinates.mapInArrow(sum_partition, "slot bigint, amount double")
-        slots, amounts = partials.groupBy("slot").sum("amount").toArrow().columns
-        result = np.zeros(shape)
-        result.flat[slots.to_numpy()] = amounts.to_numpy()
-        return result
+        if self._n_tasks * math.prod(shape) > MAX_UNSHUFFLED_SUMS:
+            partials = partials.groupBy("slot").sum("amount")
+        slots, amounts = partials.toArrow().columns
+        return np.bincount(slots, amounts, math.prod(shape)).reshape(shape)
 
     def landmarks(self, labellings: Sequence[Labelling], per_segment: int, seed: int) -> list[np.ndarray]:
         """Draw up to `per_segment` distinct points from every segment of every labelling.

@@ -91,11 +91,11 @@ def resegment_and_report(sources: Sources, model: SegmentModel, folder: str) ->
 
 
 def write_campaign_lists(customers: DataFrame, folder: str) -> DataFrame:
-    """Write one CSV list of customers per recommended action, and return the lists as read back."""
+    """Write a CSV list of customers per action under `folder/campaigns`, and return them as read back."""
     profile = profiling.profile_segments(customers, feature_columns(customers, profiling.KPIS))
     members = profiling.campaign_members(customers, profiling.segment_personas(profile))
-    write_csv(members, folder, partition_by=["next_action"])
-    return read_csv(customers.sparkSession, folder, members.schema)
+    write_csv(members, f"{folder}/campaigns", partition_by=["next_action"])
+    return read_csv(customers.sparkSession, f"{folder}/campaigns", members.schema)
 
 
 def quality_report(sources: Sources) -> DataFrame:

@@ -35,8 +35,8 @@ RESULTS_SCHEMA = struct_type(
 
 
 def score_requests(requests: DataFrame, model: SegmentModel, folder: str, clean: bool = False) -> Answers:
-    """Answer every request, and write responses and rejected requests to `folder`."""
-    return write_answers(answer_requests(requests, model, clean), folder)
+    """Answer every request, and write responses and rejected requests to `folder/answers`."""
+    return write_answers(answer_requests(requests, model, clean), f"{folder}/answers")
 
 
 def screen_requests(requests: DataFrame, features: Sequence[str], folder: str) -> DataFrame:
@@ -91,4 +91,4 @@ def train_then_score(
     """
     trained = train(spark, locations, run, settings)
     model = load_model(spark, run.model)
-    return StartUp(trained.customers, model, score_requests(requests, model, run.answers))
+    return StartUp(trained.customers, model, score_requests(requests, model, run.root))

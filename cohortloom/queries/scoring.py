@@ -42,7 +42,7 @@ def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each accepted request with its segment. Rejected requests go to a quarantine."""
     tables = Tables(spark, data_dir)
-    answers = score_requests(tables.requests(), tables.model(), f"{output_folder(spark, out)}/answers")
+    answers = score_requests(tables.requests(), tables.model(), output_folder(spark, out))
     return answers.responses.select(REQUEST_ID, KEY, "payload", SEGMENT)
 
 

@@ -119,8 +119,7 @@ def segment_map_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One list of customers per recommended action, for marketing."""
-    folder = f"{output_folder(spark, out)}/campaigns"
-    return reporting.write_campaign_lists(Tables(spark, data_dir).labelled(), folder)
+    return reporting.write_campaign_lists(Tables(spark, data_dir).labelled(), output_folder(spark, out))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -27,14 +27,14 @@ MANIFEST = "manifest.json"
 
 def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     """Write `model` to `folder`, in place of any model that was there."""
-    forest_folder = f"{folder}/forest"
+    writes = [
+        partial(write_parquet, model.feature_table(spark), f"{folder}/scaler"),
+        partial(write_parquet, model.centre_table(spark), f"{folder}/centres"),
+    ]
+    if model.forest:
+        writes.append(partial(save_forest, spark, model.forest, f"{folder}/forest"))
     write_text(spark, f"{folder}/{MANIFEST}", "{}")
-    concurrently(
-        spark,
-        lambda: write_parquet(model.feature_table(spark), f"{folder}/scaler"),
-        lambda: write_parquet(model.centre_table(spark), f"{folder}/centres"),
-        lambda: save_forest(spark, model.forest, forest_folder) if model.forest else _blank(spark, forest_folder),
-    )
+    concurrently(spark, *writes)
     manifest = {
         "model_id": uuid.uuid4().hex,
         "features": model.features,
@@ -67,8 +67,8 @@ def load_model(spark: SparkSession, folder: str) -> SegmentModel:
 
 def save_forest(spark: SparkSession, forest: Forest, folder: str) -> None:
     """Write each grove as an MLlib model, and beside them what their inputs and classes mean."""
-    _blank(spark, folder)
-    concurrently(spark, *(partial(grove.save, f"{folder}/grove-{index}") for index, grove in enumerate(forest.groves)))
+    writers = (grove.write().overwrite() for grove in forest.groves)
+    concurrently(spark, *(partial(writer.save, f"{folder}/grove-{index}") for index, writer in enumerate(writers)))
     contents = {"groves": len(forest.groves), "features": forest.features, "segments": forest.segments}
     write_text(spark, f"{folder}/contents.json", json.dumps(contents))
 
@@ -81,12 +81,6 @@ def load_forest(spark: SparkSession, folder: str) -> Forest:
     return Forest(tuple(groves), tuple(contents["features"]), tuple(contents["segments"]))
 
 
-def _blank(spark: SparkSession, folder: str) -> None:
-    """Overwrite an earlier forest with an empty table, so that none of its groves outlives it."""
-    if exists(spark, folder):
-        write_parquet(spark.range(0), folder)
-
-
 def _read_manifest(spark: SparkSession, folder: str) -> dict:
     """The manifest, or an empty one if it is absent or cut off."""
     try:

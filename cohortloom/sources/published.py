@@ -43,7 +43,6 @@ class RunFolder:
         self.centroids = f"{root}/centroids"
         self.metrics = f"{root}/metrics.json"
         self.model = f"{root}/model"
-        self.answers = f"{root}/answers"
 
 
 class Results(NamedTuple):

@@ -19,7 +19,7 @@ def current_segments(requests: DataFrame, model: SegmentModel, folder: str) -> S
     known = accepted_requests(requests.where(f"{KEY} IS NOT NULL"), model.features)
     scored = score_values(known, model).select(KEY, REQUEST_ID, "requested_at", SEGMENT)
     table = KeyedTable(requests.sparkSession, f"{folder}/table", scored.schema, [KEY], ["requested_at", REQUEST_ID])
-    return StreamJob(scored.writeStream.foreachBatch(table.upsert), folder, table.read)
+    return StreamJob(table.spark, scored.writeStream.foreachBatch(table.upsert), folder, table.read)
 
 
 def segments_from_usage(
@@ -35,4 +35,4 @@ def segments_from_usage(
     def segment_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(score_values(first_rows(Sources(batch, profiles)), model), batch_id)
 
-    return StreamJob(usage.writeStream.foreachBatch(segment_batch), folder, table.read)
+    return StreamJob(table.spark, usage.writeStream.foreachBatch(segment_batch), folder, table.read)

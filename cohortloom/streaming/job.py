@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 Output = TypeVar("Output")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -25,20 +27,32 @@ def parquet_stream(
 
 @dataclass(frozen=True)
 class StreamJob(Generic[Output]):
-    """A stream with its sink, and the way to read what it has written so far."""
+    """A stream with its sink, and the way to read what it has written so far.
+
+    Spark keeps one state store per shuffle partition, and commits each of them in every batch. A job
+    whose state is tiny names its `state_partitions`, so as not to inherit a cluster's thousands.
+    """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], Output]
+    state_partitions: int | None = None
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:
         """Run until stopped, looking for new input at the given interval."""
-        return self._checkpointed().trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every))
 
     def catch_up(self) -> Output:
         """Process the input that has arrived so far, stop, and return the output."""
-        self._checkpointed().trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.read()
 
-    def _checkpointed(self) -> DataStreamWriter:
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are put back straight after."""
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)

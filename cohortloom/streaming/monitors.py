@@ -13,6 +13,7 @@ from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.job import StreamJob
 
 DAILY_MEANS = {"mean_spend": SPEND, "mean_titles": TITLES, "mean_hours": HOURS}
+STATE_PARTITIONS = 4
 
 
 def daily_rejections(requests: DataFrame, features: Sequence[str], folder: str) -> StreamJob[DataFrame]:
@@ -39,4 +40,5 @@ def _daily_table(rows: DataFrame, by: str, means: dict[str, str], folder: str) -
         F.count("*").alias("n_requests"), *(F.avg(feature).alias(label) for label, feature in means.items())
     )
     table = KeyedTable(rows.sparkSession, f"{folder}/table", figures.schema, ["request_day", by], ["n_requests"])
-    return StreamJob(figures.writeStream.outputMode("update").foreachBatch(table.upsert), folder, table.read)
+    writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(table.spark, writer, folder, table.read, STATE_PARTITIONS)

@@ -18,7 +18,7 @@ def score_stream(requests: DataFrame, model: SegmentModel, folder: str) -> Strea
     spark, path = requests.sparkSession, f"{folder}/answers"
     answered = with_outcome(answer_requests(requests, model))
     writer = answered.writeStream.format("parquet").partitionBy(OUTCOME).option("path", path)
-    return StreamJob(writer, folder, lambda: Answers.split(spark.read.schema(answered.schema).parquet(path)))
+    return StreamJob(spark, writer, folder, lambda: Answers.split(spark.read.schema(answered.schema).parquet(path)))
 
 
 def score_with_latest_model(requests: DataFrame, registry: ModelRegistry, folder: str) -> StreamJob[Answers]:
@@ -40,4 +40,4 @@ def score_with_latest_model(requests: DataFrame, registry: ModelRegistry, folder
 
     schema = with_outcome(answer(requests)).schema
     writer = requests.writeStream.foreachBatch(answer_batch)
-    return StreamJob(writer, folder, lambda: Answers.split(batches.read(schema)))
+    return StreamJob(batches.spark, writer, folder, lambda: Answers.split(batches.read(schema)))

@@ -68,9 +68,9 @@ def test_map_axes_fall_back_to_the_first_features(features, axes):
 
 def test_campaign_lists_of_actions_that_no_longer_occur_disappear(spark, out):
     write_campaign_lists(mirrored(spark, 20, 20), out)
-    assert len(list(Path(out).glob("next_action=*"))) == 2
+    assert len(list(Path(out).glob("campaigns/next_action=*"))) == 2
     assert write_campaign_lists(mirrored(spark, 1, 1), out).count() == 2
-    assert [folder.name for folder in Path(out).glob("next_action=*")] == ["next_action=loyalty"]
+    assert [folder.name for folder in Path(out).glob("campaigns/next_action=*")] == ["next_action=loyalty"]
 
 
 def test_a_second_refresh_replaces_the_first_and_survives_without_rules(spark, awkward_dir, out, caplog):

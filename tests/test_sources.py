@@ -100,7 +100,7 @@ def test_without_a_backup_the_primary_error_is_raised(spark, out, backup):
         read_profiles(spark, f"{out}/primary.parquet", backup and f"{out}/{backup}")
 
 
-def test_a_saved_model_reloads_unchanged_and_drops_an_earlier_forest(spark, out):
+def test_a_saved_model_reloads_unchanged_and_never_with_an_earlier_forest(spark, out):
     labelled = spark.range(40).selectExpr("id AS id_cliente", f"id / 10 - 2 AS {SPEND}", "id DIV 20 AS segment")
     forest = fit_forest(labelled, [SPEND], ForestSettings(trees=5, depths=(2,), rows_per_leaf=5))
     save_model(spark, replace(MODEL, forest=forest, rules={SPEND: Rule(0.1, -1e-17, 3.0)}), out)
@@ -111,7 +111,9 @@ def test_a_saved_model_reloads_unchanged_and_drops_an_earlier_forest(spark, out)
 
     save_model(spark, MODEL, out)
     assert (load_model(spark, out).forest, load_model(spark, out).rules) == (None, None)
-    assert not list(Path(out, "forest").glob("grove-*"))
+
+    save_model(spark, replace(MODEL, forest=replace(forest, groves=forest.groves[:1])), out)
+    assert (len(forest.groves), len(load_model(spark, out).forest.groves)) == (2, 1)
 
 
 def test_a_partial_model_is_no_model(spark, out):

@@ -90,7 +90,7 @@ def test_reports_are_built_from_the_run_or_its_export(spark, run, customers, met
     published, today = (spark.read.parquet(f"{tmp_path}/{job}/segment_report") for job in ("dashboard", "today"))
     assert sorted(published.collect()) == sorted(today.collect())
     assert spark.read.parquet(f"{tmp_path}/dashboard/model_info").first().k_optimo == metrics["k_optimo"]
-    assert read_csv(spark, f"{tmp_path}/lists").count() == customers.count()
+    assert read_csv(spark, f"{tmp_path}/lists/campaigns").count() == customers.count()
 
 
 def test_batch_and_stream_give_the_same_answers(spark, run, small_dir, tmp_path):
@@ -98,9 +98,10 @@ def test_batch_and_stream_give_the_same_answers(spark, run, small_dir, tmp_path)
     assert run_command("score", run=run.root, requests=requests, out=tmp_path / "batch") == 0
     assert run_command("stream score", run=run.root, inbox=requests, out=tmp_path / "fixed") == 0
     assert run_command("stream score", registry=f"{run.root}/registry", inbox=requests, out=tmp_path / "latest") == 0
+    columns = ["request_id", "segment", "supervised_segment"]
     batch, *streams = (
-        sorted(spark.read.parquet(f"{tmp_path}/{path}").select("request_id", "segment", "supervised_segment").collect())
-        for path in ("batch", "fixed/answers", "latest/answers")
+        sorted(spark.read.parquet(f"{tmp_path}/{job}/answers").select(columns).collect())
+        for job in ("batch", "fixed", "latest")
     )
     assert streams == [batch, batch]
     assert all((row.segment is None) == (row.supervised_segment is None) for row in batch)
@@ -113,7 +114,7 @@ def test_failed_training_scores_nothing_and_leaves_the_last_run(run, csv_sources
     usage, requests = csv_sources["usage"], f"{small_dir}/score_requests.parquet"
     assert run_command("train", usage=usage, profiles=two_customers, requests=requests, out=run.root) == 1
     assert "three customers" in caplog.text
-    assert not Path(run.answers).exists()
+    assert not Path(run.root, "answers").exists()
     assert (Path(run.metrics).read_bytes(), Path(run.status).read_text()) == (before, "complete")
 
 
