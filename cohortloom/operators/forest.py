@@ -26,7 +26,7 @@ class ForestSettings:
     """MLlib's work grows with rows times trees times depth, so two of the three are economized.
 
     The forest is grown to the first of `depths`, and again to the next only if it underfits: if on
-    its own training rows it trails the nearest-mean rule by more than `underfit_margin`.
+    its own training rows a grove trails the nearest-mean rule by more than `underfit_margin`.
 
     A tree gains nothing from more than some `rows_per_leaf`. Where there are more, the rows are
     dealt out among up to `max_groves` groves that share the trees (Breiman, 1999). Every row
@@ -106,33 +106,38 @@ def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSet
     averages = array(f"avg({quote(name)})" for name in features)
     per_segment = training.groupBy(SEGMENT).agg(F.count("*"), F.expr(averages))
     segments, sizes, means = zip(*sorted(collect_small(per_segment, MAX_SEGMENTS, "segments")))
-    n_rows, nearest_mean = sum(sizes), nearest_segment(list(map(quote, features)), segments, means)
+    nearest_mean = nearest_segment(list(map(quote, features)), segments, means)
     shortfall = f"avg(int({nearest_mean} = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
 
-    def grow(depth: int) -> Forest:
-        n_groves = max(1, min(n_rows // (settings.rows_per_leaf << depth), settings.max_groves, settings.trees))
-
-        def grow_grove(index: int) -> RandomForestClassificationModel:
-            dealt = training.where(f"pmod(xxhash64({quote(key)}, {settings.seed}), {n_groves}) = {index}")
-            classifier = RandomForestClassifier(
-                featuresCol=VECTOR,
-                labelCol=LABEL,
-                rawPredictionCol=_RAW_VOTES,
-                probabilityCol="",
-                predictionCol="",
-                numTrees=len(range(index, settings.trees, n_groves)),
-                maxDepth=depth,
-                featureSubsetStrategy="sqrt",
-                cacheNodeIds=True,
-                seed=settings.seed + index,
-            )
-            return classifier.fit(training_examples(dealt, features, segments))
-
-        groves = concurrently(training.sparkSession, *(partial(grow_grove, index) for index in range(n_groves)))
-        return Forest(tuple(groves), tuple(features), segments)
-
-    for depth in settings.depths[:-1]:
-        forest = grow(depth)
-        if with_prediction(training, forest).selectExpr(shortfall).first()[0] <= settings.underfit_margin:
-            return forest
-    return grow(settings.depths[-1])
+    def underfits(grove: RandomForestClassificationModel, rows: DataFrame) -> bool:
+        predicted = with_prediction(rows, Forest((grove,), tuple(features), segments))
+        return predicted.selectExpr(shortfall).first()[0] > settings.underfit_margin
+
+    for depth in settings.depths:
+        n_groves = max(1, min(sum(sizes) // (settings.rows_per_leaf << depth), settings.max_groves, settings.trees))
+        grove_of_row = f"pmod(xxhash64({quote(key)}, {settings.seed}), {n_groves})"
+        hands = [training.where(f"{grove_of_row} = {index}") for index in range(n_groves)]
+        fits = (
+            partial(_classifier(settings, depth, index, n_groves).fit, training_examples(rows, features, segments))
+            for index, rows in enumerate(hands)
+        )
+        groves = concurrently(training.sparkSession, *fits)
+        if depth == settings.depths[-1] or not underfits(groves[0], hands[0]):
+            break
+    return Forest(tuple(groves), tuple(features), segments)
+
+
+def _classifier(settings: ForestSettings, depth: int, grove: int, n_groves: int) -> RandomForestClassifier:
+    """The estimator of one grove. Its model appends nothing but the summed votes of its trees."""
+    return RandomForestClassifier(
+        featuresCol=VECTOR,
+        labelCol=LABEL,
+        rawPredictionCol=_RAW_VOTES,
+        probabilityCol="",
+        predictionCol="",
+        numTrees=len(range(grove, settings.trees, n_groves)),
+        maxDepth=depth,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=settings.seed + grove,
+    )

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortloom.operators.selection import Ranked, Series, order_statistics
+from cohortloom.functions.sql import array, double
+from cohortloom.operators.selection import Series, order_statistics
 
 FIVE_POINTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 FENCE_FACTOR = 1.5
@@ -16,6 +17,14 @@ FENCE_FACTOR = 1.5
 # The share of a column's values by which the rank of an estimated quantile may be off.
 RANK_ERROR = 0.0009
 
+# The ranks on both sides of each point: as observed, and below or above a run of filled values.
+_FIVE_POINT_RANKS = array(
+    f"{side}({double(share)} * ({size} - 1)) - {shift}"
+    for share in FIVE_POINTS
+    for size, shift in (("n_values", 0), ("n_values + n_missing", 0), ("n_values + n_missing", "n_missing"))
+    for side in ("floor", "ceil")
+)
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -29,8 +38,8 @@ class Distribution:
         """The quantile, interpolated from the nearer neighbour as NumPy does; None without values."""
         if not self.count:
             return None
-        weight = share * (self.count - 1) % 1
-        below, above = map(self.value_at, _neighbours(share, self.count))
+        position = share * (self.count - 1)
+        below, above, weight = self.value_at(math.floor(position)), self.value_at(math.ceil(position)), position % 1
         return below + (above - below) * weight if weight < 0.5 else above - (above - below) * (1 - weight)
 
     @property
@@ -53,10 +62,12 @@ class Distribution:
         """
         if not self.count:
             return self
+        run_start = (self.count + 1) // 2
 
         def value_at(rank: int) -> float:
-            source = _rank_before_filling(rank, self.count, self.missing)
-            return self.median if source is None else self.value_at(source)
+            if rank < run_start:
+                return self.value_at(rank)
+            return self.median if rank < run_start + self.missing else self.value_at(rank - self.missing)
 
         return Distribution(self.count + self.missing, 0, value_at)
 
@@ -81,32 +92,8 @@ def grouped_distributions(
     frame: DataFrame, features: Sequence[str], by: str | None, exact: bool = True
 ) -> dict[Series, Distribution]:
     """The distribution of each numeric feature within each of a few groups."""
-    found = order_statistics(frame, features, _five_point_ranks, by, 0.0 if exact else RANK_ERROR)
+    found = order_statistics(frame, features, _FIVE_POINT_RANKS, by, 0.0 if exact else RANK_ERROR)
     return {
         series: Distribution(ranked.count, ranked.missing, ranked.values.__getitem__)
         for series, ranked in found.items()
     }
-
-
-def _neighbours(share: float, count: int) -> tuple[int, int]:
-    position = share * (count - 1)
-    return math.floor(position), math.ceil(position)
-
-
-def _rank_before_filling(rank: int, count: int, missing: int) -> int | None:
-    """Where a rank of the filled column lay among the observed values; None for a filled one."""
-    middle = (count + 1) // 2
-    if rank < middle:
-        return rank
-    return rank - missing if rank >= middle + missing else None
-
-
-def _five_point_ranks(_: Series, size: Ranked) -> set[int]:
-    """The ranks behind the five points of a column, both as it is and once filled."""
-    observed = {rank for share in FIVE_POINTS for rank in _neighbours(share, size.count)}
-    filled = {
-        _rank_before_filling(rank, size.count, size.missing)
-        for share in FIVE_POINTS
-        for rank in _neighbours(share, size.count + size.missing)
-    }
-    return (observed | filled) - {None}

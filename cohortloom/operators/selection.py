@@ -3,30 +3,28 @@
 Spark's exact `percentile` gathers every distinct value of a column in one task. Here a first
 pass counts the values in coarse buckets, which tells the bucket that holds each wanted rank.
 Each further pass splits only those buckets, until the rank falls on a bucket's smallest or
-largest value. Every pass is one aggregation with map-side combine whose result has a fixed
-maximum size, so neither the row count nor a heavily repeated value matters. Two passes settle
-hundreds of thousands of rows, and about four a trillion. If a small rank error is allowed, the
+largest value. Every pass is an aggregation with map-side combine into a bounded number of buckets,
+and returns one row per rank, so neither the row count nor a heavily repeated value matters.
+
+Two passes settle about a million rows, and four a trillion. If a small rank error is allowed, the
 first pass usually settles everything.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortloom.errors import TooLargeError
-from cohortloom.functions.sql import double, quote
-from cohortloom.operators.frames import MAX_SEGMENTS, small_table, stack_features
+from cohortloom.functions.sql import array, bigints, double, quote
+from cohortloom.operators.frames import collect_small, small_table, stack_features
 
 COARSE_BITS = 7
 SINGLE_PASS_BITS = 11
-FINE_BUCKETS_PER_PASS = 1 << 18
-MIN_SPLIT = 64
-MAX_HISTOGRAM_ROWS = 1 << 23
+BUCKETS_PER_SPLIT = 1 << 16
+MAX_RANKS = 100_000
 
 
 class Series(NamedTuple):
@@ -46,46 +44,46 @@ class Ranked:
 
 
 class _Bucket(NamedTuple):
-    """A range of values that holds wanted ranks but is too wide to tell their values."""
+    """The `size` values of a series from `low` to `high`, the lowest of which has `first_rank`."""
 
     series: Series
+    first_rank: int
+    size: int
     low: float
     high: float
-    first_rank: int
-    ranks: list[int]
 
 
 def order_statistics(
-    frame: DataFrame,
-    columns: Sequence[str],
-    wanted: Callable[[Series, Ranked], Iterable[int]],
-    by: str | None = None,
-    rank_error: float = 0.0,
+    frame: DataFrame, columns: Sequence[str], ranks: str, by: str | None = None, rank_error: float = 0.0
 ) -> dict[Series, Ranked]:
-    """Find the values at the ranks that `wanted` names for each series, given its size.
+    """Find the values at the wanted ranks of each series.
 
-    The columns are all finite doubles or all bigints; nulls are counted apart. `by` is an
-    integer column with few values. `frame` is read once per pass, so it should be cheap to read.
-    With a `rank_error`, a value may come from a rank that is off by that share of the series.
+    `ranks` is a SQL array, which may depend on the series' `grp`, `n_values` and `n_missing`;
+    ranks that a series does not have are ignored. With a `rank_error`, a value may come from a rank
+    that is off by that share of the series.
+
+    The columns are all finite doubles or all bigints, and `by` holds a few small integers. `frame`
+    is read once per pass, so it should be cheap to read.
     """
     found: dict[Series, Ranked] = {}
-    unsettled: list[_Bucket] = []
-    bucket = _leading_bits("value", SINGLE_PASS_BITS if rank_error else COARSE_BITS)
-    coarse = _histogram(_stack_groups(frame, columns, by), ["grp", "position"], bucket)
-    if coarse["grp"].nunique() > MAX_SEGMENTS:
-        raise TooLargeError(f"expected at most {MAX_SEGMENTS} values of {by}")
-    for (group, position), buckets in coarse.groupby(["grp", "position"]):
-        series = Series(int(group), columns[position])
-        count = int(buckets["n_values"].sum())
-        ranked = found[series] = Ranked(count, int(buckets["n_rows"].sum()) - count)
-        if count:
-            unsettled += _settle(series, ranked, buckets, 0, wanted(series, ranked), rank_error)
-
-    while unsettled:
-        parents, unsettled = unsettled, []
-        for index, buckets in _split(frame, parents, by).groupby("parent"):
-            series, _, _, first_rank, ranks = parents[index]
-            unsettled += _settle(series, found[series], buckets, first_rank, ranks, rank_error)
+    located: list[tuple[int, _Bucket]] = []
+    coarse = _leading_bits("value", SINGLE_PASS_BITS if rank_error else COARSE_BITS)
+    for row in _locate(_stack_groups(frame, columns, by), ["grp", "position"], coarse, ranks):
+        series = Series(row.grp, columns[row.position])
+        found[series] = Ranked(row.n_values, row.n_missing)
+        if row.n_values:
+            located.append((row.rank, _Bucket(series, row.first_rank, row.size, row.low, row.high)))
+
+    while located:
+        unsettled: dict[_Bucket, list[int]] = defaultdict(list)
+        for rank, bucket in located:
+            ranked, place = found[bucket.series], rank - bucket.first_rank
+            distance, nearer_end = min((place, bucket.low), (bucket.size - 1 - place, bucket.high))
+            if bucket.low == bucket.high or distance <= rank_error * ranked.count:
+                ranked.values[rank] = nearer_end
+            else:
+                unsettled[bucket].append(place)
+        located = list(_split(frame, unsettled, by)) if unsettled else []
     return found
 
 
@@ -104,32 +102,38 @@ def _leading_bits(value: str, bits: int) -> str:
     return f"{spread} - ({spread} - {clamped})"
 
 
-def _histogram(values: DataFrame, keys: list[str], bucket: str) -> pd.DataFrame:
-    """Size and extremes of every bucket, in ascending order of their values."""
-    counted = values.groupBy(*keys, F.expr(f"{bucket} AS bucket")).agg(
-        F.expr("count(1) AS n_rows"),
-        F.expr("count(value) AS n_values"),
-        F.expr("coalesce(min(value), 0) AS low"),
-        F.expr("coalesce(max(value), 0) AS high"),
+def _locate(values: DataFrame, keys: list[str], bucket: str, ranks: str) -> list[Row]:
+    """One pass: per `keys` and wanted rank, the bucket that holds it. Keys without values stay."""
+    histogram = values.groupBy(*keys, F.expr(f"{bucket} AS bucket")).agg(
+        *map(F.expr, ["count(1) AS n_rows", "count(value) AS size", "min(value) AS low", "max(value) AS high"])
+    )
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    hits = (
+        histogram.selectExpr(
+            "*",
+            f"sum(size) OVER ({in_order} CURRENT ROW) - size AS first_rank",
+            f"sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS n_values",
+            f"sum(n_rows - size) OVER ({in_order} UNBOUNDED FOLLOWING) AS n_missing",
+        )
+        .selectExpr("*", f"explode({ranks}) AS rank")
+        .where("rank >= first_rank AND rank < first_rank + size OR n_values = 0")
     )
-    table = counted.limit(MAX_HISTOGRAM_ROWS + 1).toArrow()
-    if table.num_rows > MAX_HISTOGRAM_ROWS:
-        raise TooLargeError("too many groups and columns for exact quantiles in one call")
-    return table.to_pandas().sort_values("low")
+    return collect_small(hits, MAX_RANKS, "ranks over all groups and columns")
 
 
-def _split(frame: DataFrame, parents: list[_Bucket], by: str | None) -> pd.DataFrame:
-    """Count the values inside each of `parents` in narrower buckets of equal width.
+def _split(frame: DataFrame, places: dict[_Bucket, list[int]], by: str | None) -> Iterator[tuple[int, _Bucket]]:
+    """Cut each bucket into parts of equal width, and find the part that holds each of its places.
 
-    There is at most one parent per wanted rank, which bounds the broadcast.
+    There is at most one bucket per wanted rank, so `MAX_RANKS` bounds the broadcast.
     """
+    parents = list(places)
     columns = list(dict.fromkeys(parent.series.column for parent in parents))
     kind = frame.schema[columns[0]].dataType.simpleString()
     ranges = small_table(
         frame.sparkSession,
         (
-            (index, series.group, columns.index(series.column), low, high)
-            for index, (series, low, high, _, _) in enumerate(parents)
+            (index, parent.series.group, columns.index(parent.series.column), parent.low, parent.high)
+            for index, parent in enumerate(parents)
         ),
         f"parent int, grp int, position int, start {kind}, stop {kind}",
     )
@@ -138,23 +142,8 @@ def _split(frame: DataFrame, parents: list[_Bucket], by: str | None) -> pd.DataF
         .join(F.broadcast(ranges), ["grp", "position"])
         .where("value >= start AND value <= stop")
     )
-    parts = max(MIN_SPLIT, FINE_BUCKETS_PER_PASS // len(parents))
-    return _histogram(inside, ["parent"], f"floor((value - start) / (stop - start) * {parts})")
-
-
-def _settle(
-    series: Series, ranked: Ranked, buckets: pd.DataFrame, first_rank: int, ranks: Iterable[int], rank_error: float
-) -> list[_Bucket]:
-    """Record the ranks that the buckets pin down, and return the buckets that hide the rest."""
-    sizes, lows, highs = (buckets[name].to_numpy() for name in ("n_values", "low", "high"))
-    ends = first_rank + np.cumsum(sizes)
-    hidden: dict[int, _Bucket] = {}
-    for rank in ranks:
-        at = int(np.searchsorted(ends, rank, side="right"))
-        start, low, high = int(ends[at] - sizes[at]), lows[at].item(), highs[at].item()
-        distance, nearer_end = min((rank - start, low), (ends[at] - 1 - rank, high))
-        if low == high or distance <= rank_error * ranked.count:
-            ranked.values[rank] = nearer_end
-        else:
-            hidden.setdefault(at, _Bucket(series, low, high, start, [])).ranks.append(rank)
-    return list(hidden.values())
+    part = f"floor((value - start) / (stop - start) * {BUCKETS_PER_SPLIT})"
+    wanted = array(bigints(set(places[parent])) for parent in parents) + "[parent]"
+    for row in _locate(inside, ["parent"], part, wanted):
+        series, offset = parents[row.parent][:2]
+        yield offset + row.rank, _Bucket(series, offset + row.first_rank, row.size, row.low, row.high)

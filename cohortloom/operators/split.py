@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.sql import quote
+from cohortloom.functions.sql import array, bigints, index_in, quote
 from cohortloom.operators.frames import segment_counts, with_columns
 from cohortloom.operators.selection import order_statistics
 from cohortloom.schema import KEY, SEGMENT
@@ -36,15 +36,14 @@ def stratified_split(
     """
     draw = f"xxhash64({seed}L, {quote(key)})"
     quotas = holdout_quotas(segment_counts(customers, SEGMENT), test_share)
-    cuts = order_statistics(
-        customers.selectExpr(SEGMENT, f"{draw} AS draw"),
-        ["draw"],
-        lambda series, _: [quotas[series.group] - 1] if quotas[series.group] else [],
-        by=SEGMENT,
-    )
+    if not quotas:
+        return with_columns(customers, {IS_TEST: "false"})
+    last_held_out = f"{bigints(quotas.values())}[int({index_in(quotas, 'grp')})] - 1"
+    draws = customers.selectExpr(SEGMENT, f"{draw} AS draw")
+    cuts = order_statistics(draws, ["draw"], array([last_held_out]), by=SEGMENT)
     held_out = (
         f"({SEGMENT} = {series.group}L AND {draw} <= {cut}L)"
         for series, ranked in cuts.items()
         for cut in ranked.values.values()
     )
-    return with_columns(customers, {IS_TEST: " OR ".join(held_out) or "false"})
+    return with_columns(customers, {IS_TEST: " OR ".join(held_out)})

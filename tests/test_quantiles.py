@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortloom.functions.sql import bigints
 from cohortloom.operators import selection
 from cohortloom.operators.quantiles import FIVE_POINTS, distributions, grouped_distributions
 from cohortloom.operators.selection import Series, order_statistics
@@ -45,9 +46,9 @@ def five_points(column) -> list[float]:
     return [column.quantile(share) for share in FIVE_POINTS]
 
 
-@pytest.mark.parametrize("budget", [selection.FINE_BUCKETS_PER_PASS, 1], ids=["few_passes", "many_passes"])
-def test_quantiles_are_exact_as_observed_filled_and_clipped(table, columns, monkeypatch, budget):
-    monkeypatch.setattr(selection, "FINE_BUCKETS_PER_PASS", budget)
+@pytest.mark.parametrize("parts", [selection.BUCKETS_PER_SPLIT, 64], ids=["few_passes", "many_passes"])
+def test_quantiles_are_exact_as_observed_filled_and_clipped(table, columns, monkeypatch, parts):
+    monkeypatch.setattr(selection, "BUCKETS_PER_SPLIT", parts)
     for name, found in distributions(table, list(columns)).items():
         values = columns[name]
         filled = np.where(np.isnan(values), np.nanmedian(values), values)
@@ -82,7 +83,7 @@ def test_selection_keeps_all_64_bits_of_integers(spark):
     values = [-(2**63), -1, 0, *range(2**63 - 500, 2**63)]
     frame = spark.createDataFrame(pa.table({"v": values[::-1]}))
     ranks = [0, 1, 2, 3, 250, 251, 502]
-    found = order_statistics(frame, ["v"], lambda *_: ranks)[Series(0, "v")]
+    found = order_statistics(frame, ["v"], bigints(ranks))[Series(0, "v")]
     assert found.values == {rank: values[rank] for rank in ranks}
 
 
