@@ -7,11 +7,12 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom import queries
-from cohortloom.errors import ConfigurationError, NotEnoughDataError, SegmentationError
-from cohortloom.model import SegmentModel
+from cohortloom.errors import ConfigurationError, NotEnoughDataError, SegmentationError, describe_error
+from cohortloom.operators.model import SegmentModel
 from cohortloom.plans import reporting, scoring, training
 from cohortloom.plans.cleaning import clean_customers
 from cohortloom.plans.ingest import Locations, load_profiles, open_inputs, read_dump, read_profiles
@@ -23,7 +24,7 @@ from cohortloom.sources.files import read_json
 from cohortloom.sources.model_store import ModelRegistry, load_model
 from cohortloom.sources.published import RunFolder
 from cohortloom.streaming import customers, monitors, scorer
-from cohortloom.streaming.job import StreamJob, parquet_stream
+from cohortloom.streaming.job import FILES_PER_BATCH, StreamJob, parquet_stream
 
 log = logging.getLogger("cohortloom")
 
@@ -35,8 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(build_session("cohortloom"), options)
-    except SegmentationError as error:
-        log.error("%s", error)
+    except (SegmentationError, AnalysisException) as error:
+        log.error("%s", describe_error(error))
         return 1
     return 0
 
@@ -222,7 +223,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=[*_REQUEST_STREAMS, "usage"])
     stream.add_argument("--inbox", required=True, help="folder in which the input files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
-    stream.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="size of a micro-batch at most")
     model = stream.add_mutually_exclusive_group(required=True)
     model.add_argument("--run", help="use this run's model")
     model.add_argument("--registry", help="follow the newest model published here")

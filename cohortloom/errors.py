@@ -1,5 +1,8 @@
 """Failures that a job reports in plain words instead of as a Spark stack trace."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class SegmentationError(Exception):
     """Base class of every error that this library raises on purpose."""
@@ -23,3 +26,14 @@ class NoModelError(SegmentationError):
 
 class TooLargeError(SegmentationError):
     """A table that has to be small, such as the list of segments, is not."""
+
+
+# What absent, unreachable or damaged data can raise, for the steps that have a way to go on.
+DATA_ERRORS = (SegmentationError, PySparkException, Py4JJavaError, OSError, ValueError)
+
+
+def describe_error(error: Exception) -> str:
+    """The first line of an error's message, without the JVM's stack trace."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    first_line, _, _ = message.strip().partition("\n")
+    return f"{type(error).__name__}: {first_line}"

@@ -32,6 +32,11 @@ def struct(fields: Mapping[str, str]) -> str:
     return f"named_struct({pairs})"
 
 
+def all_present(values: Iterable[str]) -> str:
+    """The condition that none of the values is null."""
+    return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"
+
+
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold in one row; a null condition does not."""
     return "(" + (" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0") + ")"

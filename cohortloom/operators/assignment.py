@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.frames import MAX_SEGMENTS, collect_small, with_columns
 from cohortloom.functions.geometry import least_squared_distance, nearest_segment
 from cohortloom.functions.sql import array, struct
-from cohortloom.model import SegmentModel
-from cohortloom.operators.frames import MAX_SEGMENTS, collect_small, with_columns
+from cohortloom.operators.model import SegmentModel
 from cohortloom.schema import SEGMENT
 
 SQUARED_DISTANCE = "squared_distance"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.frames import per_feature, small_table
 from cohortloom.functions.sql import array, double, quote, string, struct
 from cohortloom.operators.cleaning import Cleaning
-from cohortloom.operators.frames import per_feature, small_table
 from cohortloom.operators.integration import N_ROWS, duplicate_key_preview
 from cohortloom.operators.quantiles import FIVE_POINTS, Distribution
 
@@ -14,6 +14,13 @@ BEFORE, AFTER = "antes", "despues"
 OUTLIER_AUDIT_SCHEMA = "variable string, valor double, etapa string"
 
 
+def rules_table(cleaning: Cleaning) -> DataFrame:
+    """Per feature: the median and fences that were applied, and whether they are estimates."""
+    rows = ((name, *rule, not cleaning.is_exact) for name, rule in cleaning.rules.items())
+    schema = "feature string, fill_value double, lo double, hi double, is_estimate boolean"
+    return small_table(cleaning.customers.sparkSession, rows, schema)
+
+
 def imputation_audit(cleaning: Cleaning) -> DataFrame:
     """Per feature: the median that fills its gaps, and the gaps before and after."""
 
@@ -41,7 +48,6 @@ def fence_audit(cleaning: Cleaning) -> DataFrame:
             "lo": double(rule.lo),
             "hi": double(rule.hi),
             "n_outliers": f"count_if({rule.is_outlier(name)})",
-            "is_estimate": str(not cleaning.is_exact),
         }
 
     return per_feature(cleaning.customers, cleaning.features, figures).drop("feature_pos")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.frames import small_table, stack_features
 from cohortloom.functions.sql import quote
 from cohortloom.operators.coercion import coerce_numeric
-from cohortloom.operators.frames import small_table, stack_features
 from cohortloom.operators.quantiles import grouped_distributions
 from cohortloom.schema import KEY, SEGMENT
 

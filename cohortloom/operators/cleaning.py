@@ -10,13 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cohortloom.errors import InvalidSourceError
+from cohortloom.frames import with_columns
 from cohortloom.functions.numbers import clip, is_outside
 from cohortloom.functions.sql import double, quote
-from cohortloom.operators.frames import with_columns
 from cohortloom.operators.integration import N_ROWS, Sources, first_rows
 from cohortloom.operators.quantiles import Distribution, distributions
 from cohortloom.schema import LINE
-from cohortloom.sources.workspace import stage
+from cohortloom.workspace import stage
 
 
 class Rule(NamedTuple):

@@ -5,9 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
+from cohortloom.frames import per_feature, with_columns
 from cohortloom.functions.numbers import finite, is_blank, is_finite, parse_integer, parse_number
-from cohortloom.functions.sql import double, quote
-from cohortloom.operators.frames import per_feature, with_columns
+from cohortloom.functions.sql import all_present, double, quote
 from cohortloom.schema import KEY
 
 
@@ -28,7 +28,7 @@ def fill_constant(frame: DataFrame, features: Iterable[str], value: float = 0.0)
 
 def is_complete(features: Iterable[str]) -> str:
     """The condition that a row of numeric features has no gap."""
-    return "(" + " AND ".join(f"{quote(name)} IS NOT NULL" for name in features) + ")"
+    return all_present(map(quote, features))
 
 
 def complete_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.frames import MAX_SEGMENTS, collect_small, segment_counts, with_columns
 from cohortloom.functions.geometry import nearest_segment
 from cohortloom.functions.sql import array, label_of_max, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, feature_vector, training_examples
-from cohortloom.operators.frames import MAX_SEGMENTS, collect_small, segment_counts, with_columns
 from cohortloom.operators.split import IS_TEST, TEST_SHARE, stratified_split
 from cohortloom.schema import KEY, SEGMENT
 from cohortloom.session import concurrently

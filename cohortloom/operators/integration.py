@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InvalidSourceError
+from cohortloom.frames import select_named, with_columns
 from cohortloom.functions.sql import quote
 from cohortloom.operators.coercion import coerce_numeric
-from cohortloom.operators.frames import select_named, with_columns
 from cohortloom.operators.keys import one_per_key, salted_join
 from cohortloom.schema import KEY, LINE
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType
 
 from cohortloom.errors import NotEnoughDataError
-from cohortloom.operators.frames import small_table
+from cohortloom.frames import small_table
 from cohortloom.operators.microclusters import MicroClusters
 from cohortloom.operators.points import Batch, Points, group_sums, lift, nearest, probe
 from cohortloom.operators.scaling import Scaler

@@ -6,11 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.frames import with_columns
 from cohortloom.functions.geometry import dot
 from cohortloom.functions.sql import double, quote
-from cohortloom.model import SegmentModel
 from cohortloom.operators.coercion import complete_rows
-from cohortloom.operators.frames import with_columns
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.pca import with_components
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import COMPONENTS, HOURS, INCOME, KEY, SEGMENT, SPEND, feature_columns

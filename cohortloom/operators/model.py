@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from cohortloom.errors import NoModelError
+from cohortloom.frames import MAX_FEATURES, MAX_SEGMENTS, collect_small, small_table
 from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import Forest
-from cohortloom.operators.frames import MAX_FEATURES, MAX_SEGMENTS, collect_small, small_table
 from cohortloom.operators.scaling import SCALER_SCHEMA, Scaler
 from cohortloom.schema import SEGMENT, doubles, struct_type
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from cohortloom.frames import collect_small, small_table, stack_features, with_columns
 from cohortloom.functions.geometry import dot
 from cohortloom.functions.sql import array, quote
-from cohortloom.operators.frames import collect_small, small_table, stack_features, with_columns
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import COMPONENTS, doubles, struct_type
 

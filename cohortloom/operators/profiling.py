@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortloom.frames import MAX_SEGMENTS, broadcast_small, per_feature, small_table
 from cohortloom.functions.numbers import percentage, round_half_even
 from cohortloom.functions.sql import double, quote, string, struct
 from cohortloom.operators.coercion import coerce_numeric
-from cohortloom.operators.frames import MAX_SEGMENTS, broadcast_small, per_feature, small_table
 from cohortloom.schema import HOURS, KEY, SEGMENT, SPEND, TITLES
 
 KPIS = (SPEND, TITLES, HOURS)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InvalidSourceError
+from cohortloom.frames import MAX_FEATURES, collect_small, per_feature, small_table
 from cohortloom.functions.numbers import is_outside
 from cohortloom.functions.sql import array, count_true, double, quote, string, struct
 from cohortloom.operators.coercion import coerce_numeric, is_complete
-from cohortloom.operators.frames import MAX_FEATURES, collect_small, per_feature, small_table
 from cohortloom.operators.integration import Sources, first_rows
 from cohortloom.operators.quantiles import distributions
 from cohortloom.schema import doubles, struct_type

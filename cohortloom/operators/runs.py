@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from cohortloom.frames import with_evaluated
 from cohortloom.functions.json_text import parse_object
 from cohortloom.functions.sql import array, string
 from cohortloom.operators.elbow import select_k
-from cohortloom.operators.frames import with_evaluated
 
 # The keys and types of a run's metrics document.
 METRICS_SCHEMA = """

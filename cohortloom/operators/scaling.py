@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.frames import collect_small, small_table, stack_features, with_columns
 from cohortloom.functions.sql import double, quote
-from cohortloom.operators.frames import collect_small, small_table, stack_features, with_columns
 
 SCALER_SCHEMA = "feature string, feature_pos int, mean_value double, scale_value double"
 

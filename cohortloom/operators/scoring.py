@@ -3,20 +3,20 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
 from cohortloom.errors import NoModelError
+from cohortloom.frames import with_columns, with_evaluated
 from cohortloom.functions.json_text import parse_object, spell_out_literals
 from cohortloom.functions.numbers import finite, parse_number
-from cohortloom.functions.sql import array, count_true, quote, string
-from cohortloom.model import SegmentModel
+from cohortloom.functions.sql import all_present, array, count_true, quote, string
 from cohortloom.operators.assignment import with_segment
 from cohortloom.operators.cleaning import apply_rules
 from cohortloom.operators.coercion import fill_constant
 from cohortloom.operators.forest import with_prediction
-from cohortloom.operators.frames import with_columns, with_evaluated
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scaling import Scaler
-from cohortloom.schema import SEGMENT, struct_type
+from cohortloom.schema import SEGMENT, doubles, struct_type
 
 REQUEST_ID = "request_id"
 SUPERVISED = "supervised_segment"
@@ -37,17 +37,16 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     Most bodies hold a plain number for every feature, and are parsed straight to doubles. Only
     the others are parsed again as text, which costs about three times as much.
     """
-    numbers, texts = (struct_type(**dict.fromkeys(features, kind)) for kind in (DoubleType(), StringType()))
-    number, text = ({name: f"{body}.{quote(name)}" for name in features} for body in ("_numbers", "_texts"))
-
-    def all_present(members: Mapping[str, str]) -> str:
-        return " AND ".join(f"{member} IS NOT NULL" for member in members.values())
-
-    parsed = with_evaluated(requests, "_numbers", parse_object("payload", numbers))
-    parsed = with_columns(parsed, {"_plain": all_present(number)})
-    parsed = with_evaluated(parsed, "_texts", f"if(_plain, NULL, {parse_object(spell_out_literals('payload'), texts)})")
+    as_numbers = parse_object("payload", struct_type(**doubles(features)))
+    as_texts = parse_object(spell_out_literals("payload"), struct_type(**dict.fromkeys(features, StringType())))
+    number = {name: f"_numbers.{quote(name)}" for name in features}
+    text = {name: f"_texts.{quote(name)}" for name in features}
+
+    parsed = with_evaluated(requests, "_numbers", as_numbers)
+    parsed = with_columns(parsed, {"_plain": all_present(number.values())})
+    parsed = with_evaluated(parsed, "_texts", f"if(_plain, NULL, {as_texts})")
     verdict = f"""CASE
-        WHEN _plain OR {all_present(text)} THEN '{ACCEPTED}'
+        WHEN _plain OR {all_present(text.values())} THEN '{ACCEPTED}'
         WHEN _texts IS NULL THEN '{NOT_OBJECT}'
         ELSE '{MISSING_KEYS}'
     END"""

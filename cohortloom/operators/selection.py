@@ -18,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cohortloom.frames import collect_small, small_table, stack_features
 from cohortloom.functions.sql import array, bigints, double, quote
-from cohortloom.operators.frames import collect_small, small_table, stack_features
 
 COARSE_BITS = 7
 SINGLE_PASS_BITS = 11

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cohortloom.frames import segment_counts, small_table, with_columns
 from cohortloom.functions.sql import index_in
-from cohortloom.operators.frames import segment_counts, small_table, with_columns
 from cohortloom.operators.points import (
     Batch,
     Labelling,

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from cohortloom.frames import segment_counts, with_columns
 from cohortloom.functions.sql import array, bigints, index_in, quote
-from cohortloom.operators.frames import segment_counts, with_columns
 from cohortloom.operators.selection import order_statistics
 from cohortloom.schema import KEY, SEGMENT
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import NotEnoughDataError
+from cohortloom.frames import segment_counts, small_table
 from cohortloom.functions.sql import array, double, label_of_max, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, training_examples
-from cohortloom.operators.frames import segment_counts, small_table
 from cohortloom.schema import SEGMENT
 
 ROOT = 1

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import NotEnoughDataError
+from cohortloom.frames import small_table
 from cohortloom.operators.elbow import select_k
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.kmeans import Clustering, KMeansSettings, fit_each_k
 from cohortloom.operators.microclusters import MicroClusters
 from cohortloom.operators.points import Labelling, Points

@@ -2,15 +2,15 @@
 
 import json
 
-from cohortloom.operators.audit import cleaning_summary, fence_audit, outlier_audit
+from cohortloom.frames import small_table
+from cohortloom.operators.audit import cleaning_summary, outlier_audit, rules_table
 from cohortloom.operators.cleaning import Cleaning, fit_cleaning
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.records import REJECT_SCHEMA
 from cohortloom.plans.ingest import Inputs
 from cohortloom.session import concurrently
 from cohortloom.sources.files import write_csv, write_parquet
 from cohortloom.sources.published import RunFolder
-from cohortloom.sources.storage import exists, write_text
+from cohortloom.storage import exists, write_text
 
 SCALING_REASON = "K-Means measures Euclidean distance, so unscaled features would count by their unit."
 STEPS = (
@@ -46,7 +46,7 @@ def publish_cleaning(cleaning: Cleaning, inputs: Inputs, run: RunFolder) -> dict
     summary, *_ = concurrently(
         spark,
         lambda: _summary_document(cleaning, inputs, run),
-        lambda: write_csv(fence_audit(cleaning), run.cleaning_rules),
+        lambda: write_csv(rules_table(cleaning), run.cleaning_rules),
         lambda: write_csv(cleaning.clean_table(), run.clean),
         lambda: write_outlier_audit(cleaning, run.outlier_audit),
         replace_backup_rejects,

@@ -6,23 +6,22 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from cohortloom.errors import InvalidSourceError, NotEnoughDataError
+from cohortloom.errors import DATA_ERRORS, InvalidSourceError, NotEnoughDataError, describe_error
+from cohortloom.frames import small_table
 from cohortloom.functions.sql import string
-from cohortloom.model import SegmentModel
 from cohortloom.operators import maps, profiling, runs
 from cohortloom.operators.assignment import with_segment
 from cohortloom.operators.boxplots import box_stats
 from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.operators.coercion import coerce_numeric, complete_customers
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.integration import Sources, join_sources
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.quality import compare_quality, feature_ranges, measure_quality
 from cohortloom.operators.surrogate import fit_tree, segment_rules
 from cohortloom.schema import LINE, feature_columns
 from cohortloom.session import concurrently
-from cohortloom.sources.fallback import READ_ERRORS, describe_error
 from cohortloom.sources.files import read_csv, read_json, write_csv, write_json, write_parquet
-from cohortloom.sources.workspace import stage
+from cohortloom.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +65,7 @@ def refresh_dashboard(customers: DataFrame, model: SegmentModel, documents: Data
         try:
             complete = stage(complete_customers(customers, features), "complete")
             write_parquet(segment_rules(fit_tree(complete, features), complete), f"{folder}/segment_rules")
-        except READ_ERRORS as error:
+        except DATA_ERRORS as error:
             log.warning("The segments could not be explained by rules. %s", describe_error(error))
             write_parquet(small_table(spark, [], RULES_SCHEMA), f"{folder}/segment_rules")
 

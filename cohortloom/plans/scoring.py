@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
-from cohortloom.model import SegmentModel
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scoring import (
     IS_ACCEPTED,
     REQUEST_ID,

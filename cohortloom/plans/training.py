@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.model import SegmentModel
 from cohortloom.operators.assignment import with_segment
 from cohortloom.operators.cleaning import Cleaning, fit_cleaning
 from cohortloom.operators.forest import Forest, ForestSettings, audit_segments
 from cohortloom.operators.kmeans import KMeansSettings
 from cohortloom.operators.microclusters import condense
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.pca import Components, fit_components, with_components
 from cohortloom.operators.points import Points
 from cohortloom.operators.scaling import Scaler, fit_scaler
@@ -24,15 +24,16 @@ from cohortloom.plans.ingest import Locations, open_inputs
 from cohortloom.schema import SPEND
 from cohortloom.session import concurrently
 from cohortloom.sources.model_store import save_model
-from cohortloom.sources.published import Results, RunFolder, publishing, write_files
-from cohortloom.sources.workspace import stage
+from cohortloom.sources.published import RunFolder, publishing, write_tables
+from cohortloom.storage import write_text
+from cohortloom.workspace import stage
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """What a run may vary. `exact_quantiles=False` cleans with one-pass estimates."""
+    """What a run may vary. `exact_quantiles=False` cleans with estimated medians and fences."""
 
     max_k: int = MAX_K
     exact_quantiles: bool = True
@@ -99,15 +100,15 @@ def train(
     fitted = fit_segmentation(cleaning, settings)
 
     with publishing(spark, run):
-        summary, _ = concurrently(
+        summary, *_ = concurrently(
             spark,
             lambda: publish_cleaning(cleaning, inputs, run),
             lambda: save_model(spark, fitted.model, run.model),
+            lambda: write_tables(fitted.customers, fitted.model.centroids(spark), run),
         )
         metrics = metrics_document(fitted, summary)
-        metrics_text = json.dumps(metrics, indent=2, ensure_ascii=False)
-        write_files(Results(fitted.customers, fitted.model.centroids(spark), metrics_text), run)
-    log.info(metrics["business_takeaway"])
+        write_text(spark, run.metrics, json.dumps(metrics, indent=2, ensure_ascii=False))
+    log.info("%s", metrics["business_takeaway"])
     return fitted
 
 

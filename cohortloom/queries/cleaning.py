@@ -9,7 +9,7 @@ from cohortloom.plans import reporting
 from cohortloom.plans.ingest import Inputs
 from cohortloom.sources.published import RunFolder
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 
 def _fit(spark: SparkSession, data_dir: str, exact: bool = True) -> Cleaning:
@@ -23,7 +23,7 @@ def clean_customers(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def clean_customers_approx(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The clean table from medians and fences that are estimated in a single pass."""
+    """The clean table from medians and fences that are estimated, which takes fewer passes."""
     inputs = Inputs(Tables(spark, data_dir).sources())
     cleaning = job.clean_customers(inputs, RunFolder(output_folder(spark, out)), exact=False)
     return cleaning.clean_table(keep_line=True)
@@ -41,7 +41,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the estimated median, quartiles and fences, with exact counts against them."""
-    return audit.fence_audit(_fit(spark, data_dir, exact=False)).drop("is_estimate")
+    return audit.fence_audit(_fit(spark, data_dir, exact=False))
 
 
 def outlier_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

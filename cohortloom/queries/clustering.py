@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.frames import small_table
 from cohortloom.operators import ward
 from cohortloom.operators.cleaning import fit_cleaning
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.kmeans import KMeansSettings, fit_kmeans, refit
 from cohortloom.operators.microclusters import condense
 from cohortloom.operators.pca import explained_variance, fit_components, with_components
@@ -15,7 +15,7 @@ from cohortloom.plans.training import standardize
 from cohortloom.schema import COMPONENTS, KEY
 from cohortloom.sources.files import write_parquet
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 DEFAULT_K = 4
 SETTINGS = KMeansSettings()

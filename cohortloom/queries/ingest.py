@@ -8,7 +8,7 @@ from cohortloom.operators.records import violations, winning_records
 from cohortloom.plans import ingest
 from cohortloom.schema import PROFILE_SCHEMA, feature_columns
 from cohortloom.sources.tables import USAGE, Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 
 def load_profiles(spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:

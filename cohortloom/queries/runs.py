@@ -7,7 +7,7 @@ from cohortloom.plans.reporting import archive_runs
 from cohortloom.schema import KEY, SEGMENT, feature_columns
 from cohortloom.sources.published import Layout, Results, read_export, write_export
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

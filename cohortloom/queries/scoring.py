@@ -5,11 +5,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.frames import MAX_SEGMENTS, collect_small
 from cohortloom.operators import scoring
 from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.operators.coercion import complete_customers
 from cohortloom.operators.forest import ForestSettings, audit_segments
-from cohortloom.operators.frames import MAX_SEGMENTS, collect_small
 from cohortloom.operators.profiling import PERSONAS
 from cohortloom.operators.quality import feature_ranges, range_check
 from cohortloom.operators.scoring import REQUEST_ID, accepted_requests, once_per_request
@@ -19,9 +19,9 @@ from cohortloom.schema import KEY, REQUEST_SCHEMA, SEGMENT, USAGE_SCHEMA, featur
 from cohortloom.sources.model_store import load_model, save_model
 from cohortloom.sources.published import RunFolder
 from cohortloom.sources.tables import PROFILES, REQUESTS, USAGE, Tables
-from cohortloom.sources.workspace import output_folder, stage
 from cohortloom.streaming import customers, monitors, scorer
 from cohortloom.streaming.job import parquet_stream
+from cohortloom.workspace import output_folder, stage
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

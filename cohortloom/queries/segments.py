@@ -9,7 +9,7 @@ from cohortloom.operators.coercion import complete_rows
 from cohortloom.plans import reporting
 from cohortloom.schema import HOURS, SPEND, feature_columns
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 
 def _published(spark: SparkSession, data_dir: str, wanted: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:

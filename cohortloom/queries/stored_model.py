@@ -10,7 +10,7 @@ from cohortloom.sources.files import read_csv, write_csv
 from cohortloom.sources.model_store import load_model, save_model
 from cohortloom.sources.published import RunFolder
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:

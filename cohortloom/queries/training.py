@@ -10,7 +10,7 @@ from cohortloom.plans.training import train
 from cohortloom.schema import SEGMENT
 from cohortloom.sources.published import RunFolder, as_run_documents, read_metrics
 from cohortloom.sources.tables import PROFILE_DUMP, PROFILES, USAGE, Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.workspace import output_folder
 
 
 def _locations(tables: Tables) -> Locations:

@@ -11,7 +11,7 @@ from cohortloom.operators.scaling import fit_scaler
 from cohortloom.schema import KEY, SEGMENT, feature_columns
 from cohortloom.sources.model_store import load_forest, save_forest
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.workspace import output_folder, stage
+from cohortloom.workspace import output_folder, stage
 
 
 def _complete(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # The JVM interprets longer methods, so with many features split code beats fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Outputs have only a few partitions, so a task can keep a file open for each instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

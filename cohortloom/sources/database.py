@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructField
 
 from cohortloom.errors import ConfigurationError
+from cohortloom.frames import with_columns
 from cohortloom.functions.sql import quote
-from cohortloom.operators.frames import with_columns
 from cohortloom.schema import KEY
 
 URL_SETTING = "spark.cohortloom.profiles.url"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.functions.sql import quote
 from cohortloom.schema import LINE
-from cohortloom.sources.workspace import stage
+from cohortloom.workspace import stage
 
 # RFC 4180 with a header. Spark's own defaults escape with backslashes, trim cells and drop NULs.
 CSV_DIALECT = {

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cohortloom.operators.keys import one_per_key
 from cohortloom.sources.files import write_parquet
 from cohortloom.sources.numbered import NumberedFolders
-from cohortloom.sources.storage import size_in_bytes
+from cohortloom.storage import size_in_bytes
 
 
 @dataclass(frozen=True)

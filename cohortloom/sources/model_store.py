@@ -14,13 +14,13 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from cohortloom.errors import NoModelError
-from cohortloom.model import FEATURE_TABLE_SCHEMA, SegmentModel, centre_schema
 from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import Forest
+from cohortloom.operators.model import FEATURE_TABLE_SCHEMA, SegmentModel, centre_schema
 from cohortloom.session import concurrently
 from cohortloom.sources.files import write_parquet
 from cohortloom.sources.numbered import NumberedFolders
-from cohortloom.sources.storage import exists, read_text, write_text
+from cohortloom.storage import exists, read_text, write_text
 
 MANIFEST = "manifest.json"
 

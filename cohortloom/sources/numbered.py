@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortloom.operators.frames import small_table
-from cohortloom.sources.storage import child_names, exists
+from cohortloom.frames import small_table
+from cohortloom.storage import child_names, exists
 
 
 @dataclass(frozen=True)

@@ -11,16 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
-from cohortloom.errors import InvalidSourceError
-from cohortloom.model import centre_schema
+from cohortloom.errors import DATA_ERRORS, InvalidSourceError, describe_error
+from cohortloom.frames import small_table
 from cohortloom.operators.coercion import coerce_numeric
-from cohortloom.operators.frames import small_table
+from cohortloom.operators.model import centre_schema
 from cohortloom.schema import COMPONENTS, RUN_DOCUMENT_SCHEMA, doubles, feature_columns, struct_type
 from cohortloom.session import concurrently
-from cohortloom.sources.fallback import READ_ERRORS, Loaded, describe_error
+from cohortloom.sources.fallback import Loaded
 from cohortloom.sources.files import read_csv, read_json, write_csv, write_json
-from cohortloom.sources.storage import exists, read_text, write_text
-from cohortloom.sources.workspace import stage
+from cohortloom.storage import exists, read_text, write_text
+from cohortloom.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -84,15 +84,19 @@ def require_complete(spark: SparkSession, run: RunFolder) -> None:
         raise InvalidSourceError(f"the run in {run.root} is only partly published; train again")
 
 
-def write_files(results: Results, run: RunFolder) -> None:
-    """Publish the pieces separately: two tables as headed CSV, and the metrics as JSON."""
-    spark = results.customers.sparkSession
+def write_tables(customers: DataFrame, centroids: DataFrame, run: RunFolder) -> None:
+    """Publish the segmented customers and the centroids as headed CSV."""
     concurrently(
-        spark,
-        lambda: write_csv(results.customers, run.customers),
-        lambda: write_csv(results.centroids, run.centroids),
+        customers.sparkSession,
+        lambda: write_csv(customers, run.customers),
+        lambda: write_csv(centroids, run.centroids),
     )
-    write_text(spark, run.metrics, results.metrics_text or "null")
+
+
+def write_files(results: Results, run: RunFolder) -> None:
+    """Publish the pieces separately: the two tables, and the metrics as JSON."""
+    write_tables(results.customers, results.centroids, run)
+    write_text(results.customers.sparkSession, run.metrics, results.metrics_text or "null")
 
 
 def write_export(results: Results, folder: str) -> None:
@@ -150,14 +154,14 @@ def load_results(spark: SparkSession, run: RunFolder, export: str | None, layout
                 "centroids": Loaded(stage(centroids, "centroids"), EXPORT),
                 "metrics": Loaded(as_run_documents(spark, metrics_text), EXPORT),
             }
-        except READ_ERRORS as error:
+        except DATA_ERRORS as error:
             reason = describe_error(error)
             log.warning("The export is unreadable; reading the plain files. %s", reason)
 
     def from_file(schema: StructType, read: Callable[[], DataFrame]) -> Loaded:
         try:
             return Loaded(read(), FILE, reason)
-        except READ_ERRORS as error:
+        except DATA_ERRORS as error:
             log.warning("A piece of the run is unreadable and counts as empty. %s", describe_error(error))
             return Loaded(small_table(spark, [], schema), NONE, describe_error(error))
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import NoModelError
-from cohortloom.model import FEATURE_TABLE_SCHEMA, SegmentModel, read_feature_table
-from cohortloom.operators.frames import spread
+from cohortloom.frames import spread
 from cohortloom.operators.integration import Sources
+from cohortloom.operators.model import FEATURE_TABLE_SCHEMA, SegmentModel, read_feature_table
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import LINES_SCHEMA, REQUEST_SCHEMA, RUN_DOCUMENT_SCHEMA
-from cohortloom.sources.storage import exists
+from cohortloom.storage import exists
 
 USAGE = "usage_export"
 PROFILES = "subscriber_profiles"

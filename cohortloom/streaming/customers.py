@@ -6,8 +6,8 @@ There is a row per customer, which is too much for a state store, so the stored
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from cohortloom.model import SegmentModel
 from cohortloom.operators.integration import Sources, first_rows
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scoring import REQUEST_ID, accepted_requests, score_values
 from cohortloom.schema import KEY, LINE, SEGMENT, struct_type
 from cohortloom.sources.keyed_table import KeyedTable

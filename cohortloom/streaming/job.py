@@ -10,16 +10,18 @@ from pyspark.sql.types import StructType
 
 Output = TypeVar("Output")
 
+FILES_PER_BATCH = 10_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, or one Parquet file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that appear in a folder, or one Parquet file, as a stream.
+
+    A backlog is worked off `files_per_batch` at a time, so that a failure repeats only that much.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.sql import utc_date
-from cohortloom.model import SegmentModel
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scoring import NOT_OBJECT, accepted_requests, parse_requests, score_values
 from cohortloom.schema import HOURS, SEGMENT, SPEND, TITLES
 from cohortloom.sources.keyed_table import KeyedTable

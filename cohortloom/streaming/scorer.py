@@ -5,7 +5,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.model import SegmentModel
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scoring import answer_requests
 from cohortloom.sources.answers import OUTCOME, Answers, with_outcome, write_answers
 from cohortloom.sources.model_store import ModelRegistry

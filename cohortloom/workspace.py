@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import ConfigurationError
-from cohortloom.sources.storage import locate
+from cohortloom.storage import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from cohortloom.errors import InvalidSourceError
+from cohortloom.frames import small_table
 from cohortloom.operators import audit
 from cohortloom.operators.cleaning import Rule, fit_cleaning
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.integration import Sources, duplicate_key_rows, first_rows
 from cohortloom.operators.keys import salted_join
 from cohortloom.operators.quality import measure_quality, validate_sources

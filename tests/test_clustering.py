@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from cohortloom.errors import NotEnoughDataError
+from cohortloom.frames import small_table
 from cohortloom.operators.elbow import select_k
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.kmeans import KMeansSettings, fit_kmeans, refit
 from cohortloom.operators.microclusters import condense
 from cohortloom.operators.pca import fit_components

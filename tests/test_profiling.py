@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from cohortloom.errors import InvalidSourceError, NotEnoughDataError
+from cohortloom.frames import small_table
 from cohortloom.operators import profiling
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.maps import default_axes
 from cohortloom.plans.reporting import refresh_dashboard, write_campaign_lists
 from cohortloom.queries import segments, segments_sql

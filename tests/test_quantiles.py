@@ -8,7 +8,7 @@ from cohortloom.functions.sql import bigints
 from cohortloom.operators import selection
 from cohortloom.operators.quantiles import FIVE_POINTS, distributions, grouped_distributions
 from cohortloom.operators.selection import Series, order_statistics
-from cohortloom.sources.workspace import stage
+from cohortloom.workspace import stage
 from tests.brute_force import is_within_rank_error
 
 SIZE = 30_000

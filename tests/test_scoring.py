@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from cohortloom.errors import NoModelError
+from cohortloom.frames import small_table
 from cohortloom.operators.assignment import recentre
 from cohortloom.operators.cleaning import Rule
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.scoring import with_strategy
 from cohortloom.plans.scoring import merge_scores, score_requests, screen_requests
 from cohortloom.queries import scoring, stored_model

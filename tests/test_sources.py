@@ -16,17 +16,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from cohortloom.errors import ConfigurationError, InvalidSourceError, NoModelError, TooLargeError
+from cohortloom.frames import collect_small, small_table
 from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import ForestSettings, fit_forest, with_prediction
-from cohortloom.operators.frames import collect_small, small_table
 from cohortloom.plans.ingest import Locations, open_inputs, read_profiles
 from cohortloom.schema import SPEND
 from cohortloom.sources import database, published
 from cohortloom.sources.files import read_csv, read_lines, write_csv
 from cohortloom.sources.model_store import load_model, save_model
-from cohortloom.sources.storage import write_text
 from cohortloom.sources.tables import PROFILE_DUMP, PROFILES, USAGE, Tables
-from cohortloom.sources.workspace import shared_folder, stage
+from cohortloom.storage import write_text
+from cohortloom.workspace import shared_folder, stage
 from tests.comparing import assert_same_rows
 from tests.toy_model import MODEL
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cohortloom.errors import NoModelError
-from cohortloom.operators.frames import small_table
+from cohortloom.frames import small_table
 from cohortloom.schema import REQUEST_SCHEMA, SPEND
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.sources.model_store import ModelRegistry

@@ -125,6 +125,37 @@ def test_start_up_accounts_for_every_customer_and_accepted_request(spark, awkwar
     assert segments.n_requests.sum() == run_sql(scoring_sql.BATCH_RESPONSES, awkward_dir).num_rows
 
 
+def test_a_run_without_its_profile_table_trains_from_the_backup(spark, awkward_dir, tmp_path, out):
+    for table in ("usage_export", "profile_file"):
+        (tmp_path / f"{table}.parquet").symlink_to(Path(awkward_dir, f"{table}.parquet"))
+    record = training.run_metrics(spark, str(tmp_path), out).first()
+    assert None not in record
+    assert record.silhouette_score == dict(record.silhouette_by_k)[record.k_optimo]
+    assert f"{record.silhouette_score:.3f}" in record.business_takeaway
+    summary = json.loads(Path(RunFolder(out).metrics).read_text())["preprocessing_summary"]
+    assert summary["fuentes"][1].endswith("profile_file.parquet")
+    assert not spark.read.parquet(RunFolder(out).backup_rejects).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["rejections", "daily-segments", "current-segment", "usage"])
+def test_each_streaming_job_fills_its_table(spark, run, csv_sources, small_dir, out, job):
+    inbox = f"{small_dir}/{'usage_export' if job == 'usage' else 'score_requests'}.parquet"
+    assert run_command(f"stream {job}", run=run.root, inbox=inbox, profiles=csv_sources["profiles"], out=out) == 0
+    assert not spark.read.parquet(f"{out}/table/snapshots").isEmpty()
+
+
+def test_loaded_profiles_can_be_cleaned(spark, csv_sources, customers, tmp_path):
+    assert run_command("load-profiles --strict", dump=csv_sources["profiles"], out=tmp_path) == 0
+    sources = {"usage": csv_sources["usage"], "profiles": tmp_path / "profiles.parquet"}
+    assert run_command("clean --approximate", **sources, out=tmp_path) == 0
+    assert read_csv(spark, RunFolder(str(tmp_path)).clean).count() == customers.count()
+
+
+def test_a_mistyped_path_is_reported_in_one_line(spark, out, caplog):
+    assert run_command("clean", usage=f"{out}/usage.csv", profiles=f"{out}/profiles.csv", out=out) == 1
+    assert "Path does not exist" in caplog.text
+
+
 def test_queries_run_by_name(spark, small_dir, out):
     assert named_queries()["run_metrics"] is training.run_metrics
     assert main(["query", "segment_sizes", small_dir, "--save", out]) == 0

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.model import SegmentModel
-from cohortloom.operators.frames import small_table
+from cohortloom.frames import small_table
+from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import REQUEST_SCHEMA, SPEND
 
