@@ -1,5 +1,6 @@
 """The random-forest auditor: segments that a classifier can tell apart are distinct ones."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,11 +14,12 @@ from cohortloom.frames import MAX_SEGMENTS, collect_small, segment_counts, with_
 from cohortloom.functions.geometry import nearest_segment
 from cohortloom.functions.sql import array, label_of_max, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, feature_vector, training_examples
-from cohortloom.operators.split import IS_TEST, TEST_SHARE, stratified_split
+from cohortloom.operators.split import IS_TEST, TEST_SHARE, hold_out, holdout_quotas
 from cohortloom.schema import KEY, SEGMENT
 from cohortloom.session import concurrently
 
 PREDICTED = "predicted_segment"
+ROWS_PER_TASK = 500_000
 _RAW_VOTES = "_raw_votes"
 
 
@@ -41,6 +43,10 @@ class ForestSettings:
     rows_per_leaf: int = 200
     max_groves: int = 8
 
+    def groves_for(self, n_rows: int, depth: int) -> int:
+        """How many groves `n_rows` can feed."""
+        return max(1, min(n_rows // (self.rows_per_leaf * 2**depth), self.max_groves, self.trees))
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -91,38 +97,42 @@ def with_prediction(scaled: DataFrame, forest: Forest | None, output: str = PRED
     return with_columns(voted, {output: label_of_max(forest.segments, votes)}).drop(VECTOR, *ballots)
 
 
-def audit_segments(
-    scaled: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY
-) -> Audit:
+def audit_segments(scaled: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY) -> Audit:
     """Hold out a stratified share of the customers, and fit a forest on the others alone."""
-    if len(segment_counts(scaled, SEGMENT)) < 2:
+    sizes = segment_counts(scaled, SEGMENT)
+    if len(sizes) < 2:
         return Audit(None, with_columns(scaled, {IS_TEST: "false"}))
-    customers = stratified_split(scaled, key, settings.test_share, settings.seed)
+    customers = hold_out(scaled, holdout_quotas(sizes, settings.test_share), key, settings.seed)
     return Audit(fit_forest(customers.where(f"NOT {IS_TEST}"), features, settings, key), customers)
 
 
 def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY) -> Forest:
     """Fit a forest that predicts `segment`, as shallow as `settings` lets it be."""
+    spark = training.sparkSession
     averages = array(f"avg({quote(name)})" for name in features)
     per_segment = training.groupBy(SEGMENT).agg(F.count("*"), F.expr(averages))
     segments, sizes, means = zip(*sorted(collect_small(per_segment, MAX_SEGMENTS, "segments")))
-    nearest_mean = nearest_segment(list(map(quote, features)), segments, means)
-    shortfall = f"avg(int({nearest_mean} = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
+    n_rows = sum(sizes)
+
+    def rows_of(grove: int, n_groves: int) -> DataFrame:
+        return training.where(f"pmod(xxhash64({quote(key)}, {settings.seed}), {n_groves}) = {grove}")
 
-    def underfits(grove: RandomForestClassificationModel, rows: DataFrame) -> bool:
-        predicted = with_prediction(rows, Forest((grove,), tuple(features), segments))
+    def grow(grove: int, n_groves: int, depth: int) -> RandomForestClassificationModel:
+        # Each task shuffles the statistics of every open node, however few rows it holds.
+        n_tasks = math.ceil(max(spark.sparkContext.defaultParallelism, n_rows / ROWS_PER_TASK) / n_groves)
+        examples = training_examples(rows_of(grove, n_groves), features, segments).coalesce(n_tasks)
+        return _classifier(settings, depth, grove, n_groves).fit(examples)
+
+    def underfits(model: RandomForestClassificationModel, rows: DataFrame) -> bool:
+        nearest_mean = nearest_segment(list(map(quote, features)), segments, means)
+        shortfall = f"avg(int({nearest_mean} = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
+        predicted = with_prediction(rows, Forest((model,), tuple(features), segments))
         return predicted.selectExpr(shortfall).first()[0] > settings.underfit_margin
 
     for depth in settings.depths:
-        n_groves = max(1, min(sum(sizes) // (settings.rows_per_leaf << depth), settings.max_groves, settings.trees))
-        grove_of_row = f"pmod(xxhash64({quote(key)}, {settings.seed}), {n_groves})"
-        hands = [training.where(f"{grove_of_row} = {index}") for index in range(n_groves)]
-        fits = (
-            partial(_classifier(settings, depth, index, n_groves).fit, training_examples(rows, features, segments))
-            for index, rows in enumerate(hands)
-        )
-        groves = concurrently(training.sparkSession, *fits)
-        if depth == settings.depths[-1] or not underfits(groves[0], hands[0]):
+        n_groves = settings.groves_for(n_rows, depth)
+        groves = concurrently(spark, *(partial(grow, grove, n_groves, depth) for grove in range(n_groves)))
+        if depth == settings.depths[-1] or not underfits(groves[0], rows_of(0, n_groves)):
             break
     return Forest(tuple(groves), tuple(features), segments)
 

@@ -103,12 +103,15 @@ def repeated_keys(sources: Sources) -> DataFrame:
 
 def duplicate_key_rows(sources: Sources) -> DataFrame:
     """Every joined row whose key repeats, with the key's `n_rows` and whether the row `is_kept`."""
-    key = sources.key
+    key, profiles = sources.key, coerce_numeric(sources.profiles, sources.profile_features)
     repeated = repeated_keys(sources).withColumnRenamed(LINE, "_first_line")
-    profiles = coerce_numeric(sources.profiles.drop(LINE), sources.profile_features)
+    is_kept = f"{LINE} = _first_line"
+    if LINE in profiles.columns:
+        repeated = repeated.join(profiles.groupBy(key).agg(F.min(LINE).alias("_first_profile")), key)
+        profiles = profiles.withColumnRenamed(LINE, "_profile")
+        is_kept += " AND _profile = _first_profile"
     joined = salted_join(sources.usage, repeated.join(profiles, key), key, spread_by=LINE)
-    marked = with_columns(joined, {"is_kept": f"{LINE} = _first_line"})
-    return select_named(marked, LINE, key, N_ROWS, "is_kept", *sources.features)
+    return select_named(with_columns(joined, {"is_kept": is_kept}), LINE, key, N_ROWS, "is_kept", *sources.features)
 
 
 def duplicate_key_preview(customers: DataFrame, key: str = KEY, size: int = PREVIEW_SIZE) -> DataFrame:

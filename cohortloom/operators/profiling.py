@@ -16,10 +16,14 @@ from cohortloom.functions.sql import double, quote, string, struct
 from cohortloom.operators.coercion import coerce_numeric
 from cohortloom.schema import HOURS, KEY, SEGMENT, SPEND, TITLES
 
+# The key figures that the dashboard shows for each audience.
 KPIS = (SPEND, TITLES, HOURS)
 EVERYONE = "all"
 
+# What an overall mean of 0 counts as, since deltas are relative to it.
 ZERO_MEAN_STAND_IN = 0.001
+
+# A feature is a trait of a segment if its delta passes this many percent, in either direction.
 TRAIT_THRESHOLD_PCT = 5
 TRAITS_PER_SIDE = 2
 NO_TRAITS = "in line with the mean"

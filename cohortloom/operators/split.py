@@ -25,19 +25,20 @@ def holdout_quotas(sizes: Mapping[int, int], test_share: float = TEST_SHARE) ->
     return quotas
 
 
-def stratified_split(
-    customers: DataFrame, key: str = KEY, test_share: float = TEST_SHARE, seed: int = 29
-) -> DataFrame:
-    """Append `is_test` to a stored table that holds each customer once.
-
-    Each segment holds out the customers with the lowest seeded hash of their key. Numbering the
-    rows would sort a whole segment in one task, so the hash at the quota is found by distributed
-    selection instead, and the split is then a comparison with that cut.
+def stratified_split(customers: DataFrame, key: str = KEY, test_share: float = TEST_SHARE, seed: int = 29) -> DataFrame:
+    """Append `is_test` to a stored table that holds each customer once."""
+    return hold_out(customers, holdout_quotas(segment_counts(customers, SEGMENT), test_share), key, seed)
+
+
+def hold_out(customers: DataFrame, quotas: Mapping[int, int], key: str, seed: int) -> DataFrame:
+    """Mark each segment's quota of customers as `is_test`: those with the lowest seeded hash of the key.
+
+    Numbering the rows would sort a whole segment in one task, so the hash at the quota is found by
+    distributed selection instead, and the split is then a comparison with that cut.
     """
-    draw = f"xxhash64({seed}L, {quote(key)})"
-    quotas = holdout_quotas(segment_counts(customers, SEGMENT), test_share)
-    if not quotas:
+    if not any(quotas.values()):
         return with_columns(customers, {IS_TEST: "false"})
+    draw = f"xxhash64({seed}L, {quote(key)})"
     last_held_out = f"{bigints(quotas.values())}[int({index_in(quotas, 'grp')})] - 1"
     draws = customers.selectExpr(SEGMENT, f"{draw} AS draw")
     cuts = order_statistics(draws, ["draw"], array([last_held_out]), by=SEGMENT)

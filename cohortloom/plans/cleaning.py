@@ -8,7 +8,7 @@ from cohortloom.operators.cleaning import Cleaning, fit_cleaning
 from cohortloom.operators.records import REJECT_SCHEMA
 from cohortloom.plans.ingest import Inputs
 from cohortloom.session import concurrently
-from cohortloom.sources.files import write_csv, write_parquet
+from cohortloom.sources.files import write_csv, write_parquet, write_small_csv
 from cohortloom.sources.published import RunFolder
 from cohortloom.storage import exists, write_text
 
@@ -46,7 +46,7 @@ def publish_cleaning(cleaning: Cleaning, inputs: Inputs, run: RunFolder) -> dict
     summary, *_ = concurrently(
         spark,
         lambda: _summary_document(cleaning, inputs, run),
-        lambda: write_csv(rules_table(cleaning), run.cleaning_rules),
+        lambda: write_small_csv(rules_table(cleaning), run.cleaning_rules),
         lambda: write_csv(cleaning.clean_table(), run.clean),
         lambda: write_outlier_audit(cleaning, run.outlier_audit),
         replace_backup_rejects,

@@ -6,7 +6,7 @@ from cohortloom.operators import assignment, profiling
 from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.plans import reporting
 from cohortloom.schema import KEY, SEGMENT
-from cohortloom.sources.files import read_csv, write_csv
+from cohortloom.sources.files import read_csv, write_small_csv
 from cohortloom.sources.model_store import load_model, save_model
 from cohortloom.sources.published import RunFolder
 from cohortloom.sources.tables import Tables
@@ -43,7 +43,7 @@ def model_centroids(spark: SparkSession, data_dir: str, out: str | None = None)
     """The typical customer of each segment, published as CSV in original units."""
     centroids = Tables(spark, data_dir).model().centroids(spark)
     folder = RunFolder(output_folder(spark, out)).centroids
-    write_csv(centroids, folder)
+    write_small_csv(centroids, folder)
     return read_csv(spark, folder, centroids.schema)
 
 

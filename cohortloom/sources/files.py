@@ -34,6 +34,11 @@ def write_csv(
     _replacing(frame, partition_by).csv(folder, compression=compression, **CSV_DIALECT)
 
 
+def write_small_csv(frame: DataFrame, folder: str) -> None:
+    """Write a table with a row per feature or per segment as one CSV file, for people to open."""
+    write_csv(frame.coalesce(1), folder)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from cohortloom.operators.model import centre_schema
 from cohortloom.schema import COMPONENTS, RUN_DOCUMENT_SCHEMA, doubles, feature_columns, struct_type
 from cohortloom.session import concurrently
 from cohortloom.sources.fallback import Loaded
-from cohortloom.sources.files import read_csv, read_json, write_csv, write_json
+from cohortloom.sources.files import read_csv, read_json, write_csv, write_json, write_small_csv
 from cohortloom.storage import exists, read_text, write_text
 from cohortloom.workspace import stage
 
@@ -89,7 +89,7 @@ def write_tables(customers: DataFrame, centroids: DataFrame, run: RunFolder) ->
     concurrently(
         customers.sparkSession,
         lambda: write_csv(customers, run.customers),
-        lambda: write_csv(centroids, run.centroids),
+        lambda: write_small_csv(centroids, run.centroids),
     )
 
 

@@ -17,7 +17,7 @@ KEYS = [LOWEST, -3, 0, *range(1, 60), HIGHEST]
 
 ODD_CELLS = [
     *(None, "", " ", "\t12\r\n", "+12", "12.", ".5", "120E-1", "-0", "007", "9223372036854775808", "1e30"),
-    *("1e999", "NaN", "inf", "7d", "0x1p3", "12,5", "1 2", "٣٥", "\x0b12", "12 ", ".", "e5", "1e"),
+    *("1e999", "NaN", "inf", "7d", "0x1p3", "12,5", "1 2", "٣٥", "\x0b12", "12\u2028", ".", "e5", "1e"),
     *('said "no"', "two\nlines", "ends in \\", "a\rb", "9" * 5000 + "x"),
 ]
 
@@ -64,7 +64,7 @@ ODD_PAYLOADS = [
     *(None, "", " ", "null", "7", '"text"', "[]", "{}", "edad=30"),
     *(body(edad=value) for value in ODD_VALUES),
     *(body() + tail for tail in (" \n", "x", ",", "]", "}", body(), "," + body(), "]} ")),
-    *(f"[{body()}]", body()[:-1], body().replace('"', "'"), "﻿" + body(), f'{{"data": {body()}}}'),
+    *(f"[{body()}]", body()[:-1], body().replace('"', "'"), "\ufeff" + body(), f'{{"data": {body()}}}'),
     *(body().replace("edad", key) for key in ("Edad", "edad ", "\\u0065dad")),
     *(body(edad=first)[:-1] + f', "edad": {last}}}' for first, last in ((1, 90), (90, "null"), ("true", '"true"'))),
     body()[:-1] + ', "extra": {"a": 1, "a": [null, {"damage": 2}]}, "damage": "none"}',

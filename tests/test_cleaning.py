@@ -60,6 +60,8 @@ def test_repeats_on_both_sides_multiply_in_the_summary(spark):
     assert (summary.rows_before_dedup, summary.duplicate_rows_count, summary.duplicate_ids_preview) == (7, 6, [1])
     assert summary.numeric_columns == ["hours_x", "hours_y"]
     assert_same_rows(cleaning.clean_table().collect(), [(1, 5.0, 2.0), (2, 7.0, 1.0)])
+    kept = duplicate_key_rows(Sources(usage, profiles)).where("is_kept")
+    assert_same_rows(kept.collect(), [(1, 1, 6, True, "5", 2.0)])
 
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
