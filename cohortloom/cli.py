@@ -80,11 +80,11 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Answer a table of JSON requests with a run's model."""
-    requests, model = _read_requests(spark, options.requests), _model(spark, options)
+    requests = _read_requests(spark, options.requests)
     if options.load_no is None:
-        scoring.score_requests(requests, model, options.out, options.clean)
+        scoring.score_requests(requests, _model(spark, options, with_forest=True), options.out, options.clean)
     else:
-        scoring.merge_scores(requests, model, options.out, options.load_no, options.clean)
+        scoring.merge_scores(requests, _model(spark, options), options.out, options.load_no, options.clean)
 
 
 def _resegment(spark: SparkSession, options: Namespace) -> None:
@@ -146,10 +146,11 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
         if options.job != "score":
             raise ConfigurationError("only the score job can follow a registry; give --run instead")
         return scorer.score_with_latest_model(arrivals, ModelRegistry(spark, options.registry), options.out)
+    model = _model(spark, options, with_forest=options.job == "score")
     if options.job == "usage":
         profiles = read_profiles(spark, options.profiles or DatabaseTable.from_settings(spark)).table
-        return customers.segments_from_usage(arrivals, profiles, _model(spark, options), options.out)
-    return _REQUEST_STREAMS[options.job](arrivals, _model(spark, options), options.out)
+        return customers.segments_from_usage(arrivals, profiles, model, options.out)
+    return _REQUEST_STREAMS[options.job](arrivals, model, options.out)
 
 
 def _locations(spark: SparkSession, options: Namespace) -> Locations:
@@ -157,8 +158,8 @@ def _locations(spark: SparkSession, options: Namespace) -> Locations:
     return Locations(options.usage, profiles, options.profile_backup, not options.one_line_per_row)
 
 
-def _model(spark: SparkSession, options: Namespace) -> SegmentModel:
-    return load_model(spark, RunFolder(options.run).model)
+def _model(spark: SparkSession, options: Namespace, with_forest: bool = False) -> SegmentModel:
+    return load_model(spark, RunFolder(options.run).model, with_forest)
 
 
 def _read_requests(spark: SparkSession, path: str) -> DataFrame:

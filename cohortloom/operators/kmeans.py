@@ -23,6 +23,7 @@ from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import doubles, struct_type
 
 SEEDING_CANDIDATES = 4
+ROUNDING_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,8 @@ class Clustering:
         """From each centre's sum of lifted points. A centre without points is its own mean."""
         sizes = sums[:, :1]
         means = np.divide(sums[:, 1:-1], sizes, out=centres.copy(), where=sizes > 0)
-        inertias = (probe(centres) * sums).sum(axis=1).clip(min=0)
+        inertias = (probe(centres) * sums).sum(axis=1)
+        inertias[inertias < ROUNDING_NOISE * sums[:, -1]] = 0.0
         return Clustering(centres, sizes.ravel().astype(np.int64), inertias, means)
 
     @property

@@ -70,7 +70,9 @@ class Points:
     carry: Sequence[str] = ()
 
     def _select(self, *extra: str) -> DataFrame:
-        return self.frame.selectExpr(*map(quote, [*self.features, *self.carry]), *extra)
+        """The features by position, since `mapInArrow` misreads names with dots, then the rest."""
+        coordinates = (f"{quote(name)} AS _x{index}" for index, name in enumerate(self.features))
+        return self.frame.selectExpr(*coordinates, *map(quote, self.carry), *extra)
 
     @cached_property
     def _coordinates(self) -> DataFrame:

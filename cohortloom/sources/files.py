@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortloom.frames import collect_small, small_table
 from cohortloom.functions.sql import quote
 from cohortloom.schema import LINE
 from cohortloom.workspace import stage
@@ -20,6 +21,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Enough for 250 TB of text at Spark's default split size.
+MAX_SPLITS = 2_000_000
+
 
 def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that also replaces partitions which no longer occur, whatever the session says."""
@@ -76,15 +80,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def with_line_numbers(scan: DataFrame) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file.
 
-    A task reads each split of a file in order, so its ids run on within the split. Only the table
-    of splits is sorted, to learn how many rows precede each; the rows themselves are not.
+    A task reads each split of a file in order, so its ids run on within the split. Only the sizes
+    of the splits are gathered, to learn how many rows precede each; no row is sorted or shuffled.
     """
     split = "(_metadata.file_path, _metadata.file_block_start) AS _split"
     rows = stage(scan.selectExpr("*", split, "monotonically_increasing_id() AS _id"), "lines")
-    shifts = (
-        rows.groupBy("_split")
-        .agg(F.expr("count(1) AS n_rows"), F.expr("max(_id) AS last_id"))
-        .selectExpr("_split", "sum(n_rows) OVER (ORDER BY _split) - last_id AS _shift")
-    )
-    numbered = rows.join(stage(shifts, "splits"), "_split")
+    sizes = rows.groupBy("_split").agg(F.expr("xxhash64(_split)"), F.expr("count(1)"), F.expr("max(_id)"))
+    shifts, last_line = [], 0
+    for _, split_key, n_rows, last_id in sorted(collect_small(sizes, MAX_SPLITS, "file splits")):
+        last_line += n_rows
+        shifts.append((split_key, last_line - last_id))
+    table = F.broadcast(small_table(scan.sparkSession, shifts, "_split_key bigint, _shift bigint"))
+    numbered = rows.join(table, F.expr("xxhash64(_split) = _split_key"))
     return numbered.selectExpr(f"_id + _shift AS {LINE}", *map(quote, scan.columns))

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from cohortloom.errors import NoModelError
+from cohortloom.errors import DATA_ERRORS, NoModelError
 from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import Forest
 from cohortloom.operators.model import FEATURE_TABLE_SCHEMA, SegmentModel, centre_schema
@@ -44,8 +44,11 @@ def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=2))
 
 
-def load_model(spark: SparkSession, folder: str) -> SegmentModel:
-    """Read the model in `folder`; `NoModelError` if it is absent, partial or being replaced."""
+def load_model(spark: SparkSession, folder: str, with_forest: bool = True) -> SegmentModel:
+    """Read the model in `folder`; `NoModelError` if it is absent, partial or being replaced.
+
+    The forest is by far the slowest part to load and to apply, so a job may go without it.
+    """
     manifest = _read_manifest(spark, folder)
     if not manifest:
         raise NoModelError(f"no model in {folder}; train one first")
@@ -58,7 +61,7 @@ def load_model(spark: SparkSession, folder: str) -> SegmentModel:
     )
     if rules := manifest["cleaning_rules"]:
         model = replace(model, rules={name: Rule(**rule) for name, rule in rules.items()})
-    if manifest["has_forest"]:
+    if with_forest and manifest["has_forest"]:
         model = replace(model, forest=load_forest(spark, f"{folder}/forest"))
     if _read_manifest(spark, folder) != manifest:
         raise NoModelError(f"the model in {folder} was replaced while it was being read")
@@ -82,10 +85,10 @@ def load_forest(spark: SparkSession, folder: str) -> Forest:
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict:
-    """The manifest, or an empty one if it is absent or cut off."""
+    """The manifest, or an empty one if it is absent, cut off or being written."""
     try:
         return json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
-    except (FileNotFoundError, ValueError):
+    except DATA_ERRORS:
         return {}
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ Output = TypeVar("Output")
 FILES_PER_BATCH = 10_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_STARTING = Lock()
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -52,9 +55,10 @@ class StreamJob(Generic[Output]):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they are put back straight after."""
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        with _STARTING:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)

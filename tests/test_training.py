@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cohortloom.cli import main, named_queries
+from cohortloom.operators.cleaning import fit_cleaning
+from cohortloom.operators.forest import ForestSettings
+from cohortloom.operators.integration import Sources
+from cohortloom.operators.profiling import profile_segments, segment_report
 from cohortloom.operators.runs import METRICS_SCHEMA, parse_runs, reselect_k
+from cohortloom.plans.training import TrainingSettings, fit_segmentation
 from cohortloom.queries import cleaning_sql, scoring_sql, training
 from cohortloom.schema import FEATURES, KEY, SPEND
 from cohortloom.sources.files import read_csv
@@ -151,6 +156,16 @@ def test_loaded_profiles_can_be_cleaned(spark, csv_sources, customers, tmp_path)
     assert read_csv(spark, RunFolder(str(tmp_path)).clean).count() == customers.count()
 
 
+def test_any_column_name_can_be_a_feature(spark):
+    x, _ = brute_force.blobs([40, 30, 20], width=6, gap=15)
+    names = ["value", "a.b", "it's (€)", "back`tick", "select", "position"]
+    table = brute_force.as_frame(spark, x).toDF(KEY, *names)
+    cleaning = fit_cleaning(Sources(table.selectExpr("*", f"{KEY} AS line_no"), table.select(KEY)))
+    fitted = fit_segmentation(cleaning, TrainingSettings(max_k=5, forest=ForestSettings(trees=5)))
+    assert fitted.model.features == tuple(names)
+    assert segment_report(profile_segments(fitted.customers, names)).count() == fitted.sweep.chosen_k
+
+
 def test_a_mistyped_path_is_reported_in_one_line(spark, out, caplog):
     assert run_command("clean", usage=f"{out}/usage.csv", profiles=f"{out}/profiles.csv", out=out) == 1
     assert "Path does not exist" in caplog.text
