@@ -40,6 +40,6 @@ def spell_out_literals(text: str) -> str:
     text that holds a colon, which is no number before or after.
     """
     for literal, stand_in in (("true", "1"), ("false", "0"), ("null", "[]")):
-        after_colon = string(f"(:{WHITE_SPACE}){literal}")
+        after_colon = string(f"(:[{WHITE_SPACE}]*+){literal}")
         text = f"regexp_replace({text}, {after_colon}, '$1 {stand_in} ')"
     return text

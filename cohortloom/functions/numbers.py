@@ -6,31 +6,31 @@ Text is therefore screened first. The patterns take linear time, however long th
 
 from cohortloom.functions.sql import double, string
 
-WHITE_SPACE = r"[ \t\r\n]*+"
-INTEGER = r"[+-]?+[0-9]++"
+WHITE_SPACE = r" \t\r\n"
 
-# Among texts made of these characters, the cast accepts exactly the decimal numbers.
-NUMBER_CHARACTERS = r"\A[0-9.eE+ \t\r\n-]*\z"
+# Among texts made of these characters, the casts accept exactly the integers and the decimal numbers.
+INTEGER_CHARACTERS = rf"{WHITE_SPACE}0-9+\-"
+NUMBER_CHARACTERS = rf"{INTEGER_CHARACTERS}.eE"
 
 
-def _is_padded(text: str, pattern: str) -> str:
-    whole = string(rf"\A{WHITE_SPACE}{pattern}{WHITE_SPACE}\z")
-    return f"({text} RLIKE {whole})"
+def _is_made_of(text: str, characters: str) -> str:
+    pattern = string(rf"\A[{characters}]*\z")
+    return f"({text} RLIKE {pattern})"
 
 
 def is_blank(text: str) -> str:
     """True for null, empty text and text of nothing but white space."""
-    return f"coalesce({_is_padded(text, '')}, true)"
+    return f"coalesce({_is_made_of(text, WHITE_SPACE)}, true)"
 
 
 def parse_integer(text: str, sql_type: str = "BIGINT") -> str:
     """The integer that `text` spells, or null if it spells none that fits `sql_type`."""
-    return f"if({_is_padded(text, INTEGER)}, try_cast({text} AS {sql_type}), NULL)"
+    return f"if({_is_made_of(text, INTEGER_CHARACTERS)}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def parse_number(text: str) -> str:
     """The double that `text` spells, or null. `1e999` gives infinity; see `finite`."""
-    return f"if({text} RLIKE {string(NUMBER_CHARACTERS)}, try_cast({text} AS DOUBLE), NULL)"
+    return f"if({_is_made_of(text, NUMBER_CHARACTERS)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def is_finite(value: str) -> str:
