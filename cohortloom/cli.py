@@ -119,7 +119,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if options.every:
         job.start(options.every).awaitTermination()
     else:
-        job.catch_up()
+        output = job.catch_up()
+        (output.responses if options.job == "score" else output).show()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
