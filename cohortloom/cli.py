@@ -4,7 +4,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,17 +17,21 @@ from cohortloom.plans import reporting, scoring, training
 from cohortloom.plans.cleaning import clean_customers
 from cohortloom.plans.ingest import Locations, load_profiles, open_inputs, read_dump, read_profiles
 from cohortloom.schema import REQUEST_SCHEMA, USAGE_SCHEMA
-from cohortloom.session import build_session
+from cohortloom.session import build_session, size_shuffles
 from cohortloom.sources import published
 from cohortloom.sources.database import DatabaseTable, create_table
 from cohortloom.sources.files import read_json
 from cohortloom.sources.model_store import ModelRegistry, load_model
 from cohortloom.sources.published import RunFolder
+from cohortloom.storage import size_in_bytes
 from cohortloom.streaming import customers, monitors, scorer
-from cohortloom.streaming.job import FILES_PER_BATCH, StreamJob, parquet_stream
+from cohortloom.streaming.job import FILES_PER_BATCH, StreamJob, file_stream
 
 log = logging.getLogger("cohortloom")
 
+# The options that name data which grows with the number of customers.
+_GROWING_INPUTS = ("dump", "usage", "profiles", "requests", "run", "data_dir")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit code."""
@@ -35,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(build_session("cohortloom"), options)
+        spark = build_session("cohortloom")
+        if inputs := [path for name in _GROWING_INPUTS if (path := getattr(options, name, None))]:
+            size_shuffles(spark, sum(size_in_bytes(spark, path) for path in inputs))
+        options.command(spark, options)
     except (SegmentationError, AnalysisException) as error:
         log.error("%s", describe_error(error))
         return 1
@@ -114,7 +121,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
+    """Run a streaming job on the files that arrive in a folder."""
     job = _stream_job(spark, options)
     if options.every:
         job.start(options.every).awaitTermination()
@@ -142,7 +149,7 @@ _REQUEST_STREAMS = {
 
 def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
     schema = USAGE_SCHEMA if options.job == "usage" else REQUEST_SCHEMA
-    arrivals = parquet_stream(spark, options.inbox, schema, options.files_per_batch)
+    arrivals = file_stream(spark, options.inbox, schema, options.format, options.files_per_batch)
     if options.registry:
         if options.job != "score":
             raise ConfigurationError("only the score job can follow a registry; give --run instead")
@@ -224,6 +231,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, profiles, out)
     stream.add_argument("job", choices=[*_REQUEST_STREAMS, "usage"])
     stream.add_argument("--inbox", required=True, help="folder in which the input files arrive")
+    stream.add_argument("--format", choices=["parquet", "json"], default="parquet", help="of the input files")
     stream.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="size of a micro-batch at most")
     model = stream.add_mutually_exclusive_group(required=True)
@@ -231,7 +239,10 @@ def _parser() -> ArgumentParser:
     model.add_argument("--registry", help="follow the newest model published here")
 
     query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    catalogue = named_queries()
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:26}{function.__doc__}" for name, function in catalogue.items())
+    query.add_argument("name", choices=catalogue, metavar="NAME", help="one of the queries below")
     query.add_argument("data_dir", help="folder with the tables, each as NAME.parquet")
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser

@@ -30,8 +30,9 @@ def select_named(frame: DataFrame, *names: str) -> DataFrame:
 def with_evaluated(frame: DataFrame, name: str, expression: str) -> DataFrame:
     """Append a costly expression so that it is evaluated once per row.
 
-    Catalyst copies a projected expression into each later filter that uses it. It cannot do so
-    across a generator, and a generator over a one-item array changes no row count.
+    Catalyst copies a projected expression into each later filter that uses it, and from a filter on
+    many derived columns it infers exponentially many constraints. Neither reaches across a
+    generator, and a generator over a one-item array changes no row count.
     """
     return frame.selectExpr("*", f"explode(array({expression})) AS {quote(name)}")
 
@@ -82,10 +83,10 @@ def collect_small(frame: DataFrame, bound: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_small(frame: DataFrame, bound: int, what: str) -> DataFrame:
-    """`frame` as the broadcast side of a join, once its size has been checked."""
-    rows = collect_small(frame, bound, what)
-    return F.broadcast(small_table(frame.sparkSession, rows, frame.schema))
+def broadcast_if_small(frame: DataFrame, bound: int) -> DataFrame:
+    """`frame` as the broadcast side of a join if it has at most `bound` rows, and else as it is."""
+    rows = frame.take(bound + 1)
+    return frame if len(rows) > bound else F.broadcast(small_table(frame.sparkSession, rows, frame.schema))
 
 
 def segment_counts(frame: DataFrame, segment: str) -> dict[int, int]:

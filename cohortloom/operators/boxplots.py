@@ -1,68 +1,81 @@
-"""The figures behind box plots of every feature in every segment."""
+"""The figures behind box plots of every feature in every segment.
+
+Quartiles are fitted first. Each row then finds its segment's fences in literal arrays, so
+measuring against them takes no join.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortloom.frames import small_table, stack_features
-from cohortloom.functions.sql import quote
+from cohortloom.frames import per_feature, with_columns, with_evaluated
+from cohortloom.functions.sql import array, double, index_in, quote, string
 from cohortloom.operators.coercion import coerce_numeric
-from cohortloom.operators.quantiles import grouped_distributions
+from cohortloom.operators.quantiles import EMPTY, grouped_distributions
+from cohortloom.operators.selection import Series
 from cohortloom.schema import KEY, SEGMENT
 
-# Spark packs two 32-bit join keys into one word, which makes the lookup several times cheaper.
-_BOX_KEY = ["grp", "position"]
-_GROUP = f"CAST({SEGMENT} AS INT) AS grp"
-_IS_BEYOND = "(value < lo OR value > hi)"
+_PLACE = "_segment_place"
+
+
+class _Box(NamedTuple):
+    """Expressions for one feature's value, and for its quartiles and fences in the row's segment."""
+
+    value: str
+    q1: str
+    median: str
+    q3: str
+    lo: str
+    hi: str
+
+    @property
+    def is_beyond(self) -> str:
+        return f"({self.value} < {self.lo} OR {self.value} > {self.hi})"
 
+    @property
+    def fence_passed(self) -> str:
+        return f"CASE WHEN {self.value} < {self.lo} THEN {self.lo} WHEN {self.value} > {self.hi} THEN {self.hi} END"
 
-def _fit_boxes(numeric: DataFrame, features: Sequence[str], exact: bool) -> DataFrame:
-    """Quartiles and fences, one row per segment and feature that has a value."""
+
+def _fit_boxes(customers: DataFrame, features: Sequence[str], exact: bool) -> tuple[DataFrame, dict[str, _Box]]:
+    """The customers with numeric features, and the box of each feature on that table."""
+    numeric = coerce_numeric(customers, features)
     found = grouped_distributions(numeric, features, SEGMENT, exact)
-    rows = (
-        (segment, features.index(name), segment, name, *map(column.quantile, (0.25, 0.5, 0.75)), *column.fences)
-        for (segment, name), column in found.items()
-        if column.count
-    )
-    schema = f"""grp int, position int, {SEGMENT} bigint, feature string,
-        q1 double, median_value double, q3 double, lo double, hi double"""
-    return small_table(numeric.sparkSession, rows, schema)
+    segments = sorted({series.group for series in found}) or [0]
+
+    def box(name: str) -> _Box:
+        columns = (found.get(Series(segment, name), EMPTY) for segment in segments)
+        per_segment = ((*map(column.quantile, (0.25, 0.5, 0.75)), *column.fences) for column in columns)
+        return _Box(quote(name), *(f"{array(map(double, figure))}[{_PLACE}]" for figure in zip(*per_segment)))
+
+    placed = with_columns(numeric, {_PLACE: f"int({index_in(segments, SEGMENT)})"})
+    return placed, {name: box(name) for name in features}
 
 
 def box_figures(customers: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
-    """Per segment and feature: count, extremes, quartiles, whiskers and the points beyond.
+    """Per segment and feature with a value: count, extremes, quartiles, whiskers and points beyond.
 
     With `exact=False` the quartiles are estimates; all else is exact given those quartiles.
     """
-    numeric = coerce_numeric(customers, features)
-    boxes = F.broadcast(_fit_boxes(numeric, features, exact))
-    measured = (
-        stack_features(numeric, features, _GROUP)
-        .join(boxes, _BOX_KEY)
-        .groupBy(*_BOX_KEY)
-        .agg(
-            F.expr("count(value) AS n_values"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr(f"min(value) FILTER (WHERE NOT {_IS_BEYOND}) AS whisker_low"),
-            F.expr(f"max(value) FILTER (WHERE NOT {_IS_BEYOND}) AS whisker_high"),
-            F.expr(f"count_if({_IS_BEYOND}) AS n_beyond"),
-        )
-    )
-    return measured.join(boxes, _BOX_KEY).selectExpr(
-        SEGMENT,
-        "feature",
-        "n_values",
-        "min_value",
-        "q1",
-        "median_value",
-        "q3",
-        "max_value",
-        "whisker_low",
-        "whisker_high",
-        "n_beyond",
-    )
+    placed, boxes = _fit_boxes(customers, features, exact)
+
+    def figures(name: str) -> dict[str, str]:
+        box = boxes[name]
+        return {
+            "n_values": f"count({box.value})",
+            "min_value": f"min({box.value})",
+            "q1": box.q1,
+            "median_value": box.median,
+            "q3": box.q3,
+            "max_value": f"max({box.value})",
+            "whisker_low": f"min(if({box.is_beyond}, NULL, {box.value}))",
+            "whisker_high": f"max(if({box.is_beyond}, NULL, {box.value}))",
+            "n_beyond": f"sum(if({box.is_beyond}, 1, 0))",
+        }
+
+    described = per_feature(placed, features, figures, by=[SEGMENT, _PLACE])
+    return described.where("n_values > 0").drop(_PLACE, "feature_pos")
 
 
 def box_stats(customers: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -72,19 +85,19 @@ def box_stats(customers: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def box_outliers(customers: DataFrame, features: Sequence[str], key: str = KEY) -> DataFrame:
     """Each value beyond the fences of its own segment, once per customer, with the fence passed."""
-    numeric = coerce_numeric(customers, features)
-    boxes = F.broadcast(_fit_boxes(numeric, features, exact=True))
+    placed, boxes = _fit_boxes(customers, features, exact=True)
+    values, fences = array(map(quote, features)), array(box.fence_passed for box in boxes.values())
     return (
-        stack_features(numeric, features, quote(key), _GROUP)
-        .join(boxes, _BOX_KEY)
-        .where(_IS_BEYOND)
+        with_evaluated(placed, "_values", values)
+        .selectExpr(quote(key), SEGMENT, "_values", f"posexplode({fences}) AS (position, fence)")
+        .where("fence IS NOT NULL")
         .selectExpr(
             quote(key),
-            "feature",
+            f"{array(map(string, features))}[position] AS feature",
             SEGMENT,
-            "value AS feature_value",
-            "if(value < lo, 'low', 'high') AS side",
-            "if(value < lo, lo, hi) AS fence",
+            "_values[position] AS feature_value",
+            "if(_values[position] < fence, 'low', 'high') AS side",
+            "fence",
         )
         .distinct()
     )

@@ -3,7 +3,7 @@
 MLlib's K-Means takes one K and one random start per fit, and cannot resume from stored centres.
 Ten starts for seven values of K would cost it some two thousand passes. Here each start first
 settles on the micro-clusters, which costs no pass, and Lloyd's iterations over all customers then
-advance every start at once. A whole sweep takes about a dozen passes.
+advance every start at once. On data with real segments, a whole sweep takes about a dozen passes.
 """
 
 from __future__ import annotations

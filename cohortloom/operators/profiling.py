@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.frames import MAX_SEGMENTS, broadcast_small, per_feature, small_table
+from cohortloom.frames import MAX_SEGMENTS, broadcast_if_small, per_feature, small_table
 from cohortloom.functions.numbers import percentage, round_half_even
 from cohortloom.functions.sql import double, quote, string, struct
 from cohortloom.operators.coercion import coerce_numeric
@@ -201,7 +201,7 @@ def segment_report(profile: DataFrame, spend: str = SPEND, usage: str = HOURS) -
 
 def campaign_members(customers: DataFrame, personas: DataFrame, key: str = KEY) -> DataFrame:
     """Each customer once, with the persona and action of their segment."""
-    actions = broadcast_small(personas.select(SEGMENT, "persona", "next_action"), MAX_SEGMENTS, "segments")
+    actions = broadcast_if_small(personas.select(SEGMENT, "persona", "next_action"), MAX_SEGMENTS)
     members = customers.select(key, SEGMENT).distinct()
     return members.join(actions, SEGMENT).select(key, SEGMENT, "persona", "next_action")
 

@@ -20,7 +20,7 @@ from cohortloom.sources.model_store import load_model, save_model
 from cohortloom.sources.published import RunFolder
 from cohortloom.sources.tables import PROFILES, REQUESTS, USAGE, Tables
 from cohortloom.streaming import customers, monitors, scorer
-from cohortloom.streaming.job import parquet_stream
+from cohortloom.streaming.job import file_stream
 from cohortloom.workspace import output_folder, stage
 
 
@@ -97,7 +97,7 @@ def request_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_stream(tables: Tables) -> DataFrame:
-    return parquet_stream(tables.spark, tables.path(REQUESTS), REQUEST_SCHEMA)
+    return file_stream(tables.spark, tables.path(REQUESTS), REQUEST_SCHEMA)
 
 
 def score_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -129,6 +129,6 @@ def stream_current_segment(spark: SparkSession, data_dir: str, out: str | None =
 def stream_segment_usage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Segment customers by their first usage line and their profile, as usage rows arrive."""
     tables = Tables(spark, data_dir)
-    usage = parquet_stream(spark, tables.path(USAGE), USAGE_SCHEMA)
+    usage = file_stream(spark, tables.path(USAGE), USAGE_SCHEMA)
     job = customers.segments_from_usage(usage, tables.read(PROFILES), tables.model(), output_folder(spark, out))
     return job.catch_up()

@@ -18,12 +18,26 @@ DEFAULTS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults; master and resources come from `spark-submit`."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions by the size of the input, unless it is configured.
+
+    Spark's default of 200 suits neither a laptop nor terabytes, and adaptive execution only merges.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        wanted = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(wanted, MAX_SHUFFLE_PARTITIONS))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's stragglers overlap with another's work.
 

@@ -28,9 +28,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or under `path`; 0 if there are none."""
+    """The total size of the files at or under `path`, which may be a pattern; 0 if there are none."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or ())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

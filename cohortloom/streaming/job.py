@@ -9,25 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortloom.session import SHUFFLE_PARTITIONS
+
 Output = TypeVar("Output")
 
 FILES_PER_BATCH = 10_000
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTING = Lock()
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+def file_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, or one Parquet file, as a stream.
+    """The files that appear in a folder, or one file, as a stream with a declared schema.
 
     A backlog is worked off `files_per_batch` at a time, so that a failure repeats only that much.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.load(f"{parent}{slash}{{{name}}}", file_format)
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,23 @@
 """The batch scoring jobs."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from cohortloom.errors import NoModelError
 from cohortloom.frames import small_table
 from cohortloom.operators.assignment import recentre
 from cohortloom.operators.cleaning import Rule
+from cohortloom.operators.model import SegmentModel
+from cohortloom.operators.scaling import Scaler
 from cohortloom.operators.scoring import with_strategy
 from cohortloom.plans.scoring import merge_scores, score_requests, screen_requests
 from cohortloom.queries import scoring, stored_model
-from cohortloom.schema import SPEND
+from cohortloom.schema import REQUEST_SCHEMA, SPEND
+from cohortloom.workspace import stage
 from tests.comparing import assert_same_rows
 from tests.toy_model import MODEL, requests
 
@@ -71,6 +76,14 @@ def test_a_load_that_stopped_midway_is_rerun_without_doubling(spark, out):
     assert_same_rows(final.collect(), [(1, 0, 1), (2, 1, 2)])
 
 
+def test_a_model_may_have_many_features(spark, out):
+    names = tuple(f"f{index}" for index in range(50))
+    model = SegmentModel(Scaler(names, (0.0,) * 50, (1.0,) * 50), (0, 1), np.eye(50)[-2:], np.zeros((2, 50)))
+    payload = json.dumps(dict.fromkeys(names, 0) | {names[-1]: "1"})
+    batch = small_table(spark, [(1, None, 7, payload)], REQUEST_SCHEMA)
+    assert merge_scores(stage(batch, "test"), model, out, load_no=1).first().segment == 1
+
+
 def test_recentring_moves_only_the_centres_that_have_customers(spark):
     labelled = small_table(spark, [(1, 70.0), (1, 90.0), (8, 0.0)], f"segment bigint, {SPEND} double")
     assert recentre(MODEL, labelled).centres.tolist() == [[-1.0], [3.0]]

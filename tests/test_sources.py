@@ -21,6 +21,7 @@ from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import ForestSettings, fit_forest, with_prediction
 from cohortloom.plans.ingest import Locations, open_inputs, read_profiles
 from cohortloom.schema import SPEND
+from cohortloom.session import SHUFFLE_PARTITIONS, size_shuffles
 from cohortloom.sources import database, published
 from cohortloom.sources.files import read_csv, read_lines, write_csv
 from cohortloom.sources.model_store import load_model, save_model
@@ -169,6 +170,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_shuffles_are_sized_by_the_input_unless_configured(spark):
+    session = spark.newSession()
+    size_shuffles(session, input_bytes=1 << 40)
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "8"
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    size_shuffles(session, input_bytes=1 << 40)
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "16384"
+
+
 def test_a_table_that_should_be_small_is_never_cut_silently(spark):
     with pytest.raises(TooLargeError):
         collect_small(spark.range(4), 3, "rows")

@@ -14,7 +14,7 @@ from cohortloom.schema import REQUEST_SCHEMA, SPEND
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.sources.model_store import ModelRegistry
 from cohortloom.streaming.customers import current_segments, segments_from_usage
-from cohortloom.streaming.job import parquet_stream
+from cohortloom.streaming.job import file_stream
 from cohortloom.streaming.monitors import daily_rejections, daily_segments
 from cohortloom.streaming.scorer import score_stream, score_with_latest_model
 from tests.comparing import assert_same_rows
@@ -46,7 +46,7 @@ def deliver_with_crashes(spark, inbox: str, deliveries: list, make_job):
     """Start a new job for each delivery, which first has to replay the batch before it."""
     for number, delivery in enumerate(deliveries):
         delivery.write.mode("append").parquet(inbox)
-        job = make_job(parquet_stream(spark, inbox, delivery.schema))
+        job = make_job(file_stream(spark, inbox, delivery.schema))
         if number:
             forget_last_commit(job.folder)
         output = job.catch_up()
@@ -64,6 +64,14 @@ def test_every_request_is_answered_once_per_delivery(spark, inbox, out):
     assert_same_rows(quarantine.select("request_id", "reason").collect(), [(2, "missing_keys"), (9, "missing_keys")])
 
 
+def test_a_backlog_of_json_files_is_worked_off_in_several_batches(spark, inbox, out):
+    for rows in DELIVERIES:
+        requests(spark, *rows).coalesce(1).write.mode("append").json(inbox)
+    stream = file_stream(spark, inbox, REQUEST_SCHEMA, "json", files_per_batch=1)
+    assert score_stream(stream, MODEL, out).catch_up().responses.count() == 7
+    assert Path(out, "checkpoint", "commits", "2").exists()
+
+
 def test_late_rejections_count_on_their_own_day(spark, inbox, out):
     counts = run_on_requests(spark, inbox, lambda stream: daily_rejections(stream, MODEL.features, out))
     assert_same_rows(counts.collect(), [(date(2025, 3, 1), SPEND, 1), (date(2025, 3, 25), SPEND, 1)])
@@ -95,7 +103,7 @@ def test_an_earlier_usage_line_wins_even_if_it_arrives_later(spark, inbox, out):
 
 def test_a_scorer_follows_whole_models_and_never_rescores(spark, inbox, out, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
-    stream = parquet_stream(spark, inbox, REQUEST_SCHEMA)
+    stream = file_stream(spark, inbox, REQUEST_SCHEMA)
     with pytest.raises(NoModelError):
         score_with_latest_model(stream, registry, out)
 
