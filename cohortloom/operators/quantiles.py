@@ -39,7 +39,8 @@ class Distribution:
         if not self.count:
             return None
         position = share * (self.count - 1)
-        below, above, weight = self.value_at(math.floor(position)), self.value_at(math.ceil(position)), position % 1
+        below, above = self.value_at(math.floor(position)), self.value_at(math.ceil(position))
+        weight = position - math.floor(position)
         return below + (above - below) * weight if weight < 0.5 else above - (above - below) * (1 - weight)
 
     @property

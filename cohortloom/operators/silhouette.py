@@ -19,16 +19,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.frames import segment_counts, small_table, with_columns
 from cohortloom.functions.sql import index_in
-from cohortloom.operators.points import (
-    Batch,
-    Labelling,
-    Points,
-    lift,
-    nearest,
-    probe,
-    row_blocks,
-    segment_masks,
-)
+from cohortloom.operators.points import Batch, Labelling, Points, lift, nearest, probe, row_blocks, segment_masks
 from cohortloom.operators.profiling import EVERYONE
 from cohortloom.schema import KEY, SEGMENT
 
@@ -39,6 +30,9 @@ MIN_PIVOTS_PER_SEGMENT = 6
 # The distances from a pivot, in standard deviations, at which a new shell begins.
 SHELL_RADII = 2.0 ** np.arange(-5, 13)
 
+# Mean distances below this are rounding noise between equal points.
+NO_DISTANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class Silhouette:
@@ -54,7 +48,12 @@ class Silhouette:
 
 @dataclass(frozen=True)
 class _Cells:
-    """The moments of all cells, and the number of members that each gives to each segment."""
+    """One row per cell: its moments, and the number of members that it gives to each segment.
+
+    A squared distance is `probe(x) · lift(y)`, which is linear in the lifted member. So its mean
+    needs only the members' mean, `first`, and its variance only their covariance matrix, `second`.
+    That matrix is kept as its upper triangle, with the entries off the diagonal doubled.
+    """
 
     first: np.ndarray
     second: np.ndarray | None
@@ -124,8 +123,8 @@ def _score_sums(distance_sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray
     within = distance_sums[own] / np.maximum(sizes[labels] - 1, 1)
     between = np.where(own | (sizes == 0), np.inf, distance_sums / np.maximum(sizes, 1)).min(axis=1)
     larger = np.maximum(within, between)
-    counts = (sizes[labels] > 1) & np.isfinite(larger) & (larger > 1e-6)
-    scores = np.divide(between - within, larger, out=np.zeros(len(labels)), where=counts)
+    is_defined = (sizes[labels] > 1) & np.isfinite(larger) & (larger > NO_DISTANCE)
+    scores = np.divide(between - within, larger, out=np.zeros(len(labels)), where=is_defined)
     return np.bincount(labels, scores, len(sizes))
 
 
@@ -170,6 +169,7 @@ def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[n
 
     rows, columns = np.triu_indices(width)
     products = points.total(sum_products, (len(groups), len(rows)))
+    # A lifted point begins with 1, so its products begin with the count and the plain sums.
     used = products[:, 0] > 0
     counts = products[used, 0]
     means = products[used] / counts[:, None]

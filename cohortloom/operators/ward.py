@@ -63,7 +63,8 @@ def _merge(means: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
             added[~is_open] = added[group] = np.inf
             partners[group], costs[group] = added.argmin(), added.min()
         kept = costs.argmin()
-        pair = [kept, absorbed] = [kept, partners[kept]]
+        absorbed = partners[kept]
+        pair = [kept, absorbed]
         means[kept], sizes[kept] = np.average(means[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
         owners[owners == absorbed] = kept
         is_open[absorbed], costs[absorbed] = False, np.inf

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from cohortloom.errors import DATA_ERRORS, NoModelError
+from cohortloom.errors import NoModelError
 from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import Forest
 from cohortloom.operators.model import FEATURE_TABLE_SCHEMA, SegmentModel, centre_schema
@@ -33,7 +33,8 @@ def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     ]
     if model.forest:
         writes.append(partial(save_forest, spark, model.forest, f"{folder}/forest"))
-    write_text(spark, f"{folder}/{MANIFEST}", "{}")
+    if exists(spark, f"{folder}/{MANIFEST}"):
+        write_text(spark, f"{folder}/{MANIFEST}", "{}")
     concurrently(spark, *writes)
     manifest = {
         "model_id": uuid.uuid4().hex,
@@ -85,10 +86,10 @@ def load_forest(spark: SparkSession, folder: str) -> Forest:
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict:
-    """The manifest, or an empty one if it is absent, cut off or being written."""
+    """The manifest, or an empty one if it is absent, withdrawn or cut off."""
     try:
         return json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
-    except DATA_ERRORS:
+    except (FileNotFoundError, ValueError):
         return {}
 
 

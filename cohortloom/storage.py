@@ -34,13 +34,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one UTF-8 file."""
+    """Create or replace one UTF-8 file. A new file appears under its name only when it is whole."""
     system, location = locate(spark, path)
-    stream = system.create(location, True)
+    is_new = not system.exists(location)
+    target = location.suffix(".partial") if is_new else location
+    stream = system.create(target, True)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    if is_new and not system.rename(target, location):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -88,7 +88,7 @@ def test_the_backup_stands_in_for_an_absent_or_empty_table(spark, small_dir, tab
     empty = read_profiles(spark, table, backup)
     assert (absent.origin, empty.origin) == ("backup", "backup")
     assert "does not exist" in absent.reason and "no rows" in empty.reason
-    assert read_profiles(spark, tables.path(PROFILES), backup)[1:] == ("primary", None)
+    assert read_profiles(spark, tables.path(PROFILES), backup)[1:] == ("primary", None, None)
 
     inputs = open_inputs(spark, Locations(tables.path(USAGE), table, backup))
     assert inputs.sources.names[1] == backup
