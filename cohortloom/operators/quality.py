@@ -49,13 +49,13 @@ def validate_sources(sources: Sources, strict: bool = False) -> DataFrame:
     return small_table(spark, rows, report.schema)
 
 
-def measure_quality(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+def measure_quality(numeric: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row: `n_rows`, `null_cells`, `duplicate_rows`, `complete_rows` and `outlier_cells`.
 
-    Duplicates are the extra copies of rows that are equal in all columns. Outliers are cells of
-    complete rows that lie beyond the fences of those same rows.
+    The features are as `coerce_numeric` leaves them. Duplicates are the extra copies of rows that
+    are equal in all columns. Outliers are cells of complete rows beyond those same rows' fences.
     """
-    numeric, complete = coerce_numeric(frame, features), is_complete(features)
+    complete = is_complete(features)
     observed = distributions(numeric.where(complete), features)
     per_row = {
         "n_rows": "_copies",

@@ -94,7 +94,8 @@ def compare_cleaning(values: DataFrame, model: SegmentModel) -> DataFrame:
     kept = {f"_raw{index}": quote(name) for index, name in enumerate(model.features)}
     cleaned = score_values(with_columns(values, kept), model, clean=True)
     restored = with_columns(cleaned, dict(zip(model.features, kept))).drop(*kept)
-    return score_values(restored, model, output="plain_segment")
+    # Repacking the row starts a new generated method; both scorings in one are too long to compile.
+    return score_values(restored.selectExpr("inline(array(struct(*)))"), model, output="plain_segment")
 
 
 def with_second_opinion(scored: DataFrame, model: SegmentModel) -> DataFrame:

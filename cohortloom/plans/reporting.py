@@ -43,7 +43,7 @@ def refresh_dashboard(customers: DataFrame, model: SegmentModel, documents: Data
 
     spark, history = customers.sparkSession, runs.parse_runs(documents)
     reports: dict[str, Callable[[], DataFrame]] = {
-        "published_quality": lambda: measure_quality(customers, features),
+        "published_quality": lambda: measure_quality(coerce_numeric(customers, features), features),
         "segment_box_stats": lambda: box_stats(customers, features),
         "segment_map_features": lambda: maps.feature_map(customers, model.centroids(spark)),
         "segment_map_components": lambda: maps.component_map(customers, model),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import boxplots, maps, profiling, quality
-from cohortloom.operators.coercion import complete_rows
+from cohortloom.operators.coercion import coerce_numeric, complete_rows
 from cohortloom.plans import reporting
 from cohortloom.schema import HOURS, SPEND, feature_columns
 from cohortloom.sources.tables import Tables
@@ -91,7 +91,8 @@ def segment_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, repeated rows, complete rows and remaining outliers of the published table."""
-    return quality.measure_quality(*_published(spark, data_dir))
+    customers, features = _published(spark, data_dir)
+    return quality.measure_quality(coerce_numeric(customers, features), features)
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortloom.operators.scoring import answer_requests
-from cohortloom.queries import ingest, scoring, segments, stored_model
+from cohortloom.queries import cleaning, ingest, scoring, segments, stored_model
 from cohortloom.sources.tables import REQUESTS, Tables
 
 JIT_LIMIT_BYTES = 8000
@@ -56,7 +56,17 @@ def test_filters_and_column_choices_reach_the_scan(at_scale, small_dir):
     assert "gasto_mensual" not in plan_of(ingest.duplicate_key_preview(at_scale, small_dir))
 
 
-@pytest.mark.parametrize("query", [stored_model.assign_segments, scoring.recommend_strategy, ingest.dedup_keep_first])
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.dedup_keep_first,
+        cleaning.quality_report,
+        stored_model.assign_segments,
+        segments.segment_box_outliers,
+        scoring.recommend_strategy,
+        scoring.score_with_cleaning,
+    ],
+)
 def test_generated_methods_are_small_enough_to_be_compiled(at_scale, small_dir, query):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(at_scale, small_dir), "codegen"))
     assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
