@@ -29,8 +29,8 @@ from cohortloom.streaming.job import FILES_PER_BATCH, StreamJob, file_stream
 
 log = logging.getLogger("cohortloom")
 
-# The options that name data which grows with the number of customers.
-_GROWING_INPUTS = ("dump", "usage", "profiles", "requests", "run", "data_dir")
+# The options that name a job's main input. The profiles are left out, since they may be unreachable.
+_MAIN_INPUTS = ("dump", "usage", "requests", "run", "data_dir")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session("cohortloom")
-        if inputs := [path for name in _GROWING_INPUTS if (path := getattr(options, name, None))]:
+        if inputs := [path for name in _MAIN_INPUTS if (path := getattr(options, name, None))]:
             size_shuffles(spark, sum(size_in_bytes(spark, path) for path in inputs))
         options.command(spark, options)
     except (SegmentationError, AnalysisException) as error:

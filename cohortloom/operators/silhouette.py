@@ -24,8 +24,10 @@ from cohortloom.operators.profiling import EVERYONE
 from cohortloom.schema import KEY, SEGMENT
 
 EXACT_UP_TO = 1_000
-PIVOT_BUDGET = 128
-MIN_PIVOTS_PER_SEGMENT = 6
+
+# Pivots per segment. Errors average out over all customers, but less so within a tiny segment.
+PIVOTS_FOR_OVERALL_SCORE = 10
+PIVOTS_FOR_SEGMENT_SCORES = 24
 
 # The distances from a pivot, in standard deviations, at which a new shell begins.
 SHELL_RADII = 2.0 ** np.arange(-5, 13)
@@ -79,20 +81,21 @@ class _Cells:
         return np.sqrt(mean / np.sqrt(1 + c * (0.5 + 0.125 * c)))
 
 
-def silhouettes(points: Points, labellings: Sequence[Labelling], seed: int = 29) -> list[Silhouette]:
+def silhouettes(
+    points: Points, labellings: Sequence[Labelling], seed: int = 29, pivots: int = PIVOTS_FOR_OVERALL_SCORE
+) -> list[Silhouette]:
     """Score several labellings of the same points in three shared passes."""
     n_groups = sum(labelling.n_segments for labelling in labellings)
     if points.count <= EXACT_UP_TO:
-        cells = _single_point_cells(points, labellings, points.landmarks(labellings, EXACT_UP_TO, seed))
+        cells = [_single_point_cells(points, labellings, points.landmarks(labellings, EXACT_UP_TO, seed))]
     else:
-        per_segment = max(MIN_PIVOTS_PER_SEGMENT, PIVOT_BUDGET // n_groups)
-        cells = _shell_cells(points, labellings, points.landmarks(labellings, per_segment, seed))
+        cells = _shell_cells(points, labellings, points.landmarks(labellings, pivots, seed))
 
     bounds = np.cumsum([labelling.n_segments for labelling in labellings])[:-1]
-    sizes = np.split(cells.members.sum(axis=0), bounds)
+    sizes = np.split(sum(part.members.sum(axis=0) for part in cells), bounds)
 
     def score(batch: Batch) -> np.ndarray:
-        distance_sums = np.split(cells.distance_sums(batch.x), bounds, axis=1)
+        distance_sums = np.split(sum(part.distance_sums(batch.x) for part in cells), bounds, axis=1)
         labels = (labelling.of(batch) for labelling in labellings)
         return np.concatenate(list(map(_score_sums, distance_sums, labels, sizes)))
 
@@ -111,7 +114,7 @@ def silhouette_by_segment(scaled: DataFrame, features: Sequence[str], key: str =
         indexed = with_columns(scaled, {SEGMENT: index_in(counts, SEGMENT)})
         points = Points(indexed, features, total, key, carry=[SEGMENT])
         stored = Labelling(len(counts), lambda batch: batch.columns[SEGMENT].to_numpy())
-        (result,) = silhouettes(points, [stored])
+        (result,) = silhouettes(points, [stored], pivots=PIVOTS_FOR_SEGMENT_SCORES)
         scores = [result.mean, *(result.sums / result.sizes).tolist()]
     rows = zip([EVERYONE, *map(str, counts)], [total, *counts.values()], scores)
     return small_table(scaled.sparkSession, rows, "audience string, n_customers bigint, silhouette double")
@@ -148,8 +151,8 @@ def _single_point_cells(points: Points, labellings: Sequence[Labelling], pivots:
     return _Cells(lift(np.vstack(pivots)), None, _membership(groups, counts, len(pivots)))
 
 
-def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> _Cells:
-    """One cell per pivot and shell, with the mean and covariance of its members' lifted points."""
+def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> list[_Cells]:
+    """One cell per pivot and shell. Those with one member come apart, as they need no covariance."""
     n_shells, width = len(SHELL_RADII) + 1, len(points.features) + 2
     groups = np.repeat(np.arange(len(pivots)), [len(each) * n_shells for each in pivots])
     first_cells = np.searchsorted(groups, np.arange(len(pivots)))
@@ -175,4 +178,6 @@ def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[n
     means = products[used] / counts[:, None]
     first = means[:, :width]
     covariance = (means - first[:, rows] * first[:, columns]) * np.where(rows == columns, 1, 2)
-    return _Cells(first, covariance, _membership(groups[used], counts, len(pivots)))
+    members, alone = _membership(groups[used], counts, len(pivots)), counts == 1
+    parts = _Cells(first[alone], None, members[alone]), _Cells(first[~alone], covariance[~alone], members[~alone])
+    return [part for part in parts if len(part.first)]

@@ -9,8 +9,8 @@ from cohortloom.operators.elbow import select_k
 from cohortloom.operators.kmeans import KMeansSettings, fit_kmeans, refit
 from cohortloom.operators.microclusters import condense
 from cohortloom.operators.pca import fit_components
-from cohortloom.operators.points import Points
-from cohortloom.operators.silhouette import silhouette_by_segment
+from cohortloom.operators.points import Labelling, Points
+from cohortloom.operators.silhouette import silhouette_by_segment, silhouettes
 from cohortloom.operators.sweep import sweep_k
 from cohortloom.operators.ward import ward_segments
 from cohortloom.queries import clustering, validation
@@ -179,6 +179,14 @@ def test_the_silhouette_matches_all_pairs(spark, case):
         assert (size, found) == (len(expected), pytest.approx(expected.mean(), abs=tolerance))
 
 
+def test_the_overall_silhouette_holds_on_a_few_coarse_features(spark):
+    x = np.random.default_rng(9).poisson([2.5, 2.0, 0.3], size=(2000, 3)).astype(float)
+    centres = x[:3] + [0.1, 0.03, 0.0]
+    (found,) = silhouettes(as_points(spark, x), [Labelling.by_nearest(centres)])
+    labels = squared_distances(x, centres).argmin(axis=1)
+    assert found.mean == pytest.approx(brute_force.silhouette_scores(x, labels).mean(), abs=0.003)
+
+
 def test_the_published_silhouette_counts_complete_customers_once(spark, medium_dir):
     customers = Tables(spark, medium_dir).labelled().toArrow().to_pandas().dropna().drop_duplicates()
     x = matrix(customers)
