@@ -89,6 +89,11 @@ def broadcast_if_small(frame: DataFrame, bound: int) -> DataFrame:
     return frame if len(rows) > bound else F.broadcast(small_table(frame.sparkSession, rows, frame.schema))
 
 
+def broadcast_if_few(stored: DataFrame, bound: int) -> DataFrame:
+    """Like `broadcast_if_small`, for a stored table of narrow rows: they are counted, and stay in the JVM."""
+    return F.broadcast(stored) if stored.count() <= bound else stored
+
+
 def segment_counts(frame: DataFrame, segment: str) -> dict[int, int]:
     """The number of rows of each segment, in segment order."""
     return dict(sorted(collect_small(frame.groupBy(segment).count(), MAX_SEGMENTS, "segments")))

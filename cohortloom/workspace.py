@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +40,26 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the copy outlives any executor and takes no memory from later steps, and each
     pass over it reads only the columns it needs.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, label)}/table"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, f"{scratch_folder(frame.sparkSession, label)}/table")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `stage` for intermediate tables, which are removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, created = locate(spark, folder)
+        system.delete(created, True)
+        system.cancelDeleteOnExit(created)
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """`out`, or a new scratch folder if the caller does not care to keep the outputs."""
     return out or scratch_folder(spark, "output")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
