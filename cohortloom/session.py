@@ -28,6 +28,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that other users of `spark` do not see them."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(settings)).items():
+        session.conf.set(name, value)
+    return session
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Choose the number of shuffle partitions by the size of the input, unless it is configured.
 

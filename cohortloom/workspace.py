@@ -44,17 +44,24 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like `stage` for intermediate tables, which are removed when the block ends."""
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
     folder = scratch_folder(spark, label)
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         system, created = locate(spark, folder)
         system.delete(created, True)
         system.cancelDeleteOnExit(created)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `stage` for intermediate tables, which are removed when the block ends."""
+    with temporary_folder(spark, label) as folder:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """`out`, or a new scratch folder if the caller does not care to keep the outputs."""
     return out or scratch_folder(spark, "output")
