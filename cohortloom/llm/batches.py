@@ -1,6 +1,7 @@
 """Running a function over the texts of a table inside the tasks, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,18 @@ def each_text(describe: Callable[[str], tuple]) -> Callable[[pa.Array], Iterable
     return lambda texts: zip(*map(describe, texts.to_pylist()), strict=True)
 
 
+def per_task(make: Callable[[], Any]) -> Callable[[], Any]:
+    """Put off making something that cannot be sent to the executors; each task then makes it once."""
+    made = []
+
+    def get() -> Any:
+        if not made:
+            made.append(make())
+        return made[0]
+
+    return get
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty slices, each with at most `size` bytes of `text` besides its first row's."""
     for batch in batches:
