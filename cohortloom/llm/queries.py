@@ -4,16 +4,26 @@ The folder holds `documents` (doc_id, text, lang, source), `benchmark` (item_id,
 (page_id, url, html), each as `NAME.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.decontamination import find_contamination
 from cohortloom.llm.documents import text_of
+from cohortloom.llm.language import fit_dictionaries, identify_languages
+from cohortloom.llm.main_text import extract_main_text
 from cohortloom.llm.minhash import Similarity
 from cohortloom.llm.near_duplicates import find_near_duplicates
 from cohortloom.llm.quality import assess_quality
 from cohortloom.llm.recipe import SHARDS, read_table, training_mixture
+from cohortloom.llm.secret_scan import FORMS, TRACED, find_secrets
 from cohortloom.llm.sharding import assign_shards
+from cohortloom.llm.token_counts import count_tokens
+from cohortloom.llm.token_shards import Packing, write_token_shards
+from cohortloom.llm.vocabularies import read_tokenizer
+from cohortloom.workspace import output_folder
+
+TOKEN_LIMIT = 512
+END_OF_TEXT = 50256
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +34,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with the numbers and a digest of those found by their form."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    by_form = listed(F.filter("spans", lambda span: span.kind != TRACED))
+    return found.select(
+        "doc_id", *map(number_of, FORMS), F.sha2(by_form, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words inside ten-word windows of the benchmark, and a digest of the items they come from."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -38,6 +64,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closest language by a model that has not seen the `held_out` third.
+
+    `rejected` marks the guesses whose margin, the `score`, is too narrow to act on. A document
+    without an id is neither learned from nor held out.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return identify_languages(docs, fit_dictionaries(docs.where(~is_held_out))).select(
+        "doc_id",
+        F.coalesce(is_held_out, F.lit(False)).alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        F.col("margin").alias("score"),
+        (F.col("language") != F.col("closest")).alias("rejected"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. Shards are balanced by their `rows`."""
     content = text_of().cast("binary")
@@ -49,6 +92,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 token ids, and give each sequence's place and checksum."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), read_tokenizer("byte_bpe_50k.tiktoken")
+    return write_token_shards(docs, tokenizer, output_folder(spark, out), Packing(END_OF_TEXT))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mixture takes from each document, beside the target of its source."""
     plan = training_mixture(read_table(spark, data_dir, "documents")).plan
@@ -56,6 +105,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than 512 tokens."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), read_tokenizer("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by three-word shingles and a similarity of 0.85 or more."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))

@@ -5,17 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.llm.mixing import Mixture, mix_sources, weights_in_turn
 from cohortloom.storage import size_in_bytes
 
+TABLE_KEYS = {"documents": "doc_id", "benchmark": "item_id", "pages": "page_id"}
 SHARDS = 8
 MIN_BYTES_PER_TASK = 1 << 20
 ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` of a data folder. A lone file too small to be split is dealt out among the cores."""
+    """The table `name` of a data folder. A lone small file is divided among the cores, in order of its id."""
     path = f"{data_dir}/{name}.parquet"
     table, size = spark.read.parquet(path), size_in_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES and len(table.inputFiles()) == 1 else table
+    if size >= ROW_GROUP_BYTES or len(table.inputFiles()) != 1:
+        return table
+    return table.repartitionByRange(max(tasks, 1), TABLE_KEYS[name]).sortWithinPartitions(TABLE_KEYS[name])
 
 
 def training_mixture(docs: DataFrame) -> Mixture:
