@@ -160,7 +160,7 @@ def _winnow(words: Words, smallest: np.ndarray, starts: np.ndarray, length: int)
     texts = words.text_at(starts)
     fits = starts + length <= words.bounds[texts + 1]
     starts, texts = starts[fits], texts[fits]
-    fingerprints = smallest[starts]
+    fingerprints, windows = smallest[starts], words.runs_at(starts, length).view(np.int64)
     is_first = np.ones(len(starts), bool)
     is_first[1:] = (np.diff(starts) != 1) | (np.diff(texts) != 0) | (np.diff(fingerprints) != 0)
     firsts = np.flatnonzero(is_first)
@@ -168,7 +168,7 @@ def _winnow(words: Words, smallest: np.ndarray, starts: np.ndarray, length: int)
         "fingerprint": fingerprints[firsts],
         "length": np.full(len(firsts), length, np.int32),
         "start": starts[firsts] - words.bounds[texts[firsts]],
-        "windows": pa.ListArray.from_arrays(np.append(firsts, len(starts)), words.runs_at(starts, length).view(np.int64)),
+        "windows": pa.ListArray.from_arrays(np.append(firsts, len(starts)), windows),
     }
     return texts[firsts], pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

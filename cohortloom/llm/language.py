@@ -40,10 +40,11 @@ def fit_dictionaries(labelled: DataFrame, sample_rows: int = 512, excerpt_chars:
     """
     text = F.col("text")
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int")
+    excerpt = text.substr(place + 1, F.lit(excerpt_chars))
     sample = (
         labelled.select("doc_id", F.col("lang").cast("string"), text_of().alias("text"))
         .where(F.col("lang").isNotNull() & text.rlike(LETTER))
-        .select("lang", F.xxhash64("doc_id", text).alias("draw"), text.substr(place + 1, F.lit(excerpt_chars)).alias("text"))
+        .select("lang", F.xxhash64("doc_id", text).alias("draw"), excerpt.alias("text"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= sample_rows)
     )
@@ -76,17 +77,19 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     def describe(texts: pa.Array) -> zip:
         judged = zip(_normalized(texts), pc.match_substring_regex(texts, LETTER).to_pylist(), strict=True)
-        return zip(*(classify(text) if has_letter and languages else (UNDETERMINED, 0.0) for text, has_letter in judged))
+        return zip(*(classify(text) if lettered and languages else (UNDETERMINED, 0.0) for text, lettered in judged))
 
     guesses = map_texts(docs.select("doc_id", text_of().alias("text")), describe, "closest string, margin double")
-    return guesses.withColumn("language", F.when(F.col("margin") >= min_margin, F.col("closest")).otherwise(UNDETERMINED))
+    accepted = F.when(F.col("margin") >= min_margin, F.col("closest")).otherwise(UNDETERMINED)
+    return guesses.withColumn("language", accepted)
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:
     """Lower-case UTF-8 without ASCII digits and punctuation, which say more about a source than a language."""
-    return [text.translate(_TO_SPACE, _NOT_LANGUAGE) for text in pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()]
+    lowered = pc.utf8_lower(texts).cast(pa.large_binary())
+    return [text.translate(_TO_SPACE, _NOT_LANGUAGE) for text in lowered.to_pylist()]
 
 
 def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=dictionary if sample else None, write_content_size=False)
+    dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if sample else None
+    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=dictionary, write_content_size=False)

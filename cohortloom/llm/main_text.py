@@ -19,10 +19,13 @@ from cohortloom.llm.documents import text_of
 from cohortloom.llm.html_tree import HEADINGS, Element, Fragment, parse_html, tidy
 
 NEVER_SHOWN = frozenset(
-    "audio button canvas dialog head iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas dialog head iframe noscript object script select style svg template textarea title "
+    "video".split()
 )
 FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 # Words in a class or id that mark menus, headers, footers, sidebars, notices, adverts and comments.
 FURNITURE_WORDS = frozenset(
     """
@@ -138,7 +141,8 @@ def _furniture(elements: list[Element], fragments: list[Fragment]) -> list[bool]
     is_hidden = _inherited(elements, _is_hidden)
     is_in_article = _inherited(elements, _is_article)
     is_in_code = _inherited(elements, lambda element: element.tag in ("pre", "code"))
-    chars = _totals(elements, ((part.element, len(part.text.strip())) for part in fragments if not is_hidden[part.element]))
+    shown = (part for part in fragments if not is_hidden[part.element])
+    chars = _totals(elements, ((part.element, len(part.text.strip())) for part in shown))
     landmarks = _totals(elements, enumerate(element.tag == "h1" or _is_main(element) for element in elements))
     paragraphs = _totals(elements, enumerate(element.tag == "p" for element in elements))
 
@@ -192,7 +196,9 @@ def _scores(elements: list[Element], blocks: list[_Block], link_density: list[fl
     ]
 
 
-def _article_parts(elements: list[Element], scores: list[float], chars: list[int], link_density: list[float]) -> list[int]:
+def _article_parts(
+    elements: list[Element], scores: list[float], chars: list[int], link_density: list[float]
+) -> list[int]:
     """The best container, widened to the article that it is a section of, and the siblings that belong with it."""
     best = ancestor = max(range(len(scores)), key=scores.__getitem__)
     least_score = MIN_SIBLING_SHARE * scores[best]

@@ -76,7 +76,8 @@ def mix_sources(
         tilts = _solve_tilts(histogram, supply, targets, max_copies)
 
     def rated(frame: DataFrame) -> DataFrame:
-        return _with_figures(frame, source_size=supply, target=targets, tilt=tilts).withColumn("rate", _rate(max_copies))
+        described = _with_figures(frame, source_size=supply, target=targets, tilt=tilts)
+        return described.withColumn("rate", _rate(max_copies))
 
     cuts = _priority_cuts(rated(sizes))
 

@@ -138,5 +138,6 @@ def _words_in_repeats(ordered: Column) -> Column:
     def has_twin(item: Column, at: Column) -> Column:
         return (item.window == F.get(ordered, at - 1).window) | (item.window == F.get(ordered, at + 1).window)
 
-    covered = F.transform(F.filter(ordered, has_twin), lambda item: F.sequence(item.start, item.start + REPEAT_WINDOW - 1))
+    starts = F.filter(ordered, has_twin).start
+    covered = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
     return F.when(ordered.isNull(), 0).otherwise(F.size(F.array_distinct(F.flatten(covered))))

@@ -31,7 +31,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     assessed = assess_quality(read_table(spark, data_dir, "documents"))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_words"])).alias("base_failed")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return assessed.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return assessed.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_form = listed(F.filter("spans", lambda span: span.kind != TRACED))
     return found.select(
-        "doc_id", *map(number_of, FORMS), F.sha2(by_form, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(number_of, FORMS),
+        F.sha2(by_form, 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 

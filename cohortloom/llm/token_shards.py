@@ -105,7 +105,13 @@ def write_token_shards(docs: DataFrame, file: TokenizerFile, folder: str, packin
         stored = session_with(spark, FREE_SHUFFLE_FILES).read.parquet(f"{scratch}/blocks")
         blocks, n_tokens = with_partition_starts(stored, F.col("n_tokens"))
         layout = Layout(
-            file.name, dtype, n_tokens, packing.end_token, packing.sequence_length, packing.shard_sequences, packing.seed
+            tokenizer=file.name,
+            dtype=dtype,
+            n_tokens=n_tokens,
+            end_token=packing.end_token,
+            sequence_length=packing.sequence_length,
+            shard_sequences=packing.shard_sequences,
+            seed=packing.seed,
         )
         shards = range(max(layout.n_shards, 1))
         per_wave = -(-len(shards) // packing.waves)
@@ -157,7 +163,8 @@ def _token_blocks(docs: DataFrame, file: TokenizerFile, packing: Packing, dtype:
             done += len(stream)
 
     texts = docs.select(text_of().alias("text")).where("text != ''")
-    return texts.mapInArrow(tokenize, "place long, n_tokens long, tokens binary").withColumn("part", F.spark_partition_id())
+    tokenized = texts.mapInArrow(tokenize, "place long, n_tokens long, tokens binary")
+    return tokenized.withColumn("part", F.spark_partition_id())
 
 
 def _pieces(blocks: DataFrame, layout: Layout) -> DataFrame:
@@ -189,7 +196,8 @@ def _written(pieces: DataFrame, shards: range, layout: Layout, uri: str) -> Data
                     record = ids.tobytes() + padding.tobytes()
                     stream.write(record)
                     n_ends = np.count_nonzero(ids == layout.end_token)
-                    entries.append((slot, shard, _byte_offset(slot, layout), number, len(ids), n_ends, zlib.crc32(record)))
+                    place = (slot, shard, _byte_offset(slot, layout), number)
+                    entries.append((*place, len(ids), n_ends, zlib.crc32(record)))
             system.move(unfinished, _shard_path(folder, shard))
             yield pa.record_batch(list(map(pa.array, zip(*entries), types)), fields)
 

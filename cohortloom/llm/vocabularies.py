@@ -106,7 +106,8 @@ class RankTokenizer:
     def with_boundaries(self, text: str) -> Encoded:
         ids = self.ids(text)
         _, starts = self._library.decode_with_offsets(ids.tolist())
-        return Encoded(ids, {at: index for index, at in enumerate(starts) if text[at] == " " and text[at - 1].isalnum()})
+        ends_of_words = {at: index for index, at in enumerate(starts) if text[at] == " " and text[at - 1].isalnum()}
+        return Encoded(ids, ends_of_words)
 
 
 KINDS = {".json": JsonTokenizer, ".model": PieceTokenizer, ".tiktoken": RankTokenizer}

@@ -72,4 +72,5 @@ def test_no_window_spans_two_documents(spark):
 
 def test_empty_tables_contaminate_nothing(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert_same_rows(find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect(), [(1, 1, 0, [], [])])
+    found = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
+    assert_same_rows(found.collect(), [(1, 1, 0, [], [])])

@@ -34,12 +34,14 @@ def test_held_out_labels_never_reach_the_model(spark, small_dir, tmp_path):
     relabelled = "if(crc32(binary(string(doc_id))) % 3 = 1, 'leak', lang) AS lang"
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("doc_id", "text", relabelled)
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(queries.language_id(spark, str(tmp_path)).collect()) == sorted(queries.language_id(spark, small_dir).collect())
+    altered, usual = (sorted(queries.language_id(spark, folder).collect()) for folder in (str(tmp_path), small_dir))
+    assert altered == usual
 
 
 def test_narrow_margins_and_texts_without_letters_are_undetermined(spark, dictionaries):
     assert set(dictionaries) == {"en", "de", "ru"}
-    texts = ["THE CHILDREN ARE IN THE GARDEN!", "Die Kinder spielen.", "Дети играют в саду", "天気がいい", "12 € 😀", "", None]
+    texts = ["THE CHILDREN ARE IN THE GARDEN!", "Die Kinder spielen.", "Дети играют в саду"]
+    texts += ["天気がいい", "12 € 😀", "", None]
     found = sorted(identify_languages(documents(spark, list(enumerate(texts))), dictionaries).collect())
     assert [row.language for row in found] == ["en", "de", "ru", "und", "und", "und", "und"]
     assert [(row.closest, row.margin) for row in found[3:]] == [("de", 0), ("und", 0), ("und", 0), ("und", 0)]

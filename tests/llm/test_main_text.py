@@ -20,16 +20,18 @@ CHATTER = "<p>I was there, honestly, and it was far worse, wetter, colder, and l
 LINKS = "<ul>" + "<li><a href='/x'>Another story that you might like to read next</a>" * 6 + "</ul>"
 
 LAYOUTS = {
-    "semantic": f"<header>Daily</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>c</footer>",
+    "semantic": f"<header>Daily</header><nav>{LINKS}</nav><article>{STORY}</article>"
+    f"<aside>{CHATTER}</aside><footer>c</footer>",
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>Imprint</div>",
     "long_comments": f"<div class=post>{STORY}</div><div id=userComments>{f'<article>{CHATTER}</article>' * 9}</div>",
-    "inner_furniture": f"<article><p>{FIRST}<div class='ad-slot'>Buy, now</div>{LINKS}<form>Mail</form><p>{SECOND}</article>",
+    "inner_furniture": f"<article><p>{FIRST}<div class='ad-slot'>Buy, now</div>{LINKS}"
+    f"<form>Mail</form><p>{SECOND}</article>",
     "sections": f"<article><section><div><p>{FIRST}</div></section><section><p>{SECOND}</section></article>{CHATTER}",
     "siblings": f"<div><div><p>{FIRST}</p></div><div>{LINKS}</div><div><p>{SECOND}</p></div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}</table>",
     "hidden": f"<div role=dialog>{CHATTER}</div><div style='display: none'>{CHATTER * 3}</div><main>{STORY}</main>",
-    "wrapped_in_form": f"<form><div class='sidebar-layout'><main>{STORY}</main><div class=sidebar>Hi</div></div></form>",
-    "modifiers": f"<body class=menu-open><div class='has-sidebar tag-ads'>{STORY}</div><p class=cookie-notice>We use cookies",
+    "in_a_form": f"<form><div class='sidebar-layout'><main>{STORY}</main><div class=sidebar>Hi</div></div></form>",
+    "modifiers": f"<body class=menu-open><div class='has-sidebar tag-ads'>{STORY}</div><p class=cookie-notice>Agree",
     "no_body": f"<head><title>T</title><script>'</p><p>no'</script><style>p{{}}</style>{STORY}<!-- <p>old -->",
     "deep": "<div>" * 5000 + STORY,
 }
@@ -48,14 +50,18 @@ def test_every_part_of_the_article_is_kept_in_order():
 
 
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
-    assert main_text("<p> un<b>bro</b>ken \n\t caf&eacute; &#x1F600; &amp;lt; 1 < 2 </p>") == "unbroken café 😀 &lt; 1 < 2"
+    page = "<p> un<b>bro</b>ken \n\t caf&eacute; &#x1F600; &amp;lt; 1 < 2 </p>"
+    assert main_text(page) == "unbroken café 😀 &lt; 1 < 2"
 
 
-SOUP = ["<p>", "</p>", "<div class>", "</div>", "<a href>", "<li>", "<td>", "<tr>", "<article>", "<header>", "<h1>", "<head>"]
+SOUP = [
+    *("<p>", "</p>", "<div class>", "</div>", "<a href>", "<li>", "<td>", "<tr>", "<article>", "<header>", "<h1>"),
+    *("<head>", "<![x", "<!--", "<?", "</", "&#xD800;", "&#" + "9" * 5000, "a, b", *"<>& \x00"),
+]
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*SOUP, "<![x", "<!--", "<?", "</", "&#xD800;", "&#" + "9" * 5000, "a, b", *"<>& \x00"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip() and "  " not in text and text.encode() is not None

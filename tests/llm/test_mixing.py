@@ -15,7 +15,8 @@ from tests.test_plans import plan_of
 def test_what_a_source_cannot_supply_is_shared_out_again():
     weights = weights_in_turn(3, 1, 2)(["a", "b", "c", None])
     assert weights == {"a": 3, "b": 1, "c": 2, None: 3}
-    assert share_words({"a": 10, "b": 500, "c": 290, None: 0}, weights, 1.5, 2) == {"a": 20, "b": 600, "c": 580, None: 0}
+    supply = {"a": 10, "b": 500, "c": 290, None: 0}
+    assert share_words(supply, weights, 1.5, 2) == {"a": 20, "b": 600, "c": 580, None: 0}
     assert share_words({"a": 100, "b": 100, "c": 100}, {"a": 1, "b": 2}, 1, 3) == {"a": 100, "b": 200, "c": 0}
     assert share_words({"a": 10, "b": 10}, {"a": 1, "b": 1}, 5, 2) == {"a": 20, "b": 20}
 
@@ -23,7 +24,7 @@ def test_what_a_source_cannot_supply_is_shared_out_again():
 def test_rates_are_exponential_in_size_and_copies_meet_the_targets(spark):
     chance = random.Random(3)
     sources = chance.choices(["grow", "shrink", "vanish", "sliver"], [1, 3, 1, 1], k=3000)
-    rows = [(number, "w " * int(1 + chance.lognormvariate(3, 1.2)), None, source) for number, source in enumerate(sources)]
+    rows = [(n, "w " * int(1 + chance.lognormvariate(3, 1.2)), None, source) for n, source in enumerate(sources)]
     weights = {"grow": 4, "shrink": 3, "sliver": 0.02}
     mixture = mix_sources(documents(spark, rows), weights, epochs=0.7, max_copies=3)
     plan = mixture.plan.toArrow().to_pandas()

@@ -19,7 +19,8 @@ PLANTED = [
 
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
-    small_table(spark, [(1, QUESTION), (None, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = small_table(spark, [(1, QUESTION), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -31,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
         outputs.append(docs.collect())
     *filtered, mixed, sharded = outputs
     clean_ids = [row[0] for row in CLEAN]
-    assert [sorted(row.doc_id for row in rows) for rows in filtered] == [clean_ids + [202, 203, 204], clean_ids + [204], clean_ids]
+    expected = [clean_ids + [202, 203, 204], clean_ids + [204], clean_ids]
+    assert [sorted(row.doc_id for row in rows) for rows in filtered] == expected
     words = {source: sum(len(words_of(row.text)) for row in mixed if row.source == source) for source in "abc"}
     assert words == {"a": 4800, "b": pytest.approx(2000, abs=60), "c": pytest.approx(4000, abs=60)}
     assert sorted(row[:4] for row in sharded) == sorted(mixed)

@@ -72,6 +72,7 @@ def test_the_filter_is_one_stage_of_built_in_expressions(spark, small_dir):
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
-    labelled = queries.quality_rules(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    kept_share = dict(labelled.where("n_words >= 50").selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    labelled = queries.quality_rules(spark, medium_dir).join(labels, "doc_id").where("n_words >= 50")
+    kept_share = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept_share[1] >= 0.99 and kept_share[0] <= 0.05

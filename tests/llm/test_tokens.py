@@ -28,7 +28,9 @@ def library() -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
+)
 def test_spliced_chunks_equal_the_text_in_one_piece(name):
     tokenizer, chance = read_tokenizer(name).load(), random.Random(4)
     for _ in range(150):
@@ -49,7 +51,7 @@ def test_the_overlap_widens_only_as_far_as_it_must(monkeypatch):
 def test_odd_rows_are_counted_as_the_library_counts_them(spark, library):
     rows, file = [*ODD_ROWS, (20, "a<|endoftext|>b")], read_tokenizer("byte_bpe_50k.json")
     texts = [(row[0], row[1] or "") for row in rows]
-    expected = [(doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False))) for doc_id, text in texts]
+    expected = [(n, len(text.encode()), len(library.encode(text, add_special_tokens=False))) for n, text in texts]
     assert_same_rows(count_tokens(with_clashing_columns(documents(spark, rows)), file).collect(), expected)
     assert count_tokens(documents(spark, []), file).collect() == []
 
@@ -80,7 +82,8 @@ def test_the_bytes_depend_on_the_rows_and_the_seed_but_not_on_the_tasks(spark, t
         write_token_shards(frame, file, f"{tmp_path}/{name}", Packing(70_000, 64, 20, **settings))
         return [shard.read_bytes() for shard in sorted(tmp_path.glob(f"{name}/*.bin"))]
 
-    assert written("a b", docs, waves=2) == written("b", docs.coalesce(1), waves=1) != written("c", docs, waves=1, seed=1)
+    shards = written("a b", docs, waves=2)
+    assert written("b", docs.coalesce(1), waves=1) == shards != written("c", docs, waves=1, seed=1)
     assert read_layout(f"{tmp_path}/b").dtype == "<u4"
     with pytest.raises(FileExistsError):
         written("b", docs)
