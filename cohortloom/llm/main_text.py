@@ -35,6 +35,7 @@ FURNITURE_WORDS = frozenset(
     sponsored comment comments discussion replies reply respond
     """.split()
 )
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes that begin like this describe the layout or topic of an element, not what it is.
 MODIFIER = re.compile(r"(?i)(has|with|without|no|tag|category)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -47,8 +48,10 @@ POSSIBLE_MENUS = frozenset("div ol section ul".split())
 COMMAS = ",，、،"
 FULL_PARAGRAPH_CHARS = 25
 SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-ARTICLE_BONUS = 3
-MIN_SIBLING_SHARE = 0.2
+# Factors for an element whose tag or role says that it is the article, and for one whose name hints at it.
+DECLARED_BONUS, NAMED_BONUS = 3, 1.5
+# A sibling needs this many points, but no less and no more than these shares of the best score.
+SIBLING_POINTS, MIN_SIBLING_SHARE, MAX_SIBLING_SHARE = 10, 0.2, 0.7
 MAX_LINK_DENSITY = 0.5
 
 
@@ -110,6 +113,10 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def _is_declared(element: Element) -> bool:
+    return _is_article(element) or _is_main(element)
+
+
 def _is_hidden(element: Element) -> bool:
     attributes = element.attributes
     return (
@@ -126,9 +133,12 @@ def _looks_like_furniture(element: Element) -> bool:
         return True
     if not attributes or element.tag in ("html", "body") or element.tag in HEADINGS or _is_main(element):
         return False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    words = (word.lower() for name in names if not MODIFIER.match(name) for word in NAME_WORD.findall(name))
-    return not FURNITURE_WORDS.isdisjoint(words)
+    return not FURNITURE_WORDS.isdisjoint(_name_words(element))
+
+
+def _name_words(element: Element) -> set[str]:
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    return {word.lower() for name in names if not MODIFIER.match(name) for word in NAME_WORD.findall(name)}
 
 
 def _furniture(elements: list[Element], fragments: list[Fragment]) -> list[bool]:
@@ -139,7 +149,7 @@ def _furniture(elements: list[Element], fragments: list[Fragment]) -> list[bool]
     program code, a class such as "comment" is only highlighting.
     """
     is_hidden = _inherited(elements, _is_hidden)
-    is_in_article = _inherited(elements, _is_article)
+    is_in_article = _inherited(elements, _is_declared)
     is_in_code = _inherited(elements, lambda element: element.tag in ("pre", "code"))
     shown = (part for part in fragments if not is_hidden[part.element])
     chars = _totals(elements, ((part.element, len(part.text.strip())) for part in shown))
@@ -150,7 +160,7 @@ def _furniture(elements: list[Element], fragments: list[Fragment]) -> list[bool]
     for place, element in enumerate(elements):
         parent = elements[element.parent]
         is_wrapper = landmarks[place] and paragraphs[place] and 2 * chars[place] > chars[0] and element.tag != "header"
-        is_title = element.tag in HEADINGS and parent.tag == "header" and is_in_article[place]
+        is_title = element.tag in HEADINGS and is_in_article[place] and "header" in {parent.tag, *_name_words(parent)}
         is_inside = is_furniture[parent.parent if is_title else element.parent]
         is_exempt = is_wrapper or is_in_code[place]
         is_furniture[place] = is_hidden[place] or is_inside or (not is_exempt and _looks_like_furniture(element))
@@ -189,11 +199,14 @@ def _scores(elements: list[Element], blocks: list[_Block], link_density: list[fl
             if not ancestor:
                 break
             ancestor = holder[elements[ancestor].parent]
-    is_declared = _inherited(elements, lambda element: _is_article(element) or _is_main(element))
-    return [
-        earned * (1 - density) * (ARTICLE_BONUS if declared else 1)
-        for earned, density, declared in zip(points, link_density, is_declared, strict=True)
-    ]
+    is_declared = _inherited(elements, _is_declared)
+
+    def bonus(place: int) -> float:
+        if is_declared[place]:
+            return DECLARED_BONUS
+        return 1 if CONTENT_WORDS.isdisjoint(_name_words(elements[place])) else NAMED_BONUS
+
+    return [earned and earned * (1 - link_density[place]) * bonus(place) for place, earned in enumerate(points)]
 
 
 def _article_parts(
@@ -201,11 +214,11 @@ def _article_parts(
 ) -> list[int]:
     """The best container, widened to the article that it is a section of, and the siblings that belong with it."""
     best = ancestor = max(range(len(scores)), key=scores.__getitem__)
-    least_score = MIN_SIBLING_SHARE * scores[best]
+    least_score = min(max(SIBLING_POINTS, MIN_SIBLING_SHARE * scores[best]), MAX_SIBLING_SHARE * scores[best])
     while ancestor and not _is_article(elements[ancestor]):
         ancestor = elements[ancestor].parent
     best = ancestor or best
-    is_declared = _is_article(elements[best]) or _is_main(elements[best])
+    is_declared = _is_declared(elements[best])
     while best and not is_declared and chars[elements[best].parent] == chars[best]:
         best = elements[best].parent
     if not best:
@@ -219,7 +232,8 @@ def _article_parts(
         tag = elements[place].tag
         if is_declared:
             return tag == elements[best].tag and peak[place] >= least_score
-        is_prose = tag in PARAGRAPHS or tag in GROUPINGS or peak[place] >= least_score
+        is_alike = elements[place].attributes.get("class", "") == (elements[best].attributes.get("class") or None)
+        is_prose = is_alike or tag in PARAGRAPHS or tag in GROUPINGS or peak[place] >= least_score
         return is_prose and link_density[place] <= MAX_LINK_DENSITY
 
     siblings = (place for place in range(1, len(elements)) if elements[place].parent == elements[best].parent)

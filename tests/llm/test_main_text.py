@@ -28,6 +28,8 @@ LAYOUTS = {
     f"<form>Mail</form><p>{SECOND}</article>",
     "sections": f"<article><section><div><p>{FIRST}</div></section><section><p>{SECOND}</section></article>{CHATTER}",
     "siblings": f"<div><div><p>{FIRST}</p></div><div>{LINKS}</div><div><p>{SECOND}</p></div></div>",
+    "unnamed_notice": f"<div>We use cookies, like everyone, to count visits.</div><div>{STORY}</div><div>(c) Us</div>",
+    "named_parts": f"<div class=story-part><p>{FIRST}</div><div>Read on</div><div class=story-part><p>{SECOND}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}</table>",
     "hidden": f"<div role=dialog>{CHATTER}</div><div style='display: none'>{CHATTER * 3}</div><main>{STORY}</main>",
     "in_a_form": f"<form><div class='sidebar-layout'><main>{STORY}</main><div class=sidebar>Hi</div></div></form>",
@@ -49,6 +51,11 @@ def test_every_part_of_the_article_is_kept_in_order():
     assert main_text(page) == f"Flood So. {FIRST} Aid Sand Boats Depth 2 m Map x # dry No."
 
 
+def test_a_title_and_a_short_last_part_stay_with_their_article():
+    assert main_text(f"<main><div class=entry-header><h1>Flood</h1>May 5</div>{STORY}") == f"Flood {FIRST} {SECOND}"
+    assert main_text(f"<div class=part>{STORY}</div><div class=part>The end.</div>") == f"{FIRST} {SECOND} The end."
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p> un<b>bro</b>ken \n\t caf&eacute; &#x1F600; &amp;lt; 1 < 2 </p>"
     assert main_text(page) == "unbroken café 😀 &lt; 1 < 2"
