@@ -1,58 +1,46 @@
 """The random-forest auditor: segments that a classifier can tell apart are distinct ones."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.frames import MAX_SEGMENTS, collect_small, segment_counts, with_columns
-from cohortloom.functions.geometry import nearest_segment
-from cohortloom.functions.sql import array, label_of_max, quote
+from cohortloom.frames import segment_counts, with_columns
+from cohortloom.functions.sql import bigints, quote
 from cohortloom.operators.classifier_input import LABEL, VECTOR, feature_vector, training_examples
-from cohortloom.operators.split import IS_TEST, TEST_SHARE, hold_out, holdout_quotas
+from cohortloom.operators.split import IS_TEST, TEST_SHARE, apportion, hold_out, holdout_quotas, is_drawn
 from cohortloom.schema import KEY, SEGMENT
-from cohortloom.session import concurrently
 
 PREDICTED = "predicted_segment"
-ROWS_PER_TASK = 500_000
-_RAW_VOTES = "_raw_votes"
+_CLASS = "_class"
+
+# The part of the sample that is shared equally among the segments, so that small ones keep their rows.
+EQUAL_SHARE = 0.1
+# A fixed number, because each task draws its own bootstrap: the forest is then the same on any cluster.
+TRAINING_TASKS = 4
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """MLlib's work grows with rows times trees times depth, so two of the three are economized.
-
-    The forest is grown to the first of `depths`, and again to the next only if it underfits: if on
-    its own training rows a grove trails the nearest-mean rule by more than `underfit_margin`.
+    """The forest learns from at most `max_training_rows` of the training split, drawn per segment.
 
-    A tree gains nothing from more than some `rows_per_leaf`. Where there are more, the rows are
-    dealt out among up to `max_groves` groves that share the trees (Breiman, 1999). Every row
-    still trains the trees of its grove, and all trees vote together.
+    That bounds the cost of the fit and the size of the model. Every held-out row is still scored.
     """
 
     trees: int = 200
     seed: int = 29
     test_share: float = TEST_SHARE
-    depths: tuple[int, ...] = (6, 10, 14)
-    underfit_margin: float = 0.025
-    rows_per_leaf: int = 200
-    max_groves: int = 8
-
-    def groves_for(self, n_rows: int, depth: int) -> int:
-        """How many groves `n_rows` can feed."""
-        return max(1, min(n_rows // (self.rows_per_leaf * 2**depth), self.max_groves, self.trees))
+    max_depth: int = 14
+    max_training_rows: int = 10_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The fitted groves, the features they take in order, and the segment of each class index."""
+    """The fitted model, the features it takes in order, and the segment of each class index."""
 
-    groves: tuple[RandomForestClassificationModel, ...]
+    model: RandomForestClassificationModel
     features: tuple[str, ...]
     segments: tuple[int, ...]
 
@@ -89,12 +77,8 @@ def with_prediction(scaled: DataFrame, forest: Forest | None, output: str = PRED
     """Append the forest's segment for each row; null throughout if there is no forest."""
     if forest is None:
         return with_columns(scaled, {output: "CAST(NULL AS BIGINT)"})
-    ballots = [f"_votes{index}" for index in range(len(forest.groves))]
-    voted = scaled.select("*", feature_vector(forest.features))
-    for ballot, grove in zip(ballots, forest.groves):
-        voted = grove.transform(voted).withColumn(ballot, vector_to_array(F.col(_RAW_VOTES))).drop(_RAW_VOTES)
-    votes = array(" + ".join(f"{ballot}[{index}]" for ballot in ballots) for index in range(len(forest.segments)))
-    return with_columns(voted, {output: label_of_max(forest.segments, votes)}).drop(VECTOR, *ballots)
+    voted = forest.model.transform(scaled.select("*", feature_vector(forest.features)))
+    return with_columns(voted, {output: f"{bigints(forest.segments)}[int({_CLASS})]"}).drop(VECTOR, _CLASS)
 
 
 def audit_segments(scaled: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY) -> Audit:
@@ -107,47 +91,28 @@ def audit_segments(scaled: DataFrame, features: Sequence[str], settings: ForestS
 
 
 def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY) -> Forest:
-    """Fit a forest that predicts `segment`, as shallow as `settings` lets it be."""
-    spark = training.sparkSession
-    averages = array(f"avg({quote(name)})" for name in features)
-    per_segment = training.groupBy(SEGMENT).agg(F.count("*"), F.expr(averages))
-    segments, sizes, means = zip(*sorted(collect_small(per_segment, MAX_SEGMENTS, "segments")))
-    n_rows = sum(sizes)
-
-    def rows_of(grove: int, n_groves: int) -> DataFrame:
-        return training.where(f"pmod(xxhash64({quote(key)}, {settings.seed}), {n_groves}) = {grove}")
-
-    def grow(grove: int, n_groves: int, depth: int) -> RandomForestClassificationModel:
-        # Each task shuffles the statistics of every open node, however few rows it holds.
-        n_tasks = math.ceil(max(spark.sparkContext.defaultParallelism, n_rows / ROWS_PER_TASK) / n_groves)
-        examples = training_examples(rows_of(grove, n_groves), features, segments).coalesce(n_tasks)
-        return _classifier(settings, depth, grove, n_groves).fit(examples)
-
-    def underfits(model: RandomForestClassificationModel, rows: DataFrame) -> bool:
-        nearest_mean = nearest_segment(list(map(quote, features)), segments, means)
-        shortfall = f"avg(int({nearest_mean} = {SEGMENT}) - int({PREDICTED} = {SEGMENT}))"
-        predicted = with_prediction(rows, Forest((model,), tuple(features), segments))
-        return predicted.selectExpr(shortfall).first()[0] > settings.underfit_margin
-
-    for depth in settings.depths:
-        n_groves = settings.groves_for(n_rows, depth)
-        groves = concurrently(spark, *(partial(grow, grove, n_groves, depth) for grove in range(n_groves)))
-        if depth == settings.depths[-1] or not underfits(groves[0], rows_of(0, n_groves)):
-            break
-    return Forest(tuple(groves), tuple(features), segments)
-
-
-def _classifier(settings: ForestSettings, depth: int, grove: int, n_groves: int) -> RandomForestClassifier:
-    """The estimator of one grove. Its model appends nothing but the summed votes of its trees."""
-    return RandomForestClassifier(
+    """Fit a forest that predicts `segment`. The same rows and settings give the same forest."""
+    sizes = segment_counts(training, SEGMENT)
+    sample = training.where(is_drawn(training, sample_quotas(sizes, settings.max_training_rows), key, settings.seed))
+    dealt = sample.repartition(TRAINING_TASKS, quote(key)).sortWithinPartitions(quote(key))
+    classifier = RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
-        rawPredictionCol=_RAW_VOTES,
+        predictionCol=_CLASS,
+        rawPredictionCol="",
         probabilityCol="",
-        predictionCol="",
-        numTrees=len(range(grove, settings.trees, n_groves)),
-        maxDepth=depth,
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
-        seed=settings.seed + grove,
+        seed=settings.seed,
     )
+    return Forest(classifier.fit(training_examples(dealt, features, tuple(sizes))), tuple(features), tuple(sizes))
+
+
+def sample_quotas(sizes: Mapping[int, int], max_rows: int) -> dict[int, int]:
+    """How many rows of each segment to learn from: `max_rows` in all, or every row if there are no more."""
+    assured = {segment: min(size, int(EQUAL_SHARE * max_rows / len(sizes))) for segment, size in sizes.items()}
+    others = {segment: size - assured[segment] for segment, size in sizes.items()}
+    shares = apportion(others, min(max_rows, sum(sizes.values())) - sum(assured.values()))
+    return {segment: assured[segment] + shares[segment] for segment in sizes}

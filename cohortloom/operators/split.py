@@ -15,9 +15,13 @@ TEST_SHARE = 0.25
 
 
 def holdout_quotas(sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
-    """Share `ceil(test_share * n)` places among the segments by the largest-remainder method."""
-    total = sum(sizes.values())
-    places = math.ceil(test_share * total)
+    """Share `ceil(test_share * n)` places among the segments."""
+    return apportion(sizes, math.ceil(test_share * sum(sizes.values())))
+
+
+def apportion(sizes: Mapping[int, int], places: int) -> dict[int, int]:
+    """Share `places` among the segments in proportion to their sizes, by the largest-remainder method."""
+    total = sum(sizes.values()) or 1
     quotas = {segment: size * places // total for segment, size in sizes.items()}
     by_remainder = sorted(sizes, key=lambda segment: (-(sizes[segment] * places % total), -sizes[segment]))
     for segment in by_remainder[: places - sum(quotas.values())]:
@@ -31,20 +35,24 @@ def stratified_split(customers: DataFrame, key: str = KEY, test_share: float = T
 
 
 def hold_out(customers: DataFrame, quotas: Mapping[int, int], key: str, seed: int) -> DataFrame:
-    """Mark each segment's quota of customers as `is_test`: those with the lowest seeded hash of the key.
+    """Mark each segment's quota of customers as `is_test`."""
+    return with_columns(customers, {IS_TEST: is_drawn(customers, quotas, key, seed)})
+
+
+def is_drawn(customers: DataFrame, quotas: Mapping[int, int], key: str, seed: int) -> str:
+    """The condition that holds for each segment's quota of customers: those with the lowest seeded hash of the key.
 
     Numbering the rows would sort a whole segment in one task, so the hash at the quota is found by
-    distributed selection instead, and the split is then a comparison with that cut.
+    distributed selection instead, and the draw is then a comparison with that cut.
     """
     if not any(quotas.values()):
-        return with_columns(customers, {IS_TEST: "false"})
+        return "false"
     draw = f"xxhash64({seed}L, {quote(key)})"
-    last_held_out = f"{bigints(quotas.values())}[int({index_in(quotas, 'grp')})] - 1"
+    last_drawn = f"{bigints(quotas.values())}[int({index_in(quotas, 'grp')})] - 1"
     draws = customers.selectExpr(SEGMENT, f"{draw} AS draw")
-    cuts = order_statistics(draws, ["draw"], array([last_held_out]), by=SEGMENT)
-    held_out = (
+    cuts = order_statistics(draws, ["draw"], array([last_drawn]), by=SEGMENT)
+    return " OR ".join(
         f"({SEGMENT} = {series.group}L AND {draw} <= {cut}L)"
         for series, ranked in cuts.items()
         for cut in ranked.values.values()
     )
-    return with_columns(customers, {IS_TEST: " OR ".join(held_out)})

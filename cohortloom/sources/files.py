@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cohortloom.frames import collect_small, small_table
 from cohortloom.functions.sql import quote
 from cohortloom.schema import LINE
+from cohortloom.storage import exists
 from cohortloom.workspace import stage
 
 # RFC 4180 with a header. Spark's own defaults escape with backslashes, trim cells and drop NULs.
@@ -46,13 +47,12 @@ def write_small_csv(frame: DataFrame, folder: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read headed CSV, failing on a header or record that does not fit `schema`.
+    """Read back headed CSV that a job wrote, failing on a header or record that does not fit `schema`.
 
     Without a schema every column is text. `multiline` allows line breaks in quoted cells, at the
-    price that each file is read by a single task.
+    price that each file is read by a single task. Files from elsewhere are for `read_records`.
     """
-    mode = "FAILFAST" if schema else "PERMISSIVE"
-    return spark.read.csv(path, schema, multiLine=multiline, mode=mode, enforceSchema=False, **CSV_DIALECT)
+    return spark.read.csv(path, schema, multiLine=multiline, mode="FAILFAST", enforceSchema=False, **CSV_DIALECT)
 
 
 def write_json(frame: DataFrame, folder: str) -> None:
@@ -72,6 +72,12 @@ def write_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def empty_earlier_output(spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    """Replace an optional output that this run does not have by an empty table, if an earlier run had it."""
+    if exists(spark, folder):
+        write_parquet(small_table(spark, [], schema), folder)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, as `line_no` and `line_text`."""
     return with_line_numbers(spark.read.text(path)).withColumnRenamed("value", "line_text")
@@ -93,3 +99,8 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     table = F.broadcast(small_table(scan.sparkSession, shifts, "_split_key bigint, _shift bigint"))
     numbered = rows.join(table, F.expr("xxhash64(_split) = _split_key"))
     return numbered.selectExpr(f"_id + _shift AS {LINE}", *map(quote, scan.columns))
+
+
+def with_file_order(scan: DataFrame) -> DataFrame:
+    """Append to a Parquet scan a `line_no` that only orders its rows: by file name, then by place in the file."""
+    return scan.selectExpr("*", f"(_metadata.file_path, _metadata.row_index) AS {LINE}")

@@ -18,7 +18,7 @@ from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import Forest
 from cohortloom.operators.model import FEATURE_TABLE_SCHEMA, SegmentModel, centre_schema
 from cohortloom.session import concurrently
-from cohortloom.sources.files import write_parquet
+from cohortloom.sources.files import empty_earlier_output, write_parquet
 from cohortloom.sources.numbered import NumberedFolders
 from cohortloom.storage import exists, read_text, write_text
 
@@ -33,6 +33,8 @@ def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
     ]
     if model.forest:
         writes.append(partial(save_forest, spark, model.forest, f"{folder}/forest"))
+    else:
+        writes.append(partial(empty_earlier_output, spark, f"{folder}/forest", "treeID int"))
     if exists(spark, f"{folder}/{MANIFEST}"):
         write_text(spark, f"{folder}/{MANIFEST}", "{}")
     concurrently(spark, *writes)
@@ -70,19 +72,16 @@ def load_model(spark: SparkSession, folder: str, with_forest: bool = True) -> Se
 
 
 def save_forest(spark: SparkSession, forest: Forest, folder: str) -> None:
-    """Write each grove as an MLlib model, and beside them what their inputs and classes mean."""
-    writers = (grove.write().overwrite() for grove in forest.groves)
-    concurrently(spark, *(partial(writer.save, f"{folder}/grove-{index}") for index, writer in enumerate(writers)))
-    contents = {"groves": len(forest.groves), "features": forest.features, "segments": forest.segments}
-    write_text(spark, f"{folder}/contents.json", json.dumps(contents))
+    """Write an MLlib model in place of all that `folder` held, and with it what its inputs and classes mean."""
+    forest.model.write().overwrite().save(folder)
+    write_text(spark, f"{folder}/contents.json", json.dumps({"features": forest.features, "segments": forest.segments}))
 
 
 def load_forest(spark: SparkSession, folder: str) -> Forest:
     """Read a forest that `save_forest` wrote."""
     contents = json.loads(read_text(spark, f"{folder}/contents.json"))
-    paths = (f"{folder}/grove-{index}" for index in range(contents["groves"]))
-    groves = concurrently(spark, *(partial(RandomForestClassificationModel.load, path) for path in paths))
-    return Forest(tuple(groves), tuple(contents["features"]), tuple(contents["segments"]))
+    model = RandomForestClassificationModel.load(folder)
+    return Forest(model, tuple(contents["features"]), tuple(contents["segments"]))
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict:

@@ -111,6 +111,32 @@ def greedy_tree_hits(x: np.ndarray, labels: np.ndarray, depth: int) -> int:
     return sum(greedy_tree_hits(x[side], labels[side], depth - 1) for side in (goes_left, ~goes_left))
 
 
+def forest_labels(x: np.ndarray, labels: np.ndarray, asked: np.ndarray, trees: int = 60) -> np.ndarray:
+    """What a textbook random forest of fully grown Gini trees says about the rows of `asked`."""
+    random, classes = np.random.default_rng(0), np.eye(labels.max() + 1)
+    votes = np.zeros((len(asked), len(classes)))
+
+    def grow(rows: np.ndarray, reaching: np.ndarray) -> None:
+        splits = []
+        for feature in random.choice(x.shape[1], round(x.shape[1] ** 0.5), replace=False):
+            ordered = rows[np.argsort(x[rows, feature])]
+            left = classes[labels[ordered]].cumsum(axis=0)
+            purity = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in (left[:-1], left[-1] - left[:-1]))
+            if len(cuts := np.flatnonzero(np.diff(x[ordered, feature]))):
+                cut = cuts[purity[cuts].argmax()]
+                splits.append((purity[cut], feature, x[ordered[cut : cut + 2], feature].mean()))
+        if len(set(labels[rows])) == 1 or not splits:
+            votes[reaching] += classes[labels[rows]].mean(axis=0)
+            return
+        _, feature, threshold = max(splits)
+        for side in (np.less_equal, np.greater):
+            grow(rows[side(x[rows, feature], threshold)], reaching[side(asked[reaching, feature], threshold)])
+
+    for _ in range(trees):
+        grow(random.integers(len(x), size=len(x)), np.arange(len(asked)))
+    return votes.argmax(axis=1)
+
+
 def is_within_rank_error(estimate: float, values: np.ndarray, share: float, error: float = 0.001) -> bool:
     ordered, n = np.sort(values), len(values)
     low, high = np.clip([np.floor((share - error) * n), np.ceil((share + error) * n) + 1], 1, n).astype(int)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cohortloom.errors import NotEnoughDataError
-from cohortloom.operators.forest import ForestSettings, audit_segments, fit_forest
+from cohortloom.operators.forest import ForestSettings, audit_segments, fit_forest, sample_quotas
 from cohortloom.operators.split import holdout_quotas, stratified_split
 from cohortloom.operators.surrogate import fit_tree, segment_rules
 from cohortloom.queries import scoring, validation
@@ -62,20 +62,33 @@ def test_the_confusion_counts_add_up_and_keep_the_segment_numbers(spark):
     assert report.accuracy == report.n_correct / 51 > 0.85
 
 
-def test_the_forest_is_deepened_only_where_it_underfits(spark):
-    settings = ForestSettings(trees=10, depths=(1, 6))
-    for sizes, depth in (([200, 200], {1}), ([100] * 8, {3, 4, 5, 6})):
-        x, labels = blobs(sizes, width=len(sizes), gap=20)
-        forest = fit_forest(as_frame(spark, x, labels), feature_names(x), settings)
-        assert max(tree.depth for tree in forest.groves[0].trees) in depth
+def test_the_forest_tells_apart_segments_whose_means_coincide(spark):
+    x = np.random.default_rng(2).uniform(0, 4, size=(8000, 15))
+    labels = x[:, :2].astype(int).sum(axis=1) % 4
+    audit = audit_segments(as_frame(spark, x, labels), feature_names(x), ForestSettings(trees=30))
+    assert audit.holdout_accuracy().first().accuracy > 0.75
 
 
-def test_groves_share_the_trees_and_vote_together(spark):
-    x, labels = blobs([900, 500, 3], gap=4)
-    settings = ForestSettings(trees=20, depths=(4,), rows_per_leaf=20)
+def test_the_sample_is_bounded_and_keeps_small_segments_whole():
+    assert sample_quotas({0: 10**9, 1: 10**8, 2: 7}, 3000) == {0: 2639, 1: 354, 2: 7}
+    assert sample_quotas({0: 500, 1: 7}, 3000) == {0: 500, 1: 7}
+    assert sample_quotas({0: 2, 1: 1}, 3000) == {0: 2, 1: 1}
+
+
+def test_one_forest_learns_from_a_sample_and_scores_every_held_out_row(spark):
+    x, labels = blobs([3000, 1500, 12], gap=8)
+    settings = ForestSettings(trees=20, max_training_rows=300)
     audit = audit_segments(as_frame(spark, x, labels), feature_names(x), settings)
-    assert [grove.getNumTrees for grove in audit.forest.groves] == [7, 7, 6]
-    assert audit.holdout_accuracy().first().accuracy > 0.97
+    report = audit.holdout_accuracy().first()
+    assert (audit.forest.model.getNumTrees, report.n_test) == (20, 1128)
+    assert report.accuracy > 0.99 and (2, 2, 3) in report.confusion
+
+
+def test_the_forest_does_not_depend_on_how_the_rows_are_stored(spark):
+    x, labels = blobs([200, 100], gap=2)
+    table, settings = as_frame(spark, x, labels), ForestSettings(trees=3, max_training_rows=200)
+    one, other = (fit_forest(rows, feature_names(x), settings).model for rows in (table, table.repartition(3)))
+    assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
 
 
 def test_a_single_segment_has_no_forest(spark):
@@ -84,12 +97,18 @@ def test_a_single_segment_has_no_forest(spark):
     assert tuple(audit.holdout_accuracy().first()) == (0, 0, 0, 0.0, [])
 
 
-def test_the_second_opinion_never_alters_the_segment(spark, small_dir):
+def test_the_second_opinion_is_that_of_an_independent_forest_and_never_alters_the_segment(spark, small_dir, customers):
     audited = scoring.score_with_auditor(spark, small_dir).collect()
     plain = dict(scoring.score_batch(spark, small_dir).select("request_id", "segment").collect())
     assert sorted((row.request_id, row.segment) for row in audited) == sorted(plain.items())
     assert np.mean([row.segment == row.supervised_segment for row in audited]) > 0.85
 
+    scaler, training = Tables(spark, small_dir).model().scaler, customers.sample(frac=0.75, random_state=1)
+    x = (training[list(FEATURES)].to_numpy() - scaler.means) / scaler.scales
+    asked = scoring.prepare_requests(spark, small_dir).toArrow().to_pandas().sort_values("request_id")
+    independent = brute_force.forest_labels(x, training.segment.to_numpy(), asked[list(FEATURES)].to_numpy())
+    assert np.mean(independent == [row.supervised_segment for row in sorted(audited)]) >= 0.9
+
 
 def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, small_dir, customers):
     reaching = {1: customers}
