@@ -3,13 +3,14 @@
 MLlib's K-Means takes one K and one random start per fit, and cannot resume from stored centres.
 Ten starts for seven values of K would cost it some two thousand passes. Here each start first
 settles on the micro-clusters, which costs no pass, and Lloyd's iterations over all customers then
-advance every start at once. On data with real segments, a whole sweep takes about a dozen passes.
+advance every start at once, each until it converges. A sweep takes as many passes as its slowest start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import DoubleType, LongType
 from cohortloom.errors import NotEnoughDataError
 from cohortloom.frames import small_table
 from cohortloom.operators.microclusters import MicroClusters
-from cohortloom.operators.points import Batch, Points, group_sums, lift, nearest, probe
+from cohortloom.operators.points import Batch, Points, group_sums, lift, nearest, probe, row_blocks
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import doubles, struct_type
 
@@ -28,16 +29,11 @@ ROUNDING_NOISE = 1e-12
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit has converged when the squared moves of its centres sum to at most `tolerance`.
-
-    Every start gets `trial_iterations` over all customers. After those only the start with the
-    lowest inertia goes on for each K; set it to `max_iterations` to let all of them converge.
-    """
+    """A fit has converged when the squared moves of its centres sum to at most `tolerance`."""
 
     seed: int = 29
     starts: int = 10
     max_iterations: int = 300
-    trial_iterations: int = 2
     tolerance: float = 1e-4
 
 
@@ -87,36 +83,40 @@ class Clustering:
 
 
 def evaluate(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering]:
-    """Assign every customer under each set of centres, all in one pass."""
-    ends = np.cumsum([len(centres) for centres in candidates])
-
-    def assign(batch: Batch) -> np.ndarray:
-        lifted = lift(batch.x)
-        return np.vstack([group_sums(nearest(batch.x, each), lifted, len(each)) for each in candidates])
-
-    sums = points.total(assign, (int(ends[-1]), len(points.features) + 2))
+    """Assign every customer under each set of centres, all in one pass and one matrix product."""
+    centres, ends = np.vstack(candidates), np.cumsum([len(each) for each in candidates])
+    half_norms = (centres**2).sum(axis=1) / 2
+
+    def assign(x: np.ndarray) -> np.ndarray:
+        gaps = half_norms - x @ centres.T
+        is_member, rows = np.zeros_like(gaps), np.arange(len(x))
+        for start, end in pairwise([0, *ends]):
+            is_member[rows, start + gaps[:, start:end].argmin(axis=1)] = 1
+        return is_member.T @ lift(x)
+
+    shape = (len(centres), len(points.features) + 2)
+    sums = points.total(lambda batch: sum(map(assign, row_blocks(batch.x, len(candidates) + shape[1]))), shape)
     return list(map(Clustering.from_sums, candidates, np.split(sums, ends[:-1])))
 
 
 def fit_each_k(
     points: Points, summary: MicroClusters, ks: Sequence[int], settings: KMeansSettings
 ) -> list[Clustering]:
-    """The best start for each K, measured on all customers, in the order of `ks`."""
-    fits = evaluate(points, [start for k in ks for start in _distinct_starts(summary, k, settings)])
-    for iteration in range(1, settings.max_iterations):
-        if iteration >= settings.trial_iterations:
-            fits = _leaders(fits, ks)
-        steps = [(fit, _next_centres(fit, summary.landmarks)) for fit in fits]
-        moving = {
-            index: centres
-            for index, (fit, centres) in enumerate(steps)
-            if ((centres - fit.centres) ** 2).sum() > settings.tolerance
-        }
-        if not moving:
-            break
-        for index, fit in zip(moving, evaluate(points, list(moving.values()))):
-            fits[index] = fit
-    return _leaders(fits, ks)
+    """The start with the lowest final inertia for each K, in the order of `ks`."""
+    with points.cached():
+        fits = evaluate(points, [start for k in ks for start in _distinct_starts(summary, k, settings)])
+        for _ in range(1, settings.max_iterations):
+            steps = [(fit, _next_centres(fit, summary.landmarks)) for fit in fits]
+            moving = {
+                index: centres
+                for index, (fit, centres) in enumerate(steps)
+                if ((centres - fit.centres) ** 2).sum() > settings.tolerance
+            }
+            if not moving:
+                break
+            for index, fit in zip(moving, evaluate(points, list(moving.values()))):
+                fits[index] = fit
+    return [min((fit for fit in fits if fit.k == k), key=lambda fit: fit.inertia) for k in ks]
 
 
 def fit_kmeans(points: Points, summary: MicroClusters, k: int, settings: KMeansSettings) -> Clustering:
@@ -131,18 +131,15 @@ def refit(points: Points, centres: np.ndarray, settings: KMeansSettings) -> tupl
 
     Centres keep their order, and one that attracts no customer stays where it is.
     """
-    (fit,) = evaluate(points, [centres])
-    iterations, movement = 0, np.inf
-    while movement > settings.tolerance and iterations < settings.max_iterations:
-        iterations, movement = iterations + 1, fit.movement
-        (fit,) = evaluate(points, [fit.means])
+    with points.cached():
+        (fit,) = evaluate(points, [centres])
+        iterations, movement = 0, np.inf
+        while movement > settings.tolerance and iterations < settings.max_iterations:
+            iterations, movement = iterations + 1, fit.movement
+            (fit,) = evaluate(points, [fit.means])
     return fit, iterations
 
 
-def _leaders(fits: Sequence[Clustering], ks: Sequence[int]) -> list[Clustering]:
-    return [min((fit for fit in fits if fit.k == k), key=lambda fit: fit.inertia) for k in ks]
-
-
 def _gaps(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from each row of `x` to each centre."""
     return ((x[:, None, :] - centres) ** 2).sum(axis=2)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -82,6 +83,15 @@ class Points:
     def _n_tasks(self) -> int:
         return self._coordinates.rdd.getNumPartitions()
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the coordinates on the executors for a run of passes. What is lost is read again from `frame`."""
+        self._coordinates.persist()
+        try:
+            yield
+        finally:
+            self._coordinates.unpersist()
+
     def total(self, partial: Callable[[Batch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum, over all rows, of an array of fixed `shape` that `partial` gives per batch.
 

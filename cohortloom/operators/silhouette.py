@@ -7,8 +7,8 @@ Here each segment is cut into compact cells: by nearest pivot, and then into she
 from the pivot, which keeps copies and far outliers in cells of their own. A cell's moments give
 the exact mean and variance of the squared distance from any point to its members, and the mean
 distance follows by treating the squared distance as gamma-distributed. Every customer counts on
-both sides, and the mean score is typically within 0.001 of the all-pairs value. In a small table
-every customer is a cell, and the score is exact.
+both sides, and the mean score is typically within 0.001 of the all-pairs value. The method is the
+same at every size; more pivots per segment make it more accurate, at a cost in proportion.
 """
 
 from collections.abc import Sequence
@@ -23,8 +23,6 @@ from cohortloom.operators.points import Batch, Labelling, Points, lift, nearest,
 from cohortloom.operators.profiling import EVERYONE
 from cohortloom.schema import KEY, SEGMENT
 
-EXACT_UP_TO = 1_000
-
 # Pivots per segment. Errors average out over all customers, but less so within a tiny segment.
 PIVOTS_FOR_OVERALL_SCORE = 10
 PIVOTS_FOR_SEGMENT_SCORES = 24
@@ -84,12 +82,9 @@ class _Cells:
 def silhouettes(
     points: Points, labellings: Sequence[Labelling], seed: int = 29, pivots: int = PIVOTS_FOR_OVERALL_SCORE
 ) -> list[Silhouette]:
-    """Score several labellings of the same points in three shared passes."""
+    """Score several labellings of the same points in three shared passes, with `pivots` per segment."""
     n_groups = sum(labelling.n_segments for labelling in labellings)
-    if points.count <= EXACT_UP_TO:
-        cells = [_single_point_cells(points, labellings, points.landmarks(labellings, EXACT_UP_TO, seed))]
-    else:
-        cells = _shell_cells(points, labellings, points.landmarks(labellings, pivots, seed))
+    cells = _shell_cells(points, labellings, points.landmarks(labellings, pivots, seed))
 
     bounds = np.cumsum([labelling.n_segments for labelling in labellings])[:-1]
     sizes = np.split(sum(part.members.sum(axis=0) for part in cells), bounds)
@@ -102,7 +97,9 @@ def silhouettes(
     return list(map(Silhouette, sizes, np.split(points.total(score, (n_groups,)), bounds)))
 
 
-def silhouette_by_segment(scaled: DataFrame, features: Sequence[str], key: str = KEY) -> DataFrame:
+def silhouette_by_segment(
+    scaled: DataFrame, features: Sequence[str], key: str = KEY, pivots: int = PIVOTS_FOR_SEGMENT_SCORES
+) -> DataFrame:
     """The mean silhouette of labelled customers, per segment and for everyone.
 
     `scaled` holds each customer once, standardized. With one segment the scores are null.
@@ -114,7 +111,7 @@ def silhouette_by_segment(scaled: DataFrame, features: Sequence[str], key: str =
         indexed = with_columns(scaled, {SEGMENT: index_in(counts, SEGMENT)})
         points = Points(indexed, features, total, key, carry=[SEGMENT])
         stored = Labelling(len(counts), lambda batch: batch.columns[SEGMENT].to_numpy())
-        (result,) = silhouettes(points, [stored], pivots=PIVOTS_FOR_SEGMENT_SCORES)
+        (result,) = silhouettes(points, [stored], pivots=pivots)
         scores = [result.mean, *(result.sums / result.sizes).tolist()]
     rows = zip([EVERYONE, *map(str, counts)], [total, *counts.values()], scores)
     return small_table(scaled.sparkSession, rows, "audience string, n_customers bigint, silhouette double")
@@ -135,42 +132,27 @@ def _membership(groups: np.ndarray, counts: np.ndarray, n_groups: int) -> np.nda
     return (groups[:, None] == np.arange(n_groups)) * counts[:, None]
 
 
-def _single_point_cells(points: Points, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> _Cells:
-    """One cell per distinct point of each segment, weighted by its copies."""
-    groups = np.repeat(np.arange(len(pivots)), list(map(len, pivots)))
-
-    def count_copies(batch: Batch) -> np.ndarray:
-        counts = np.zeros(len(groups))
-        for group, members in enumerate(segment_masks(batch, labellings)):
-            if members.any():
-                home = nearest(batch.x[members], pivots[group])
-                counts[groups == group] = np.bincount(home, minlength=len(pivots[group]))
-        return counts
-
-    counts = points.total(count_copies, (len(groups),))
-    return _Cells(lift(np.vstack(pivots)), None, _membership(groups, counts, len(pivots)))
-
-
 def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> list[_Cells]:
     """One cell per pivot and shell. Those with one member come apart, as they need no covariance."""
     n_shells, width = len(SHELL_RADII) + 1, len(points.features) + 2
     groups = np.repeat(np.arange(len(pivots)), [len(each) * n_shells for each in pivots])
     first_cells = np.searchsorted(groups, np.arange(len(pivots)))
+    rows, columns = np.triu_indices(width)
 
     def sum_products(batch: Batch) -> np.ndarray:
-        products = np.zeros((len(groups), width, width))
+        products = np.zeros((len(groups), len(rows)))
         for group, members in enumerate(segment_masks(batch, labellings)):
             if members.any():
                 x = batch.x[members]
                 home = nearest(x, pivots[group])
                 shell = np.searchsorted(SHELL_RADII, np.linalg.norm(x - pivots[group][home], axis=1))
-                cells, lifted = first_cells[group] + home * n_shells + shell, lift(x)
-                for cell in np.unique(cells):
-                    inside = lifted[cells == cell]
-                    products[cell] = inside.T @ inside
-        return products[:, *np.triu_indices(width)]
+                cells = first_cells[group] + home * n_shells + shell
+                order = np.argsort(cells)
+                occupied, starts = np.unique(cells[order], return_index=True)
+                for cell, inside in zip(occupied, np.split(lift(x[order]), starts[1:])):
+                    products[cell] = (inside.T @ inside)[rows, columns]
+        return products
 
-    rows, columns = np.triu_indices(width)
     products = points.total(sum_products, (len(groups), len(rows)))
     # A lifted point begins with 1, so its products begin with the count and the plain sums.
     used = products[:, 0] > 0

@@ -10,7 +10,7 @@ from cohortloom.operators.elbow import select_k
 from cohortloom.operators.kmeans import Clustering, KMeansSettings, fit_each_k
 from cohortloom.operators.microclusters import MicroClusters
 from cohortloom.operators.points import Labelling, Points
-from cohortloom.operators.silhouette import silhouettes
+from cohortloom.operators.silhouette import PIVOTS_FOR_OVERALL_SCORE, silhouettes
 
 MIN_K, MAX_K = 2, 8
 
@@ -32,17 +32,24 @@ class Sweep:
         return small_table(spark, rows, schema)
 
 
-def sweep_k(points: Points, summary: MicroClusters, settings: KMeansSettings, max_k: int = MAX_K) -> Sweep:
-    """Fit every K from 2 to `max_k`, measure inertia and silhouette, and choose by `select_k`."""
+def sweep_k(
+    points: Points,
+    summary: MicroClusters,
+    settings: KMeansSettings,
+    max_k: int = MAX_K,
+    pivots: int = PIVOTS_FOR_OVERALL_SCORE,
+) -> Sweep:
+    """Fit every K from 2 to `max_k`, measure inertia and silhouette, and choose by `select_k`.
+
+    With fewer distinct customers than K, some centres coincide and have no members.
+    """
     ks = range(MIN_K, min(max_k, points.count) + 1)
     if len(ks) < 2:
         raise NotEnoughDataError("choosing K needs two values of K to compare, and so three customers")
-    if len(summary.landmarks) < MIN_K:
-        raise NotEnoughDataError("all customers have the same features")
 
     fits = dict(zip(ks, fit_each_k(points, summary, ks, settings)))
     labellings = [Labelling.by_nearest(fit.centres) for fit in fits.values()]
-    scores = {k: score.mean for k, score in zip(ks, silhouettes(points, labellings, settings.seed))}
+    scores = {k: score.mean for k, score in zip(ks, silhouettes(points, labellings, settings.seed, pivots))}
     curves = small_table(
         points.frame.sparkSession,
         ((0, k, fits[k].inertia, scores[k]) for k in ks),

@@ -5,6 +5,7 @@ import pytest
 
 from cohortloom.errors import NotEnoughDataError
 from cohortloom.frames import small_table
+from cohortloom.operators import kmeans
 from cohortloom.operators.elbow import select_k
 from cohortloom.operators.kmeans import KMeansSettings, fit_kmeans, refit
 from cohortloom.operators.microclusters import condense
@@ -83,6 +84,26 @@ def test_the_sweep_needs_three_customers_and_tolerates_copies(spark):
     assert sweep.chosen_k == 2
 
 
+def test_equal_customers_are_swept_without_inertia_or_silhouette(spark):
+    points = as_points(spark, np.zeros((5, 3)))
+    rows = sweep_k(points, condense(points, seed=1), SETTINGS).to_frame(spark).drop("centres").collect()
+    assert list(map(tuple, rows)) == [(k, 0.0, 0.0, k == 2) for k in range(2, 6)]
+
+
+def test_a_start_that_trails_at_first_can_still_win(spark, monkeypatch):
+    x = np.random.default_rng(3).uniform([-1.3, -1], [1.3, 1], size=(3000, 2))
+    x = np.vstack([x, x * [-1, 1]])
+    stuck, slow = np.array([[0, -0.5], [0, 0.5]]), np.array([[1.25, 0.0], [1.3, 0.0]])
+    monkeypatch.setattr(kmeans, "_distinct_starts", lambda *_: [stuck, slow])
+    points = as_points(spark, x)
+    summary = condense(points, seed=1)
+    early = fit_kmeans(points, summary, 2, KMeansSettings(max_iterations=2))
+    final = fit_kmeans(points, summary, 2, SETTINGS)
+    np.testing.assert_allclose(early.centres, stuck, atol=0.03)
+    np.testing.assert_allclose(final.means, brute_force.lloyd(x, slow)[0], atol=1e-9)
+    assert final.inertia < early.inertia
+
+
 def test_a_refit_leaves_an_unused_centre_and_breaks_ties_low(spark):
     points = as_points(spark, np.array([[0.0], [1.0], [2.0]]))
     fit, iterations = refit(points, np.array([[0.0], [2.0], [50.0]]), SETTINGS)
@@ -146,8 +167,8 @@ def test_ward_on_a_summary_is_as_tight_as_ward_on_all_rows(spark, medium_dir, sc
 
 
 def test_the_challenger_is_scored_but_never_crowned(spark, medium_dir, scaled, exact_ward):
-    kmeans, ward = sorted(clustering.ward_challenger(spark, medium_dir).collect())
-    assert (kmeans.is_champion, ward.is_champion, ward.n_customers) == (True, False, len(scaled))
+    champion, ward = sorted(clustering.ward_challenger(spark, medium_dir).collect())
+    assert (champion.is_champion, ward.is_champion, ward.n_customers) == (True, False, len(scaled))
     assert ward.silhouette == pytest.approx(brute_force.silhouette_scores(scaled, exact_ward).mean(), abs=0.02)
 
 
@@ -160,7 +181,8 @@ def silhouette_cases() -> dict[str, tuple[np.ndarray, np.ndarray, float]]:
     return {
         "two_pairs": (np.array([[0.0], [1.0], [10.0], [11.0]]), np.array([0, 0, 1, 1]), 1e-7),
         "all_alike": (np.full((6, 2), 0.3), np.array([0, 0, 0, 5, 5, 9]), 1e-7),
-        "small_with_copies": (cloud[::4].round(), labels[::4], 1e-7),
+        "small_with_copies": (cloud[::4].round(), labels[::4], 0.003),
+        **{f"{n}_rows": (*blobs([n - 305, 300, 5], width=15, gap=3), 0.003) for n in (999, 1001, 10_000)},
         "one_dimension": (line, line[:, 0].astype(int), 0.003),
         "tiny_segments": (cloud, labels, 0.003),
         "far_outliers": (with_outliers / with_outliers.std(axis=0), labels, 0.003),
