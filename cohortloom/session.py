@@ -31,9 +31,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, so that other users of `spark` do not see them."""
     session = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    for name, value in (inherited | dict(settings)).items():
-        session.conf.set(name, value)
+    initial = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
     return session
 
 

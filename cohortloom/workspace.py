@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import ConfigurationError
+from cohortloom.session import session_with
 from cohortloom.storage import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.cohortloom.scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,8 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/cohortloom-{label}-{uuid.uuid4().hex}"
+    """Make a new, uniquely named folder that lasts until the application or its `scratch_session` ends."""
+    parent = spark.conf.get(_SCOPE_SETTING, None) or shared_folder(spark)
+    folder = f"{parent.rstrip('/')}/cohortloom-{label}-{uuid.uuid4().hex}"
     system, created = locate(spark, folder)
     system.mkdirs(created)
     system.deleteOnExit(created)
@@ -62,6 +65,16 @@ def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[Data
         yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session whose staged tables are all removed when the block ends, for applications that run many jobs.
+
+    Results that are to outlast the block have to be written or collected inside it.
+    """
+    with temporary_folder(spark, "session") as folder:
+        yield session_with(spark, {_SCOPE_SETTING: folder})
+
+
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """`out`, or a new scratch folder if the caller does not care to keep the outputs."""
     return out or scratch_folder(spark, "output")
