@@ -3,22 +3,32 @@
 import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from cohortloom.errors import DATA_ERRORS, InvalidSourceError, describe_error
+from cohortloom.errors import DATA_ERRORS, InvalidSourceError, NotEnoughDataError, describe_error
 from cohortloom.frames import small_table
 from cohortloom.operators.coercion import coerce_numeric
-from cohortloom.operators.model import centre_schema
-from cohortloom.schema import COMPONENTS, RUN_DOCUMENT_SCHEMA, doubles, feature_columns, struct_type
+from cohortloom.operators.model import SegmentModel, centre_schema
+from cohortloom.schema import (
+    COMPONENTS,
+    KEY,
+    NON_FEATURES,
+    RUN_DOCUMENT_SCHEMA,
+    SEGMENT,
+    doubles,
+    feature_columns,
+    struct_type,
+)
 from cohortloom.session import concurrently
 from cohortloom.sources.fallback import Loaded
 from cohortloom.sources.files import read_csv, read_json, write_csv, write_json, write_small_csv
+from cohortloom.sources.model_store import load_model
 from cohortloom.storage import exists, read_text, write_text
 from cohortloom.workspace import stage
 
@@ -35,6 +45,7 @@ class RunFolder:
         self.root = root
         self.status = f"{root}/status.txt"
         self.backup_rejects = f"{root}/backup_rejects"
+        self.source_rejects = f"{root}/source_rejects"
         self.clean = f"{root}/clean"
         self.outlier_audit = f"{root}/outlier_audit"
         self.cleaning_rules = f"{root}/cleaning_rules"
@@ -43,6 +54,7 @@ class RunFolder:
         self.centroids = f"{root}/centroids"
         self.metrics = f"{root}/metrics.json"
         self.model = f"{root}/model"
+        self.answers = f"{root}/answers"
 
 
 class Results(NamedTuple):
@@ -55,15 +67,17 @@ class Results(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The declared schemas of a run's pieces."""
+    """The declared schemas of a run's pieces. `columns` are those of a customers table laid out otherwise."""
 
     features: Sequence[str]
     has_components: bool = True
+    columns: Sequence[str] = ()
 
     @property
     def customers(self) -> StructType:
-        components = doubles(COMPONENTS if self.has_components else ())
-        return struct_type(id_cliente=LongType(), **doubles(self.features), segment=LongType(), **components)
+        usual = (KEY, *self.features, SEGMENT, *(COMPONENTS if self.has_components else ()))
+        types = {KEY: LongType(), SEGMENT: LongType(), **doubles([*self.features, *COMPONENTS])}
+        return struct_type(**{name: types.get(name, StringType()) for name in self.columns or usual})
 
     @property
     def centroids(self) -> StructType:
@@ -110,7 +124,8 @@ def write_export(results: Results, folder: str) -> None:
         lambda: write_json(results.centroids, f"{folder}/centroids"),
     )
     write_text(spark, f"{folder}/metrics.json", results.metrics_text or "{}")
-    write_text(spark, f"{folder}/manifest.json", json.dumps({"has_metrics": results.metrics_text is not None}))
+    manifest = {"has_metrics": results.metrics_text is not None, "columns": customers.columns}
+    write_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
 
 
 def read_export(spark: SparkSession, folder: str, layout: Layout) -> Results:
@@ -173,3 +188,40 @@ def load_results(spark: SparkSession, run: RunFolder, export: str | None, layout
         "centroids": from_file(layout.centroids, partial(staged_csv, run.centroids, layout.centroids)),
         "metrics": from_file(RUN_DOCUMENT_SCHEMA, lambda: as_run_documents(spark, read_metrics(spark, run.metrics))),
     }
+
+
+class PublishedRun(NamedTuple):
+    """A run as read from its files. Only the customers are certain; the tables may be empty and the model None."""
+
+    customers: DataFrame
+    centroids: DataFrame
+    documents: DataFrame
+    model: SegmentModel | None
+
+
+def open_run(spark: SparkSession, run: RunFolder, export: str | None = None) -> PublishedRun:
+    """Read what there is of a run, from its export if that is whole. The customers' own columns give the layout."""
+    require_complete(spark, run)
+    columns = _customer_columns(spark, run, export)
+    if absent := [name for name in (KEY, SEGMENT) if name not in columns]:
+        raise InvalidSourceError(f"the run's customers lack {' and '.join(absent)}")
+    layout = Layout([name for name in columns if name not in NON_FEATURES], columns=columns)
+    pieces = load_results(spark, run, export, layout)
+    if pieces["customers"].origin == NONE:
+        raise NotEnoughDataError(f"the run's customers are unreadable. {pieces['customers'].reason}")
+    try:
+        model = load_model(spark, run.model, with_forest=False)
+    except DATA_ERRORS as error:
+        log.warning("Going on without a model. %s", describe_error(error))
+        model = None
+    return PublishedRun(*(pieces[name].table for name in ("customers", "centroids", "metrics")), model)
+
+
+def _customer_columns(spark: SparkSession, run: RunFolder, export: str | None) -> list[str]:
+    if export is not None:
+        with suppress(KeyError, *DATA_ERRORS):
+            return json.loads(read_text(spark, f"{export}/manifest.json"))["columns"]
+    try:
+        return read_csv(spark, run.customers).columns
+    except DATA_ERRORS as error:
+        raise NotEnoughDataError(f"the run's customers are unreadable. {describe_error(error)}") from None

@@ -12,6 +12,7 @@ from cohortloom.operators.integration import Sources
 from cohortloom.operators.model import FEATURE_TABLE_SCHEMA, SegmentModel, read_feature_table
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import LINES_SCHEMA, REQUEST_SCHEMA, RUN_DOCUMENT_SCHEMA
+from cohortloom.sources.published import PublishedRun
 from cohortloom.storage import exists
 
 USAGE = "usage_export"
@@ -57,6 +58,11 @@ class Tables:
         """The stored model; `NoModelError` if either of its tables is absent or empty."""
         return SegmentModel.from_tables(self._model_table(SCALER, FEATURE_TABLE_SCHEMA), self._model_table(CENTRES))
 
+    def published_run(self) -> PublishedRun:
+        """The labelled customers with the stored model and the documents of all past runs."""
+        model = self.model()
+        return PublishedRun(self.labelled(), model.centroids(self.spark), self.run_documents(), model)
+
     def scaler_and_loadings(self) -> tuple[Scaler, np.ndarray]:
         """The stored model without its centres."""
         return read_feature_table(self._model_table(SCALER, FEATURE_TABLE_SCHEMA))
