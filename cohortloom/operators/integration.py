@@ -22,8 +22,8 @@ PREVIEW_SIZE = 10
 class Sources:
     """The two inputs of a training run. Each column but the key and `line_no` is a feature.
 
-    `usage` may repeat a key; `line_no` orders its rows. `profiles` either has a unique key, as a
-    database table does, or a `line_no` of its own. A feature name that both use gets the suffix
+    `usage` may repeat a key; `line_no` orders its rows. So may `profiles`, which are ordered by
+    a `line_no` of their own or else as they are read. A feature name that both use gets the suffix
     `_x` in usage and `_y` in profiles.
     """
 
@@ -60,6 +60,11 @@ class Sources:
             raise InvalidSourceError(f"column {self.key} is absent from {' and '.join(absent)}")
 
 
+def with_read_order(table: DataFrame) -> DataFrame:
+    """`table` with a `line_no`: its own, or else one that ascends as the rows are read."""
+    return table if LINE in table.columns else table.withColumn(LINE, F.monotonically_increasing_id())
+
+
 def join_sources(sources: Sources) -> DataFrame:
     """Every usage row that has a profile, with its cells untouched and the profile as doubles."""
     sources.require_key()
@@ -75,13 +80,10 @@ def first_rows(sources: Sources) -> DataFrame:
     reduced to one row per key beforehand, so the join itself never meets a hot key.
     """
     sources.require_key()
-    key, profiles = sources.key, sources.profiles
+    key = sources.key
     usage = one_per_key(sources.usage, [key], [LINE], count_as=N_ROWS)
-    if LINE in profiles.columns:
-        profiles = one_per_key(profiles, [key], [LINE], count_as="_n_profiles").drop(LINE)
-        joined = with_columns(usage.join(profiles, key), {N_ROWS: f"{N_ROWS} * _n_profiles"})
-    else:
-        joined = usage.join(profiles, key)
+    profiles = one_per_key(with_read_order(sources.profiles), [key], [LINE], count_as="_n_profiles").drop(LINE)
+    joined = with_columns(usage.join(profiles, key), {N_ROWS: f"{N_ROWS} * _n_profiles"})
     return coerce_numeric(select_named(joined, key, LINE, N_ROWS, *sources.features), sources.features)
 
 
@@ -90,10 +92,7 @@ def repeated_keys(sources: Sources) -> DataFrame:
     sources.require_key()
     key, profiles = sources.key, sources.profiles
     usage = sources.usage.groupBy(key).agg(F.min(LINE).alias(LINE), F.count("*").alias("_n_usage"))
-    if LINE in profiles.columns:
-        known = profiles.groupBy(key).agg(F.count("*").alias("_n_profiles"))
-    else:
-        known = profiles.selectExpr(quote(key), "1L AS _n_profiles")
+    known = profiles.groupBy(key).agg(F.count("*").alias("_n_profiles"))
     return (
         usage.join(known, key)
         .selectExpr(quote(key), LINE, f"_n_usage * _n_profiles AS {N_ROWS}")
@@ -103,14 +102,12 @@ def repeated_keys(sources: Sources) -> DataFrame:
 
 def duplicate_key_rows(sources: Sources) -> DataFrame:
     """Every joined row whose key repeats, with the key's `n_rows` and whether the row `is_kept`."""
-    key, profiles = sources.key, coerce_numeric(sources.profiles, sources.profile_features)
-    repeated = repeated_keys(sources).withColumnRenamed(LINE, "_first_line")
-    is_kept = f"{LINE} = _first_line"
-    if LINE in profiles.columns:
-        repeated = repeated.join(profiles.groupBy(key).agg(F.min(LINE).alias("_first_profile")), key)
-        profiles = profiles.withColumnRenamed(LINE, "_profile")
-        is_kept += " AND _profile = _first_profile"
-    joined = salted_join(sources.usage, repeated.join(profiles, key), key, spread_by=LINE)
+    key, profiles = sources.key, coerce_numeric(with_read_order(sources.profiles), sources.profile_features)
+    first_profiles = profiles.groupBy(key).agg(F.min(LINE).alias("_first_profile"))
+    repeated = repeated_keys(sources).withColumnRenamed(LINE, "_first_line").join(first_profiles, key)
+    described = repeated.join(profiles.withColumnRenamed(LINE, "_profile"), key)
+    joined = salted_join(sources.usage, described, key, spread_by=LINE)
+    is_kept = f"{LINE} = _first_line AND _profile = _first_profile"
     return select_named(with_columns(joined, {"is_kept": is_kept}), LINE, key, N_ROWS, "is_kept", *sources.features)
 
 

@@ -1,16 +1,20 @@
 """The cleaning job: from two raw sources to a clean feature table with its audit trail."""
 
 import json
+import logging
+
+from pyspark.sql import DataFrame
 
-from cohortloom.frames import small_table
 from cohortloom.operators.audit import cleaning_summary, outlier_audit, rules_table
 from cohortloom.operators.cleaning import Cleaning, fit_cleaning
 from cohortloom.operators.records import REJECT_SCHEMA
-from cohortloom.plans.ingest import Inputs
+from cohortloom.plans.ingest import SOURCE_REJECT_SCHEMA, Inputs
 from cohortloom.session import concurrently
-from cohortloom.sources.files import write_csv, write_parquet, write_small_csv
+from cohortloom.sources.files import empty_earlier_output, write_csv, write_parquet, write_small_csv
 from cohortloom.sources.published import RunFolder
-from cohortloom.storage import exists, write_text
+from cohortloom.storage import write_text
+
+log = logging.getLogger(__name__)
 
 SCALING_REASON = "K-Means measures Euclidean distance, so unscaled features would count by their unit."
 STEPS = (
@@ -37,11 +41,11 @@ def publish_cleaning(cleaning: Cleaning, inputs: Inputs, run: RunFolder) -> dict
     """Write the outputs of cleaning, and return the summary as it was written."""
     spark = cleaning.customers.sparkSession
 
-    def replace_backup_rejects() -> None:
-        if inputs.backup_rejects is not None:
-            write_parquet(inputs.backup_rejects, run.backup_rejects)
-        elif exists(spark, run.backup_rejects):
-            write_parquet(small_table(spark, [], REJECT_SCHEMA), run.backup_rejects)
+    def replace_rejects(rejects: DataFrame | None, folder: str, schema: str) -> None:
+        if rejects is None:
+            empty_earlier_output(spark, folder, schema)
+        elif count := write_parquet(rejects, folder).count():
+            log.warning("%d records could not be used; they are listed in %s", count, folder)
 
     summary, *_ = concurrently(
         spark,
@@ -49,7 +53,8 @@ def publish_cleaning(cleaning: Cleaning, inputs: Inputs, run: RunFolder) -> dict
         lambda: write_small_csv(rules_table(cleaning), run.cleaning_rules),
         lambda: write_csv(cleaning.clean_table(), run.clean),
         lambda: write_outlier_audit(cleaning, run.outlier_audit),
-        replace_backup_rejects,
+        lambda: replace_rejects(inputs.backup_rejects, run.backup_rejects, REJECT_SCHEMA),
+        lambda: replace_rejects(inputs.source_rejects, run.source_rejects, SOURCE_REJECT_SCHEMA),
     )
     write_text(spark, run.cleaning_summary, json.dumps(summary, indent=2, ensure_ascii=False))
     return summary

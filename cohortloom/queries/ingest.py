@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import integration, quality
 from cohortloom.operators.coercion import infer_types
-from cohortloom.operators.records import violations, winning_records
+from cohortloom.operators.records import load_records
 from cohortloom.plans import ingest
 from cohortloom.schema import PROFILE_SCHEMA, feature_columns
 from cohortloom.sources.tables import USAGE, Tables
@@ -18,8 +18,8 @@ def load_profiles(spark: SparkSession, data_dir: str, out: str | None = None, st
 
 def profile_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the profile dump that would fail a strict load, with the reason."""
-    lines = Tables(spark, data_dir).profile_lines()
-    return violations(lines, PROFILE_SCHEMA, winning_records(lines, PROFILE_SCHEMA))
+    _, rejected = load_records(Tables(spark, data_dir).profile_lines(), PROFILE_SCHEMA)
+    return rejected
 
 
 def infer_usage_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -19,15 +21,16 @@ from cohortloom.errors import ConfigurationError, InvalidSourceError, NoModelErr
 from cohortloom.frames import collect_small, small_table
 from cohortloom.operators.cleaning import Rule
 from cohortloom.operators.forest import ForestSettings, fit_forest, with_prediction
+from cohortloom.operators.integration import Sources, first_rows
 from cohortloom.plans.ingest import Locations, open_inputs, read_profiles
-from cohortloom.schema import SPEND
+from cohortloom.schema import PROFILE_SCHEMA, SPEND
 from cohortloom.session import SHUFFLE_PARTITIONS, size_shuffles
 from cohortloom.sources import database, published
 from cohortloom.sources.files import read_csv, read_lines, write_csv
 from cohortloom.sources.model_store import load_model, save_model
 from cohortloom.sources.tables import PROFILE_DUMP, PROFILES, USAGE, Tables
 from cohortloom.storage import write_text
-from cohortloom.workspace import shared_folder, stage
+from cohortloom.workspace import scratch_session, shared_folder, stage, temporary_tables
 from tests.comparing import assert_same_rows
 from tests.toy_model import MODEL
 
@@ -95,6 +98,33 @@ def test_the_backup_stands_in_for_an_absent_or_empty_table(spark, small_dir, tab
     assert {row.reason for row in inputs.backup_rejects.collect()} == {"bad_shape", "bad_key"}
 
 
+def test_the_backup_is_read_by_its_header(spark, tmp_path):
+    def read(name: str, *lines: str) -> list[tuple]:
+        (tmp_path / name).write_text("\n".join(lines))
+        profiles = read_profiles(spark, f"{tmp_path}/absent.parquet", f"{tmp_path}/{name}")
+        return list(map(tuple, profiles.table.collect()))
+
+    names = PROFILE_SCHEMA.names
+    assert read("reversed.csv", ",".join(names[::-1]), "7,6,5,4,3,2,1") == [(2, 1, 2, 3, 4, 5, 6, 7)]
+    assert read("headless.csv", "1,2,3,4,5,6,7") == [(1, 1, 2, 3, 4, 5, 6, 7)]
+    with pytest.raises(InvalidSourceError, match="header"):
+        read("short.csv", ",".join(names[:1] + names[2:]), "1,3,4,5,6,7")
+    with pytest.raises(InvalidSourceError, match="header"):
+        read("mixed.csv", ",".join(names), "1,2,3,4,5,6,7", ",".join(names[::-1]), "7,6,5,4,3,2,8")
+
+
+def test_the_first_of_repeated_parquet_profiles_counts(spark, tmp_path):
+    usage, profiles = f"{tmp_path}/usage.parquet", tmp_path / "profiles.parquet"
+    spark.range(1, 3).selectExpr("id AS id_cliente", "1 AS hours").write.parquet(usage)
+    profiles.mkdir()
+    pq.write_table(pa.table({"id_cliente": [1, 1], "edad": [30, 31]}), profiles / "a.parquet")
+    pq.write_table(pa.table({"id_cliente": range(1, 500), "edad": range(40, 539)}), profiles / "b.parquet")
+    kept = first_rows(open_inputs(spark, Locations(usage, str(profiles))).sources)
+    assert_same_rows(kept.select("id_cliente", "edad", "n_rows").collect(), [(1, 30.0, 3), (2, 41.0, 1)])
+    unordered = Sources(spark.read.parquet(usage).selectExpr("*", "1 AS line_no"), spark.read.parquet(str(profiles)))
+    assert first_rows(unordered).count() == 2
+
+
 @pytest.mark.parametrize("backup", [None, "no_such_backup.csv"])
 def test_without_a_backup_the_primary_error_is_raised(spark, out, backup):
     with pytest.raises(AnalysisException, match="primary.parquet"):
@@ -103,7 +133,7 @@ def test_without_a_backup_the_primary_error_is_raised(spark, out, backup):
 
 def test_a_saved_model_reloads_unchanged_and_never_with_an_earlier_forest(spark, out):
     labelled = spark.range(40).selectExpr("id AS id_cliente", f"id / 10 - 2 AS {SPEND}", "id DIV 20 AS segment")
-    forest = fit_forest(labelled, [SPEND], ForestSettings(trees=5, depths=(2,), rows_per_leaf=5))
+    forest = fit_forest(labelled, [SPEND], ForestSettings(trees=5, max_depth=2))
     save_model(spark, replace(MODEL, forest=forest, rules={SPEND: Rule(0.1, -1e-17, 3.0)}), out)
     loaded = load_model(spark, out)
     assert (loaded.scaler, loaded.rules) == (MODEL.scaler, {SPEND: Rule(0.1, -1e-17, 3.0)})
@@ -112,9 +142,7 @@ def test_a_saved_model_reloads_unchanged_and_never_with_an_earlier_forest(spark,
 
     save_model(spark, MODEL, out)
     assert (load_model(spark, out).forest, load_model(spark, out).rules) == (None, None)
-
-    save_model(spark, replace(MODEL, forest=replace(forest, groves=forest.groves[:1])), out)
-    assert (len(forest.groves), len(load_model(spark, out).forest.groves)) == (2, 1)
+    assert not {entry.name for entry in Path(out, "forest").iterdir()} & {"contents.json", "data", "metadata"}
 
 
 def test_a_partial_model_is_no_model(spark, out):
@@ -164,6 +192,14 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_scoped_tables_go_when_their_block_ends_and_others_stay(spark):
+    with scratch_session(spark) as session, temporary_tables(spark, "test") as store:
+        tables = stage(session.range(3), "test"), store(spark.range(3)), stage(spark.range(3), "test")
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+        assert all(file.exists() for file in files)
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
