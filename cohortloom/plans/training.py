@@ -7,25 +7,27 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.errors import NotEnoughDataError
 from cohortloom.operators.assignment import with_segment
 from cohortloom.operators.cleaning import Cleaning, fit_cleaning
 from cohortloom.operators.forest import Forest, ForestSettings, audit_segments
 from cohortloom.operators.kmeans import KMeansSettings
-from cohortloom.operators.microclusters import condense
+from cohortloom.operators.microclusters import MICRO_CLUSTERS, condense
 from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.pca import Components, fit_components, with_components
 from cohortloom.operators.points import Points
 from cohortloom.operators.scaling import Scaler, fit_scaler
-from cohortloom.operators.silhouette import silhouettes
+from cohortloom.operators.silhouette import PIVOTS_FOR_OVERALL_SCORE, silhouettes
 from cohortloom.operators.sweep import MAX_K, Sweep, sweep_k
 from cohortloom.operators.ward import ward_labelling
 from cohortloom.plans.cleaning import publish_cleaning
 from cohortloom.plans.ingest import Locations, open_inputs
-from cohortloom.schema import SPEND
+from cohortloom.schema import LINE, REQUEST_SCHEMA, SPEND
 from cohortloom.session import concurrently
+from cohortloom.sources.files import empty_earlier_output
 from cohortloom.sources.model_store import save_model
 from cohortloom.sources.published import RunFolder, publishing, write_tables
-from cohortloom.storage import write_text
+from cohortloom.storage import exists, write_text
 from cohortloom.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -33,26 +35,36 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """What a run may vary. `exact_quantiles=False` cleans with estimated medians and fences."""
+    """What a run may vary. `exact_quantiles=False` cleans with estimated medians and fences.
+
+    `micro_clusters` seed K-Means and are what Ward merges, so Ward is exact up to that many distinct
+    customers. More `silhouette_pivots` per segment bring the silhouettes closer to their all-pairs values.
+    """
 
     max_k: int = MAX_K
     exact_quantiles: bool = True
     kmeans: KMeansSettings = KMeansSettings()
     forest: ForestSettings = ForestSettings()
+    micro_clusters: int = MICRO_CLUSTERS
+    silhouette_pivots: int = PIVOTS_FOR_OVERALL_SCORE
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """A fitted model, the customers it segmented, and the evidence for it."""
+    """A fitted model, the customers it segmented with the `line_no` of their usage, and the evidence for it."""
 
     model: SegmentModel
-    customers: DataFrame
+    numbered_customers: DataFrame
     n_customers: int
     sweep: Sweep
     components: Components
     forest_accuracy: float
     ward_silhouette: float
 
+    @property
+    def customers(self) -> DataFrame:
+        return self.numbered_customers.drop(LINE)
+
 
 def standardize(cleaning: Cleaning) -> tuple[Scaler, Points]:
     """Fit the scaler on the clean customers, and return it with their standardized points."""
@@ -66,12 +78,16 @@ def fit_segmentation(cleaning: Cleaning, settings: TrainingSettings) -> Segmenta
     spark, features = cleaning.customers.sparkSession, cleaning.features
     scaler, points = standardize(cleaning)
     summary, components = concurrently(
-        spark, lambda: condense(points, settings.kmeans.seed), lambda: fit_components(points.frame, features)
+        spark,
+        lambda: condense(points, settings.kmeans.seed, settings.micro_clusters),
+        lambda: fit_components(points.frame, features),
     )
-    sweep = sweep_k(points, summary, settings.kmeans, settings.max_k)
+    sweep = sweep_k(points, summary, settings.kmeans, settings.max_k, settings.silhouette_pivots)
     chosen = sweep.fits[sweep.chosen_k].ordered_by(features.index(SPEND) if SPEND in features else 0)
+    if not chosen.sizes.all():
+        raise NotEnoughDataError(f"{chosen.k} segments need {chosen.k} customers that differ in their features")
     model = SegmentModel(scaler, tuple(range(chosen.k)), chosen.centres, components.loadings, rules=cleaning.rules)
-    segmented = with_components(with_segment(cleaning.clean_table(), model), scaler, components.loadings)
+    segmented = with_components(with_segment(cleaning.clean_table(keep_line=True), model), scaler, components.loadings)
     customers = stage(segmented, "segmented")
 
     def run_auditor() -> tuple[Forest | None, float]:
@@ -79,7 +95,8 @@ def fit_segmentation(cleaning: Cleaning, settings: TrainingSettings) -> Segmenta
         return audit.forest, audit.holdout_accuracy().select("accuracy").first().accuracy
 
     def run_challenger() -> float:
-        return silhouettes(points, [ward_labelling(summary, chosen.k)], settings.kmeans.seed)[0].mean
+        challenger = ward_labelling(summary, chosen.k)
+        return silhouettes(points, [challenger], settings.kmeans.seed, settings.silhouette_pivots)[0].mean
 
     (forest, accuracy), ward_silhouette = concurrently(spark, run_auditor, run_challenger)
     return Segmentation(
@@ -105,6 +122,7 @@ def train(
             lambda: publish_cleaning(cleaning, inputs, run),
             lambda: save_model(spark, fitted.model, run.model),
             lambda: write_tables(fitted.customers, fitted.model.centroids(spark), run),
+            lambda: _retire_answers(spark, run),
         )
         metrics = metrics_document(fitted, summary)
         write_text(spark, run.metrics, json.dumps(metrics, indent=2, ensure_ascii=False))
@@ -112,6 +130,12 @@ def train(
     return fitted
 
 
+def _retire_answers(spark: SparkSession, run: RunFolder) -> None:
+    """An earlier run's answers name its segments, not the new ones. A stream's sink has no success mark, and stays."""
+    if exists(spark, f"{run.answers}/_SUCCESS"):
+        empty_earlier_output(spark, run.answers, REQUEST_SCHEMA)
+
+
 def metrics_document(fitted: Segmentation, cleaning_summary: dict) -> dict:
     """The record of a run, with the keys and types of `operators.runs.METRICS_SCHEMA`."""
     sweep, ratios = fitted.sweep, fitted.components.variance_ratios
