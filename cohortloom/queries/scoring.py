@@ -109,14 +109,14 @@ def score_stream(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def stream_rejections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Bring the daily counts of rejected requests, by problem, up to date."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(monitors.monitor_session(spark), data_dir)
     scaler, _ = tables.scaler_and_loadings()
     return monitors.daily_rejections(_request_stream(tables), scaler.features, output_folder(spark, out)).catch_up()
 
 
 def stream_daily_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Bring each segment's daily request count and mean spend, titles and hours up to date."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(monitors.monitor_session(spark), data_dir)
     return monitors.daily_segments(_request_stream(tables), tables.model(), output_folder(spark, out)).catch_up()
 
 

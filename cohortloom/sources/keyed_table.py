@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.operators.keys import one_per_key
@@ -11,6 +13,13 @@ from cohortloom.sources.files import write_parquet
 from cohortloom.sources.numbered import NumberedFolders
 from cohortloom.storage import size_in_bytes
 
+SLOTS = 3
+
+
+class _Snapshot(NamedTuple):
+    batch_id: int
+    slot: int
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -18,8 +27,9 @@ class KeyedTable:
 
     Rewriting the table for every micro-batch would cost as much as the table is large. A batch
     therefore stores only its own rows, as changes on top of the latest snapshot, and a new snapshot
-    is written once the changes outweigh the old one. Superseded snapshots stay for readers that
-    still hold them; expire them with the storage's retention rules.
+    is written once the changes outweigh the old one. Snapshots take turns in `SLOTS` folders, each
+    with its changes, which bounds both the history and the search for the latest. What `read`
+    returned stays readable until its slot comes round again.
     """
 
     spark: SparkSession
@@ -31,34 +41,40 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current table."""
-        snapshot = max(self._snapshots.committed(), default=None)
+        snapshot = max(self._snapshots(), default=None)
         if snapshot is None:
-            return self._snapshots.read(self.schema, [])
+            return self._slots.read(self.schema, [])
         rows = self._rows(snapshot)
         return self._reduce(rows) if self._changes(snapshot).committed() else rows
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch. Merging it again after a restart changes nothing."""
-        earlier = [number for number in self._snapshots.committed() if number < batch_id]
-        rows, target = batch.select(self.schema.names), self._snapshots.path(batch_id)
-        if earlier:
-            changes = self._changes(earlier[-1])
+        rows, slot = batch.select(self.schema.names), 0
+        if base := max((each for each in self._snapshots() if each.batch_id < batch_id), default=None):
+            changes = self._changes(base)
             pending = size_in_bytes(self.spark, changes.root)
-            if pending < size_in_bytes(self.spark, self._snapshots.path(earlier[-1])):
-                target = changes.path(batch_id)
-            else:
-                rows = rows.unionByName(self._rows(earlier[-1]))
-        write_parquet(self._reduce(rows), target)
+            if pending < size_in_bytes(self.spark, self._in(base.slot).path(base.batch_id)):
+                write_parquet(self._reduce(rows), changes.path(batch_id))
+                return
+            rows, slot = rows.unionByName(self._rows(base)), (base.slot + 1) % SLOTS
+        write_parquet(self._reduce(rows).withColumn("snapshot", F.lit(batch_id)), self._slots.path(slot), ["snapshot"])
 
     @property
-    def _snapshots(self) -> NumberedFolders:
-        return NumberedFolders(self.spark, f"{self.folder}/snapshots", "batch")
+    def _slots(self) -> NumberedFolders:
+        return NumberedFolders(self.spark, f"{self.folder}/snapshots", "slot")
+
+    def _in(self, slot: int) -> NumberedFolders:
+        return NumberedFolders(self.spark, self._slots.path(slot), "snapshot")
+
+    def _snapshots(self) -> list[_Snapshot]:
+        return [_Snapshot(batch_id, slot) for slot in self._slots.committed() for batch_id in self._in(slot).numbers()]
 
-    def _changes(self, snapshot: int) -> NumberedFolders:
-        return NumberedFolders(self.spark, f"{self.folder}/changes/after-{snapshot}", "batch")
+    def _changes(self, snapshot: _Snapshot) -> NumberedFolders:
+        return NumberedFolders(self.spark, f"{self._slots.path(snapshot.slot)}/changes", "batch")
 
-    def _rows(self, snapshot: int) -> DataFrame:
-        return self._snapshots.read(self.schema, [snapshot]).unionByName(self._changes(snapshot).read(self.schema))
+    def _rows(self, snapshot: _Snapshot) -> DataFrame:
+        stored = self._in(snapshot.slot).read(self.schema, [snapshot.batch_id])
+        return stored.unionByName(self._changes(snapshot).read(self.schema))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return one_per_key(rows, self.keys, self.order_by, self.keep_last).select(self.schema.names)

@@ -6,10 +6,12 @@ There is a row per customer, which is too much for a state store, so the stored
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from cohortloom.operators.integration import Sources, first_rows
+from cohortloom.operators.integration import Sources, first_rows, with_read_order
+from cohortloom.operators.keys import one_per_key
 from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scoring import REQUEST_ID, accepted_requests, score_values
 from cohortloom.schema import KEY, LINE, SEGMENT, struct_type
+from cohortloom.sources.bucketed import write_buckets
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.job import StreamJob
 
@@ -19,7 +21,7 @@ def current_segments(requests: DataFrame, model: SegmentModel, folder: str) -> S
     known = accepted_requests(requests.where(f"{KEY} IS NOT NULL"), model.features)
     scored = score_values(known, model).select(KEY, REQUEST_ID, "requested_at", SEGMENT)
     table = KeyedTable(requests.sparkSession, f"{folder}/table", scored.schema, [KEY], ["requested_at", REQUEST_ID])
-    return StreamJob(table.spark, scored.writeStream.foreachBatch(table.upsert), folder, table.read)
+    return StreamJob(scored.writeStream.foreachBatch(table.upsert), folder, table.read)
 
 
 def segments_from_usage(
@@ -27,12 +29,15 @@ def segments_from_usage(
 ) -> StreamJob[DataFrame]:
     """Each customer's segment by their lowest usage line and their profile, whenever it arrives.
 
-    Each batch is reduced to one line per customer before the join, so a hot key does not reach it.
+    The profiles are laid out by key in `folder/profiles` when the job is made, and a batch reads
+    only the buckets of its own customers. It is reduced to one line per customer before the join,
+    so a hot key does not reach that.
     """
+    known = write_buckets(one_per_key(with_read_order(profiles), [KEY], [LINE]).drop(LINE), KEY, f"{folder}/profiles")
     schema = struct_type(id_cliente=LongType(), line_no=LongType(), segment=LongType())
     table = KeyedTable(usage.sparkSession, f"{folder}/table", schema, [KEY], [LINE], keep_last=False)
 
     def segment_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(score_values(first_rows(Sources(batch, profiles)), model), batch_id)
+        table.upsert(score_values(first_rows(Sources(batch, known.rows_for(batch))), model), batch_id)
 
-    return StreamJob(table.spark, usage.writeStream.foreachBatch(segment_batch), folder, table.read)
+    return StreamJob(usage.writeStream.foreachBatch(segment_batch), folder, table.read)

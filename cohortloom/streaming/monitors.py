@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.sql import utc_date
 from cohortloom.operators.model import SegmentModel
 from cohortloom.operators.scoring import NOT_OBJECT, accepted_requests, parse_requests, score_values
 from cohortloom.schema import HOURS, SEGMENT, SPEND, TITLES
+from cohortloom.session import SHUFFLE_PARTITIONS, session_with
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.job import StreamJob
 
@@ -16,6 +17,15 @@ DAILY_MEANS = {"mean_spend": SPEND, "mean_titles": TITLES, "mean_hours": HOURS}
 STATE_PARTITIONS = 4
 
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """The session in which to open a monitor's stream.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch, so a job with
+    this little state should not inherit a cluster's thousands.
+    """
+    return session_with(spark, {SHUFFLE_PARTITIONS: str(STATE_PARTITIONS)})
+
+
 def daily_rejections(requests: DataFrame, features: Sequence[str], folder: str) -> StreamJob[DataFrame]:
     """Requests per UTC day and `problem`: a body that is no object, or the name of a missing key."""
     problems = parse_requests(requests, features).selectExpr(
@@ -41,4 +51,4 @@ def _daily_table(rows: DataFrame, by: str, means: dict[str, str], folder: str) -
     )
     table = KeyedTable(rows.sparkSession, f"{folder}/table", figures.schema, ["request_day", by], ["n_requests"])
     writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(table.spark, writer, folder, table.read, STATE_PARTITIONS)
+    return StreamJob(writer, folder, table.read)

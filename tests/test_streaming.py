@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 from cohortloom.errors import NoModelError
 from cohortloom.frames import small_table
 from cohortloom.schema import REQUEST_SCHEMA, SPEND
-from cohortloom.sources.keyed_table import KeyedTable
+from cohortloom.session import SHUFFLE_PARTITIONS
+from cohortloom.sources.bucketed import BUCKET, write_buckets
+from cohortloom.sources.keyed_table import SLOTS, KeyedTable
 from cohortloom.sources.model_store import ModelRegistry
 from cohortloom.streaming.customers import current_segments, segments_from_usage
 from cohortloom.streaming.job import file_stream
-from cohortloom.streaming.monitors import daily_rejections, daily_segments
+from cohortloom.streaming.monitors import STATE_PARTITIONS, daily_rejections, daily_segments, monitor_session
 from cohortloom.streaming.scorer import score_stream, score_with_latest_model
 from tests.comparing import assert_same_rows
 from tests.toy_model import MODEL, requests
@@ -83,6 +85,14 @@ def test_daily_figures_span_batches(spark, inbox, out):
     assert_same_rows(figures.collect(), [(early, 0, 2, 5.0), (late, 0, 2, 20.0), (late, 1, 3, 250 / 3)])
 
 
+def test_a_monitor_has_few_state_stores_and_leaves_the_shared_session_alone(spark, inbox, out):
+    requests(spark, *DELIVERIES[0]).write.mode("append").parquet(inbox)
+    stream = file_stream(monitor_session(spark), inbox, REQUEST_SCHEMA)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+    daily_segments(stream, MODEL, out).catch_up()
+    assert len(list(Path(out).glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+
+
 def test_only_a_newer_accepted_request_changes_the_current_segment(spark, inbox, out):
     table = run_on_requests(spark, inbox, lambda stream: current_segments(stream, MODEL, out))
     assert_same_rows(table.drop("requested_at").collect(), [(7, 5, 1), (8, 8, 1), (9, 3, 0)])
@@ -101,6 +111,26 @@ def test_an_earlier_usage_line_wins_even_if_it_arrives_later(spark, inbox, out):
     assert_same_rows(table.collect(), [(1, 2, 0), (2, 6, 1)])
 
 
+def test_a_small_batch_reads_only_its_own_profile_buckets(spark, inbox, out):
+    usage = small_table(spark, [(1, 77, "90")], f"line_no bigint, id_cliente bigint, {SPEND} string")
+    usage.write.mode("append").parquet(inbox)
+    job = segments_from_usage(file_stream(spark, inbox, usage.schema), spark.range(500).toDF("id_cliente"), MODEL, out)
+    needed = spark.read.parquet(f"{out}/profiles").where("id_cliente = 77").first()[BUCKET]
+    others = [file for file in Path(out).glob("profiles/*/*.parquet") if file.parent.name != f"{BUCKET}={needed}"]
+    # Damage made up for the test: reading any of these files would now fail.
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert others
+    assert_same_rows(job.catch_up().collect(), [(77, 1, 1)])
+
+
+def test_bucket_lookups_find_every_key_however_many_are_wanted(spark, out):
+    table = write_buckets(spark.range(5000), "id", out)
+    for count in (0, 3, 4000):
+        wanted = spark.range(count).selectExpr("int(id) AS id")
+        assert table.rows_for(wanted).join(wanted, "id").count() == count
+
+
 def test_a_scorer_follows_whole_models_and_never_rescores(spark, inbox, out, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     stream = file_stream(spark, inbox, REQUEST_SCHEMA)
@@ -127,11 +157,12 @@ def test_a_keyed_table_stays_right_through_compactions_and_replays(spark, out):
     schema = StructType.fromDDL("k bigint, version bigint")
     table, expected, chance = KeyedTable(spark, out, schema, ["k"], ["version"]), {}, random.Random(8)
     assert table.read().isEmpty()
-    for batch_id in range(6):
+    for batch_id in range(8):
         rows = [(chance.randint(0, 20), chance.randint(0, 1000)) for _ in range(15)]
         for key, version in rows:
             expected[key] = max(version, expected.get(key, 0))
         for _ in range(2):
             table.upsert(small_table(spark, rows, schema), batch_id)
         assert_same_rows(table.read().collect(), expected.items())
-    assert 1 < len(list(Path(out, "snapshots").iterdir())) < 6
+    kept = [int(folder.name.partition("=")[2]) for folder in Path(out).glob("snapshots/*/snapshot=*")]
+    assert len(kept) == SLOTS and min(kept) > 0
