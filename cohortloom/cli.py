@@ -11,18 +11,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom import queries
-from cohortloom.errors import ConfigurationError, NotEnoughDataError, SegmentationError, describe_error
+from cohortloom.errors import ConfigurationError, SegmentationError, describe_error
 from cohortloom.operators.model import SegmentModel
 from cohortloom.plans import reporting, scoring, training
 from cohortloom.plans.cleaning import clean_customers
 from cohortloom.plans.ingest import Locations, load_profiles, open_inputs, read_dump, read_profiles
 from cohortloom.schema import REQUEST_SCHEMA, USAGE_SCHEMA
 from cohortloom.session import build_session, size_shuffles
-from cohortloom.sources import published
 from cohortloom.sources.database import DatabaseTable, create_table
 from cohortloom.sources.files import read_json
 from cohortloom.sources.model_store import ModelRegistry, load_model
-from cohortloom.sources.published import RunFolder
+from cohortloom.sources.published import RunFolder, open_run
 from cohortloom.storage import size_in_bytes
 from cohortloom.streaming import customers, monitors, scorer
 from cohortloom.streaming.job import FILES_PER_BATCH, StreamJob, file_stream
@@ -73,7 +72,7 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
-    """Train and publish a run and, only if that succeeds, score any waiting requests."""
+    """Train and publish a run and, only if that succeeds, score any waiting requests and report on it."""
     locations, run = _locations(spark, options), RunFolder(options.out)
     settings = training.TrainingSettings(options.max_k, exact_quantiles=not options.approximate)
     if options.requests:
@@ -81,6 +80,8 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         model = scoring.train_then_score(spark, locations, requests, run, settings).model
     else:
         model = training.train(spark, locations, run, settings).model
+    if options.dashboard:
+        reporting.report_on_run(open_run(spark, run), options.dashboard)
     if options.registry:
         log.info("Published model version %d.", ModelRegistry(spark, options.registry).publish(model))
 
@@ -101,23 +102,23 @@ def _resegment(spark: SparkSession, options: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the tables behind the dashboard from a run."""
-    model, pieces = _open_run(spark, options, options.export)
-    reporting.refresh_dashboard(pieces["customers"], model, pieces["metrics"], options.out).show(truncate=False)
+    """Rebuild the tables behind the dashboard from a run, or from its customers alone."""
+    reporting.report_on_run(open_run(spark, RunFolder(options.run), options.export), options.out).show(truncate=False)
 
 
 def _campaigns(spark: SparkSession, options: Namespace) -> None:
     """Write one list of a run's customers per recommended action."""
-    _, pieces = _open_run(spark, options)
-    reporting.write_campaign_lists(pieces["customers"], options.out)
+    reporting.write_campaign_lists(open_run(spark, RunFolder(options.run)).customers, options.out)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export a run's customers, centroids and metrics as JSON records."""
-    _, pieces = _open_run(spark, options)
-    metrics_text = pieces["metrics"].selectExpr("max(metrics_text)").first()[0]
-    results = published.Results(pieces["customers"], pieces["centroids"], metrics_text)
-    published.write_export(results, options.out)
+    reporting.export_run(open_run(spark, RunFolder(options.run)), options.out)
+
+
+def _deliver(spark: SparkSession, options: Namespace) -> None:
+    """Write a run's dashboard tables, campaign lists and export in one job."""
+    reporting.deliver_run(open_run(spark, RunFolder(options.run)), options.out).show(truncate=False)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -149,7 +150,8 @@ _REQUEST_STREAMS = {
 
 def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
     schema = USAGE_SCHEMA if options.job == "usage" else REQUEST_SCHEMA
-    arrivals = file_stream(spark, options.inbox, schema, options.format, options.files_per_batch)
+    session = monitors.monitor_session(spark) if options.job in ("rejections", "daily-segments") else spark
+    arrivals = file_stream(session, options.inbox, schema, options.format, options.files_per_batch)
     if options.registry:
         if options.job != "score":
             raise ConfigurationError("only the score job can follow a registry; give --run instead")
@@ -163,7 +165,7 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
 
 def _locations(spark: SparkSession, options: Namespace) -> Locations:
     profiles = options.profiles or DatabaseTable.from_settings(spark)
-    return Locations(options.usage, profiles, options.profile_backup, not options.one_line_per_row)
+    return Locations(options.usage, profiles, options.profile_backup)
 
 
 def _model(spark: SparkSession, options: Namespace, with_forest: bool = False) -> SegmentModel:
@@ -176,18 +178,6 @@ def _read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)
 
 
-def _open_run(
-    spark: SparkSession, options: Namespace, export: str | None = None
-) -> tuple[SegmentModel, dict[str, DataFrame]]:
-    run = RunFolder(options.run)
-    published.require_complete(spark, run)
-    model = _model(spark, options)
-    pieces = published.load_results(spark, run, export, published.Layout(model.features))
-    if pieces["customers"].origin == published.NONE:
-        raise NotEnoughDataError(f"the run's customers are unreadable. {pieces['customers'].reason}")
-    return model, {name: piece.table for name, piece in pieces.items()}
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cohortloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -203,7 +193,6 @@ def _parser() -> ArgumentParser:
     profiles.add_argument("--profiles", help="CSV or .parquet path; default: the configured database table")
     sources.add_argument("--usage", required=True, help="CSV or .parquet path of the usage export")
     sources.add_argument("--profile-backup", help="dump to read if the profiles fail or are empty")
-    sources.add_argument("--one-line-per-row", action="store_true", help="lets tasks share a large usage CSV")
     quantiles.add_argument("--approximate", action="store_true", help="estimate medians and fences in fewer passes")
 
     load = command("load-profiles", _load_profiles, out)
@@ -216,6 +205,7 @@ def _parser() -> ArgumentParser:
     train = command("train", _train, sources, profiles, quantiles, out)
     train.add_argument("--max-k", type=int, default=training.MAX_K, help="the most segments to try")
     train.add_argument("--requests", help="requests to score with the new model")
+    train.add_argument("--dashboard", help="rebuild the dashboard tables in this folder")
     train.add_argument("--registry", help="also publish the model here, for running scorers")
 
     score = command("score", _score, run, out)
@@ -227,6 +217,7 @@ def _parser() -> ArgumentParser:
     command("dashboard", _dashboard, run, out).add_argument("--export", help="read this export if it is whole")
     command("campaigns", _campaigns, run, out)
     command("export", _export, run, out)
+    command("deliver", _deliver, run, out)
 
     stream = command("stream", _stream, profiles, out)
     stream.add_argument("job", choices=[*_REQUEST_STREAMS, "usage"])

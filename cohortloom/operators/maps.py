@@ -45,6 +45,13 @@ def component_map(customers: DataFrame, model: SegmentModel, key: str = KEY) ->
     return _overlay(projected, centres, COMPONENTS, key)
 
 
+def published_component_map(customers: DataFrame, key: str = KEY) -> DataFrame:
+    """Customers on the components that their own table holds, for want of a model; none if it holds none."""
+    absent = {name: double(None) for name in COMPONENTS if name not in customers.columns}
+    placed = complete_rows(with_columns(customers, absent), COMPONENTS)
+    return placed.selectExpr("'customer' AS kind", quote(key), SEGMENT, *COMPONENTS)
+
+
 def density_map(
     customers: DataFrame, scaler: Scaler, loadings: np.ndarray, cell_width: float = CELL_WIDTH
 ) -> DataFrame:

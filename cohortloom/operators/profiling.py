@@ -52,7 +52,7 @@ def filter_segment(customers: DataFrame, segment: int | None = None) -> DataFram
 
 
 def profile_segments(customers: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per segment and feature: the segment's `n_customers`, and `n_values` and their `total`."""
+    """Per segment and feature: the segment's `n_customers`, and `n_values` with their `total` and extremes."""
     return per_feature(
         coerce_numeric(customers, features),
         features,
@@ -60,6 +60,8 @@ def profile_segments(customers: DataFrame, features: Sequence[str]) -> DataFrame
             "n_customers": "count(1)",
             "n_values": f"count({quote(name)})",
             "total": f"sum({quote(name)})",
+            "min_value": f"min({quote(name)})",
+            "max_value": f"max({quote(name)})",
         },
         by=[SEGMENT],
     )
@@ -67,12 +69,27 @@ def profile_segments(customers: DataFrame, features: Sequence[str]) -> DataFrame
 
 def segment_sizes(customers: DataFrame) -> DataFrame:
     """Each segment's number of rows and its percentage of all rows."""
-    sizes = customers.groupBy(SEGMENT).agg(F.count("*").alias("n_customers"))
+    return _with_shares(customers.groupBy(SEGMENT).agg(F.count("*").alias("n_customers")))
+
+
+def profiled_sizes(profile: DataFrame) -> DataFrame:
+    """`segment_sizes` from a profile, without reading the customers again."""
+    return _with_shares(profile.where("feature_pos = 1"))
+
+
+def _with_shares(sizes: DataFrame) -> DataFrame:
     return sizes.withColumn("n_all", sizes.agg(F.sum("n_customers")).scalar()).selectExpr(
         SEGMENT, "n_customers", f"{percentage('n_customers', 'n_all')} AS share_pct"
     )
 
 
+def profiled_ranges(profile: DataFrame) -> DataFrame:
+    """Each feature's minimum, maximum and mean over all segments."""
+    mean = "try_divide(sum(total), sum(n_values)) AS mean_value"
+    figures = ("min(min_value) AS min_value", "max(max_value) AS max_value", mean)
+    return profile.groupBy("feature").agg(*map(F.expr, figures))
+
+
 def segment_means(profile: DataFrame, features: Sequence[str]) -> DataFrame:
     """The average customer of each segment, one column per feature, at two decimals."""
     means = profile.selectExpr(SEGMENT, "feature", f"{round_half_even('try_divide(total, n_values)', 2)} AS mean")

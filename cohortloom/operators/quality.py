@@ -54,19 +54,27 @@ def measure_quality(numeric: DataFrame, features: Sequence[str]) -> DataFrame:
 
     The features are as `coerce_numeric` leaves them. Duplicates are the extra copies of rows that
     are equal in all columns. Outliers are cells of complete rows beyond those same rows' fences.
+    Rows are compared by 128 bits of hash, so their cells are never shuffled.
     """
     complete = is_complete(features)
     observed = distributions(numeric.where(complete), features)
-    per_row = {
-        "n_rows": "_copies",
-        "null_cells": "_copies * " + count_true(f"{quote(name)} IS NULL" for name in features),
-        "duplicate_rows": "_copies - 1",
-        "complete_rows": f"if({complete}, _copies, 0)",
-        "outlier_cells": f"if({complete}, _copies, 0) * "
-        + count_true(is_outside(quote(name), *observed[name].fences) for name in features),
+    cells = ", ".join(f"isnull({name}), {name}" for name in map(quote, numeric.columns))
+    outside = count_true(is_outside(quote(name), *observed[name].fences) for name in features)
+    rows = numeric.selectExpr(
+        f"xxhash64(1, {cells}) AS low_hash",
+        f"xxhash64(2, {cells}) AS high_hash",
+        count_true(f"{quote(name)} IS NULL" for name in features) + " AS gaps",
+        f"{outside} AS outside",
+    )
+    totals = {
+        "n_rows": "count",
+        "null_cells": "count * gaps",
+        "duplicate_rows": "count - 1",
+        "complete_rows": "if(gaps = 0, count, 0)",
+        "outlier_cells": "if(gaps = 0, count * outside, 0)",
     }
-    distinct = numeric.groupBy(*map(quote, numeric.columns)).agg(F.expr("count(1) AS _copies"))
-    return distinct.selectExpr(*(f"coalesce(sum({value}), 0) AS {name}" for name, value in per_row.items()))
+    distinct = rows.groupBy(rows.columns).count()
+    return distinct.selectExpr(*(f"coalesce(sum({value}), 0) AS {name}" for name, value in totals.items()))
 
 
 def compare_quality(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from cohortloom.frames import with_evaluated
 from cohortloom.functions.json_text import parse_object
 from cohortloom.functions.sql import array, string
 from cohortloom.operators.elbow import select_k
+from cohortloom.operators.quality import compare_quality
 
 # The keys and types of a run's metrics document.
 METRICS_SCHEMA = """
@@ -105,12 +106,6 @@ def run_history(records: DataFrame) -> DataFrame:
 
     `records` has `run_id` and the keys of the metrics document as columns.
     """
-
-    def total(counts: str) -> str:
-        keys, values = f"map_keys({counts})", f"map_values({counts})"
-        is_last = f"NOT array_contains(slice({keys}, place + 2, size({keys})), {keys}[place])"
-        return f"aggregate(filter({values}, (n, place) -> n IS NOT NULL AND {is_last}), 0L, (a, b) -> a + b)"
-
     return records.selectExpr(
         "run_id",
         "try_cast(trained_at AS TIMESTAMP_LTZ) AS trained_at",
@@ -120,9 +115,33 @@ def run_history(records: DataFrame) -> DataFrame:
         "preprocessing_summary.fuentes",
         "preprocessing_summary.rows_before_dedup",
         "preprocessing_summary.rows_after_cleaning",
-        f"{total('preprocessing_summary.nulls_before')} AS total_nulls",
-        f"{total('preprocessing_summary.outlier_counts')} AS total_outliers",
+        f"{_total('preprocessing_summary.nulls_before')} AS total_nulls",
+        f"{_total('preprocessing_summary.outlier_counts')} AS total_outliers",
+    )
+
+
+def _total(counts: str) -> str:
+    """The sum of a map of counts, in which null counts as 0 and the last of a repeated key counts."""
+    keys, values = f"map_keys({counts})", f"map_values({counts})"
+    is_last = f"NOT array_contains(slice({keys}, place + 2, size({keys})), {keys}[place])"
+    return f"aggregate(filter({values}, (n, place) -> n IS NOT NULL AND {is_last}), 0L, (a, b) -> a + b)"
+
+
+def quality_since_training(runs: DataFrame, measured: DataFrame) -> DataFrame:
+    """The dirt that the newest readable run recorded in its sources, beside a result of `measure_quality`.
+
+    A figure that the run lacks is null, and so are all, with `run_id`, if no run is readable.
+    """
+    summary = "max_by(metrics.preprocessing_summary, run_id) AS summary"
+    latest = runs.where("readable").selectExpr("max(run_id) AS run_id", summary)
+    recorded = latest.selectExpr(
+        "summary.rows_before_dedup AS n_rows",
+        f"{_total('summary.nulls_before')} AS null_cells",
+        "summary.duplicate_rows_count AS duplicate_rows",
+        f"{_total('summary.outlier_counts')} AS outlier_cells",
     )
+    run_id = latest.select("run_id").scalar().alias("run_id")
+    return compare_quality(recorded, measured).select("metric", run_id, "before_value", "after_value")
 
 
 def resolve_features(runs: DataFrame, available: Sequence[str]) -> DataFrame:

@@ -4,10 +4,10 @@ import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.errors import DATA_ERRORS, InvalidSourceError, NotEnoughDataError, describe_error
-from cohortloom.frames import small_table
+from cohortloom.errors import InvalidSourceError, NotEnoughDataError, describe_error
+from cohortloom.frames import select_named, small_table
 from cohortloom.functions.sql import string
 from cohortloom.operators import maps, profiling, runs
 from cohortloom.operators.assignment import with_segment
@@ -16,39 +16,46 @@ from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.operators.coercion import coerce_numeric, complete_customers
 from cohortloom.operators.integration import Sources, join_sources
 from cohortloom.operators.model import SegmentModel
-from cohortloom.operators.quality import compare_quality, feature_ranges, measure_quality
+from cohortloom.operators.quality import compare_quality, measure_quality
 from cohortloom.operators.surrogate import fit_tree, segment_rules
-from cohortloom.schema import LINE, feature_columns
+from cohortloom.plans.ingest import Locations
+from cohortloom.plans.training import TrainingSettings, train
+from cohortloom.schema import KEY, LINE, SEGMENT, feature_columns
 from cohortloom.session import concurrently
 from cohortloom.sources.files import read_csv, read_json, write_csv, write_json, write_parquet
-from cohortloom.workspace import stage
+from cohortloom.sources.published import Layout, PublishedRun, Results, RunFolder, open_run, read_export, write_export
+from cohortloom.workspace import stage, temporary_tables
 
 log = logging.getLogger(__name__)
 
 RULES_SCHEMA = "rule_text string, segment bigint, support bigint, purity double"
 
 
-def refresh_dashboard(customers: DataFrame, model: SegmentModel, documents: DataFrame, folder: str) -> DataFrame:
+def refresh_dashboard(run: PublishedRun, folder: str) -> DataFrame:
     """Rebuild every dashboard table under `folder`, and return each one's name and row count.
 
+    Without a model, the component map shows the customers' own `pc1` and `pc2`, if they have any.
     `segment_rules` is written too, but as an extra: if no tree can be fitted it is left empty,
     with a warning, and the other tables are unaffected.
     """
-    features = feature_columns(customers, model.features)
+    customers, model, history = run.customers, run.model, runs.parse_runs(run.documents)
+    recorded = model.features if model else history.selectExpr("max_by(metrics.feature_columns, run_id)").first()[0]
+    features = feature_columns(customers, recorded)
     if not features:
-        raise InvalidSourceError("the published customers have none of the model's features")
+        raise InvalidSourceError("the published customers have none of the run's features")
     profile = stage(profiling.profile_segments(customers, features), "profile")
     if profile.isEmpty():
         raise NotEnoughDataError("the published run has no customers")
 
-    spark, history = customers.sparkSession, runs.parse_runs(documents)
     reports: dict[str, Callable[[], DataFrame]] = {
         "published_quality": lambda: measure_quality(coerce_numeric(customers, features), features),
         "segment_box_stats": lambda: box_stats(customers, features),
-        "segment_map_features": lambda: maps.feature_map(customers, model.centroids(spark)),
-        "segment_map_components": lambda: maps.component_map(customers, model),
-        "feature_ranges": lambda: feature_ranges(customers, features),
-        "segment_sizes": lambda: profiling.segment_sizes(customers),
+        "segment_map_features": lambda: maps.feature_map(customers, run.centroids),
+        "segment_map_components": lambda: (
+            maps.component_map(customers, model) if model else maps.published_component_map(customers)
+        ),
+        "feature_ranges": lambda: profiling.profiled_ranges(profile),
+        "segment_sizes": lambda: profiling.profiled_sizes(profile),
         "segment_means": lambda: profiling.segment_means(profile, features),
         "segment_kpis": lambda: profiling.segment_kpis(profile, feature_columns(customers, profiling.KPIS)),
         "segment_zscores": lambda: profiling.segment_zscores(profile),
@@ -56,16 +63,17 @@ def refresh_dashboard(customers: DataFrame, model: SegmentModel, documents: Data
         "model_info": lambda: runs.model_info(history),
         "stored_k_curves": lambda: runs.k_curves(history),
     }
+    spark = customers.sparkSession
 
     def write_report(name: str) -> DataFrame:
-        written = write_parquet(reports[name](), f"{folder}/{name}")
-        return written.selectExpr(f"{string(name)} AS report_name", "count(1) AS n_rows")
+        return _listed(name, write_parquet(reports[name](), f"{folder}/{name}"))
 
     def write_rules() -> None:
         try:
-            complete = stage(complete_customers(customers, features), "complete")
-            write_parquet(segment_rules(fit_tree(complete, features), complete), f"{folder}/segment_rules")
-        except DATA_ERRORS as error:
+            with temporary_tables(spark, "complete") as store:
+                complete = store(complete_customers(customers, features))
+                write_parquet(segment_rules(fit_tree(complete, features), complete), f"{folder}/segment_rules")
+        except Exception as error:
             log.warning("The segments could not be explained by rules. %s", describe_error(error))
             write_parquet(small_table(spark, [], RULES_SCHEMA), f"{folder}/segment_rules")
 
@@ -73,6 +81,61 @@ def refresh_dashboard(customers: DataFrame, model: SegmentModel, documents: Data
     return reduce(DataFrame.unionByName, counts)
 
 
+def report_on_run(run: PublishedRun, folder: str) -> DataFrame:
+    """`refresh_dashboard`, and with it the table of data quality before and after the run's cleaning."""
+    listed, name = refresh_dashboard(run, folder), "run_quality_comparison"
+    measured = run.customers.sparkSession.read.parquet(f"{folder}/published_quality")
+    comparison = runs.quality_since_training(runs.parse_runs(run.documents), measured)
+    return listed.union(_listed(name, write_parquet(comparison, f"{folder}/{name}")))
+
+
+def deliver_run(run: PublishedRun, folder: str) -> DataFrame:
+    """Write all that is made from a run: `report_on_run`, the campaign lists and the export; and list it."""
+    listed = report_on_run(run, folder)
+    campaigns, records = concurrently(
+        run.customers.sparkSession,
+        lambda: write_campaign_lists(run.customers, folder),
+        lambda: export_run(run, f"{folder}/export"),
+    )
+    return listed.union(_listed("campaign_lists", campaigns)).union(_listed("export_run_records", records))
+
+
+def train_then_report(
+    spark: SparkSession,
+    locations: Locations,
+    run: RunFolder,
+    folder: str,
+    settings: TrainingSettings = TrainingSettings(),
+) -> PublishedRun:
+    """Train and publish, then `report_on_run` from the published files. If training fails, no report is touched."""
+    train(spark, locations, run, settings)
+    published = open_run(spark, run)
+    report_on_run(published, folder)
+    return published
+
+
+def _listed(name: str, written: DataFrame) -> DataFrame:
+    return written.selectExpr(f"{string(name)} AS report_name", "count(1) AS n_rows")
+
+
+def export_run(run: PublishedRun, folder: str) -> DataFrame:
+    """`export_records` for a run as it was read."""
+    metrics_text = runs.latest_metrics_text(runs.parse_runs(run.documents))
+    return export_records(Results(run.customers, run.centroids, metrics_text), folder)
+
+
+def export_records(results: Results, folder: str) -> DataFrame:
+    """Export a run as JSON records, and return its customers and centroids as read back, marked by `kind`."""
+    features = feature_columns(results.centroids)
+    write_export(results, folder)
+    layout = Layout(features, has_components=False)
+    customers, centroids, _ = read_export(results.customers.sparkSession, folder, layout)
+    records = customers.selectExpr("'customer' AS kind", "*").unionByName(
+        centroids.selectExpr("'centroid' AS kind", "*"), allowMissingColumns=True
+    )
+    return select_named(records, "kind", KEY, SEGMENT, *features)
+
+
 def resegment_and_report(sources: Sources, model: SegmentModel, folder: str) -> DataFrame:
     """Clean today's sources and segment them with a stored model, without retraining.
 

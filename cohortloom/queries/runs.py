@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import runs
-from cohortloom.plans.reporting import archive_runs
-from cohortloom.schema import KEY, SEGMENT, feature_columns
-from cohortloom.sources.published import Layout, Results, read_export, write_export
+from cohortloom.plans.reporting import archive_runs, export_records
+from cohortloom.queries import segments
+from cohortloom.schema import feature_columns
+from cohortloom.sources.published import Results
 from cohortloom.sources.tables import Tables
 from cohortloom.workspace import output_folder
 
@@ -39,13 +40,13 @@ def run_history(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return runs.run_history(archive_runs(Tables(spark, data_dir).run_documents(), output_folder(spark, out)))
 
 
+def run_quality_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality figures stored at the last training, against those of the published customers now."""
+    return runs.quality_since_training(_parsed(spark, data_dir), segments.published_quality(spark, data_dir))
+
+
 def export_run_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the published run as JSON records, and return customers and centroids as read back."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, out)}/export"
     model, metrics_text = tables.model(), runs.latest_metrics_text(_parsed(spark, data_dir))
-    write_export(Results(tables.labelled(), model.centroids(spark), metrics_text), folder)
-    customers, centroids, _ = read_export(spark, folder, Layout(model.features, has_components=False))
-    records = customers.selectExpr("'customer' AS kind", "*").unionByName(
-        centroids.selectExpr("'centroid' AS kind", "*"), allowMissingColumns=True
-    )
-    return records.select("kind", KEY, SEGMENT, *model.features)
+    return export_records(Results(tables.labelled(), model.centroids(spark), metrics_text), folder)

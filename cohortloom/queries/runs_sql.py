@@ -1,6 +1,6 @@
 """The results of `cohortloom.queries.runs`, stated in DuckDB SQL."""
 
-from cohortloom.queries.common_sql import CENTROIDS, FEATURE_LIST, PUBLISHED, each, is_json_object
+from cohortloom.queries.common_sql import CENTROIDS, FEATURE_LIST, PUBLISHED, each, is_json_object, quality_of
 
 RUNS = f"""
 runs AS MATERIALIZED (
@@ -101,6 +101,20 @@ SELECT run_id, (doc ->> 'trained_at')::TIMESTAMPTZ AT TIME ZONE 'UTC' AS trained
 FROM runs WHERE readable
 """
 
+QUALITY_SINCE_TRAINING = f"""
+WITH {RUNS}, {PUBLISHED},
+latest AS (FROM runs WHERE readable ORDER BY run_id DESC LIMIT 1)
+SELECT unnest(['rows', 'null_cells', 'duplicate_rows', 'outliers']) AS metric, run_id,
+    unnest([
+        (doc ->> '$.preprocessing_summary.rows_before_dedup')::BIGINT,
+        {_total("nulls_before")},
+        (doc ->> '$.preprocessing_summary.duplicate_rows_count')::BIGINT,
+        {_total("outlier_counts")}
+    ]) AS before_value,
+    unnest([n_rows, null_cells, duplicate_rows, outlier_cells]) AS after_value
+FROM {quality_of("published")} LEFT JOIN latest ON true
+"""
+
 EXPORTED_RECORDS = f"""
 WITH {PUBLISHED}, {CENTROIDS}
 SELECT 'customer' AS kind, id_cliente, segment, {each("@")} FROM published

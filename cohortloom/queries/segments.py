@@ -125,7 +125,4 @@ def campaign_lists(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rebuild every table behind the dashboard, and list the tables with their row counts."""
-    tables = Tables(spark, data_dir)
-    return reporting.refresh_dashboard(
-        tables.labelled(), tables.model(), tables.run_documents(), output_folder(spark, out)
-    )
+    return reporting.refresh_dashboard(Tables(spark, data_dir).published_run(), output_folder(spark, out))

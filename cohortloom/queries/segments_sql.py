@@ -170,7 +170,7 @@ WITH {_PROFILE}
 SELECT DISTINCT id_cliente, segment, persona, next_action FROM published JOIN personas USING (segment)
 """
 
-_DASHBOARD_TABLES = {
+DASHBOARD_TABLES = {
     "model_info": runs_sql.MODEL_INFO,
     "stored_k_curves": runs_sql.K_CURVES,
     "published_quality": PUBLISHED_QUALITY,
@@ -187,5 +187,5 @@ _DASHBOARD_TABLES = {
 
 DASHBOARD_MANIFEST = " UNION ALL ".join(
     f"SELECT '{name}' AS report_name, count(*) AS n_rows FROM ({table})"
-    for name, table in _DASHBOARD_TABLES.items()
+    for name, table in DASHBOARD_TABLES.items()
 )

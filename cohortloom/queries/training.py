@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.sql import array, quote
 from cohortloom.operators.runs import parse_runs
-from cohortloom.plans import scoring
+from cohortloom.plans import reporting, scoring
 from cohortloom.plans.ingest import Locations
 from cohortloom.plans.training import train
-from cohortloom.schema import SEGMENT
+from cohortloom.schema import SEGMENT, feature_columns
 from cohortloom.sources.published import RunFolder, as_run_documents, read_metrics
 from cohortloom.sources.tables import PROFILE_DUMP, PROFILES, USAGE, Tables
 from cohortloom.workspace import output_folder
@@ -51,3 +52,27 @@ def train_then_score(spark: SparkSession, data_dir: str, out: str | None = None)
         described = described.join(rows.groupBy(SEGMENT).agg(F.count("*").alias(name)), SEGMENT, "left")
     counts = ["n_customers", "n_requests"]
     return described.fillna(0, counts).select(SEGMENT, *counts, *model.features)
+
+
+def dashboard_from_training(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train, rebuild the dashboard from the published files, and return its segments with its headline figures."""
+    root = output_folder(spark, out)
+    locations = _locations(Tables(spark, data_dir))
+    run = reporting.train_then_report(spark, locations, RunFolder(f"{root}/run"), f"{root}/dashboard")
+
+    def report(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/dashboard/{name}")
+
+    def quality(side: str) -> str:
+        metrics = ("rows", "null_cells", "duplicate_rows", "outliers")
+        return array(f"max({side}) FILTER (WHERE metric = '{metric}')" for metric in metrics)
+
+    headlines = {
+        "k_curves": report("stored_k_curves").selectExpr("sort_array(collect_list((k, inertia, silhouette)))"),
+        **{name: report("model_info").select(name) for name in ("k_optimo", "silhouette_score", "variance_pct")},
+        "quality_before": report("run_quality_comparison").selectExpr(quality("before_value")),
+        "quality_after": report("run_quality_comparison").selectExpr(quality("after_value")),
+    }
+    centres = run.centroids.selectExpr(SEGMENT, f"{array(map(quote, feature_columns(run.centroids)))} AS centre")
+    described = centres.join(report("segment_report"), SEGMENT)
+    return described.select("*", *(figure.scalar().alias(name) for name, figure in headlines.items()))

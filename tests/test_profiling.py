@@ -8,11 +8,14 @@ from cohortloom.errors import InvalidSourceError, NotEnoughDataError
 from cohortloom.frames import small_table
 from cohortloom.operators import profiling
 from cohortloom.operators.maps import default_axes
+from cohortloom.plans import reporting
 from cohortloom.plans.reporting import refresh_dashboard, write_campaign_lists
-from cohortloom.queries import segments, segments_sql
+from cohortloom.queries import scoring, segments, segments_sql
 from cohortloom.schema import HOURS, SPEND
+from cohortloom.sources.published import RunFolder, open_run
 from cohortloom.sources.tables import Tables
 from tests.comparing import assert_matches_sql
+from tests.toy_model import MODEL, requests
 
 
 def mirrored(spark, spend_delta: float, usage_delta: float):
@@ -76,11 +79,13 @@ def test_campaign_lists_of_actions_that_no_longer_occur_disappear(spark, out):
 def test_a_second_refresh_replaces_the_first_and_survives_without_rules(spark, awkward_dir, out, caplog):
     manifest = dict(segments.dashboard_refresh(spark, awkward_dir, out).collect())
     assert_matches_sql(spark.read.parquet(f"{out}/segment_report"), segments_sql.SEGMENT_REPORT, awkward_dir)
+    assert_matches_sql(spark.read.parquet(f"{out}/segment_sizes"), segments_sql.SEGMENT_SIZES, awkward_dir)
+    assert_matches_sql(spark.read.parquet(f"{out}/feature_ranges"), segments_sql.FEATURE_RANGES, awkward_dir)
     assert not spark.read.parquet(f"{out}/segment_rules").isEmpty()
 
     tables = Tables(spark, awkward_dir)
     all_incomplete = tables.labelled().selectExpr("* EXCEPT (edad)", "double(NULL) AS edad")
-    again = dict(refresh_dashboard(all_incomplete, tables.model(), tables.run_documents(), out).collect())
+    again = dict(refresh_dashboard(tables.published_run()._replace(customers=all_incomplete), out).collect())
     assert again["segment_report"] == manifest["segment_report"]
     assert again["segment_map_components"] == len(tables.model().segments)
     assert spark.read.parquet(f"{out}/segment_rules").isEmpty()
@@ -88,10 +93,51 @@ def test_a_second_refresh_replaces_the_first_and_survives_without_rules(spark, a
 
 
 def test_the_dashboard_refuses_a_run_without_customers_or_features(spark, awkward_dir, out):
-    tables = Tables(spark, awkward_dir)
-    customers, model, documents = tables.labelled(), tables.model(), tables.run_documents()
+    run = Tables(spark, awkward_dir).published_run()
     with pytest.raises(NotEnoughDataError):
-        refresh_dashboard(customers.where("segment < 0"), model, documents, out)
+        refresh_dashboard(run._replace(customers=run.customers.where("segment < 0")), out)
     with pytest.raises(InvalidSourceError):
-        refresh_dashboard(customers.select("id_cliente", "segment"), model, documents, out)
+        refresh_dashboard(run._replace(customers=run.customers.select("id_cliente", "segment")), out)
+    with pytest.raises(NotEnoughDataError):
+        open_run(spark, RunFolder(out))
     assert not Path(out).exists()
+
+
+def test_a_customers_file_alone_is_enough_for_the_reports(spark, tmp_path, out, monkeypatch):
+    run = RunFolder(str(tmp_path))
+    header = f"Unnamed: 0,segment,{SPEND},id_cliente,pc1,pc2"
+    Path(run.customers).write_text(f"{header}\n0,0,10,1,0.5,1\n1,0,30,2,,1\n2,1,80,3,2,3\n")
+    # A cut-off document and a failing tree, both made up for the test.
+    Path(run.metrics).write_text('{"k_optimo"')
+    monkeypatch.setattr(reporting, "fit_tree", lambda *_: next(iter(())))
+    listed = dict(reporting.deliver_run(open_run(spark, run), out).collect())
+    assert (len(listed), listed["model_info"], listed["campaign_lists"], listed["export_run_records"]) == (15, 0, 3, 3)
+
+    def written(name: str) -> list[tuple]:
+        return sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()))
+
+    assert written("feature_ranges") == [(SPEND, 10, 80, 40)]
+    assert written("segment_sizes") == [(0, 2, 66.7), (1, 1, 33.3)]
+    assert written("segment_map_components") == [("customer", 1, 0, 0.5, 1), ("customer", 3, 1, 2, 3)]
+    assert written("run_quality_comparison")[-1] == ("rows", None, None, 3)
+    assert written("segment_rules") == []
+
+
+def test_a_row_with_any_kind_of_gap_is_incomplete(spark, tmp_path):
+    rows = [(1, 0.0, 1.0, 0)] * 2 + [(2, None, 1.0, 0), (3, 1.0, float("nan"), 1), (4, float("-inf"), 1.0, 1)]
+    table = small_table(spark, rows, f"id_cliente bigint, {SPEND} double, {HOURS} double, segment bigint")
+    table.write.parquet(f"{tmp_path}/labelled_customers.parquet")
+    assert list(map(tuple, segments.drop_incomplete(spark, str(tmp_path)).collect())) == rows[:2]
+
+
+def test_advice_follows_the_persona_of_a_segment_and_not_its_number(spark, tmp_path):
+    tables = {
+        "labelled_customers": mirrored(spark, 20, 20),
+        "model_scaler": MODEL.feature_table(spark),
+        "model_centres": MODEL.centre_table(spark),
+        "score_requests": requests(spark, (1, 1, 7, 10), (2, 1, 8, 90), (3, 1, 9)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    advice = sorted(map(tuple, scoring.recommend_by_persona(spark, str(tmp_path)).collect()))
+    assert advice == [(1, 7, 0, "premium_retention"), (2, 8, 1, "reactivation")]

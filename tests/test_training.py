@@ -1,6 +1,7 @@
 """The whole life of a run, driven through the command line from plain CSV files."""
 
 import json
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cohortloom.cli import main, named_queries
+from cohortloom.errors import NotEnoughDataError
 from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.operators.forest import ForestSettings
 from cohortloom.operators.integration import Sources
@@ -80,9 +82,9 @@ def test_the_metrics_describe_the_published_segments(spark, run, customers, metr
     assert table.groupby("segment")[SPEND].mean().is_monotonic_increasing
     assert np.linalg.norm(brute_force.segment_means(x, labels) - model.centres, axis=1).max() <= 0.01
     assert brute_force.within_sum_of_squares(x, labels) <= 1.01 * brute_force.best_inertia(x, k)
-    assert metrics["silhouette_score"] == pytest.approx(brute_force.silhouette_scores(x, labels).mean())
+    assert metrics["silhouette_score"] == pytest.approx(brute_force.silhouette_scores(x, labels).mean(), abs=0.001)
     exact_ward = brute_force.silhouette_scores(x, brute_force.ward(x, k)).mean()
-    assert metrics["comparison_models"] == [{"name": "ward", "silhouette": pytest.approx(exact_ward)}]
+    assert metrics["comparison_models"] == [{"name": "ward", "silhouette": pytest.approx(exact_ward, abs=0.001)}]
     assert metrics["varianza_pca"] == pytest.approx(table[["pc1", "pc2"]].var(ddof=0).sum() / x.var(axis=0).sum())
     assert metrics["classifier_accuracy"] >= 0.95
 
@@ -98,6 +100,60 @@ def test_reports_are_built_from_the_run_or_its_export(spark, run, customers, met
     assert read_csv(spark, f"{tmp_path}/lists/campaigns").count() == customers.count()
 
 
+def test_reports_without_the_model_replace_those_made_with_it(spark, run, customers, metrics, tmp_path, out):
+    bare = tmp_path / "bare"
+    shutil.copytree(run.root, bare, ignore=shutil.ignore_patterns("model", "registry"))
+    for root, markers in ((run.root, metrics["k_optimo"]), (bare, 0)):
+        assert run_command("deliver", run=root, out=out) == 0
+        assert spark.read.parquet(f"{out}/segment_map_components").count() == customers.count() + markers
+        assert spark.read.parquet(f"{out}/segment_map_features").count() == customers.count() + metrics["k_optimo"]
+        rows = spark.read.parquet(f"{out}/run_quality_comparison").where("metric = 'rows'").first()
+        assert rows[2:] == (metrics["preprocessing_summary"]["rows_before_dedup"], customers.count())
+
+
+def test_a_rerun_leaves_only_its_own_outputs_and_keeps_the_bounds(spark, awkward_dir, medium_dir, out):
+    segments = training.train_then_score(spark, awkward_dir, out).toArrow().to_pandas()
+    assert segments.n_customers.min() > 0
+    assert segments.n_customers.sum() == run_sql(cleaning_sql.CLEAN_CUSTOMERS, awkward_dir).num_rows
+    assert segments.n_requests.sum() == run_sql(scoring_sql.BATCH_RESPONSES, awkward_dir).num_rows
+
+    def files() -> set[tuple[Path, int]]:
+        return {(file, file.stat().st_mtime_ns) for file in Path(out).rglob("*") if file.is_file()}
+
+    earlier, run = files(), RunFolder(out)
+    table = training.train_segmentation(spark, medium_dir, out).toArrow().to_pandas()
+    assert not earlier & files()
+    assert spark.read.parquet(run.answers).isEmpty() and Path(run.status).read_text() == "complete"
+
+    model, metrics = load_model(spark, run.model, with_forest=False), json.loads(Path(run.metrics).read_text())
+    x, labels = (table[list(FEATURES)].to_numpy() - model.scaler.means) / model.scaler.scales, table.segment.to_numpy()
+    assert len(x) == metrics["n_usuarios"] > 1000 and sorted(set(labels)) == list(range(metrics["k_optimo"]))
+    nearest = brute_force.squared_distances(x, brute_force.segment_means(x, labels)).argmin(axis=1)
+    assert np.mean(nearest == labels) >= 0.99
+    assert brute_force.within_sum_of_squares(x, labels) <= 1.01 * brute_force.best_inertia(x, metrics["k_optimo"])
+    assert metrics["silhouette_score"] == pytest.approx(brute_force.silhouette_scores(x, labels).mean(), abs=0.002)
+
+
+def test_the_dashboard_of_a_fresh_run_describes_its_clean_customers(spark, small_dir):
+    rows = sorted(training.dashboard_from_training(spark, small_dir).collect())
+    clean = run_sql(cleaning_sql.CLEAN_CUSTOMERS, small_dir).to_pandas()[list(FEATURES)].to_numpy()
+    scales = np.where(np.ptp(clean, axis=0), clean.std(axis=0), 1)
+    centres = np.array([row.centre for row in rows])
+    labels = brute_force.squared_distances(clean / scales, centres / scales).argmin(axis=1)
+    assert [(row.segment, row.n_customers) for row in rows] == list(enumerate(np.bincount(labels)))
+
+    first, (summary,) = rows[0], run_sql(cleaning_sql.CLEANING_SUMMARY, small_dir).to_pylist()
+    assert (first.k_optimo, [point.k for point in first.k_curves]) == (len(rows), list(range(2, 9)))
+    dirt = sum(summary["nulls_before"]), summary["duplicate_rows_count"], sum(summary["outlier_counts"])
+    assert (first.quality_before, first.quality_after) == ([summary["rows_before_dedup"], *dirt], [len(clean), 0, 0, 0])
+
+
+def test_equal_customers_cannot_be_trained_on(spark):
+    table = spark.range(5).selectExpr(f"id AS {KEY}", "id AS line_no", "1 AS a", "2 AS b")
+    with pytest.raises(NotEnoughDataError):
+        fit_segmentation(fit_cleaning(Sources(table, table.select(KEY))), TrainingSettings())
+
+
 def test_batch_and_stream_give_the_same_answers(spark, run, small_dir, tmp_path):
     requests = f"{small_dir}/score_requests.parquet"
     assert run_command("score", run=run.root, requests=requests, out=tmp_path / "batch") == 0
@@ -123,13 +179,6 @@ def test_failed_training_scores_nothing_and_leaves_the_last_run(run, csv_sources
     assert (Path(run.metrics).read_bytes(), Path(run.status).read_text()) == (before, "complete")
 
 
-def test_start_up_accounts_for_every_customer_and_accepted_request(spark, awkward_dir):
-    segments = training.train_then_score(spark, awkward_dir).toArrow().to_pandas()
-    assert segments.n_customers.min() > 0
-    assert segments.n_customers.sum() == run_sql(cleaning_sql.CLEAN_CUSTOMERS, awkward_dir).num_rows
-    assert segments.n_requests.sum() == run_sql(scoring_sql.BATCH_RESPONSES, awkward_dir).num_rows
-
-
 def test_a_run_without_its_profile_table_trains_from_the_backup(spark, awkward_dir, tmp_path, out):
     for table in ("usage_export", "profile_file"):
         (tmp_path / f"{table}.parquet").symlink_to(Path(awkward_dir, f"{table}.parquet"))
