@@ -26,10 +26,11 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the new Parquet table `folder`, in which the files of `shard=N`, taken by name, are in slot order.
+def in_reading_order(sharded: DataFrame) -> DataFrame:
+    """The rows by shard and slot. Each task gets a range of slots, so a shard of any size is shared among many."""
+    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
-    Each task writes a range of slots, so a shard of any size is written by many tasks.
-    """
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the new Parquet table `folder`, in which the files of `shard=N`, taken by name, are in slot order."""
+    in_reading_order(sharded).write.partitionBy("shard").parquet(folder)
