@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the one before it kept, and the data folder. Its
 result is written as Parquet and read again, so a lost executor never sends work back a stage.
+
+Every stage reads whole texts, takes a null text as an empty one, treats rows with null or repeated
+ids as documents of their own, and gives an empty table for an empty one. Extra columns are carried
+along whatever their names, but for `shard` and `slot`, which the last stage replaces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +14,7 @@ from cohortloom.llm.decontamination import drop_contaminated
 from cohortloom.llm.near_duplicates import drop_near_duplicates
 from cohortloom.llm.quality import drop_low_quality
 from cohortloom.llm.recipe import SHARDS, read_table, training_mixture
-from cohortloom.llm.sharding import assign_shards
+from cohortloom.llm.sharding import assign_shards, in_reading_order
 from cohortloom.workspace import stage, temporary_tables
 
 
@@ -35,8 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each copy on its own, a `shard` and a `slot`."""
-    return assign_shards(docs, SHARDS)
+    """Give every row, each copy on its own, a `shard` and a `slot`, and put the rows in that order."""
+    return in_reading_order(assign_shards(docs, SHARDS))
 
 
 STAGES = [
@@ -49,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to the folder's `documents`. Extra columns are carried along; no rows give no rows."""
+    """All stages applied to the folder's `documents`."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_step) = STAGES
     with temporary_tables(spark, "corpus") as store:
