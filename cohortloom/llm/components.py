@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.documents import detached
+
 
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For the graph whose edges are the two columns of `links`: each `node` and the smallest it reaches, `root`.
@@ -30,7 +32,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", name)
+    return detached(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Expressions that give all operators the same idea of a text, a word and a document's identity."""
+"""What all operators share: their idea of a text, a word and a document's identity, and how they join."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +32,12 @@ def row_hash(frame: DataFrame) -> Column:
 def whole_row() -> Column:
     """All columns as the struct `row`, where their names cannot clash with working columns."""
     return F.struct("*").alias("row")
+
+
+def detached(aggregate: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate
+    is partitioned by its key already, and so would tie all rows of that key to one task.
+    """
+    return aggregate.hint("rebalance")

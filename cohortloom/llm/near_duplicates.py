@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortloom.frames import broadcast_if_few
 from cohortloom.llm.batches import map_texts
 from cohortloom.llm.components import connected_components
-from cohortloom.llm.documents import MAX_BROADCAST_ROWS, document_key, row_hash, text_of, whole_row
+from cohortloom.llm.documents import MAX_BROADCAST_ROWS, detached, document_key, row_hash, text_of, whole_row
 from cohortloom.llm.minhash import Similarity, band_buckets, folded, parity_bitmap, shingle_sets, signatures
 from cohortloom.workspace import stage, temporary_tables
 
@@ -74,7 +74,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         groups = _with_groups(nodes.drop("buckets"), _linked(texts, nodes, similarity, store))
         leaders = groups.groupBy("group").agg(F.min("first").key.alias("leader"))
-        led = sketches.join(groups.join(leaders, "group").select("digest", "leader"), "digest", "left")
+        led = sketches.join(groups.join(detached(leaders), "group").select("digest", "leader"), "digest", "left")
         leader = F.coalesce("leader", "key")
         result = led.select(
             "key",
@@ -104,7 +104,7 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: S
     bitmaps = sets.select("node", "size", "bitmap")
 
     alone = stars.withColumn("group", F.col("node"))
-    around_hubs = stars.groupBy("hub").agg(F.count("*").alias("members"), F.lit(1).alias("probes"))
+    around_hubs = detached(stars.groupBy("hub").agg(F.count("*").alias("members"), F.lit(1).alias("probes")))
     spokes = _screened(alone.join(around_hubs, "hub").withColumn("is_probe", F.expr("node = hub")), bitmaps, similarity)
     roots = connected_components(_confirmed(spokes, sets, similarity), store)
 
@@ -117,7 +117,8 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: S
         .withColumn("probes", F.expr("members - largest.count"))
         .where("probes > 0 AND members > 2")
     )
-    unsettled = grouped.where("node != hub").join(divided, "hub").withColumn("is_probe", F.expr("group != largest.group"))
+    is_outsider = F.col("group") != F.col("largest.group")
+    unsettled = grouped.where("node != hub").join(detached(divided), "hub").withColumn("is_probe", is_outsider)
     late_links = _confirmed(_screened(unsettled, bitmaps, similarity), sets, similarity)
     return connected_components(roots.union(late_links), store)
 
@@ -130,7 +131,7 @@ def _stars(nodes: DataFrame) -> DataFrame:
     """`hub` and `node` for every member, the hub included, of every bucket with more than one."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return members.join(hubs, "bucket").select("hub", "node").distinct()
+    return members.join(detached(hubs), "bucket").select("hub", "node").distinct()
 
 
 def _shingled(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
