@@ -10,7 +10,9 @@
 
 Candidates are screened by parity bitmaps inside tiles of bounded size, and only those that may be
 links between different groups become rows. Step 3 is free for a star that is one group already.
-For one that is not, it takes a few machine words of work per outsider and member.
+For one that is not, it takes a few machine words of work per outsider and member. The usual cause
+of many outsiders is a shared template, so in such a star those with too much text of their own to be
+linked with any other are first set aside, by a count of shingles.
 """
 
 from collections.abc import Callable
@@ -52,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = _grouped(docs, similarity).groupBy("key").agg(F.every("leads").alias("leads"), F.count("*").alias("n"))
     surplus = stage(verdicts.where("NOT leads OR n > 1"), "surplus-copies")
     keyed = docs.select(whole_row(), document_key().alias("key"), row_hash(docs).alias("content"))
-    survivors = keyed.join(broadcast_if_few(surplus.select("key"), MAX_BROADCAST_ROWS), "key", "left_anti").select("row")
+    removed = broadcast_if_few(surplus.select("key"), MAX_BROADCAST_ROWS)
+    survivors = keyed.join(removed, "key", "left_anti").select("row")
     repeated_leaders = surplus.where("leads").select("key")
     if not repeated_leaders.isEmpty():
         repeats = keyed.join(broadcast_if_few(repeated_leaders, MAX_BROADCAST_ROWS), "key", "left_semi")
@@ -91,8 +94,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(batch: pa.Array) -> tuple:
         sets = shingle_sets(batch, similarity.shingle_words)
-        buckets = band_buckets(signatures(sets), band_bins)
-        return [len(shingles) for shingles in sets], [xxhash.xxh3_128_digest(shingles) for shingles in sets], list(buckets)
+        buckets = list(band_buckets(signatures(sets), band_bins))
+        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), buckets
 
     return map_texts(texts, sketch, "n_shingles long, digest binary, buckets array<long>")
 
@@ -100,7 +103,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The connected components of the confirmed links, as node and root."""
     stars = store(_stars(nodes))
-    sets = store(_shingled(texts, store(nodes.join(stars, "node", "left_semi").select("first.key", "node")), similarity))
+    in_stars = store(nodes.join(stars, "node", "left_semi").select("first.key", "node"))
+    sets = store(_shingled(texts, in_stars, similarity))
     bitmaps = sets.select("node", "size", "bitmap")
 
     alone = stars.withColumn("group", F.col("node"))
@@ -108,19 +112,39 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: S
     spokes = _screened(alone.join(around_hubs, "hub").withColumn("is_probe", F.expr("node = hub")), bitmaps, similarity)
     roots = connected_components(_confirmed(spokes, sets, similarity), store)
 
-    grouped = _with_groups(stars, roots)
+    unsettled = store(_in_divided_stars(_with_groups(stars.where("node != hub"), roots)))
+    crowded = unsettled.where(F.col("probes") > TILE_SIDE)
+    if not crowded.isEmpty():
+        thinned = crowded.join(_loners(sets.join(crowded, "node", "left_semi"), similarity), "node", "left_anti")
+        unsettled = unsettled.where(F.col("probes") <= TILE_SIDE).union(_in_divided_stars(store(thinned)))
+    late_links = store(_confirmed(_screened(unsettled, bitmaps, similarity), sets, similarity))
+    return roots if late_links.isEmpty() else connected_components(roots.union(late_links), store)
+
+
+def _in_divided_stars(grouped: DataFrame) -> DataFrame:
+    """The members of stars with several groups, ready for `_screened`: all but the largest group are probes."""
     divided = (
         grouped.groupBy("hub", "group")
         .count()
         .groupBy("hub")
         .agg(F.sum("count").alias("members"), F.max(F.struct("count", "group")).alias("largest"))
-        .withColumn("probes", F.expr("members - largest.count"))
-        .where("probes > 0 AND members > 2")
+        .where("members > largest.count")
     )
-    is_outsider = F.col("group") != F.col("largest.group")
-    unsettled = grouped.where("node != hub").join(detached(divided), "hub").withColumn("is_probe", is_outsider)
-    late_links = _confirmed(_screened(unsettled, bitmaps, similarity), sets, similarity)
-    return connected_components(roots.union(late_links), store)
+    return grouped.select("hub", "node", "group").join(detached(divided), "hub").selectExpr(
+        "hub", "node", "group", "members", "members - largest.count AS probes", "group != largest.group AS is_probe"
+    )
+
+
+def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with so many shingles that no other of `sets` has, that they are linked with none of those."""
+    shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    unshared = (
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+    )
+    numerator, denominator = similarity.ratio
+    return unshared.groupBy("node", "size").count().where(f"{denominator} * (size - count) < {numerator} * size")
 
 
 def _with_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
