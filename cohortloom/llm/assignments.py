@@ -4,7 +4,7 @@ A corpus does not say what language a text is in, and prose has unbalanced quote
 afresh at each thing that looks like the left side of an assignment:
 
     name = v    name := v    name: v    "name": v    name => v    name: str = v    env["name"] = v
-    <name>v</name>    define("name", v)    name: NAME, value: v
+    <name>v</name>    define("name", v)    name: NAME, value: v    scheme://user:v@host
 
 The right side is a sum of quoted literals and bare words. A bare word is a reference if that name
 was assigned before, and so is `$name`, `${name}` or `{name}` inside a literal.
@@ -23,12 +23,14 @@ TARGET = re.compile(
     re.VERBOSE,
 )
 TERM = re.compile(
-    r"""[rbfuRBFU@]{0,2}(?P<quote>\"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+    r"""[rbfuRBFU@]{0,2} (?P<quote>(?P<triple>\"{3}|'{3})|["'`])
+      (?P<quoted>(?: \\. | (?!(?P=quote))(?(triple)[^\\]|[^\\\n]) )*+) (?P=quote)
     | (?P<bare>\$\{\w++\}|[^\s"'`,;&<>()\[\]{}:=]++(?:={1,2}+(?![\w"']))?+)(?![(\[:=])""",
     re.VERBOSE,
 )
 PLUS = re.compile(r"[ \t]*+[+.]\s*+")
 INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
+URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 OPERATOR = re.compile(r"[=:>)]")
 
 # Keys whose value is the name of a setting that a following `value` key sets.
@@ -44,7 +46,7 @@ class Value:
 
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
-    """Each assigned name and its value, in text order. A later assignment hides an earlier one."""
+    """Each assigned name and its value. A later assignment hides an earlier one."""
     if not OPERATOR.search(text):
         return
     constants: dict[str, Value] = {}
@@ -59,6 +61,8 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
             value.references.append(constants[name])
         constants[name] = value
         yield name, value
+    for address in URL_PASSWORD.finditer(text):
+        yield "password", _literal(address[1], address.span(1), constants)
 
 
 def _right_side(text: str, position: int, constants: dict[str, Value]) -> tuple[Value, int]:
@@ -71,12 +75,18 @@ def _right_side(text: str, position: int, constants: dict[str, Value]) -> tuple[
         elif kind == "bare" and next_term > position and not term[kind].startswith("$"):
             break
         else:
-            names = [braced or plain for braced, plain in INTERPOLATION.findall(term[kind])]
-            value.references += [constants[name] for name in names if name in constants]
-            if INTERPOLATION.sub("", term[kind]):
-                value.literals.append(term.span(kind))
+            part = _literal(term[kind], term.span(kind), constants)
+            value.literals += part.literals
+            value.references += part.references
         position = term.end()
         if not (plus := PLUS.match(text, position)):
             break
         next_term = plus.end()
     return value, position
+
+
+def _literal(content: str, span: tuple[int, int], constants: dict[str, Value]) -> Value:
+    """One literal, which is no more than its references if it holds nothing else."""
+    names = [braced or plain for braced, plain in INTERPOLATION.findall(content)]
+    references = [constants[name] for name in names if name in constants]
+    return Value([span] if INTERPOLATION.sub("", content) else [], references)
