@@ -4,7 +4,7 @@ Among all document rates between 0 and a cap that give each source its target nu
 closest in relative entropy to one copy each are `min(cap, exp(tilt * size))`, with one tilt per
 source. So a source that must grow repeats its long documents first, and one that must shrink drops
 them first, which changes the fewest documents. The tilts minimize a convex dual whose gradient and
-(diagonal) Hessian are sums over the corpus: Spark computes those, and the driver takes Newton steps.
+(diagonal) Hessian are sums over the corpus: each Newton step is one Spark aggregation.
 
 Rates become whole copies by Pareto sampling (Rosén, 1997). Each document gets the whole part of its
 rate, and extra copies go out in a seeded order of priority until the source has its words.
@@ -60,7 +60,7 @@ def mix_sources(
     A null source is a source of its own. A null or wordless text has size 0 and no copies. Rows
     with null or repeated ids are drawn independently. The result depends on the rows and `seed`,
     not on their storage. More than `MAX_SOURCES` sources is an error, since a few figures per
-    source go through the driver. With unique ids the texts are read twice and never shuffled.
+    source are collected. With unique ids the texts are read twice and never shuffled.
     """
     if epochs < 0 or max_copies < 1:
         raise ValueError("epochs must not be negative, and max_copies must be at least 1")

@@ -34,7 +34,7 @@ def number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
 def with_partition_starts(stored: DataFrame, size: Column) -> tuple[DataFrame, int]:
     """Append `part_start`, the total `size` of all rows with a lower `part`; also give the grand total.
 
-    One figure per partition goes through the driver.
+    Only one figure per partition is collected.
     """
     totals = dict(sorted(collect_small(stored.groupBy("part").agg(F.sum(size)), MAX_PARTITIONS, "partitions")))
     *starts, total = accumulate(totals.values(), initial=0)
