@@ -33,7 +33,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     session = spark.newSession()
     initial = session.conf.getAll
     for name, value in (spark.conf.getAll | dict(settings)).items():
-        if initial.get(name) != value:
+        is_per_session = name.startswith(("spark.sql.", "spark.cohortloom.")) or not name.startswith("spark.")
+        if is_per_session and initial.get(name) != value:
             session.conf.set(name, value)
     return session
 

@@ -29,7 +29,7 @@ class KeyedTable:
     therefore stores only its own rows, as changes on top of the latest snapshot, and a new snapshot
     is written once the changes outweigh the old one. Snapshots take turns in `SLOTS` folders, each
     with its changes, which bounds both the history and the search for the latest. What `read`
-    returned stays readable until its slot comes round again.
+    returned stays readable until its slot is used again.
     """
 
     spark: SparkSession

@@ -29,11 +29,12 @@ def segments_from_usage(
 ) -> StreamJob[DataFrame]:
     """Each customer's segment by their lowest usage line and their profile, whenever it arrives.
 
-    The profiles are laid out by key in `folder/profiles` when the job is made, and a batch reads
-    only the buckets of its own customers. It is reduced to one line per customer before the join,
-    so a hot key does not reach that.
+    The profiles are laid out by key in `folder/profile_buckets` when the job is made, and a batch
+    reads only the buckets of its own customers. It is reduced to one line per customer before the
+    join, so a hot key does not reach that.
     """
-    known = write_buckets(one_per_key(with_read_order(profiles), [KEY], [LINE]).drop(LINE), KEY, f"{folder}/profiles")
+    unique = one_per_key(with_read_order(profiles), [KEY], [LINE]).drop(LINE)
+    known = write_buckets(unique, KEY, f"{folder}/profile_buckets")
     schema = struct_type(id_cliente=LongType(), line_no=LongType(), segment=LongType())
     table = KeyedTable(usage.sparkSession, f"{folder}/table", schema, [KEY], [LINE], keep_last=False)
 

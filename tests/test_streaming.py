@@ -115,8 +115,9 @@ def test_a_small_batch_reads_only_its_own_profile_buckets(spark, inbox, out):
     usage = small_table(spark, [(1, 77, "90")], f"line_no bigint, id_cliente bigint, {SPEND} string")
     usage.write.mode("append").parquet(inbox)
     job = segments_from_usage(file_stream(spark, inbox, usage.schema), spark.range(500).toDF("id_cliente"), MODEL, out)
-    needed = spark.read.parquet(f"{out}/profiles").where("id_cliente = 77").first()[BUCKET]
-    others = [file for file in Path(out).glob("profiles/*/*.parquet") if file.parent.name != f"{BUCKET}={needed}"]
+    needed = spark.read.parquet(f"{out}/profile_buckets").where("id_cliente = 77").first()[BUCKET]
+    files = Path(out).glob("profile_buckets/*/*.parquet")
+    others = [file for file in files if file.parent.name != f"{BUCKET}={needed}"]
     # Damage made up for the test: reading any of these files would now fail.
     for file in others:
         file.write_bytes(bytes(file.stat().st_size))
