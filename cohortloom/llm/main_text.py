@@ -29,10 +29,12 @@ FURNITURE_ROLES = frozenset(
 # Words in a class or id that mark menus, headers, footers, sidebars, notices, adverts and comments.
 FURNITURE_WORDS = frozenset(
     """
-    breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar header masthead topbar footer copyright
-    aside sidebar widget related recommended share sharing social alert consent cookie cookies gdpr modal newsletter
-    notice popup signup subscribe ad ads adsbygoogle advert advertisement advertising adverts banner promo sponsor
-    sponsored comment comments discussion replies reply respond
+    breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar
+    header masthead topbar copyright foot footer
+    aside recommended related share sharing sidebar social widget widgets
+    alert consent cookie cookies gdpr modal newsletter notice notices popup signup subscribe
+    ad ads advert advertisement advertising adverts banner promo promotion sponsor sponsored
+    comment commentlist comments discussion replies reply respond
     """.split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -145,7 +147,7 @@ def _furniture(elements: list[Element], fragments: list[Fragment]) -> list[bool]
     """Which elements are, or lie in, something other than the article.
 
     Names mislead in three cases. A form or a "sidebar-layout" that holds a landmark and most of the
-    page's text is a wrapper. The heading in an article's own header is its title. And inside
+    page's text is a wrapper. The `h1` in an article's own header is its title. And inside
     program code, a class such as "comment" is only highlighting.
     """
     is_hidden = _inherited(elements, _is_hidden)
@@ -160,7 +162,7 @@ def _furniture(elements: list[Element], fragments: list[Fragment]) -> list[bool]
     for place, element in enumerate(elements):
         parent = elements[element.parent]
         is_wrapper = landmarks[place] and paragraphs[place] and 2 * chars[place] > chars[0] and element.tag != "header"
-        is_title = element.tag in HEADINGS and is_in_article[place] and "header" in {parent.tag, *_name_words(parent)}
+        is_title = element.tag == "h1" and is_in_article[place] and "header" in {parent.tag, *_name_words(parent)}
         is_inside = is_furniture[parent.parent if is_title else element.parent]
         is_exempt = is_wrapper or is_in_code[place]
         is_furniture[place] = is_hidden[place] or is_inside or (not is_exempt and _looks_like_furniture(element))
