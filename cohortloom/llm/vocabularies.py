@@ -2,6 +2,8 @@
 
 import base64
 import os
+import re
+from array import array
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -20,6 +22,10 @@ LOOKAHEAD_CHARS = 16
 SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 END_OF_LONG_GAP = r"(?=\p{White_Space}\P{White_Space})(?<=\p{White_Space}{1000})"
 
+# A word with the white space before it. Python alone counts the four separator controls as white space.
+SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]*+")
+MAX_REMEMBERED_CHARS = 6_000_000
+
 
 @dataclass(frozen=True)
 class Encoded:
@@ -52,15 +58,45 @@ class JsonTokenizer:
         self.size = self._library.get_vocab_size()
         added = self._library.get_added_tokens_decoder().values()
         self.reach = LOOKAHEAD_CHARS + max((len(token.content) for token in added), default=0)
+        self._is_wordwise = self._splits_before_white_space()
+        self._remembered: dict[str, bytes] = {}
+        self._remembered_chars = 0
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        """Most words recur, so where the file's rules allow it the library sees each only once."""
+        if not self._is_wordwise:
+            return np.frombuffer(self._encoded([text])[0], np.uint32)
+        if self._remembered_chars > MAX_REMEMBERED_CHARS:
+            self._remembered, self._remembered_chars = {}, 0
+        words = SPACED_WORD.findall(text)
+        new = list(set(words).difference(self._remembered))
+        self._remembered.update(zip(new, self._encoded(new), strict=True))
+        self._remembered_chars += sum(map(len, new))
+        return np.frombuffer(b"".join(map(self._remembered.get, words)), np.uint32)
 
     def with_boundaries(self, text: str) -> Encoded:
         encoding = self._library.encode(text, add_special_tokens=False)
         offsets, firsts = encoding.offsets, np.flatnonzero(np.diff(encoding.word_ids)) + 1
         return Encoded(np.array(encoding.ids, np.uint32), {offsets[index][0]: index for index in firsts.tolist()})
 
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _splits_before_white_space(self) -> bool:
+        """True of the byte-level pattern, unless a normalizer or an added token reaches across."""
+        splitter = self._library.pre_tokenizer
+        return (
+            self._library.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(
+                token.rstrip or re.search(r"\s", token.content)
+                for token in self._library.get_added_tokens_decoder().values()
+            )
+        )
+
 
 class PieceTokenizer:
     """A `sentencepiece` model. There is a boundary between two characters that no piece holds side by side."""

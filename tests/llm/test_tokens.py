@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 import tokenizers
 
-from cohortloom.llm import queries
+from cohortloom.llm import queries, vocabularies
+from cohortloom.llm.__main__ import main
 from cohortloom.llm.token_counts import Chunking, count_tokens, spliced_ids
 from cohortloom.llm.token_shards import Packing, read_layout, read_sequences, write_token_shards
 from cohortloom.llm.vocabularies import read_tokenizer
@@ -39,6 +40,15 @@ def test_spliced_chunks_equal_the_text_in_one_piece(name):
         assert np.concatenate(list(spliced_ids(tokenizer, text, chunking))).tolist() == tokenizer.ids(text).tolist()
 
 
+def test_remembered_words_give_the_ids_of_the_library(library, monkeypatch):
+    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_CHARS", 2000)
+    tokenizer, chance = read_tokenizer("byte_bpe_50k.json").load(), random.Random(5)
+    gaps = [character for character in map(chr, range(0x3001)) if character.isspace()] + list("\u180e\u200b\ufeff")
+    for _ in range(3000):
+        text = "".join(chance.choices(PIECES + gaps + [" ", "\n"] * 10, k=12))
+        assert tokenizer.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_overlap_widens_only_as_far_as_it_must(monkeypatch):
     tokenizer, lengths = read_tokenizer("byte_bpe_50k.json").load(), []
     encode = tokenizer.with_boundaries
@@ -101,8 +111,9 @@ def test_a_huge_run_of_white_space_is_encoded_exactly(library):
     assert read_tokenizer("byte_bpe_50k.tiktoken").load().ids(text).tolist() == library.encode(text).ids
 
 
-def test_the_two_token_queries_agree(spark, small_dir):
+def test_the_two_token_queries_agree(spark, small_dir, tmp_path, out):
     counts = queries.token_counts(spark, small_dir).collect()
     assert all(row.over_limit == (row.n_tokens > 512) for row in counts)
-    written = queries.token_shards(spark, small_dir).groupBy().sum("n_tokens").first()[0]
-    assert written == sum(row.n_tokens + 1 for row in counts)
+    main(["token_shards", small_dir, "--out", out, "--save", f"{tmp_path}/index"])
+    written = spark.read.parquet(f"{tmp_path}/index").groupBy().sum("n_tokens").first()[0]
+    assert written == read_layout(out).n_tokens == sum(row.n_tokens + 1 for row in counts)
