@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.documents import detached
+from cohortloom.llm.documents import join_side
 
 
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -20,8 +20,10 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = store(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    # Neither step adds an edge.
+    max_edges = edges.count()
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)).distinct())
+        edges = store(_small_star(_large_star(edges, max_edges), max_edges).distinct())
     return edges
 
 
@@ -32,16 +34,16 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return detached(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest")))
+    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, max_edges: int) -> DataFrame:
     """Each node hands its larger neighbours to its smallest one."""
-    handed = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    handed = edges.join(join_side(_lowest_neighbours(edges, "root"), max_edges), "root", "left")
     return handed.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, max_edges: int) -> DataFrame:
     """Each node keeps only its smallest neighbour, and hands its other smaller ones to it."""
-    handed = edges.join(_lowest_neighbours(edges, "node"), "node")
+    handed = edges.join(join_side(_lowest_neighbours(edges, "node"), max_edges), "node")
     return handed.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")

@@ -34,10 +34,10 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def detached(aggregate: DataFrame) -> DataFrame:
-    """An aggregate, ready to be joined back to rows among which one key may be hot.
+def join_side(aggregate: DataFrame, max_rows: int) -> DataFrame:
+    """A narrow aggregate of at most `max_rows`, ready to be joined back to rows among which one key may be hot.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate
-    is partitioned by its key already, and so would tie all rows of that key to one task.
+    A small one is broadcast. Otherwise adaptive execution splits the hot key, but only if both sides
+    come straight from a shuffle, so the aggregate gives up the partitioning that it has already.
     """
-    return aggregate.hint("rebalance")
+    return F.broadcast(aggregate) if max_rows <= MAX_BROADCAST_ROWS else aggregate.hint("rebalance")

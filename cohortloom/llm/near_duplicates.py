@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from cohortloom.frames import broadcast_if_few
 from cohortloom.llm.batches import map_texts
 from cohortloom.llm.components import connected_components
-from cohortloom.llm.documents import MAX_BROADCAST_ROWS, detached, document_key, row_hash, text_of, whole_row
-from cohortloom.llm.minhash import Similarity, band_buckets, folded, parity_bitmap, shingle_sets, signatures
+from cohortloom.llm.documents import MAX_BROADCAST_ROWS, document_key, join_side, row_hash, text_of, whole_row
+from cohortloom.llm.minhash import BINS, Similarity, band_buckets, folded, parity_bitmap, shingle_sets, signatures
 from cohortloom.workspace import stage, temporary_tables
 
 TILE_SIDE = 1024
@@ -73,11 +73,22 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = store(
             sketches.where("n_shingles > 0")
             .groupBy("digest")
-            .agg(F.min("row_id").alias("node"), F.min(rank).alias("first"), F.first("buckets").alias("buckets"))
+            .agg(
+                F.min("row_id").alias("node"),
+                F.min(rank).alias("first"),
+                F.count("*").alias("copies"),
+                F.first("buckets").alias("buckets"),
+            )
         )
         groups = _with_groups(nodes.drop("buckets"), _linked(texts, nodes, similarity, store))
-        leaders = groups.groupBy("group").agg(F.min("first").key.alias("leader"))
-        led = sketches.join(groups.join(detached(leaders), "group").select("digest", "leader"), "digest", "left")
+        # A row that is alone in its group leads itself, and most rows are.
+        leaders = store(
+            groups.groupBy("group")
+            .agg(F.min("first").key.alias("leader"), F.sum("copies").alias("n_rows"))
+            .where("n_rows > 1")
+        )
+        followers = groups.join(broadcast_if_few(leaders, MAX_BROADCAST_ROWS), "group").select("digest", "leader")
+        led = sketches.join(broadcast_if_few(store(followers), MAX_BROADCAST_ROWS), "digest", "left")
         leader = F.coalesce("leader", "key")
         result = led.select(
             "key",
@@ -103,25 +114,26 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The connected components of the confirmed links, as node and root."""
     stars = store(_stars(nodes))
+    n_spokes = stars.count()
     in_stars = store(nodes.join(stars, "node", "left_semi").select("first.key", "node"))
     sets = store(_shingled(texts, in_stars, similarity))
     bitmaps = sets.select("node", "size", "bitmap")
 
-    alone = stars.withColumn("group", F.col("node"))
-    around_hubs = detached(stars.groupBy("hub").agg(F.count("*").alias("members"), F.lit(1).alias("probes")))
-    spokes = _screened(alone.join(around_hubs, "hub").withColumn("is_probe", F.expr("node = hub")), bitmaps, similarity)
+    star_sizes = stars.groupBy("hub").agg(F.count("*").alias("members"), F.lit(1).alias("probes"))
+    around_hubs = stars.join(join_side(star_sizes, n_spokes), "hub")
+    spokes = _screened(around_hubs.selectExpr("*", "node AS group", "node = hub AS is_probe"), bitmaps, similarity)
     roots = connected_components(_confirmed(spokes, sets, similarity), store)
 
-    unsettled = store(_in_divided_stars(_with_groups(stars.where("node != hub"), roots)))
+    unsettled = store(_in_divided_stars(_with_groups(stars.where("node != hub"), roots), n_spokes))
     crowded = unsettled.where(F.col("probes") > TILE_SIDE)
     if not crowded.isEmpty():
         thinned = crowded.join(_loners(sets.join(crowded, "node", "left_semi"), similarity), "node", "left_anti")
-        unsettled = unsettled.where(F.col("probes") <= TILE_SIDE).union(_in_divided_stars(store(thinned)))
+        unsettled = unsettled.where(F.col("probes") <= TILE_SIDE).union(_in_divided_stars(store(thinned), n_spokes))
     late_links = store(_confirmed(_screened(unsettled, bitmaps, similarity), sets, similarity))
     return roots if late_links.isEmpty() else connected_components(roots.union(late_links), store)
 
 
-def _in_divided_stars(grouped: DataFrame) -> DataFrame:
+def _in_divided_stars(grouped: DataFrame, max_rows: int) -> DataFrame:
     """The members of stars with several groups, ready for `_screened`: all but the largest group are probes."""
     divided = (
         grouped.groupBy("hub", "group")
@@ -130,7 +142,7 @@ def _in_divided_stars(grouped: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("members"), F.max(F.struct("count", "group")).alias("largest"))
         .where("members > largest.count")
     )
-    return grouped.select("hub", "node", "group").join(detached(divided), "hub").selectExpr(
+    return grouped.select("hub", "node", "group").join(join_side(divided, max_rows), "hub").selectExpr(
         "hub", "node", "group", "members", "members - largest.count AS probes", "group != largest.group AS is_probe"
     )
 
@@ -148,14 +160,15 @@ def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+    rooted = members.join(broadcast_if_few(roots, MAX_BROADCAST_ROWS), "node", "left")
+    return rooted.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
     """`hub` and `node` for every member, the hub included, of every bucket with more than one."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return members.join(detached(hubs), "bucket").select("hub", "node").distinct()
+    return members.join(join_side(hubs, nodes.count() * BINS // 2), "bucket").select("hub", "node").distinct()
 
 
 def _shingled(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
