@@ -11,7 +11,7 @@ from cohortloom.llm.words import combine, mix, split_words
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
-PARITY_BITS_PER_SHINGLE = 4
+PARITY_BITS_PER_SHINGLE = 8
 MAX_PARITY_BITS = 1 << 18
 
 

@@ -10,9 +10,10 @@
 
 Candidates are screened by parity bitmaps inside tiles of bounded size, and only those that may be
 links between different groups become rows. Step 3 is free for a star that is one group already.
-For one that is not, it takes a few machine words of work per outsider and member. The usual cause
-of many outsiders is a shared template, so in such a star those with too much text of their own to be
-linked with any other are first set aside, by a count of shingles.
+For one that is not, it takes a few machine words of work per outsider and member, so a star too
+crowded for one tile is thinned first, in linear time. Each outsider tries its closest member of one
+block, which settles the fringe of a cloud of near copies. And a count of shingles sets aside those
+with too much text of their own for any link, such as pages that share only a template.
 """
 
 from collections.abc import Callable
@@ -20,7 +21,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.frames import broadcast_if_few
@@ -119,18 +120,28 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: S
     sets = store(_shingled(texts, in_stars, similarity))
     bitmaps = sets.select("node", "size", "bitmap")
 
+    def links(members: DataFrame, closest_only: bool = False) -> DataFrame:
+        return _confirmed(_screened(members, bitmaps, similarity, closest_only), sets, similarity)
+
+    def merged(roots: DataFrame, more: DataFrame) -> DataFrame:
+        stored = store(more)
+        return roots if stored.isEmpty() else connected_components(roots.union(stored), store)
+
+    def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+        return store(_in_divided_stars(_with_groups(members.select("hub", "node"), roots), n_spokes))
+
     star_sizes = stars.groupBy("hub").agg(F.count("*").alias("members"), F.lit(1).alias("probes"))
-    around_hubs = stars.join(join_side(star_sizes, n_spokes), "hub")
-    spokes = _screened(around_hubs.selectExpr("*", "node AS group", "node = hub AS is_probe"), bitmaps, similarity)
-    roots = connected_components(_confirmed(spokes, sets, similarity), store)
+    spokes = stars.join(join_side(star_sizes, n_spokes), "hub")
+    roots = connected_components(links(spokes.selectExpr("*", "node AS group", "node = hub AS is_probe")), store)
 
-    unsettled = store(_in_divided_stars(_with_groups(stars.where("node != hub"), roots), n_spokes))
-    crowded = unsettled.where(F.col("probes") > TILE_SIDE)
+    rest = unsettled(stars.where("node != hub"), roots)
+    is_crowded = F.col("probes") > TILE_SIDE**2 / F.col("members")
+    crowded = rest.where(is_crowded)
     if not crowded.isEmpty():
+        roots = merged(roots, links(crowded, closest_only=True))
         thinned = crowded.join(_loners(sets.join(crowded, "node", "left_semi"), similarity), "node", "left_anti")
-        unsettled = unsettled.where(F.col("probes") <= TILE_SIDE).union(_in_divided_stars(store(thinned), n_spokes))
-    late_links = store(_confirmed(_screened(unsettled, bitmaps, similarity), sets, similarity))
-    return roots if late_links.isEmpty() else connected_components(roots.union(late_links), store)
+        rest = unsettled(rest.where(~is_crowded).unionByName(thinned), roots)
+    return merged(roots, links(rest))
 
 
 def _in_divided_stars(grouped: DataFrame, max_rows: int) -> DataFrame:
@@ -142,7 +153,7 @@ def _in_divided_stars(grouped: DataFrame, max_rows: int) -> DataFrame:
         .agg(F.sum("count").alias("members"), F.max(F.struct("count", "group")).alias("largest"))
         .where("members > largest.count")
     )
-    return grouped.select("hub", "node", "group").join(join_side(divided, max_rows), "hub").selectExpr(
+    return grouped.join(join_side(divided, max_rows), "hub").selectExpr(
         "hub", "node", "group", "members", "members - largest.count AS probes", "group != largest.group AS is_probe"
     )
 
@@ -182,28 +193,36 @@ def _shingled(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> Da
     return map_texts(chosen.dropDuplicates(["node"]), describe, "size long, bitmap binary, shingles array<long>")
 
 
-def _screened(members: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+def _screened(members: DataFrame, bitmaps: DataFrame, similarity: Similarity, closest_only: bool) -> DataFrame:
     """The pairs of a probe and a member of its star from another group that the bitmaps cannot rule out.
 
     `members` has hub, node, group, is_probe, and the star's numbers of `probes` and `members`. Both
-    are dealt into blocks of about `TILE_SIDE`, and a task takes one block of each at a time.
+    are dealt into blocks of about `TILE_SIDE`, and a task takes one block of each at a time. With
+    `closest_only`, a probe meets just the first block of members, and is paired with one of them.
     """
     rows, columns = (F.ceil(F.col(count) / TILE_SIDE) for count in ("probes", "members"))
     row, column = (F.pmod(F.xxhash64("node"), blocks) for blocks in (rows, columns))
 
-    def seats(tiles, as_probe: bool):
-        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(as_probe).alias("as_probe")))
+    def seats(first: Column, count: Column, step: Column, as_probe: bool) -> Column:
+        return F.transform(
+            F.array_repeat(first, count.cast("int")),
+            lambda tile, at: F.struct((tile + at * step).alias("tile"), F.lit(as_probe).alias("as_probe")),
+        )
 
-    down_column = seats(F.sequence(column, (rows - 1) * columns + column, columns), False)
-    along_row = seats(F.sequence(row * columns, (row + 1) * columns - 1), True)
-    own_seats = F.when(F.col("is_probe"), F.concat(down_column, along_row)).otherwise(down_column)
-    seated = members.join(bitmaps, "node").select("hub", "node", "group", "size", "bitmap", F.inline(own_seats))
+    columns_met = F.lit(1) if closest_only else columns
+    down_column = seats(column, F.when(column < columns_met, rows).otherwise(0), columns, False)
+    along_row = seats(row * columns, F.when(F.col("is_probe"), columns_met).otherwise(0), F.lit(1), True)
+    own_seats = F.inline(F.concat(down_column, along_row))
+    seated = members.join(bitmaps, "node").select("hub", "node", "group", "size", "bitmap", own_seats)
     ratio = similarity.ratio
-    pairs = seated.groupBy("hub", "tile").applyInArrow(lambda tile: _screen_tile(tile, *ratio), "low long, high long")
-    return pairs.distinct()
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, *ratio, closest_only)
+
+    return seated.groupBy("hub", "tile").applyInArrow(screen, "low long, high long").distinct()
 
 
-def _screen_tile(tile: pa.Table, numerator: int, denominator: int) -> pa.Table:
+def _screen_tile(tile: pa.Table, numerator: int, denominator: int, closest_only: bool) -> pa.Table:
     node, group, size, as_probe = (tile[name].to_numpy() for name in ("node", "group", "size", "as_probe"))
     bitmaps = tile["bitmap"].to_pylist()
     width = np.array([len(bitmap) for bitmap in bitmaps])
@@ -219,8 +238,11 @@ def _screen_tile(tile: pa.Table, numerator: int, denominator: int) -> pa.Table:
         member_bits = folded([bitmaps[member] for member in members], common_width)
         for probe, bits in zip(probes, folded([bitmaps[probe] for probe in probes], common_width), strict=True):
             differing = np.bitwise_count(member_bits ^ bits).sum(axis=1, dtype=np.int64)
-            is_close = (denominator + numerator) * differing <= (denominator - numerator) * (size[members] + size[probe])
-            partners = node[members[is_close & (group[members] != group[probe])]]
+            allowed = (denominator - numerator) * (size[members] + size[probe]) // (denominator + numerator)
+            close = np.flatnonzero((differing <= allowed) & (group[members] != group[probe]))
+            if closest_only:
+                close = close[np.argsort(differing[close] - allowed[close])[:1]]
+            partners = node[members[close]]
             lows.append(np.minimum(partners, node[probe]))
             highs.append(np.maximum(partners, node[probe]))
     return pa.table({"low": np.concatenate(lows), "high": np.concatenate(highs)})
