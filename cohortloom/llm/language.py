@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.frames import collect_small
@@ -34,24 +34,24 @@ _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
 def fit_dictionaries(labelled: DataFrame, sample_rows: int = 512, excerpt_chars: int = 256) -> dict[str, bytes]:
     """A dictionary for each value of `lang`, made of one excerpt from each of up to `sample_rows` of its texts.
 
-    Texts and the places of their excerpts are drawn by hash, so storage order does not matter, and
-    copies of a text count once. Rows without a language or without a letter are left out. The model
+    A text's hash puts it in one of `sample_rows` bins, each bin keeps its lowest, and the hash also
+    places the excerpt. So storage order does not matter, copies count once, and a dominant language
+    is spread over many tasks. Rows without a language or without a letter are left out. The model
     has at most `sample_rows * excerpt_chars` characters for each of at most `MAX_LANGUAGES`.
     """
-    text = F.col("text")
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpt = text.substr(place + 1, F.lit(excerpt_chars))
+    text, draw = F.col("text"), F.xxhash64("text")
+    place = F.pmod(F.hash(draw), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1)))
     sample = (
-        labelled.select("doc_id", F.col("lang").cast("string"), text_of().alias("text"))
+        labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
         .where(F.col("lang").isNotNull() & text.rlike(LETTER))
-        .select("lang", F.xxhash64("doc_id", text).alias("draw"), excerpt.alias("text"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= sample_rows)
+        .select("lang", draw.alias("draw"), text.substr(place + 1, F.lit(excerpt_chars)).alias("excerpt"))
+        .groupBy("lang", F.pmod("draw", F.lit(sample_rows)))
+        .agg(F.min_by("excerpt", "draw"))
     )
-    excerpts = defaultdict(dict)
-    for row in sorted(collect_small(sample, MAX_LANGUAGES * sample_rows, "sampled texts of all languages")):
-        excerpts[row.lang][row.text] = None
-    return {language: b" ".join(_normalized(pa.array(list(texts)))) for language, texts in excerpts.items()}
+    excerpts = defaultdict(list)
+    for language, _, excerpt in sorted(collect_small(sample, MAX_LANGUAGES * sample_rows, "excerpts of all languages")):
+        excerpts[language].append(excerpt)
+    return {language: b" ".join(_normalized(pa.array(texts))) for language, texts in excerpts.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
