@@ -77,14 +77,16 @@ def first_rows(sources: Sources) -> DataFrame:
     """Each joined customer's first row: key, `line_no`, `n_rows` and the features as doubles.
 
     `n_rows` is the number of rows that the plain join has for the customer. Both sides are
-    reduced to one row per key beforehand, so the join itself never meets a hot key.
+    reduced to one row per key beforehand, so the join itself never meets a hot key. Cells become
+    numbers first, so no text is sorted or shuffled.
     """
     sources.require_key()
     key = sources.key
-    usage = one_per_key(sources.usage, [key], [LINE], count_as=N_ROWS)
-    profiles = one_per_key(with_read_order(sources.profiles), [key], [LINE], count_as="_n_profiles").drop(LINE)
+    usage = one_per_key(coerce_numeric(sources.usage, sources.usage_features), [key], [LINE], count_as=N_ROWS)
+    numeric_profiles = coerce_numeric(with_read_order(sources.profiles), sources.profile_features)
+    profiles = one_per_key(numeric_profiles, [key], [LINE], count_as="_n_profiles").drop(LINE)
     joined = with_columns(usage.join(profiles, key), {N_ROWS: f"{N_ROWS} * _n_profiles"})
-    return coerce_numeric(select_named(joined, key, LINE, N_ROWS, *sources.features), sources.features)
+    return select_named(joined, key, LINE, N_ROWS, *sources.features)
 
 
 def repeated_keys(sources: Sources) -> DataFrame:
@@ -103,11 +105,11 @@ def repeated_keys(sources: Sources) -> DataFrame:
 def duplicate_key_rows(sources: Sources) -> DataFrame:
     """Every joined row whose key repeats, with the key's `n_rows` and whether the row `is_kept`."""
     key, profiles = sources.key, coerce_numeric(with_read_order(sources.profiles), sources.profile_features)
-    first_profiles = profiles.groupBy(key).agg(F.min(LINE).alias("_first_profile"))
+    first_profiles = profiles.groupBy(key).agg(F.when(F.count("*") > 1, F.min(LINE)).alias("_first_profile"))
     repeated = repeated_keys(sources).withColumnRenamed(LINE, "_first_line").join(first_profiles, key)
     described = repeated.join(profiles.withColumnRenamed(LINE, "_profile"), key)
     joined = salted_join(sources.usage, described, key, spread_by=LINE)
-    is_kept = f"{LINE} = _first_line AND _profile = _first_profile"
+    is_kept = f"{LINE} = _first_line AND (_profile = _first_profile) IS NOT FALSE"
     return select_named(with_columns(joined, {"is_kept": is_kept}), LINE, key, N_ROWS, "is_kept", *sources.features)
 
 
