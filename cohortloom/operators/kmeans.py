@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, LongType
 from cohortloom.errors import NotEnoughDataError
 from cohortloom.frames import small_table
 from cohortloom.operators.microclusters import MicroClusters
-from cohortloom.operators.points import Batch, Points, group_sums, lift, nearest, probe, row_blocks
+from cohortloom.operators.points import Points, group_sums, lift, nearest, probe, row_blocks
 from cohortloom.operators.scaling import Scaler
 from cohortloom.schema import doubles, struct_type
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortloom.errors import InvalidSourceError
 from cohortloom.frames import MAX_FEATURES, collect_small, per_feature, small_table
