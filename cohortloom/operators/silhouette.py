@@ -29,6 +29,7 @@ PIVOTS_FOR_SEGMENT_SCORES = 24
 
 # The distances from a pivot, in standard deviations, at which a new shell begins.
 SHELL_RADII = 2.0 ** np.arange(-5, 13)
+N_SHELLS = len(SHELL_RADII) + 1
 
 # Mean distances below this are rounding noise between equal points.
 NO_DISTANCE = 1e-6
@@ -48,35 +49,46 @@ class Silhouette:
 
 @dataclass(frozen=True)
 class _Cells:
-    """One row per cell: its moments, and the number of members that it gives to each segment.
+    """One row per occupied cell: its number, its moments, and the members that it gives to each segment.
 
     A squared distance is `probe(x) · lift(y)`, which is linear in the lifted member. So its mean
     needs only the members' mean, `first`, and its variance only their covariance matrix, `second`.
     That matrix is kept as its upper triangle, with the entries off the diagonal doubled.
     """
 
+    numbers: np.ndarray
     first: np.ndarray
-    second: np.ndarray | None
+    second: np.ndarray
     members: np.ndarray
 
-    def distance_sums(self, x: np.ndarray) -> np.ndarray:
-        """For each row of `x`, the sum of its distances to the members of each segment."""
-        return np.vstack([self._mean_distances(block) @ self.members for block in row_blocks(x, len(self.first))])
+    def distance_sums(self, x: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """For each row of `x`, which lies in the cells `homes`, the sum of its distances to each segment's members."""
+        blocks = (row_blocks(rows, len(self.numbers)) for rows in (x, np.searchsorted(self.numbers, homes)))
+        return np.vstack([distances @ self.members for distances in map(self._mean_distances, *blocks)])
 
-    def _mean_distances(self, x: np.ndarray) -> np.ndarray:
-        """Per cell, the root of the mean squared distance, shrunk for that distance's spread.
-
-        With c the variance over the squared mean, a gamma variable's factor is close to
-        (1 + c/2 + c²/8) ** -1/4. The products need double precision; the factor does not.
-        """
+    def _mean_distances(self, x: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """A point's distance to itself is known to be 0, so it is taken out of the moments of its own cells."""
         probes = probe(x)
-        if self.second is None:
-            return np.sqrt((probes @ self.first.T).clip(min=0))
         rows, columns = np.triu_indices(probes.shape[1])
-        mean = (probes @ self.first.T).astype(np.float32).clip(min=1e-14)
-        variance = ((probes[:, rows] * probes[:, columns]) @ self.second.T).astype(np.float32)
-        c = (variance / (mean * mean)).clip(0, 1e12)
-        return np.sqrt(mean / np.sqrt(1 + c * (0.5 + 0.125 * c)))
+        mean, variance = probes @ self.first.T, (probes[:, rows] * probes[:, columns]) @ self.second.T
+        distances = _mean_root(mean, variance)
+
+        own, counts = (np.arange(len(x))[:, None], homes), self.members.sum(axis=1)[homes]
+        scale = counts / np.maximum(counts - 1, 1)
+        of_others = _mean_root(scale * mean[own], scale * (variance[own] - (scale - 1) * mean[own] ** 2))
+        distances[own] = of_others * (counts - 1) / counts
+        return distances
+
+
+def _mean_root(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """The root of a mean squared distance, shrunk for that distance's spread.
+
+    With c the variance over the squared mean, a gamma variable's factor is close to
+    (1 + c/2 + c²/8) ** -1/4. The moments need double precision; the factor does not.
+    """
+    mean = mean.astype(np.float32).clip(min=1e-14)
+    c = (variance.astype(np.float32) / (mean * mean)).clip(0, 1e12)
+    return np.sqrt(mean / np.sqrt(1 + c * (0.5 + 0.125 * c)))
 
 
 def silhouettes(
@@ -84,13 +96,14 @@ def silhouettes(
 ) -> list[Silhouette]:
     """Score several labellings of the same points in three shared passes, with `pivots` per segment."""
     n_groups = sum(labelling.n_segments for labelling in labellings)
-    cells = _shell_cells(points, labellings, points.landmarks(labellings, pivots, seed))
+    drawn = points.landmarks(labellings, pivots, seed)
+    cells = _shell_cells(points, labellings, drawn)
 
     bounds = np.cumsum([labelling.n_segments for labelling in labellings])[:-1]
-    sizes = np.split(sum(part.members.sum(axis=0) for part in cells), bounds)
+    sizes = np.split(cells.members.sum(axis=0), bounds)
 
     def score(batch: Batch) -> np.ndarray:
-        distance_sums = np.split(sum(part.distance_sums(batch.x) for part in cells), bounds, axis=1)
+        distance_sums = np.split(cells.distance_sums(batch.x, _homes(batch, labellings, drawn)), bounds, axis=1)
         labels = (labelling.of(batch) for labelling in labellings)
         return np.concatenate(list(map(_score_sums, distance_sums, labels, sizes)))
 
@@ -128,38 +141,40 @@ def _score_sums(distance_sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray
     return np.bincount(labels, scores, len(sizes))
 
 
-def _membership(groups: np.ndarray, counts: np.ndarray, n_groups: int) -> np.ndarray:
-    return (groups[:, None] == np.arange(n_groups)) * counts[:, None]
-
-
-def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> list[_Cells]:
-    """One cell per pivot and shell. Those with one member come apart, as they need no covariance."""
-    n_shells, width = len(SHELL_RADII) + 1, len(points.features) + 2
-    groups = np.repeat(np.arange(len(pivots)), [len(each) * n_shells for each in pivots])
-    first_cells = np.searchsorted(groups, np.arange(len(pivots)))
+def _homes(batch: Batch, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> np.ndarray:
+    """Each row's cell under each labelling. Cells are numbered by segment, then by pivot, then by shell."""
+    homes, pivots_before = np.zeros((len(batch.x), len(labellings)), np.int64), 0
+    owners = np.repeat(np.arange(len(labellings)), [labelling.n_segments for labelling in labellings])
+    for owner, own_pivots, members in zip(owners, pivots, segment_masks(batch, labellings)):
+        if members.any():
+            x = batch.x[members]
+            pivot = nearest(x, own_pivots)
+            shell = np.searchsorted(SHELL_RADII, np.linalg.norm(x - own_pivots[pivot], axis=1))
+            homes[members, owner] = (pivots_before + pivot) * N_SHELLS + shell
+        pivots_before += len(own_pivots)
+    return homes
+
+
+def _shell_cells(points: Points, labellings: Sequence[Labelling], pivots: list[np.ndarray]) -> _Cells:
+    """The moments of every cell, in one pass."""
+    width = len(points.features) + 2
+    groups = np.repeat(np.arange(len(pivots)), [len(each) * N_SHELLS for each in pivots])
     rows, columns = np.triu_indices(width)
 
     def sum_products(batch: Batch) -> np.ndarray:
-        products = np.zeros((len(groups), len(rows)))
-        for group, members in enumerate(segment_masks(batch, labellings)):
-            if members.any():
-                x = batch.x[members]
-                home = nearest(x, pivots[group])
-                shell = np.searchsorted(SHELL_RADII, np.linalg.norm(x - pivots[group][home], axis=1))
-                cells = first_cells[group] + home * n_shells + shell
-                order = np.argsort(cells)
-                occupied, starts = np.unique(cells[order], return_index=True)
-                for cell, inside in zip(occupied, np.split(lift(x[order]), starts[1:])):
-                    products[cell] = (inside.T @ inside)[rows, columns]
+        products, lifted = np.zeros((len(groups), len(rows))), lift(batch.x)
+        for cells in _homes(batch, labellings, pivots).T:
+            order = np.argsort(cells)
+            occupied, starts = np.unique(cells[order], return_index=True)
+            for cell, inside in zip(occupied, np.split(lifted[order], starts[1:])):
+                products[cell] = (inside.T @ inside)[rows, columns]
         return products
 
     products = points.total(sum_products, (len(groups), len(rows)))
     # A lifted point begins with 1, so its products begin with the count and the plain sums.
-    used = products[:, 0] > 0
-    counts = products[used, 0]
-    means = products[used] / counts[:, None]
+    used = np.flatnonzero(products[:, 0])
+    counts = products[used, :1]
+    means = products[used] / counts
     first = means[:, :width]
     covariance = (means - first[:, rows] * first[:, columns]) * np.where(rows == columns, 1, 2)
-    members, alone = _membership(groups[used], counts, len(pivots)), counts == 1
-    parts = _Cells(first[alone], None, members[alone]), _Cells(first[~alone], covariance[~alone], members[~alone])
-    return [part for part in parts if len(part.first)]
+    return _Cells(used, first, covariance, (groups[used, None] == np.arange(len(pivots))) * counts)
