@@ -13,6 +13,8 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session far from UTC, so that any reliance on the session's time zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
