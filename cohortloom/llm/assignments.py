@@ -3,11 +3,14 @@
 A corpus does not say what language a text is in, and prose has unbalanced quotes. So lexing starts
 afresh at each thing that looks like the left side of an assignment:
 
-    name = v    name := v    name: v    "name": v    name => v    name: str = v    env["name"] = v
-    <name>v</name>    define("name", v)    name: NAME, value: v    scheme://user:v@host
+    name = v    name := v    name: v    "name": v    name => v    env["name"] = v
+    name: str = v    name string = v    name[] = v    a = name = v    a, name = u, v
+    #define name v    ENV name v    --name v    define("name", v)
+    <name>v</name>    name: NAME, value: v    scheme://user:v@host
 
-The right side is a sum of quoted literals and bare words. A bare word is a reference if that name
-was assigned before, and so is `$name`, `${name}` or `{name}` inside a literal.
+The right side is a block of indented lines, or a sum of quoted literals and bare words. A bare word
+is a reference if that name was assigned before, and so is `$name`, `${name}` or `{name}` inside a
+literal. Of a setting that is looked up with a default, the default is the value.
 """
 
 import re
@@ -15,11 +18,29 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+TEXT_TYPE = r"\[\w*+\] | [: \t][ \t]*+ (?:&|Optional\[|Final\[)? (?i:string|str|bytes) (?:[\]?]|[ ]\|[ ]None)?"
 TARGET = re.compile(
-    rf"""(?<![A-Za-z0-9_.-])[.-]*+(?P<name>{NAME})
-    (?: (?:["']\]?)? [ \t]*+ (?: :[ \t]*+&?(?i:str|string|bytes)[ \t]*+= | := | => | \+?=(?!=) | :(?!:|//) ) [ \t]*+
-      | >(?=[^<>\s]++</)
-      | ["'],[ \t]*+(?=["'][^"'\n]*+["']\)) )""",
+    rf"""(?<![A-Za-z0-9_.-])
+    (?: ^[ \t]*+ (?P<names>{NAME}(?:,[ \t]*+{NAME})++) [ \t]++ :?= [ \t]++
+      | (?P<directive>(?:\#define|ENV)[ \t]++ | --)? [.-]*+ (?P<name>{NAME})
+        (?: (?:{TEXT_TYPE}) [ \t]*+ =(?!=) [ \t]*+
+          | (?:["']\]?)? [ \t]*+ (?: := | => | \+?=(?!=) | :(?!:|//) ) [ \t]*+
+          | >(?=[^<>\s]++</)
+          | ["'],[ \t]*+(?=["'][^"'\n]*+["']\))
+          | (?(directive) [ \t]++(?!-) | (?!)) ) )""",
+    re.VERBOSE | re.MULTILINE,
+)
+CHAINED_TARGET = re.compile(rf"({NAME})[ \t]++=[ \t]++")
+# All that precedes the default of a setting. The one group that takes part is the setting's name.
+LOOKUP = re.compile(
+    rf"""[\w.]++ (?i:(?<=env)|(?<=get)|(?<=fetch)|(?<=property)) \(["']({NAME})["'],[ \t]*+ (?=["'])
+    | (?: [\w.]++[(\[]["']({NAME})["'][)\]] | ({NAME}) ) [ \t]*+ (?:\|\||\?\?|or) [ \t]*+ (?=["'])
+    | "?\$\{{(\w++):?-""",
+    re.VERBOSE,
+)
+LEAD_IN = re.compile(
+    r"""(?: (?P<bracket>\() | (?:(?<==)|(?<==[ ])) \\?\r?\n ) \s*+ (?=[rbf]?["'])
+    | (?:Bearer|Basic)[ \t]++ | """,
     re.VERBOSE,
 )
 TERM = re.compile(
@@ -28,10 +49,17 @@ TERM = re.compile(
     | (?P<bare>\$\{\w++\}|[^\s"'`,;&<>()\[\]{}:=]++(?:={1,2}+(?![\w"']))?+)(?![(\[:=])""",
     re.VERBOSE,
 )
+# A block ends before its first line with an operator, so an embedded script is lexed on its own.
+PLAIN_LINE = r"[^\r\n:=]++=*+(?![^\r\n])"
+BLOCK = re.compile(rf"[|>][+-]?[ \t]*+\r?\n([ \t]++)(?P<lines>{PLAIN_LINE}(?:\r?\n\1{PLAIN_LINE})*+)")
 PLUS = re.compile(r"[ \t]*+[+.]\s*+")
+SIDE_BY_SIDE = re.compile(r"""(?<=["'])(?:[ \t]++|\\\r?\n|\r?\n[ \t]++\+)++(?=[rbf]?["'])""")
+IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[rbf]?["']))""")
+COMMA = re.compile(r",[ \t]*+")
+OWNER = re.compile(r"^(?:self|this|cls)\.")
 INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
-OPERATOR = re.compile(r"[=:>)]")
+OPERATORS = ("=", ":", ">", ")", "--", "#define", "ENV")
 
 # Keys whose value is the name of a setting that a following `value` key sets.
 NAMING_KEYS = frozenset({"name", "key"})
@@ -46,47 +74,85 @@ class Value:
 
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
-    """Each assigned name and its value. A later assignment hides an earlier one."""
-    if not OPERATOR.search(text):
-        return
-    constants: dict[str, Value] = {}
-    announced, position = None, 0
-    while target := TARGET.search(text, position):
-        name = target["name"]
-        value, position = _right_side(text, target.end(), constants)
-        if name.lower() == "value" and announced:
-            name = announced
-        announced = text[slice(*value.literals[0])] if name.lower() in NAMING_KEYS and value.literals else None
-        if "+=" in target[0] and name in constants:
-            value.references.append(constants[name])
-        constants[name] = value
-        yield name, value
-    for address in URL_PASSWORD.finditer(text):
-        yield "password", _literal(address[1], address.span(1), constants)
-
-
-def _right_side(text: str, position: int, constants: dict[str, Value]) -> tuple[Value, int]:
-    """The value that starts at `position`, and where it ends. A call or a lookup is no constant."""
-    value, next_term = Value(), position
-    while term := TERM.match(text, next_term):
-        kind = "quoted" if term["quote"] else "bare"
-        if kind == "bare" and term[kind] in constants:
-            value.references.append(constants[term[kind]])
-        elif kind == "bare" and next_term > position and not term[kind].startswith("$"):
-            break
-        else:
-            part = _literal(term[kind], term.span(kind), constants)
-            value.literals += part.literals
-            value.references += part.references
-        position = term.end()
-        if not (plus := PLUS.match(text, position)):
-            break
-        next_term = plus.end()
-    return value, position
-
-
-def _literal(content: str, span: tuple[int, int], constants: dict[str, Value]) -> Value:
-    """One literal, which is no more than its references if it holds nothing else."""
-    names = [braced or plain for braced, plain in INTERPOLATION.findall(content)]
-    references = [constants[name] for name in names if name in constants]
-    return Value([span] if INTERPOLATION.sub("", content) else [], references)
+    """Each assigned name and its value, after all values that it refers to. A later assignment hides an earlier one."""
+    if any(operator in text for operator in OPERATORS):
+        yield from _Lexer(text).assignments()
+
+
+class _Lexer:
+    """One pass over a text, which remembers the latest value of each name."""
+
+    def __init__(self, text: str) -> None:
+        self._text = text
+        self._position = 0
+        self._constants: dict[str, Value] = {}
+        self._announced: str | None = None
+
+    def assignments(self) -> Iterator[tuple[str, Value]]:
+        while target := TARGET.search(self._text, self._position):
+            self._position = target.end()
+            if target["names"]:
+                yield from self._unpacked(COMMA.split(target["names"]))
+            else:
+                yield from self._assigned(target["name"], appends="+=" in target[0])
+        for address in URL_PASSWORD.finditer(self._text):
+            yield "password", self._literal(address, 1)
+
+    def _take(self, pattern: re.Pattern) -> re.Match | None:
+        if match := pattern.match(self._text, self._position):
+            self._position = match.end()
+        return match
+
+    def _known(self, *names: str) -> list[Value]:
+        return [value for name in names if (value := self._constants.get(OWNER.sub("", name)))]
+
+    def _bound(self, name: str, value: Value) -> tuple[str, Value]:
+        self._constants[OWNER.sub("", name)] = value
+        return name, value
+
+    def _assigned(self, name: str, appends: bool) -> list[tuple[str, Value]]:
+        """One value under all its names: the target, chained targets, and the setting whose default it is."""
+        if name.lower() == "value" and self._announced:
+            name = self._announced
+        targets = [name]
+        while chained := self._take(CHAINED_TARGET):
+            targets.append(chained[1])
+        settings = [lookup[lookup.lastindex]] if (lookup := self._take(LOOKUP)) else []
+        value = self._right_side()
+        value.references += self._known(*settings, *([name] if appends else []))
+        is_naming = name.lower() in NAMING_KEYS and value.literals
+        self._announced = self._text[slice(*value.literals[0])] if is_naming else None
+        return [*(self._bound(target, value) for target in targets), *((setting, value) for setting in settings)]
+
+    def _unpacked(self, names: list[str]) -> list[tuple[str, Value]]:
+        """Names and values paired from the right, so that a lone value goes to the name beside it."""
+        values = [self._right_side()]
+        while len(values) < len(names) and self._take(COMMA) and not CHAINED_TARGET.match(self._text, self._position):
+            values.append(self._right_side())
+        return list(map(self._bound, names[-len(values) :], values))
+
+    def _right_side(self) -> Value:
+        """The value that starts here. A call or a lookup is no constant."""
+        if block := self._take(BLOCK):
+            return self._literal(block, "lines")
+        joints = (IN_BRACKETS,) if self._take(LEAD_IN)["bracket"] else (PLUS, SIDE_BY_SIDE)
+        value, next_term, is_first = Value(), self._position, True
+        while term := TERM.match(self._text, next_term):
+            if term["bare"] and (known := self._known(term["bare"])):
+                value.references += known
+            elif term["bare"] and not is_first and not term["bare"].startswith("$"):
+                break
+            else:
+                part = self._literal(term, "quoted" if term["quote"] else "bare")
+                value.literals += part.literals
+                value.references += part.references
+            self._position, is_first = term.end(), False
+            if not (joint := next(filter(None, (each.match(self._text, term.end()) for each in joints)), None)):
+                break
+            next_term = joint.end()
+        return value
+
+    def _literal(self, match: re.Match, group: int | str) -> Value:
+        """One literal, which is no more than its references if it holds nothing else."""
+        names = [braced or plain for braced, plain in INTERPOLATION.findall(match[group])]
+        return Value([match.span(group)] if INTERPOLATION.sub("", match[group]) else [], self._known(*names))
