@@ -5,6 +5,9 @@ mostly share theirs, so a text has far fewer fingerprints than windows, and yet
 window in common are certain to have its fingerprint in common. The fingerprints of documents and
 items are joined, each hit is extended to the whole windows around it, and windows that agree are
 merged into passages.
+
+Many items may share a window, as when all begin with one instruction. So documents meet each
+distinct window once, and items are looked up last, once per document and distinct set of owners.
 """
 
 from collections.abc import Sequence
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.frames import broadcast_if_few
 from cohortloom.llm.batches import map_texts
-from cohortloom.llm.documents import MAX_BROADCAST_ROWS, document_key, text_of, whole_row
+from cohortloom.llm.documents import MAX_BROADCAST_ROWS, document_key, join_side, text_of, whole_row
 from cohortloom.llm.words import Words, split_words
 from cohortloom.workspace import stage
 
@@ -27,6 +30,7 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SIEVE_BITS_PER_WINDOW = 256
 MAX_SIEVE_BITS = 1 << 28
 
+_WINDOW = ["fingerprint", "length", "window"]
 _WINNOWED = "n_words long, prints array<struct<fingerprint long, length int, start long, windows array<long>>>"
 
 
@@ -54,10 +58,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     not listed, and a repeated id is listed once. Repeated documents each get their row, extra
     columns are ignored, and with an empty benchmark every document is clean.
     """
-    scanned, hits = _search(docs, benchmark, winnowing)
-    found = hits.groupBy("key").agg(
-        F.collect_set(F.struct("start", "length")).alias("windows"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    owned = stage(_item_windows(benchmark, winnowing).distinct(), "item-windows")
+    owners = F.bit_xor(F.xxhash64("item_id")).alias("owners")
+    windows = stage(owned.groupBy(_WINDOW).agg(owners), "benchmark-windows")
+    members = owned.join(broadcast_if_few(windows, MAX_BROADCAST_ROWS), _WINDOW).select("owners", "item_id").distinct()
+    scanned, hits = _search(docs, windows, winnowing)
+
+    items = hits.select("key", "owners").distinct().join(join_side(members, owned.count()), "owners").drop("owners")
+    found = (
+        hits.select("key", F.struct("start", "length").alias("occurrence"))
+        .unionByName(items, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.collect_set("occurrence").alias("windows"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     places = F.transform("windows", lambda window: F.sequence(window.start, window.start + window.length - 1))
     merged = found.withColumn("hit", F.sort_array(F.array_distinct(F.flatten(places)))).select(
@@ -73,14 +85,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` hits no word."""
-    _, hits = _search(docs, benchmark, winnowing)
+    windows = stage(_item_windows(benchmark, winnowing).select(_WINDOW).distinct(), "benchmark-windows")
+    _, hits = _search(docs, windows, winnowing)
     flagged = broadcast_if_few(stage(hits.select("key").distinct(), "contaminated"), MAX_BROADCAST_ROWS)
     return docs.select(whole_row(), document_key().alias("key")).join(flagged, "key", "left_anti").select("row.*")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """Every document's `key` and `n_words`, and a row of key, start, length and item_id per occurrence of a window."""
-    windows = stage(_item_windows(benchmark, winnowing), "benchmark-windows")
+def _search(docs: DataFrame, windows: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
+    """Every document's `key` and `n_words`; and each occurrence of one of the stored `windows`, with key and start."""
     lengths = sorted({winnowing.window_words, *(row.length for row in windows.select("length").distinct().collect())})
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(windows))
 
@@ -97,12 +109,11 @@ def _search(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> tupl
     item_side = broadcast_if_few(windows, MAX_BROADCAST_ROWS)
     item_prints = broadcast_if_few(windows.select("fingerprint").distinct(), MAX_BROADCAST_ROWS)
     shared = scanned.select("key", F.inline("prints")).join(item_prints, "fingerprint")
-    hits = _extended(shared, "key").join(item_side, ["fingerprint", "length", "window"])
-    return scanned.select("key", "n_words"), hits
+    return scanned.select("key", "n_words"), _extended(shared, "key").join(item_side, _WINDOW)
 
 
 def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """The distinct windows of each item: item_id, fingerprint, length and the hash `window`."""
+    """The windows of each item: item_id, fingerprint, length and the hash `window`."""
 
     def winnow_items(texts: pa.Array) -> tuple:
         words = split_words(texts, PLAIN_WORD)
@@ -114,7 +125,7 @@ def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
         return words.counts, _by_text(parts, len(texts))
 
     items = map_texts(benchmark.select("item_id", text_of().alias("text")), winnow_items, _WINNOWED)
-    return _extended(items.select("item_id", F.inline("prints")), "item_id").drop("start").distinct()
+    return _extended(items.select("item_id", F.inline("prints")), "item_id").drop("start")
 
 
 def _extended(prints: DataFrame, owner: str) -> DataFrame:

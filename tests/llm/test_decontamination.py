@@ -54,6 +54,7 @@ def test_every_shared_window_is_found_in_texts_of_few_distinct_words(spark, winn
 def test_odd_documents_and_items_have_defined_results(spark, monkeypatch, is_huge):
     if is_huge:
         monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr("cohortloom.llm.documents.MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", 64)
     ending = " ".join(ODD_ROWS[-1][1].split()[-10:])
     items = [(1, None), (2, "?!"), (3, "one"), (3, "ONE."), (None, prose(8, 12)), (5, ending), (6, prose(7, 9) + " no")]
@@ -64,6 +65,21 @@ def test_odd_documents_and_items_have_defined_results(spark, monkeypatch, is_hug
     assert_same_rows(drop_contaminated(docs, benchmark(spark, items)).collect(), clean)
 
 
+def test_an_instruction_that_all_items_share_does_not_multiply_the_hits(spark):
+    """Joining occurrences with items would make two billion rows for the first document."""
+    instruction, n_items = prose(1, 109), 4000
+    items = [(number, f"{instruction} {prose(100 + number, 4)}") for number in range(n_items)]
+    ending = " ".join(items[7][1].split()[-10:])
+    docs = documents(spark, [(1, f"{instruction} " * 5000), (2, ending), (3, prose(2, 30))])
+    expected = [
+        (1, 545_000, 545_000, list(range(n_items)), [(0, 545_000)]),
+        (2, 10, 10, [7], [(0, 10)]),
+        (3, 30, 0, [], []),
+    ]
+    assert_same_rows(find_contamination(docs, benchmark(spark, items)).collect(), expected)
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark(spark, items)).collect()] == [3]
+
+
 def test_no_window_spans_two_documents(spark):
     words = prose(1, 10).split()
     docs = documents(spark, [(1, " ".join(words[:6])), (2, " ".join(words[6:]))]).coalesce(1)
