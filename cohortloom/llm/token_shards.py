@@ -1,18 +1,18 @@
 """Writing a corpus as token ids in training order, in binary shards that a trainer reads front to back.
 
-The documents, each followed by an end token, form one stream, which is cut into sequences of equal
-length. A keyed Feistel permutation gives every sequence its slot, and shard N is the Nth range of
+The sorted documents, each followed by an end token, form one stream, which is cut into sequences of
+equal length. A keyed Feistel permutation gives every sequence its slot, and shard N is the Nth range of
 slots. A record is nothing but little-endian ids, so the file and offset of a slot are plain
 arithmetic, and a run resumes from the number of sequences it has seen.
 
 An output folder holds `shard-NNNNNNN.bin`, the Parquet table `index` with a checksum per sequence,
-and `layout.json`, which is written last.
+the Parquet table `documents`, which says where each document went, and `layout.json`, which is written last.
 """
 
 import json
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -20,9 +20,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.frames import small_table
+from cohortloom.functions.sql import quote
 from cohortloom.llm.batches import slices
 from cohortloom.llm.documents import text_of
 from cohortloom.llm.feistel import permuted, quotient
@@ -83,17 +85,19 @@ class Layout:
         return self.sequence_length * np.dtype(self.dtype).itemsize
 
 
-def write_token_shards(docs: DataFrame, file: TokenizerFile, folder: str, packing: Packing) -> DataFrame:
+def write_token_shards(
+    docs: DataFrame, file: TokenizerFile, folder: str, packing: Packing, order_by: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Write the texts of `docs` into the new or empty `folder`, and return its index: one row per sequence.
 
-    The stream follows the order of the rows, wherever partitions divide them. So the same rows in
-    the same order give the same bytes; sort first if the order of the input may vary. Texts are
-    tokenized once and never shuffled. A shard appears under its name only when it is whole, and a
-    task that is run again writes the same bytes.
+    The stream follows the columns `order_by`, nulls first, with ties broken by a hash of the text. So
+    the same rows give the same bytes, however they are stored and on any cluster. Texts are shuffled
+    once and tokenized once. A shard appears under its name only when it is whole, and a task that is
+    run again writes the same bytes.
 
-    A null or empty text adds nothing, not even an end token, and repeated rows are repeated. Only
-    `text` is read. An empty table gives a layout without shards. Executors write through PyArrow,
-    so `folder` must be on a shared file system that it supports.
+    A null or empty text adds nothing, not even an end token, and repeated rows are repeated. Extra
+    columns are ignored. An empty table gives a layout without shards. Executors write through
+    PyArrow, so `folder` must be on a shared file system that it supports.
     """
     spark = docs.sparkSession
     if child_names(spark, folder):
@@ -101,9 +105,12 @@ def write_token_shards(docs: DataFrame, file: TokenizerFile, folder: str, packin
     dtype = "<u2" if max(file.load().size - 1, packing.end_token) < 1 << 16 else "<u4"
     index = f"{folder}/index"
     with temporary_folder(spark, "tokens") as scratch:
-        _token_blocks(docs, file, packing, dtype).write.parquet(f"{scratch}/blocks", compression="zstd")
-        stored = session_with(spark, FREE_SHUFFLE_FILES).read.parquet(f"{scratch}/blocks")
-        blocks, n_tokens = with_partition_starts(stored, F.col("n_tokens"))
+        session = session_with(spark, FREE_SHUFFLE_FILES)
+        tokenized = _token_blocks(_in_stream_order(docs, order_by, session), file, packing, dtype)
+        tokenized.write.parquet(f"{scratch}/blocks", compression="zstd")
+        stored = session.read.schema(tokenized.schema).parquet(f"{scratch}/blocks")
+        placed, n_tokens = with_partition_starts(stored, F.when(F.col("is_document"), F.col("n_tokens")))
+        blocks = placed.where("NOT is_document")
         layout = Layout(
             tokenizer=file.name,
             dtype=dtype,
@@ -118,10 +125,20 @@ def write_token_shards(docs: DataFrame, file: TokenizerFile, folder: str, packin
         for first in shards[::per_wave]:
             wave = _written(_pieces(blocks, layout), shards[first : first + per_wave], layout, full_uri(spark, folder))
             wave.write.mode("append").parquet(index)
+        _document_parts(placed.where("is_document"), layout).write.parquet(f"{folder}/documents")
     write_text(spark, f"{folder}/{LAYOUT_FILE}", json.dumps(asdict(layout), indent=2))
     return spark.read.schema(INDEX_SCHEMA).parquet(index)
 
 
+def read_document_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per document and sequence that it reaches into: doc_id, slot, position, token_no and n_tokens.
+
+    The sequence in `slot` holds, from `position` on, `n_tokens` of the document from its `token_no` on;
+    the end token counts. That traces a training step to its documents, and a document to its bytes.
+    """
+    return spark.read.parquet(f"{folder}/documents")
+
+
 def read_layout(folder: str) -> Layout:
     """The layout of a finished folder, given as an absolute path or a URI."""
     system, path = FileSystem.from_uri(folder)
@@ -147,24 +164,59 @@ def _byte_offset(slot: int, layout: Layout) -> int:
     return slot % layout.shard_sequences * layout.stride
 
 
-def _token_blocks(docs: DataFrame, file: TokenizerFile, packing: Packing, dtype: str) -> DataFrame:
-    """Each partition's stream in blocks of at most one sequence: part, place in it, n_tokens and tokens."""
+def _in_stream_order(docs: DataFrame, order_by: Sequence[str], session: SparkSession) -> DataFrame:
+    """The ids and non-empty texts in sorted ranges. A large run of equal rows is divided by where they came from."""
+    keys = {f"key{at}": F.col(quote(name)) for at, name in enumerate(order_by)}
+    keys |= {"content": F.xxhash64(text_of()), "doc_id": F.col("doc_id"), "origin": F.spark_partition_id()}
+    texts = docs.where(F.octet_length("text") > 0)
+    keyed = texts.select(text_of().alias("text"), *(key.alias(name) for name, key in keys.items()))
+    # A union belongs to the session of its first table, and that session frees the shuffled texts once they are used.
+    adopted = small_table(session, [], keyed.schema).union(keyed)
+    return adopted.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
+
+
+def _token_blocks(texts: DataFrame, file: TokenizerFile, packing: Packing, dtype: str) -> DataFrame:
+    """Stretches of each partition's stream, as `part`, `place` in it and `n_tokens`.
+
+    The stream is listed twice: in blocks of at most one sequence, with their `tokens`, and in
+    stretches marked `is_document`, with their `doc_id`.
+    """
+
+    def stretches(first: int, sizes: np.ndarray, is_document: bool, ids: pa.Array, tokens: pa.Array) -> pa.RecordBatch:
+        places, marks = first + np.cumsum(sizes) - sizes, np.full(len(sizes), is_document)
+        return pa.record_batch(dict(doc_id=ids, is_document=marks, place=places, n_tokens=sizes, tokens=tokens))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, ending, done = file.load(), np.array([packing.end_token], np.uint32), 0
         for rows in slices(batches):
-            texts = rows["text"].to_pylist()
-            parts = [ids for text in texts for ids in (*spliced_ids(tokenizer, text, LONG_CHUNKS), ending)]
-            stream = np.concatenate(parts).astype(dtype)
+            ids, contents = rows["doc_id"], rows["text"].to_pylist()
+            encoded = [np.concatenate([*spliced_ids(tokenizer, text, LONG_CHUNKS), ending]) for text in contents]
+            yield stretches(done, np.array(list(map(len, encoded))), True, ids, pa.nulls(len(ids), pa.binary()))
+            stream = np.concatenate(encoded).astype(dtype)
             starts = np.arange(0, len(stream), packing.sequence_length)
-            blocks = [block.tobytes() for block in np.split(stream, starts[1:])]
-            sizes = np.diff(starts, append=len(stream))
-            yield pa.record_batch({"place": done + starts, "n_tokens": sizes, "tokens": blocks})
+            blocks = pa.array([block.tobytes() for block in np.split(stream, starts[1:])], pa.binary())
+            yield stretches(done, np.diff(starts, append=len(stream)), False, pa.nulls(len(starts), ids.type), blocks)
             done += len(stream)
 
-    texts = docs.select(text_of().alias("text")).where("text != ''")
-    tokenized = texts.mapInArrow(tokenize, "place long, n_tokens long, tokens binary")
-    return tokenized.withColumn("part", F.spark_partition_id())
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, is_document boolean, place long, n_tokens long, tokens binary"
+    return texts.mapInArrow(tokenize, schema).withColumn("part", F.spark_partition_id())
+
+
+def _document_parts(documents: DataFrame, layout: Layout) -> DataFrame:
+    """The rows that `read_document_parts` describes."""
+    length, first, end = layout.sequence_length, F.col("first"), F.col("first") + F.col("n_tokens")
+    reached = F.explode(F.sequence(quotient(first, length), quotient(end - 1, length)))
+    parts = documents.withColumn("first", F.col("part_start") + F.col("place")).withColumn("sequence_no", reached)
+    number = F.col("sequence_no")
+    start = F.greatest(first, number * length)
+    return parts.select(
+        "doc_id",
+        permuted(number, layout.n_sequences, layout.seed).alias("slot"),
+        (start % length).cast("int").alias("position"),
+        (start - first).alias("token_no"),
+        (F.least(end, (number + 1) * length) - start).cast("int").alias("n_tokens"),
+    )
 
 
 def _pieces(blocks: DataFrame, layout: Layout) -> DataFrame:

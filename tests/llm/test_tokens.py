@@ -8,11 +8,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from cohortloom.llm import queries, vocabularies
 from cohortloom.llm.__main__ import main
 from cohortloom.llm.token_counts import Chunking, count_tokens, spliced_ids
-from cohortloom.llm.token_shards import Packing, read_layout, read_sequences, write_token_shards
+from cohortloom.llm.token_shards import Packing, read_document_parts, read_layout, read_sequences, write_token_shards
 from cohortloom.llm.vocabularies import read_tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -76,7 +77,7 @@ def test_shards_hold_the_whole_stream_and_can_be_read_from_any_slot(spark, libra
     assert [row.crc32 for row in index] == [zlib.crc32(ids.tobytes()) for ids in sequences]
     in_stream_order = sorted(index, key=lambda row: row.sequence_no)
     stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in in_stream_order]).tolist()
-    texts = [row[1] for row in ODD_ROWS if row[1]]
+    texts = [row.text for row in docs.orderBy("doc_id", F.xxhash64("text")).collect() if row.text]
     assert stream == [token for text in texts for token in (*library.encode(text, add_special_tokens=False).ids, END)]
     assert sum(row.n_ends for row in index) == len(texts)
 
@@ -94,11 +95,26 @@ def test_the_bytes_depend_on_the_rows_and_the_seed_but_not_on_the_tasks(spark, t
 
     shards = written("a b", docs, waves=2)
     assert written("b", docs.coalesce(1), waves=1) == shards != written("c", docs, waves=1, seed=1)
+    assert written("d", docs.repartition(5, "text").sortWithinPartitions("text"), waves=1) == shards
     assert read_layout(f"{tmp_path}/b").dtype == "<u4"
     with pytest.raises(FileExistsError):
         written("b", docs)
 
 
+def test_every_document_is_rebuilt_from_its_parts_in_the_chosen_order(spark, library, out):
+    texts = {f"page-{n}": prose(n, 1 + 7 * n) for n in range(25)}
+    docs = spark.createDataFrame([(*row, -len(row[1])) for row in texts.items()], ["doc_id", "text", "a.b"])
+    packing = Packing(END, sequence_length=50, shard_sequences=16, waves=1)
+    index = write_token_shards(docs, read_tokenizer("byte_bpe_50k.tiktoken"), out, packing, order_by=["a.b"])
+    sequences, numbers = list(read_sequences(out)), dict(index.select("slot", "sequence_no").collect())
+    rebuilt: dict[str, list[int]] = {}
+    for part in sorted(read_document_parts(spark, out).collect(), key=lambda part: (numbers[part.slot], part.position)):
+        ids = rebuilt.setdefault(part.doc_id, [])
+        assert len(ids) == part.token_no
+        ids += sequences[part.slot][part.position : part.position + part.n_tokens].tolist()
+    assert list(rebuilt.items()) == [(name, [*library.encode(texts[name]).ids, END]) for name in reversed(texts)]
+
+
 def test_a_corpus_without_tokens_has_a_layout_and_no_shards(spark, tmp_path):
     for name, rows in (("empty", []), ("blank", [(1, None), (2, "")])):
         folder = f"{tmp_path}/{name}"
