@@ -10,7 +10,6 @@ from pathlib import Path
 from typing import Protocol
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -19,8 +18,10 @@ import tokenizers
 LOOKAHEAD_CHARS = 16
 
 # The split pattern of byte-level rank files: contractions, letters, digits, other marks and white space.
-SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-END_OF_LONG_GAP = r"(?=\p{White_Space}\P{White_Space})(?<=\p{White_Space}{1000})"
+SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# The last character of a gap goes with the text after it. Cutting texts there spares the pattern a lookahead,
+# which would put it on a backtracking engine that is slower and runs out of stack on a huge gap.
+GAP = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
 # A word with the white space before it. Python alone counts the four separator controls as white space.
 SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]*+")
@@ -131,19 +132,21 @@ class RankTokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         self._library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.size = self._library.n_vocab
+        self._widths = np.zeros(self.size, np.int64)
+        self._widths[list(ranks.values())] = list(map(len, ranks))
 
     def ids(self, text: str) -> np.ndarray:
-        try:
-            return self._library.encode_to_numpy(text)
-        except ValueError:
-            # The pattern runs out of stack on a huge run of white space, unless that ends the text.
-            return np.concatenate([self._library.encode_to_numpy(part) for part in regex.split(END_OF_LONG_GAP, text)])
+        cuts = [0, *(gap.end() - 1 for gap in GAP.finditer(text) if gap.end() < len(text)), len(text)]
+        parts = (text[start:end] for start, end in pairwise(cuts))
+        return np.concatenate([self._library.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
     def with_boundaries(self, text: str) -> Encoded:
-        ids = self.ids(text)
-        _, starts = self._library.decode_with_offsets(ids.tolist())
-        ends_of_words = {at: index for index, at in enumerate(starts) if text[at] == " " and text[at - 1].isalnum()}
-        return Encoded(ids, ends_of_words)
+        ids, content = self.ids(text), np.frombuffer(text.encode(), np.uint8)
+        ends = np.cumsum(self._widths[ids[:-1]])
+        before_space = np.flatnonzero(content[ends] == ord(" "))
+        offsets = np.flatnonzero(content & 0xC0 != 0x80).searchsorted(ends[before_space])
+        spaces = zip(offsets.tolist(), (before_space + 1).tolist(), strict=True)
+        return Encoded(ids, {at: index for at, index in spaces if text[at - 1].isalnum()})
 
 
 KINDS = {".json": JsonTokenizer, ".model": PieceTokenizer, ".tiktoken": RankTokenizer}

@@ -41,9 +41,12 @@ def test_spliced_chunks_equal_the_text_in_one_piece(name):
         assert np.concatenate(list(spliced_ids(tokenizer, text, chunking))).tolist() == tokenizer.ids(text).tolist()
 
 
-def test_remembered_words_give_the_ids_of_the_library(library, monkeypatch):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_texts_cut_at_white_space_give_the_ids_of_the_library(library, monkeypatch, name):
     monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_CHARS", 2000)
-    tokenizer, chance = read_tokenizer("byte_bpe_50k.json").load(), random.Random(5)
+    # A rank file has no special tokens, so it spells them out.
+    monkeypatch.setattr(library, "encode_special_tokens", name.endswith(".tiktoken"))
+    tokenizer, chance = read_tokenizer(name).load(), random.Random(5)
     gaps = [character for character in map(chr, range(0x3001)) if character.isspace()] + list("\u180e\u200b\ufeff")
     for _ in range(3000):
         text = "".join(chance.choices(PIECES + gaps + [" ", "\n"] * 10, k=12))
