@@ -86,13 +86,20 @@ def audit_segments(scaled: DataFrame, features: Sequence[str], settings: ForestS
     sizes = segment_counts(scaled, SEGMENT)
     if len(sizes) < 2:
         return Audit(None, with_columns(scaled, {IS_TEST: "false"}))
-    customers = hold_out(scaled, holdout_quotas(sizes, settings.test_share), key, settings.seed)
-    return Audit(fit_forest(customers.where(f"NOT {IS_TEST}"), features, settings, key), customers)
+    quotas = holdout_quotas(sizes, settings.test_share)
+    customers = hold_out(scaled, quotas, key, settings.seed)
+    left = {segment: size - quotas[segment] for segment, size in sizes.items() if size > quotas[segment]}
+    return Audit(_fitted(customers.where(f"NOT {IS_TEST}"), left, features, settings, key), customers)
 
 
 def fit_forest(training: DataFrame, features: Sequence[str], settings: ForestSettings, key: str = KEY) -> Forest:
     """Fit a forest that predicts `segment`. The same rows and settings give the same forest."""
-    sizes = segment_counts(training, SEGMENT)
+    return _fitted(training, segment_counts(training, SEGMENT), features, settings, key)
+
+
+def _fitted(
+    training: DataFrame, sizes: Mapping[int, int], features: Sequence[str], settings: ForestSettings, key: str
+) -> Forest:
     sample = training.where(is_drawn(training, sample_quotas(sizes, settings.max_training_rows), key, settings.seed))
     dealt = sample.repartition(TRAINING_TASKS, quote(key)).sortWithinPartitions(quote(key))
     classifier = RandomForestClassifier(

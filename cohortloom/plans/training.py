@@ -4,13 +4,14 @@ import json
 import logging
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import NotEnoughDataError
 from cohortloom.operators.assignment import with_segment
 from cohortloom.operators.cleaning import Cleaning, fit_cleaning
-from cohortloom.operators.forest import Forest, ForestSettings, audit_segments
+from cohortloom.operators.forest import Audit, ForestSettings, audit_segments
 from cohortloom.operators.kmeans import KMeansSettings
 from cohortloom.operators.microclusters import MICRO_CLUSTERS, condense
 from cohortloom.operators.model import SegmentModel
@@ -58,13 +59,18 @@ class Segmentation:
     n_customers: int
     sweep: Sweep
     components: Components
-    forest_accuracy: float
+    audit: Audit
     ward_silhouette: float
 
     @property
     def customers(self) -> DataFrame:
         return self.numbered_customers.drop(LINE)
 
+    @cached_property
+    def forest_accuracy(self) -> float:
+        """Scores every held-out customer when first asked for, which a job can do beside its writes."""
+        return self.audit.holdout_accuracy().select("accuracy").first().accuracy
+
 
 def standardize(cleaning: Cleaning) -> tuple[Scaler, Points]:
     """Fit the scaler on the clean customers, and return it with their standardized points."""
@@ -90,17 +96,16 @@ def fit_segmentation(cleaning: Cleaning, settings: TrainingSettings) -> Segmenta
     segmented = with_components(with_segment(cleaning.clean_table(keep_line=True), model), scaler, components.loadings)
     customers = stage(segmented, "segmented")
 
-    def run_auditor() -> tuple[Forest | None, float]:
-        audit = audit_segments(scaler.apply(customers), features, settings.forest, cleaning.key)
-        return audit.forest, audit.holdout_accuracy().select("accuracy").first().accuracy
+    def run_auditor() -> Audit:
+        return audit_segments(scaler.apply(customers), features, settings.forest, cleaning.key)
 
     def run_challenger() -> float:
         challenger = ward_labelling(summary, chosen.k)
         return silhouettes(points, [challenger], settings.kmeans.seed, settings.silhouette_pivots)[0].mean
 
-    (forest, accuracy), ward_silhouette = concurrently(spark, run_auditor, run_challenger)
+    audit, ward_silhouette = concurrently(spark, run_auditor, run_challenger)
     return Segmentation(
-        replace(model, forest=forest), customers, points.count, sweep, components, accuracy, ward_silhouette
+        replace(model, forest=audit.forest), customers, points.count, sweep, components, audit, ward_silhouette
     )
 
 
@@ -123,6 +128,7 @@ def train(
             lambda: save_model(spark, fitted.model, run.model),
             lambda: write_tables(fitted.customers, fitted.model.centroids(spark), run),
             lambda: _retire_answers(spark, run),
+            lambda: fitted.forest_accuracy,
         )
         metrics = metrics_document(fitted, summary)
         write_text(spark, run.metrics, json.dumps(metrics, indent=2, ensure_ascii=False))
