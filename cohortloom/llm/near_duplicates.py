@@ -121,7 +121,7 @@ def _linked(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: S
     bitmaps = sets.select("node", "size", "bitmap")
 
     def links(members: DataFrame, closest_only: bool = False) -> DataFrame:
-        return _confirmed(_screened(members, bitmaps, similarity, closest_only), sets, similarity)
+        return _confirmed(store(_screened(members, bitmaps, similarity, closest_only)), sets, similarity)
 
     def merged(roots: DataFrame, more: DataFrame) -> DataFrame:
         stored = store(more)
@@ -249,10 +249,31 @@ def _screen_tile(tile: pa.Table, numerator: int, denominator: int, closest_only:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the pairs whose whole shingle sets are similar enough."""
-    for end in ("low", "high"):
-        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")), end)
+    """Those of the stored pairs whose whole shingle sets are similar enough."""
+    n_pairs = pairs.count()
+    if not n_pairs:
+        return pairs
     numerator, denominator = similarity.ratio
     common = F.size(F.array_intersect("low_set", "high_set")).cast("long")
     sizes = F.size("low_set").cast("long") + F.size("high_set")
-    return pairs.where((denominator + numerator) * common >= numerator * sizes).select("low", "high")
+    is_link = (denominator + numerator) * common >= numerator * sizes
+    return _with_sets(pairs, n_pairs, sets).where(is_link).select("low", "high")
+
+
+def _with_sets(pairs: DataFrame, n_pairs: int, sets: DataFrame) -> DataFrame:
+    """The pairs with `low_set` and `high_set`. Those of a busy node are dealt into shares of about `TILE_SIDE`.
+
+    Adaptive execution cannot see this skew: a hub's pairs take a few bytes each until they get its set.
+    Nor may the pairs be broadcast, since the one task that reads the hub's set would then get them all.
+    """
+    ends = pairs.select(F.explode(F.array("low", "high")).alias("node"))
+    counted = ends.groupBy("node").agg(F.ceil(F.count("*") / TILE_SIDE).alias("shares"))
+    busy = join_side(counted.where("shares > 1"), 2 * n_pairs // TILE_SIDE)
+    shares = F.coalesce("shares", F.lit(1))
+    copies = sets.join(busy, "node", "left").select("node", F.explode(F.sequence(F.lit(0), shares - 1)), "shingles")
+    for end in ("low", "high"):
+        share = F.pmod(F.xxhash64("low", "high"), shares)
+        pairs = pairs.join(busy.toDF(end, "shares"), end, "left").withColumn(f"{end}_share", share).drop("shares")
+    for end in ("low", "high"):
+        pairs = pairs.join(copies.toDF(end, f"{end}_share", f"{end}_set").hint("merge"), [end, f"{end}_share"])
+    return pairs

@@ -6,14 +6,15 @@ encoded without regard to what precedes it. So where two chunks have the same bo
 of both cuts, the earlier chunk is right up to it and the later one from it on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import each_text, map_texts, per_task
+from cohortloom.llm.batches import map_texts, per_task
 from cohortloom.llm.documents import text_of
 from cohortloom.llm.vocabularies import Encoded, Tokenizer, TokenizerFile
 
@@ -39,11 +40,18 @@ def count_tokens(docs: DataFrame, file: TokenizerFile, chunking: Chunking = Chun
     """
     tokenizer = per_task(file.load)
 
-    def count(text: str) -> tuple[int]:
-        return (sum(map(len, spliced_ids(tokenizer(), text, chunking))),)
+    def count(batch: pa.Array) -> tuple[list[int]]:
+        return ([sum(map(len, ids)) for ids in encode_texts(tokenizer(), batch.to_pylist(), chunking)],)
 
     texts = docs.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), text_of().alias("text"))
-    return map_texts(texts, each_text(count), "n_tokens long")
+    return map_texts(texts, count, "n_tokens long")
+
+
+def encode_texts(tokenizer: Tokenizer, texts: Sequence[str], chunking: Chunking) -> Iterator[Iterable[np.ndarray]]:
+    """What `spliced_ids` gives for each text. Those that fit in one chunk are encoded together."""
+    short = iter(tokenizer.ids_of_each([text for text in texts if len(text) <= chunking.chars]))
+    for text in texts:
+        yield [next(short)] if len(text) <= chunking.chars else spliced_ids(tokenizer, text, chunking)
 
 
 def spliced_ids(tokenizer: Tokenizer, text: str, chunking: Chunking = Chunking()) -> Iterator[np.ndarray]:
@@ -53,7 +61,7 @@ def spliced_ids(tokenizer: Tokenizer, text: str, chunking: Chunking = Chunking()
     chunk length or the longest stretch without a boundary, whichever is larger.
     """
     if len(text) <= chunking.chars:
-        yield tokenizer.ids(text)
+        yield from tokenizer.ids_of_each([text])
         return
 
     def encode(start: int, end: int) -> Encoded:

@@ -29,7 +29,7 @@ from cohortloom.llm.batches import slices
 from cohortloom.llm.documents import text_of
 from cohortloom.llm.feistel import permuted, quotient
 from cohortloom.llm.numbering import with_partition_starts
-from cohortloom.llm.token_counts import Chunking, spliced_ids
+from cohortloom.llm.token_counts import Chunking, encode_texts
 from cohortloom.llm.vocabularies import TokenizerFile
 from cohortloom.session import session_with
 from cohortloom.storage import child_names, full_uri, write_text
@@ -190,7 +190,7 @@ def _token_blocks(texts: DataFrame, file: TokenizerFile, packing: Packing, dtype
         tokenizer, ending, done = file.load(), np.array([packing.end_token], np.uint32), 0
         for rows in slices(batches):
             ids, contents = rows["doc_id"], rows["text"].to_pylist()
-            encoded = [np.concatenate([*spliced_ids(tokenizer, text, LONG_CHUNKS), ending]) for text in contents]
+            encoded = [np.concatenate([*parts, ending]) for parts in encode_texts(tokenizer, contents, LONG_CHUNKS)]
             yield stretches(done, np.array(list(map(len, encoded))), True, ids, pa.nulls(len(ids), pa.binary()))
             stream = np.concatenate(encoded).astype(dtype)
             starts = np.arange(0, len(stream), packing.sequence_length)

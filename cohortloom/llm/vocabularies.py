@@ -4,7 +4,9 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Protocol
@@ -14,6 +16,8 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
+from cohortloom.llm.word_memo import WordMemo, encode_in_runs
+
 # How far a split pattern or a normalizer looks beyond the piece of text that it is deciding on.
 LOOKAHEAD_CHARS = 16
 
@@ -23,10 +27,6 @@ SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # which would put it on a backtracking engine that is slower and runs out of stack on a huge gap.
 GAP = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
-# A word with the white space before it. Python alone counts the four separator controls as white space.
-SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]*+")
-MAX_REMEMBERED_CHARS = 6_000_000
-
 
 @dataclass(frozen=True)
 class Encoded:
@@ -42,7 +42,7 @@ class Tokenizer(Protocol):
     size: int
     reach: int
 
-    def ids(self, text: str) -> np.ndarray: ...
+    def ids_of_each(self, texts: Sequence[str]) -> list[np.ndarray]: ...
 
     def with_boundaries(self, text: str) -> Encoded: ...
 
@@ -59,29 +59,22 @@ class JsonTokenizer:
         self.size = self._library.get_vocab_size()
         added = self._library.get_added_tokens_decoder().values()
         self.reach = LOOKAHEAD_CHARS + max((len(token.content) for token in added), default=0)
-        self._is_wordwise = self._splits_before_white_space()
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_chars = 0
-
-    def ids(self, text: str) -> np.ndarray:
-        """Most words recur, so where the file's rules allow it the library sees each only once."""
-        if not self._is_wordwise:
-            return np.frombuffer(self._encoded([text])[0], np.uint32)
-        if self._remembered_chars > MAX_REMEMBERED_CHARS:
-            self._remembered, self._remembered_chars = {}, 0
-        words = SPACED_WORD.findall(text)
-        new = list(set(words).difference(self._remembered))
-        self._remembered.update(zip(new, self._encoded(new), strict=True))
-        self._remembered_chars += sum(map(len, new))
-        return np.frombuffer(b"".join(map(self._remembered.get, words)), np.uint32)
+        # A bound method would close a cycle, and keep the memo in the worker's memory after its task.
+        self._memo = WordMemo(partial(self._encoded, self._library)) if self._splits_before_white_space() else None
+
+    def ids_of_each(self, texts: Sequence[str]) -> list[np.ndarray]:
+        if self._memo:
+            return self._memo.ids_of_each(texts)
+        return [np.frombuffer(ids, np.uint32) for ids in self._encoded(self._library, texts)]
 
     def with_boundaries(self, text: str) -> Encoded:
         encoding = self._library.encode(text, add_special_tokens=False)
         offsets, firsts = encoding.offsets, np.flatnonzero(np.diff(encoding.word_ids)) + 1
         return Encoded(np.array(encoding.ids, np.uint32), {offsets[index][0]: index for index in firsts.tolist()})
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
+    @staticmethod
+    def _encoded(library: tokenizers.Tokenizer, texts: Sequence[str]) -> list[bytes]:
+        encodings = library.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def _splits_before_white_space(self) -> bool:
@@ -110,8 +103,8 @@ class PieceTokenizer:
         self._joinable = {pair for piece in self._pieces.values() for pair in pairwise(piece)}
         self.reach = LOOKAHEAD_CHARS
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text), np.uint32)
+    def ids_of_each(self, texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(self._library.encode(text), np.uint32) for text in texts]
 
     def with_boundaries(self, text: str) -> Encoded:
         encoding = self._library.encode_as_offset_mapping(text)
@@ -134,20 +127,25 @@ class RankTokenizer:
         self.size = self._library.n_vocab
         self._widths = np.zeros(self.size, np.int64)
         self._widths[list(ranks.values())] = list(map(len, ranks))
+        self._memo = WordMemo(partial(encode_in_runs, partial(self._encoded, self._library), self._widths))
 
-    def ids(self, text: str) -> np.ndarray:
-        cuts = [0, *(gap.end() - 1 for gap in GAP.finditer(text) if gap.end() < len(text)), len(text)]
-        parts = (text[start:end] for start, end in pairwise(cuts))
-        return np.concatenate([self._library.encode_to_numpy(part, disallowed_special=()) for part in parts])
+    def ids_of_each(self, texts: Sequence[str]) -> list[np.ndarray]:
+        return self._memo.ids_of_each(texts)
 
     def with_boundaries(self, text: str) -> Encoded:
-        ids, content = self.ids(text), np.frombuffer(text.encode(), np.uint8)
+        [ids], content = self.ids_of_each([text]), np.frombuffer(text.encode(), np.uint8)
         ends = np.cumsum(self._widths[ids[:-1]])
         before_space = np.flatnonzero(content[ends] == ord(" "))
         offsets = np.flatnonzero(content & 0xC0 != 0x80).searchsorted(ends[before_space])
         spaces = zip(offsets.tolist(), (before_space + 1).tolist(), strict=True)
         return Encoded(ids, {at: index for at, index in spaces if text[at - 1].isalnum()})
 
+    @staticmethod
+    def _encoded(library: tiktoken.Encoding, text: str) -> np.ndarray:
+        cuts = [0, *(gap.end() - 1 for gap in GAP.finditer(text) if gap.end() < len(text)), len(text)]
+        parts = (text[start:end] for start, end in pairwise(cuts))
+        return np.concatenate([library.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
 
 KINDS = {".json": JsonTokenizer, ".model": PieceTokenizer, ".tiktoken": RankTokenizer}
 

@@ -10,9 +10,9 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from cohortloom.llm import queries, vocabularies
+from cohortloom.llm import queries, word_memo
 from cohortloom.llm.__main__ import main
-from cohortloom.llm.token_counts import Chunking, count_tokens, spliced_ids
+from cohortloom.llm.token_counts import Chunking, count_tokens, encode_texts, spliced_ids
 from cohortloom.llm.token_shards import Packing, read_document_parts, read_layout, read_sequences, write_token_shards
 from cohortloom.llm.vocabularies import read_tokenizer
 from tests.comparing import assert_same_rows
@@ -38,19 +38,22 @@ def test_spliced_chunks_equal_the_text_in_one_piece(name):
     for _ in range(150):
         text = "".join(chance.choices(PIECES, k=chance.randint(0, 120)))
         chunking = Chunking(chance.randint(100, 300), chance.randint(1, 50))
-        assert np.concatenate(list(spliced_ids(tokenizer, text, chunking))).tolist() == tokenizer.ids(text).tolist()
+        [whole] = tokenizer.ids_of_each([text])
+        assert np.concatenate(list(spliced_ids(tokenizer, text, chunking))).tolist() == whole.tolist()
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
 def test_texts_cut_at_white_space_give_the_ids_of_the_library(library, monkeypatch, name):
-    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_CHARS", 2000)
+    monkeypatch.setattr(word_memo, "MAX_MEMO_BYTES", 50_000)
     # A rank file has no special tokens, so it spells them out.
     monkeypatch.setattr(library, "encode_special_tokens", name.endswith(".tiktoken"))
     tokenizer, chance = read_tokenizer(name).load(), random.Random(5)
     gaps = [character for character in map(chr, range(0x3001)) if character.isspace()] + list("\u180e\u200b\ufeff")
     for _ in range(3000):
-        text = "".join(chance.choices(PIECES + gaps + [" ", "\n"] * 10, k=12))
-        assert tokenizer.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        lengths = chance.choices([0, 2, 12, 12], k=chance.randint(0, 5))
+        texts = ["".join(chance.choices(PIECES + gaps + [" ", "\n"] * 10, k=length)) for length in lengths]
+        found = [np.concatenate(list(parts)).tolist() for parts in encode_texts(tokenizer, texts, Chunking(300, 80))]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_the_overlap_widens_only_as_far_as_it_must(monkeypatch):
@@ -58,7 +61,7 @@ def test_the_overlap_widens_only_as_far_as_it_must(monkeypatch):
     encode = tokenizer.with_boundaries
     monkeypatch.setattr(tokenizer, "with_boundaries", lambda text: lengths.append(len(text)) or encode(text))
     text = f"{prose(1, 5000)} {'ab' * 1500} {prose(2, 5000)}"
-    assert sum(map(len, spliced_ids(tokenizer, text, Chunking(1000, 100)))) == len(tokenizer.ids(text))
+    assert sum(map(len, spliced_ids(tokenizer, text, Chunking(1000, 100)))) == len(tokenizer.ids_of_each([text])[0])
     assert 1000 < max(lengths) <= 4 * 3000 and sum(lengths) < 2 * len(text)
 
 
@@ -127,7 +130,7 @@ def test_a_corpus_without_tokens_has_a_layout_and_no_shards(spark, tmp_path):
 
 def test_a_huge_run_of_white_space_is_encoded_exactly(library):
     text = "a" + " " * 1_100_000 + "b" + "\n" * 1_100_000
-    assert read_tokenizer("byte_bpe_50k.tiktoken").load().ids(text).tolist() == library.encode(text).ids
+    assert read_tokenizer("byte_bpe_50k.tiktoken").load().ids_of_each([text])[0].tolist() == library.encode(text).ids
 
 
 def test_the_two_token_queries_agree(spark, small_dir, tmp_path, out):
