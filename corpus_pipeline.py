@@ -8,13 +8,19 @@ ids as documents of their own, and gives an empty table for an empty one. Extra
 along whatever their names, but for `shard` and `slot`, which the last stage replaces.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.llm.decontamination import drop_contaminated
 from cohortloom.llm.near_duplicates import drop_near_duplicates
 from cohortloom.llm.quality import drop_low_quality
 from cohortloom.llm.recipe import SHARDS, read_table, training_mixture
-from cohortloom.llm.sharding import assign_shards, in_reading_order
+from cohortloom.llm.sharding import assign_shards, in_reading_order, write_shards
+from cohortloom.session import build_session, size_shuffles
+from cohortloom.storage import exists, size_in_bytes
 from cohortloom.workspace import stage, temporary_tables
 
 
@@ -53,10 +59,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to the folder's `documents`."""
+    """All stages applied to the folder's `documents`. A stage's table is freed as soon as the next one is written."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_step) = STAGES
-    with temporary_tables(spark, "corpus") as store:
-        for _, step in earlier:
-            docs = store(step(spark, docs, sf_dir))
+    with ExitStack() as latest_table:
+        for name, step in earlier:
+            with latest_table.pop_all():
+                store = latest_table.enter_context(temporary_tables(spark, name))
+                docs = store(step(spark, docs, sf_dir))
         return stage(last_step(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards. A folder that exists already is refused before any work is done."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the Parquet shards")
+    options = parser.parse_args(argv)
+
+    spark = build_session("corpus-pipeline")
+    if exists(spark, options.out):
+        parser.error(f"{options.out} exists already")
+    size_shuffles(spark, size_in_bytes(spark, f"{options.data_dir}/documents.parquet"))
+    write_shards(run(spark, options.data_dir), options.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from cohortloom.frames import small_table
+from cohortloom.storage import exists
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashing_columns, words_of
 
 QUESTION = prose(999, 30)
@@ -47,3 +48,33 @@ def test_a_run_carries_odd_rows_and_clashing_columns_through(spark, data_dir, ro
     result = corpus_pipeline.run(spark, data_dir)
     assert result.columns == [*docs.columns, "shard", "slot"]
     assert {row[:4] for row in result.collect()} == {row for place, row in enumerate(rows) if place in (6, 8, 10, 12)}
+
+
+def test_a_table_is_freed_once_the_next_is_written_and_all_when_a_stage_fails(spark, data_dir, monkeypatch):
+    inputs, on_disk = [], []
+
+    def watch(session, docs, folder):
+        inputs.append(docs.inputFiles()[0])
+        on_disk.append([exists(session, path) for path in inputs])
+        if len(inputs) == 4:
+            raise RuntimeError("stopped")
+        return docs
+
+    documents(spark, CLEAN).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 5)
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data_dir)
+    assert on_disk == [[True], [True, True], [True, False, True], [True, False, False, True]]
+    assert [exists(spark, path) for path in inputs] == [True, False, False, False]
+
+
+def test_the_command_writes_the_shards_and_never_replaces_a_folder(spark, data_dir, out, monkeypatch):
+    documents(spark, CLEAN).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([data_dir, "--out", out])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([data_dir, "--out", out])
+    written = spark.read.parquet(out).collect()
+    assert sorted(row[:4] for row in written) == CLEAN
+    assert sorted(8 * row.slot + row.shard for row in written) == list(range(len(CLEAN)))
