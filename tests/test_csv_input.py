@@ -10,7 +10,9 @@ from cohortloom.plans.cleaning import clean_customers
 from cohortloom.plans.ingest import Locations, open_inputs, read_source_csv
 from cohortloom.session import session_with
 from cohortloom.sources import csv_records
+from cohortloom.sources.files import write_csv, write_sorted_csv_file
 from cohortloom.sources.published import RunFolder
+from cohortloom.storage import concatenate, size_in_bytes
 from tests.comparing import assert_same_rows
 
 
@@ -61,3 +63,21 @@ def test_an_unusable_header_is_an_error(spark, tmp_path, files, message):
         (tmp_path / f"{number}.csv").write_text(text)
     with pytest.raises(InvalidSourceError, match=message):
         read_source_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_many_tasks_sort_one_file_to_the_same_bytes_as_one_task(spark, tmp_path, monkeypatch, n_rows):
+    part_sizes = []
+
+    def measuring(spark, parts, path):
+        part_sizes.extend(size_in_bytes(spark, part) for part in parts)
+        concatenate(spark, parts, path)
+
+    monkeypatch.setattr("cohortloom.sources.files.concatenate", measuring)
+    cell = r"""if(id % 3 = 0, NULL, 'a,"é\\\n') AS cell"""
+    table = spark.range(n_rows).selectExpr("xxhash64(id) AS line_no", "id", cell)
+    write_sorted_csv_file(table, f"{tmp_path}/many.csv", "line_no", rows_per_task=100)
+    write_csv(table.repartition(1).sortWithinPartitions("line_no").drop("line_no"), f"{tmp_path}/one")
+    (expected,) = (tmp_path / "one").glob("part-*")
+    assert (tmp_path / "many.csv").read_bytes() == expected.read_bytes()
+    assert max(part_sizes) < 3000
