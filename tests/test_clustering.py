@@ -110,6 +110,29 @@ def test_a_refit_leaves_an_unused_centre_and_breaks_ties_low(spark):
     assert (fit.centres.ravel().tolist(), fit.sizes.tolist(), iterations) == ([0.5, 2.0, 50.0], [2, 1, 0], 2)
 
 
+def test_all_passes_share_one_reading_of_the_rows(spark):
+    x, _ = blobs([300, 200])
+    frame, n_read = as_frame(spark, x), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    points = Points(frame.mapInArrow(counting, frame.schema), feature_names(x), len(x))
+    sweep_k(points, condense(points, SETTINGS.seed), SETTINGS, max_k=3)
+    assert n_read.value == len(x)
+
+
+def test_sets_of_centres_in_one_pass_each_break_their_own_ties_low(spark):
+    x = np.random.default_rng(2).integers(0, 4, size=(25_000, 2)).astype(float)
+    candidates = [x[:3], x[3:6], x[[0, 0]], x[6:9]]
+    for centres, fit in zip(candidates, kmeans.evaluate(as_points(spark, x), candidates), strict=True):
+        distances = squared_distances(x, centres)
+        assert fit.sizes.tolist() == np.bincount(distances.argmin(axis=1), minlength=len(centres)).tolist()
+        assert fit.inertia == distances.min(axis=1).sum()
+
+
 def test_kmeans_is_converged_and_as_tight_as_ten_plain_starts(spark, medium_dir, clean, scaled):
     result = clustering.kmeans_fit(spark, medium_dir).toArrow().to_pandas().sort_values(SEGMENT)
     centres = (matrix(result) - clean.mean(axis=0)) / np.where(np.ptp(clean, axis=0), clean.std(axis=0), 1)
