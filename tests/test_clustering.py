@@ -5,7 +5,7 @@ import pytest
 
 from cohortloom.errors import NotEnoughDataError
 from cohortloom.frames import small_table
-from cohortloom.operators import kmeans
+from cohortloom.operators import kmeans, silhouette
 from cohortloom.operators.elbow import select_k
 from cohortloom.operators.kmeans import KMeansSettings, fit_kmeans, refit
 from cohortloom.operators.microclusters import condense
@@ -133,6 +133,15 @@ def test_sets_of_centres_in_one_pass_each_break_their_own_ties_low(spark):
         assert fit.inertia == distances.min(axis=1).sum()
 
 
+def test_passing_over_distant_segments_changes_no_silhouette(spark, monkeypatch):
+    x, _ = blobs([600, 500, 400, 3], gap=5)
+    points, labellings = as_points(spark, x), [Labelling.by_nearest(x[::step]) for step in (200, 501)]
+    bounded = silhouettes(points, labellings)
+    monkeypatch.setattr(silhouette, "BOUND_MARGIN", np.inf)
+    for fast, full in zip(bounded, silhouettes(points, labellings), strict=True):
+        np.testing.assert_allclose(fast.sums, full.sums, rtol=1e-9)
+
+
 def test_kmeans_is_converged_and_as_tight_as_ten_plain_starts(spark, medium_dir, clean, scaled):
     result = clustering.kmeans_fit(spark, medium_dir).toArrow().to_pandas().sort_values(SEGMENT)
     centres = (matrix(result) - clean.mean(axis=0)) / np.where(np.ptp(clean, axis=0), clean.std(axis=0), 1)
