@@ -1,6 +1,9 @@
 """Joining, deduplicating, filling and clipping, on tables small enough to work out by hand."""
 
+import csv
+import gzip
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +16,7 @@ from cohortloom.operators.cleaning import Rule, fit_cleaning
 from cohortloom.operators.integration import Sources, duplicate_key_rows, first_rows
 from cohortloom.operators.keys import salted_join
 from cohortloom.operators.quality import measure_quality, validate_sources
-from cohortloom.plans.cleaning import clean_customers
+from cohortloom.plans.cleaning import clean_customers, write_outlier_audit
 from cohortloom.plans.ingest import Inputs
 from cohortloom.plans.training import standardize
 from cohortloom.queries.cleaning import clean_customers_approx, iqr_fences_approx
@@ -87,6 +90,20 @@ def test_the_job_writes_its_audit_trail_even_without_outliers(spark, out):
     assert json.loads(Path(run.cleaning_summary).read_text())["nulls_before"] == {"hours": 1}
 
 
+def test_the_audit_is_formatted_per_customer_and_every_file_is_headed(spark, out):
+    usage = spark.range(50).selectExpr(
+        "id AS line_no", "id AS id_cliente", """exp(id) AS `hours, "net"`""", "1 / nullif(id, 0) AS `it's`"
+    )
+    cleaning = fit_cleaning(Sources(usage, usage.select("id_cliente")))
+    assert audit.outlier_audit_text(cleaning).count() == 50
+    write_outlier_audit(replace(cleaning, customers=cleaning.customers.repartition(3)), out)
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in Path(out).glob("part-*")]
+    files = [list(csv.reader(text.splitlines())) for text in texts]
+    assert len(files) >= 3 and all(records[0] == ["variable", "valor", "etapa"] for records in files)
+    written = [(name, float(value), stage) for records in files for name, value, stage in records[1:]]
+    assert len(written) == 200 and sorted(written) == sorted(map(tuple, audit.outlier_audit(cleaning).collect()))
+
+
 def test_unusable_sources_fail_by_name_before_anything_is_written(spark, out):
     usable = sources_of(spark, ["1", "2"])
     cases = {
