@@ -15,6 +15,7 @@ from cohortloom.errors import NotEnoughDataError
 from cohortloom.operators.cleaning import fit_cleaning
 from cohortloom.operators.forest import ForestSettings
 from cohortloom.operators.integration import Sources
+from cohortloom.operators.points import Points
 from cohortloom.operators.profiling import profile_segments, segment_report
 from cohortloom.operators.runs import METRICS_SCHEMA, parse_runs, reselect_k
 from cohortloom.plans.training import TrainingSettings, fit_segmentation
@@ -215,6 +216,20 @@ def test_any_column_name_can_be_a_feature(spark):
     assert segment_report(profile_segments(fitted.customers, names)).count() == fitted.sweep.chosen_k
 
 
+def test_a_fit_keeps_its_points_cached_for_every_pass_and_then_frees_them(spark, monkeypatch):
+    total, passes = Points.total, []
+
+    def recording(points, *arguments):
+        passes.append((points._matrices, points._matrices.is_cached))
+        return total(points, *arguments)
+
+    monkeypatch.setattr(Points, "total", recording)
+    table = brute_force.as_frame(spark, brute_force.blobs([40, 30, 20])[0])
+    cleaning = fit_cleaning(Sources(table.selectExpr("*", f"{KEY} AS line_no"), table.select(KEY)))
+    fit_segmentation(cleaning, TrainingSettings(max_k=3, forest=ForestSettings(trees=2)))
+    assert passes and all(was_cached and not matrices.is_cached for matrices, was_cached in passes)
+
+
 def test_a_mistyped_path_is_reported_in_one_line(spark, out, caplog):
     assert run_command("clean", usage=f"{out}/usage.csv", profiles=f"{out}/profiles.csv", out=out) == 1
     assert "Path does not exist" in caplog.text
