@@ -124,6 +124,12 @@ def test_all_passes_share_one_reading_of_the_rows(spark):
     assert n_read.value == len(x)
 
 
+def test_points_from_one_file_are_dealt_over_several_tasks(spark):
+    table = spark.range(0, 40_000, numPartitions=1).selectExpr(f"id AS {KEY}", "double(id) AS x")
+    shares = Points(table, ["x"], 40_000)._matrices.map(lambda fields: len(fields[0])).glom().map(sum).collect()
+    assert sum(shares) == 40_000 and max(shares) <= 20_000
+
+
 def test_sets_of_centres_in_one_pass_each_break_their_own_ties_low(spark):
     x = np.random.default_rng(2).integers(0, 4, size=(25_000, 2)).astype(float)
     candidates = [x[:3], x[3:6], x[[0, 0]], x[6:9]]
