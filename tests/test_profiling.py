@@ -1,6 +1,8 @@
 """Personas, traits, maps and the report jobs."""
 
+import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,9 +14,10 @@ from cohortloom.plans import reporting
 from cohortloom.plans.reporting import refresh_dashboard, write_campaign_lists
 from cohortloom.queries import scoring, segments, segments_sql
 from cohortloom.schema import HOURS, SPEND
-from cohortloom.sources.published import RunFolder, open_run
+from cohortloom.sources.published import PublishedRun, RunFolder, as_run_documents, open_run
 from cohortloom.sources.tables import Tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.counting import with_read_counter
 from tests.toy_model import MODEL, requests
 
 
@@ -123,6 +126,38 @@ def test_a_customers_file_alone_is_enough_for_the_reports(spark, tmp_path, out,
     assert written("segment_rules") == []
 
 
+def untidy_run(spark, features: list[str] | None = None) -> PublishedRun:
+    """A run without a model, whose customers have gaps, a null key, a copied row and a key in two segments."""
+    rows = [
+        *((key, 100.0 + key, 50.0 + key, 0) for key in range(1, 7)),
+        *((key, 10.0 + key, 1.0 + key, -1) for key in range(6, 11)),
+        (1, 101.0, 51.0, 0),
+        (None, 9000.0, 52.0, 0),
+        (11, None, 2.0, -1),
+        (12, float("nan"), float("inf"), 3),
+    ]
+    customers = small_table(spark, rows, f"id_cliente bigint, {SPEND} double, {HOURS} double, segment bigint")
+    documents = as_run_documents(spark, json.dumps({"feature_columns": features}) if features else None)
+    return PublishedRun(customers, customers.drop("id_cliente").where("false"), documents, None)
+
+
+@pytest.mark.parametrize(("features", "n_profiles"), [(None, 1), ([SPEND], 2)], ids=["all_features", "hours_left_out"])
+def test_a_delivery_profiles_again_only_for_a_key_figure_it_lacks(spark, out, monkeypatch, features, n_profiles):
+    monkeypatch.setattr(profiling, "profile_segments", Mock(wraps=profiling.profile_segments))
+    reporting.deliver_run(untidy_run(spark, features), out)
+    assert profiling.profile_segments.call_count == n_profiles
+    lists = spark.read.csv(f"{out}/campaigns", header=True).groupBy("next_action").count()
+    assert dict(lists.collect()) == {"premium_retention": 7, "reactivation": 6, "loyalty": 1}
+
+
+def test_campaign_lists_from_a_profile_are_the_same_and_take_one_pass(spark, tmp_path, out):
+    run = untidy_run(spark)
+    customers, rows_read = with_read_counter(run.customers)
+    lists = write_campaign_lists(customers, out, reporting.profile_run(run))
+    assert_same_rows(lists.collect(), write_campaign_lists(run.customers, f"{tmp_path}/alone").collect())
+    assert rows_read.value == run.customers.count()
+
+
 def test_a_row_with_any_kind_of_gap_is_incomplete(spark, tmp_path):
     rows = [(1, 0.0, 1.0, 0)] * 2 + [(2, None, 1.0, 0), (3, 1.0, float("nan"), 1), (4, float("-inf"), 1.0, 1)]
     table = small_table(spark, rows, f"id_cliente bigint, {SPEND} double, {HOURS} double, segment bigint")
