@@ -8,7 +8,8 @@ import pytest
 
 from cohortloom.errors import InvalidSourceError, NotEnoughDataError
 from cohortloom.frames import small_table
-from cohortloom.operators import profiling
+from cohortloom.operators import profiling, quantiles
+from cohortloom.operators.boxplots import box_stats
 from cohortloom.operators.maps import default_axes
 from cohortloom.plans import reporting
 from cohortloom.plans.reporting import refresh_dashboard, write_campaign_lists
@@ -158,6 +159,16 @@ def test_campaign_lists_from_a_profile_are_the_same_and_take_one_pass(spark, tmp
     assert rows_read.value == run.customers.count()
 
 
+def test_the_dashboard_finds_all_its_quartiles_in_one_selection(spark, out, monkeypatch):
+    run = untidy_run(spark)
+    monkeypatch.setattr(quantiles, "order_statistics", Mock(wraps=quantiles.order_statistics))
+    refresh_dashboard(run, out)
+    assert quantiles.order_statistics.call_count == 1
+    assert tuple(spark.read.parquet(f"{out}/published_quality").first()) == (15, 3, 1, 13, 1)
+    alone = box_stats(run.customers, [SPEND, HOURS])
+    assert_same_rows(spark.read.parquet(f"{out}/segment_box_stats").collect(), alone.collect())
+
+
 def test_a_row_with_any_kind_of_gap_is_incomplete(spark, tmp_path):
     rows = [(1, 0.0, 1.0, 0)] * 2 + [(2, None, 1.0, 0), (3, 1.0, float("nan"), 1), (4, float("-inf"), 1.0, 1)]
     table = small_table(spark, rows, f"id_cliente bigint, {SPEND} double, {HOURS} double, segment bigint")

@@ -6,7 +6,12 @@ import pytest
 
 from cohortloom.functions.sql import bigints
 from cohortloom.operators import selection
-from cohortloom.operators.quantiles import FIVE_POINTS, distributions, grouped_distributions
+from cohortloom.operators.quantiles import (
+    FIVE_POINTS,
+    distributions,
+    grouped_and_pooled_distributions,
+    grouped_distributions,
+)
 from cohortloom.operators.selection import Series, order_statistics
 from cohortloom.workspace import stage
 from tests.brute_force import is_within_rank_error
@@ -70,6 +75,26 @@ def test_every_group_gets_its_own_exact_quantiles(table, columns, groups):
             assert five_points(found.filled()) == pytest.approx(np.quantile(filled, FIVE_POINTS), rel=1e-12)
 
 
+@pytest.mark.parametrize("parts", [selection.BUCKETS_PER_SPLIT, 64], ids=["few_passes", "many_passes"])
+def test_a_pool_across_groups_is_exact_and_leaves_the_groups_alone(table, columns, monkeypatch, parts):
+    monkeypatch.setattr(selection, "BUCKETS_PER_SPLIT", parts)
+    grouped, pooled = grouped_and_pooled_distributions(table, list(columns), "g", "some_missing > 0.5")
+    for name, values in columns.items():
+        values = values[columns["some_missing"] > 0.5]
+        assert pooled[name].missing == np.isnan(values).sum()
+        np.testing.assert_allclose(five_points(pooled[name]), np.nanquantile(values, FIVE_POINTS), rtol=1e-15)
+
+    def figures(found) -> dict:
+        return {series: (column.count, column.missing, five_points(column)) for series, column in found.items()}
+
+    assert figures(grouped) == figures(grouped_distributions(table, list(columns), "g"))
+
+
+def test_a_pool_without_rows_has_no_quantiles(table):
+    grouped, pooled = grouped_and_pooled_distributions(table.where("g = 1"), ["normal"], "g", "g > 1")
+    assert list(grouped) == [Series(1, "normal")] and pooled["normal"].fences == (None, None)
+
+
 def test_estimates_keep_their_rank_error_in_groups_of_any_size(table, columns, groups):
     for (group, name), found in grouped_distributions(table, list(columns), "g", exact=False).items():
         values = columns[name][groups == group]
