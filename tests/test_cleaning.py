@@ -5,19 +5,21 @@ import gzip
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from cohortloom.errors import InvalidSourceError
 from cohortloom.frames import small_table
-from cohortloom.operators import audit
+from cohortloom.operators import audit, quantiles
 from cohortloom.operators.cleaning import Rule, fit_cleaning
 from cohortloom.operators.integration import Sources, duplicate_key_rows, first_rows
 from cohortloom.operators.keys import salted_join
 from cohortloom.operators.quality import measure_quality, validate_sources
 from cohortloom.plans.cleaning import clean_customers, write_outlier_audit
 from cohortloom.plans.ingest import Inputs
+from cohortloom.plans.reporting import quality_report
 from cohortloom.plans.training import standardize
 from cohortloom.queries.cleaning import clean_customers_approx, iqr_fences_approx
 from cohortloom.queries.ingest_sql import FIRST_ROWS
@@ -80,6 +82,26 @@ def test_only_the_extra_copies_count_as_duplicate_rows(spark):
     assert tuple(measure_quality(frame.where("id > 5"), ["x"]).first()) == (0, 0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("n_rows", [1, 2, 4, 7, 30])
+def test_the_clean_fences_from_the_fit_equal_those_measured_on_the_clean_rows(spark, n_rows):
+    random, features = np.random.default_rng(n_rows), [f"f{number}" for number in range(8)]
+    values = random.standard_cauchy((n_rows, len(features)))
+    values[1:][random.random(values[1:].shape) < np.linspace(0, 0.9, len(features))] = np.nan
+    schema = ", ".join(["line_no bigint", "id_cliente bigint", *(f"{name} double" for name in features)])
+    usage = small_table(spark, [(key, key, *row) for key, row in enumerate(values)], schema)
+    cleaning = fit_cleaning(Sources(usage, usage.select("id_cliente")))
+    for name, measured in quantiles.distributions(cleaning.clean_table(), features).items():
+        assert cleaning.cleaned[name].fences == measured.fences
+
+
+def test_an_outlier_that_survives_clipping_is_found_without_a_third_selection(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "order_statistics", Mock(wraps=quantiles.order_statistics))
+    report = quality_report(sources_of(spark, ["1", "1", None, "100"]))
+    expected = [("rows", 4, 4), ("null_cells", 1, 0), ("duplicate_rows", 0, 0), ("outliers", 0, 1)]
+    assert_same_rows(report.collect(), expected)
+    assert quantiles.order_statistics.call_count == 2
+
+
 def test_the_job_writes_its_audit_trail_even_without_outliers(spark, out):
     run = RunFolder(out)
     clean_customers(Inputs(sources_of(spark, ["1", "2", "3", "4", "100"])), run)
