@@ -27,6 +27,7 @@ from cohortloom.sources.files import read_csv
 from cohortloom.sources.published import RunFolder
 from tests.brute_force import is_within_rank_error
 from tests.comparing import assert_same_rows, run_sql
+from tests.counting import with_read_counter
 
 USAGE = "line_no bigint, id_cliente bigint, hours string"
 
@@ -102,6 +103,20 @@ def test_an_outlier_that_survives_clipping_is_found_without_a_third_selection(sp
     assert quantiles.order_statistics.call_count == 2
 
 
+def test_the_quality_report_reads_usage_only_for_its_hot_keys_and_its_join(spark):
+    rows = [(1, 1, "5"), (2, 1, "5.0"), (3, 2, None), (3, 2, None), (4, None, "1"), (5, 3, "2"), (None, 4, "n/a")]
+    usage, rows_read = with_read_counter(small_table(spark, rows, USAGE))
+    profiles = small_table(spark, [(1, 30), (2, 40), (2, None), (4, 35), (None, 60)], "id_cliente bigint, age int")
+    expected = [("rows", 7, 3), ("null_cells", 7, 0), ("duplicate_rows", 3, 0), ("outliers", 0, 0)]
+    assert_same_rows(quality_report(Sources(usage, profiles)).collect(), expected)
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_a_quality_report_without_customers_is_an_error(spark):
+    with pytest.raises(InvalidSourceError, match="no customer in common"):
+        quality_report(sources_of(spark, []))
+
+
 def test_the_job_writes_its_audit_trail_even_without_outliers(spark, out):
     run = RunFolder(out)
     clean_customers(Inputs(sources_of(spark, ["1", "2", "3", "4", "100"])), run)
