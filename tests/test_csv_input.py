@@ -13,7 +13,9 @@ from cohortloom.sources import csv_records
 from cohortloom.sources.files import write_csv, write_sorted_csv_file
 from cohortloom.sources.published import RunFolder
 from cohortloom.storage import concatenate, size_in_bytes
+from cohortloom.workspace import stage
 from tests.comparing import assert_same_rows
+from tests.counting import with_read_counter
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,37 @@ def test_an_unclosed_quote_is_an_error_at_its_own_line(small_splits, tmp_path, m
         read_source_csv(small_splits, f"{tmp_path}/usage.csv")
 
 
+def test_long_records_quotes_and_headers_share_one_pass_over_the_lines(spark, tmp_path, monkeypatch):
+    rows_read = {}
+
+    def counting(frame, label):
+        table, rows_read[label] = with_read_counter(stage(frame, label))
+        return table
+
+    monkeypatch.setattr(csv_records, "stage", counting)
+    text = 'id_cliente,"net\nhours"\n1,5\n1,5\n\n,\n2,"a\n\nb,c\n"\n3,"""x"""\n'
+    (tmp_path / "usage.csv").write_text(text)
+    header, records = csv_records.read_records(spark, str(tmp_path))
+    # The other pass is for the totals of the splits.
+    assert rows_read["csv-lines"].value == 2 * text.count("\n")
+    assert header == ["id_cliente", "net\nhours"]
+    expected = [(1, ["1", "5"]), (2, ["1", "5"]), (4, ["", ""]), (5, ["2", "a\n\nb,c\n"]), (6, ["3", '"x"'])]
+    assert_same_rows(records.select("record_no", "cells").collect(), expected)
+
+
+@pytest.mark.parametrize("record", ['2,a"b"c', '2,"a\nb"c'], ids=["one_line", "two_lines"])
+def test_the_first_misplaced_quote_is_named(spark, tmp_path, record):
+    (tmp_path / "usage.csv").write_text(f'id_cliente,horas\n1,"5"\n{record}\n3,"x"y\n')
+    with pytest.raises(InvalidSourceError, match="usage.csv, line 3: unclosed or misplaced"):
+        read_source_csv(spark, str(tmp_path))
+
+
+def test_a_header_alone_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "usage.csv").write_text("id_cliente,horas\n")
+    table, rejected = read_source_csv(spark, str(tmp_path))
+    assert table.columns == ["line_no", "id_cliente", "horas"] and table.isEmpty() and rejected.isEmpty()
+
+
 def test_surplus_cells_and_unreadable_keys_are_set_aside(spark, tmp_path, out, caplog):
     (tmp_path / "usage.csv").write_text('id_cliente,horas,gasto\n1,"a\nb",100\n2,12,5,200\n3.0,1,2\n\n,7,7\n4,8\n')
     (tmp_path / "profiles.csv").write_text("id_cliente\n1\n2\n3\n4\nfive\n")
