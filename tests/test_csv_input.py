@@ -6,6 +6,7 @@ import random
 import pytest
 
 from cohortloom.errors import InvalidSourceError
+from cohortloom.frames import collect_small
 from cohortloom.plans.cleaning import clean_customers
 from cohortloom.plans.ingest import Locations, open_inputs, read_source_csv
 from cohortloom.session import session_with
@@ -57,13 +58,27 @@ def test_long_records_quotes_and_headers_share_one_pass_over_the_lines(spark, tm
     text = 'id_cliente,"net\nhours"\n1,5\n1,5\n\n,\n2,"a\n\nb,c\n"\n3,"""x"""\n'
     (tmp_path / "usage.csv").write_text(text)
     header, records = csv_records.read_records(spark, str(tmp_path))
-    # The other pass is for the totals of the splits.
-    assert rows_read["csv-lines"].value == 2 * text.count("\n")
+    # The other pass is for the split's row of totals, since no filter reaches through the counter.
+    assert rows_read["csv-lines"].value == 2 * (text.count("\n") + 1)
     assert header == ["id_cliente", "net\nhours"]
     expected = [(1, ["1", "5"]), (2, ["1", "5"]), (4, ["", ""]), (5, ["2", "a\n\nb,c\n"]), (6, ["3", '"x"'])]
     assert_same_rows(records.select("record_no", "cells").collect(), expected)
 
 
+def test_the_totals_of_the_splits_are_picked_out_by_the_scan(spark, tmp_path, monkeypatch, capsys):
+    def explaining(frame, *limits):
+        frame.explain()
+        return collect_small(frame, *limits)
+
+    monkeypatch.setattr(csv_records, "collect_small", explaining)
+    files_share_a_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    for name, keys in (("a.csv", range(1, 4)), ("b.csv", range(4, 12)), ("c.csv", [])):
+        (tmp_path / name).write_text("id_cliente,horas\n" + "".join(f'{key},"a\nb"\n' for key in keys))
+    table, _ = read_source_csv(session_with(spark, files_share_a_task), str(tmp_path))
+    assert "EqualTo(is_total,true)" in capsys.readouterr().out
+    assert_same_rows(table.collect(), [(key, key, "a\nb") for key in range(1, 12)])
+
+
 @pytest.mark.parametrize("record", ['2,a"b"c', '2,"a\nb"c'], ids=["one_line", "two_lines"])
 def test_the_first_misplaced_quote_is_named(spark, tmp_path, record):
     (tmp_path / "usage.csv").write_text(f'id_cliente,horas\n1,"5"\n{record}\n3,"x"y\n')
